@@ -39,7 +39,7 @@ def recency_features(star: Star, as_of: date) -> DataFrame:
     """Enrolled patients with their tenure and the days since they were last active."""
     enrolled = (
         star.read(PATIENTS)
-        .where(F.col("portal_enrolled") & _not_after(as_of, "portal_signup_date"))
+        .where(F.col("portal_enrolled") & not_after(as_of, "portal_signup_date"))
         .select(
             "patient_id",
             "age",
@@ -72,7 +72,7 @@ def with_visits(patients: DataFrame, star: Star, as_of: date) -> DataFrame:
     wanted = ["telehealth_visits", "no_shows"]
     counted = (F.col("encounter_type") == TELEHEALTH) | (F.col("status") == NO_SHOW)
     visits = contributions(
-        star, ENCOUNTERS, None, "patient_id", only=wanted, where=counted & _not_after(as_of)
+        star, ENCOUNTERS, None, "patient_id", only=wanted, where=counted & not_after(as_of)
     )
     return patients.join(totals(visits, by=["patient_id"]), "patient_id", "left").fillna(0, wanted)
 
@@ -80,7 +80,7 @@ def with_visits(patients: DataFrame, star: Star, as_of: date) -> DataFrame:
 def with_satisfaction(patients: DataFrame, star: Star, as_of: date) -> DataFrame:
     """Add the all-time `avg_csat`, null for patients who never gave a score."""
     wanted = ["csat_tenths", "csat_answers"]
-    answers = contributions(star, SURVEYS, None, "patient_id", only=wanted, where=_not_after(as_of))
+    answers = contributions(star, SURVEYS, None, "patient_id", only=wanted, where=not_after(as_of))
     means = totals(answers, by=["patient_id"]).select(
         "patient_id", AVG_CSAT.exact().alias("avg_csat")
     )
@@ -93,6 +93,11 @@ def fill_csat(stored_features: DataFrame) -> DataFrame:
     return stored_features.withColumn("avg_csat", F.coalesce("avg_csat", F.lit(median)))
 
 
+def not_after(as_of: date, column: str = "day") -> Column:
+    """Whether the date column is null or lies on or before `as_of`."""
+    return F.col(column).isNull() | (F.col(column) <= as_of)
+
+
 def _active_days(star: Star, as_of: date) -> DataFrame:
     """The figures that copies cannot change, taken straight from the delivered events."""
     days_ago = F.datediff(F.lit(as_of), "day")
@@ -114,7 +119,7 @@ def _event_counts(star: Star, as_of: date) -> DataFrame:
     in_short = F.col("day") >= F.date_sub(F.lit(as_of), SHORT_WINDOW_DAYS)
     counted = (
         star.fact(EVENTS)
-        .where(_not_after(as_of) & (in_long | action.isin(MESSAGE_SENT, LAB_RESULT_VIEWED)))
+        .where(not_after(as_of) & (in_long | action.isin(MESSAGE_SENT, LAB_RESULT_VIEWED)))
         .select("event_id", "patient_id", "day", "event_type", "session_duration_sec")
     )
     return (
@@ -129,7 +134,3 @@ def _event_counts(star: Star, as_of: date) -> DataFrame:
             F.count_if(action == LAB_RESULT_VIEWED).alias("lab_views"),
         )
     )
-
-
-def _not_after(as_of: date, column: str = "day") -> Column:
-    return F.col(column).isNull() | (F.col(column) <= as_of)

@@ -12,7 +12,7 @@ from wardlight.functions.bands import TIERS
 from wardlight.functions.periods import month_start
 from wardlight.functions.ratios import ratio
 from wardlight.operators.tallies import stack, totals
-from wardlight.plans.scoring.features import LONG_WINDOW_DAYS, SHORT_WINDOW_DAYS
+from wardlight.plans.scoring.features import LONG_WINDOW_DAYS, SHORT_WINDOW_DAYS, not_after
 from wardlight.plans.scoring.score import apply_scales, scales
 from wardlight.sources.calendar import DEFAULT_CALENDAR, Calendar
 from wardlight.sources.codes import LAB_RESULT_VIEWED, MESSAGE_SENT
@@ -82,14 +82,18 @@ def _month_end_features(star: Star, calendar: Calendar) -> DataFrame:
 
 
 def _monthly_entries(star: Star, calendar: Calendar) -> DataFrame:
-    """The net change of each running feature per patient and month, and the last active day."""
+    """The net change of each running feature per patient and month, and the last active day.
+
+    Undated events are booked in the first month, and only for the all-time features.
+    """
     day, action, events = F.col("day"), F.col("event_type"), F.col("events")
-    dated = star.fact(EVENTS).where(F.col("patient_id").isNotNull() & (day <= calendar.end))
+    known = star.fact(EVENTS).where(F.col("patient_id").isNotNull() & not_after(calendar.end))
     daily = (
-        star.without_copies(dated.select("event_id", "patient_id", "day", "event_type"))
+        star.without_copies(known.select("event_id", "patient_id", "day", "event_type"))
         .groupBy("patient_id", "day")
         .agg(
-            F.count(action).alias("events"),
+            day.isNotNull().cast("int").alias("days"),
+            F.count_if(day.isNotNull() & action.isNotNull()).alias("events"),
             F.count_if(action == MESSAGE_SENT).alias("messages"),
             F.count_if(action == LAB_RESULT_VIEWED).alias("labs"),
         )
@@ -98,17 +102,17 @@ def _monthly_entries(star: Star, calendar: Calendar) -> DataFrame:
         _entry(
             day,
             events_90d=events,
-            distinct_active_days_180d=F.lit(1),
+            distinct_active_days_180d=F.col("days"),
             messages_180d=F.col("messages"),
             lab_views=F.col("labs"),
         ),
         _entry(F.date_add(day, SHORT_WINDOW_DAYS + 1), events_90d=-events),
-        _entry(F.date_add(day, LONG_WINDOW_DAYS + 1), distinct_active_days_180d=F.lit(-1)),
+        _entry(F.date_add(day, LONG_WINDOW_DAYS + 1), distinct_active_days_180d=-F.col("days")),
     )
     booked_on = F.col("booked_on")
     return (
         daily.select("patient_id", "day", F.inline(entries))
-        .where(booked_on <= calendar.end)
+        .where(not_after(calendar.end, "booked_on"))
         .groupBy("patient_id", _booking_month(booked_on, calendar).alias("month_start"))
         .agg(
             F.max(F.when(booked_on == day, day)).alias("last_active"),
