@@ -1,22 +1,61 @@
-"""Comparing Spark results with the SQL definitions, which DuckDB evaluates."""
+"""Building small tables, and comparing results with each other and with the SQL definitions."""
 
 import math
 import os
+from collections.abc import Mapping, Sequence
+from datetime import date, datetime
+from decimal import Decimal
 from pathlib import Path
 
 import duckdb
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
 
-from wardlight.sources.schemas import DEPARTMENT_LEADS, LANDED_LINES, SOURCE_TABLES
+from wardlight.sources.schemas import DEPARTMENT_LEADS, LANDED_LINES, SOURCE_TABLES, Table
+from wardlight.sql_definitions import SqlDefinitions
 
 TABLES = (*SOURCE_TABLES, DEPARTMENT_LEADS, LANDED_LINES)
+SQL = SqlDefinitions()
 TOLERANCE = 1e-9
 
+Rows = Sequence[Mapping[str, object]]
+
+_FROM_TEXT = {
+    "date": date.fromisoformat,
+    "timestamp_ntz": datetime.fromisoformat,
+    "decimal": Decimal,
+}
+
 
 def data_folder(scale: str) -> str:
     return f"{os.environ['TEST_DATA_DIR']}/{scale}"
 
 
+def write_tables(folder: Path, rows: Mapping[Table, Rows]) -> str:
+    """Write every table, empty unless it has `rows`, and return the folder."""
+    for table in TABLES:
+        write_rows(folder / f"{table.name}.parquet", table, rows.get(table, []))
+    return str(folder)
+
+
+def write_rows(path: Path, table: Table, rows: Rows) -> None:
+    """Write one Parquet file. Dates, times and decimals may be given as text.
+
+    Columns that a row leaves out are null, except that a fact row gets an id of its own.
+    """
+    columns = {}
+    for field in table.schema:
+        parse = _FROM_TEXT.get(field.dataType.typeName(), str)
+        values = (row.get(field.name) for row in rows)
+        columns[field.name] = [parse(v) if isinstance(v, str) else v for v in values]
+    if table.date_column:
+        columns[table.key] = [row.get(table.key, f"{path.stem}-{n}") for n, row in enumerate(rows)]
+    path.parent.mkdir(parents=True, exist_ok=True)
+    pq.write_table(pa.table(columns, to_arrow_schema(table.schema)), path)
+
+
 def connect(folder: str) -> duckdb.DuckDBPyConnection:
     """An in-process database with a view on each table in the folder."""
     connection = duckdb.connect()
@@ -27,15 +66,22 @@ def connect(folder: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
-def rows_of(frame: DataFrame) -> list[tuple]:
-    """The rows as plain tuples, in the order in which Spark returns them."""
-    return [tuple(row.values()) for row in frame.toArrow().to_pylist()]
+def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
+    """The rows, or some of their columns, as tuples in the order in which Spark returns them."""
+    records = frame.toArrow().to_pylist()
+    return [tuple(record[name] for name in columns or frame.columns) for record in records]
+
 
+def sql_rows(folder: str, sql: str) -> list[tuple]:
+    with connect(folder) as connection:
+        return connection.sql(sql).fetchall()
 
-def assert_matches_sql(frame: DataFrame, connection: duckdb.DuckDBPyConnection, sql: str) -> None:
-    expected = connection.sql(sql)
-    assert frame.columns == expected.columns
-    assert_same_rows(rows_of(frame), expected.fetchall())
+
+def assert_matches_sql(frame: DataFrame, folder: str, sql: str) -> None:
+    with connect(folder) as connection:
+        expected = connection.sql(sql)
+        assert frame.columns == expected.columns
+        assert_same_rows(rows_of(frame), expected.fetchall())
 
 
 def assert_same_rows(actual: list[tuple], expected: list[tuple]) -> None:
@@ -45,6 +91,16 @@ def assert_same_rows(actual: list[tuple], expected: list[tuple]) -> None:
         assert _same(got, wanted), f"{got} instead of {wanted}"
 
 
+def assert_close_count(estimate: int, exact: int) -> None:
+    """The accuracy that the sketches promise: 5 percent, or 3 for small counts."""
+    assert abs(estimate - exact) <= max(3, 0.05 * exact), f"{estimate} for {exact}"
+
+
+def file_times(folder: Path) -> dict[Path, int]:
+    """When each file under the folder was last written."""
+    return {path: path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}
+
+
 def _order(row: tuple) -> list[str]:
     return [repr(value) for value in row if not isinstance(value, float | list)]
 
