@@ -64,6 +64,11 @@ def row_tallies(table: Table, *names: str) -> list[Column]:
     return [F.expr(TALLIES[table][name]).alias(name) for name in names or TALLIES[table]]
 
 
+def weighted_count(condition: Column) -> Column:
+    """Aggregate: `count_if` for rows whose `weight` cancels their copies."""
+    return F.sum(F.when(condition, F.col("weight")).otherwise(0))
+
+
 @dataclass(frozen=True)
 class Quotient:
     """A KPI that divides one expression over summed tallies by another; null when that is 0."""

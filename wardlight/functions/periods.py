@@ -7,7 +7,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _SATURDAY = 5
-_BITS_PER_WORD = 64
 
 
 def month_start(day: Column | str) -> Column:
@@ -67,17 +66,3 @@ def trailing_months_start(last_day: Column, months: int) -> Column:
     earlier = F.add_months(last_day, -months)
     ends_month = last_day == F.last_day(last_day)
     return F.date_add(F.when(ends_month, F.last_day(earlier)).otherwise(earlier), 1)
-
-
-def count_distinct_days(days_ago: Column, at_most: int) -> Column:
-    """Aggregate: how many of the values 0..`at_most` occur in `days_ago`.
-
-    Each day is one bit. Unlike `count_distinct`, bit sets combine on the map side within the
-    surrounding aggregation, so the count is exact and costs no shuffle of its own.
-    """
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), days_ago % _BITS_PER_WORD)
-    days = F.lit(0).cast("long")
-    for first in range(0, at_most + 1, _BITS_PER_WORD):
-        in_word = days_ago.between(first, min(first + _BITS_PER_WORD - 1, at_most))
-        days += F.bit_count(F.bit_or(F.when(in_word, bit).otherwise(0)))
-    return days

@@ -15,7 +15,12 @@ def two_sided_p_value(t: Column, degrees: Column) -> Column:
     s, so the gamma-function constant cancels.
     """
     root = F.sqrt(degrees)
-    return _area_beyond(root * F.asinh(F.abs(t) / root), degrees) / _area_beyond(F.lit(0), degrees)
+    return _area_beyond(root * _asinh(F.abs(t) / root), degrees) / _area_beyond(F.lit(0), degrees)
+
+
+def _asinh(x: Column) -> Column:
+    """For x >= 0. Spark's own loses digits near 0, which is where large samples put x."""
+    return F.log1p(x + x * (x / (1 + F.hypot(x, 1.0))))
 
 
 def _area_beyond(start: Column, degrees: Column) -> Column:

@@ -4,6 +4,8 @@ import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -15,6 +17,7 @@ from wardlight.sources.folders import output_folder
 from wardlight.sources.literals import literal_rows
 from wardlight.sources.schemas import DOUBLE, INT, LONG, SCORES, TEXT, schema_of
 from wardlight.sources.star import Source, Star, open_star
+from wardlight.sources.views import register_views
 
 log = logging.getLogger(__name__)
 
@@ -30,7 +33,7 @@ class Extract:
 
     name: str
     report: Callable[[SparkSession, Source, Calendar], DataFrame]
-    schema: StructType
+    schema: StructType | None = None
 
     def path(self, folder: str) -> str:
         return f"{folder}/{self.name}"
@@ -153,6 +156,17 @@ SCORES_EXTRACT = Extract(
 EXTRACTS = {extract.name: extract for extract in (*KPI_LIBRARY, SCORES_EXTRACT)}
 
 
+def sql_library(folder: str) -> list[Extract]:
+    """A team's own library: each local `.sql` file, in name order, as Spark SQL over the views."""
+
+    def run(file: Path, spark: SparkSession, source: Source, calendar: Calendar) -> DataFrame:
+        register_views(spark, source, calendar)
+        return spark.sql(file.read_text(encoding="utf-8"))
+
+    files = sorted(file for file in Path(folder).iterdir() if file.suffix == ".sql")
+    return [Extract(file.stem, partial(run, file)) for file in files]
+
+
 def kpi_extracts_publish(
     spark: SparkSession,
     source: Source,
@@ -178,6 +192,12 @@ def kpi_extracts_publish(
     return literal_rows(spark, outcomes, _STATUS_SCHEMA)
 
 
+def failures(outcomes: DataFrame) -> dict[str, str]:
+    """The error of each extract that `kpi_extracts_publish` skipped."""
+    skipped = outcomes.where(outcomes.status == SKIPPED)
+    return dict(skipped.select("extract_name", "error").collect())
+
+
 def engagement_scores_publish(
     spark: SparkSession, source: Source, output: str | None = None, as_of: date = DEFAULT_AS_OF
 ) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlight.jobs.dashboard import DOCUMENT_NAME, write_document
-from wardlight.jobs.extracts import SKIPPED, engagement_scores_publish, kpi_extracts_publish
+from wardlight.jobs.extracts import engagement_scores_publish, failures, kpi_extracts_publish
 from wardlight.jobs.warehouse import load_warehouse, source_path
 from wardlight.sources.calendar import DEFAULT_AS_OF, DEFAULT_CALENDAR, Calendar
 from wardlight.sources.folders import read_note, write_note
@@ -73,10 +73,10 @@ def _warehouse_stage(refresh: Refresh) -> dict[str, int]:
 def _extracts_stage(refresh: Refresh) -> dict[str, int]:
     outcomes = kpi_extracts_publish(
         refresh.spark, refresh.warehouse, refresh.extracts, refresh.calendar
-    ).collect()
-    if errors := {row.extract_name: row.error for row in outcomes if row.status == SKIPPED}:
+    )
+    if errors := failures(outcomes):
         raise RuntimeError(f"some extracts were not published: {errors}")
-    return {row.extract_name: row.row_count for row in outcomes}
+    return dict(outcomes.select("extract_name", "row_count").collect())
 
 
 def _scores_stage(refresh: Refresh) -> dict[str, int]:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlight.operators.joins import broadcast_if_small, salt
+from wardlight.operators.joins import look_up
 from wardlight.operators.tallies import stack
 from wardlight.plans.quality.constraints import outside_domain
 from wardlight.sources.calendar import DEFAULT_CALENDAR, Calendar
@@ -44,16 +44,13 @@ def encounters_validated_load(
 
 
 def _with_reasons(star: Star, calendar: Calendar) -> DataFrame:
-    """Encounters are joined only with the references that are unknown, which are usually few.
-
-    Should they be too many to broadcast, the salt spreads a hot reference over many tasks.
-    """
-    delivered = star.read(ENCOUNTERS).select("*", salt(ENCOUNTERS.key))
-    rows = delivered.groupBy(*delivered.columns).agg(F.count("*").alias("copies"))
+    """Encounters are joined only with the references that are unknown, which are usually few."""
+    delivered = star.read(ENCOUNTERS)
+    rows = delivered
     for fault, parent in _REFERENCE_FAULTS.items():
-        used = delivered.select(parent.key, "salt", F.lit(True).alias(fault)).dropna().distinct()
+        used = delivered.select(parent.key, F.lit(True).alias(fault)).dropna().distinct()
         unknown = used.join(star.read(parent), parent.key, "left_anti")
-        rows = rows.join(broadcast_if_small(unknown), [parent.key, "salt"], "left")
+        rows = look_up(rows, materialize(unknown), [parent.key])
     faults = {
         **{fault: F.col(fault) for fault in _REFERENCE_FAULTS},
         "off_calendar": ~calendar.holds("encounter_date"),
@@ -61,4 +58,5 @@ def _with_reasons(star: Star, calendar: Calendar) -> DataFrame:
         "bad_status": outside_domain(ENCOUNTERS, "status"),
     }
     reasons = F.concat_ws(",", *(F.when(applies, fault) for fault, applies in faults.items()))
-    return rows.select(*ENCOUNTERS.columns, "copies", reasons.alias("reasons"))
+    judged = rows.select(*ENCOUNTERS.columns, reasons.alias("reasons"))
+    return judged.groupBy(*judged.columns).agg(F.count("*").alias("copies"))

@@ -1,39 +1,60 @@
-"""Join helpers for null keys, hot keys and sides whose size is only known once computed."""
+"""Joins for null keys, hot keys and sides whose size is only known once they are computed."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlight.sources.folders import materialize
 
 MAX_BROADCAST_BYTES = 32 * 1024 * 1024
-SALT_BUCKETS = 1024
+HOT_KEYS = 10_000
 _BYTES_PER_FIELD = 16
 
 
-def salt(row_key: str) -> Column:
-    """A stable number that splits the rows of a hot join key into even parts, named `salt`."""
-    return F.pmod(F.xxhash64(row_key), F.lit(SALT_BUCKETS)).cast("int").alias("salt")
+def join_null_safe(
+    left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """An inner or left equi-join of any kind in which null matches null. The keys appear once."""
+    twins = {name: f"right_{name}" for name in on}
+    same_keys = [F.col(name).eqNullSafe(F.col(twin)) for name, twin in twins.items()]
+    return left.join(right.withColumnsRenamed(twins), same_keys, how).drop(*twins.values())
 
 
-def broadcast_if_small(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
-    """Compute `rows`, measure them, and mark them for broadcast only if they fit.
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Measure `rows`, which should be stored, and mark them for broadcast only if they fit.
 
     Spark takes whatever derives from a large table for large, and would shuffle the other side
     of a join before learning better. Rows that do not fit are left to a shuffle join.
     """
-    stored = materialize(rows)
-    text = F.concat_ws("", *(F.col(name).cast("string") for name in stored.columns))
-    row_bytes = F.octet_length(text) + _BYTES_PER_FIELD * len(stored.columns)
-    size = stored.agg(F.sum(row_bytes)).first()[0] or 0
-    return F.broadcast(stored) if size <= max_bytes else stored
+    return F.broadcast(rows) if _is_small(rows) else rows
 
 
-def join_null_safe(
-    left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner"
-) -> DataFrame:
-    """An inner or left equi-join in which null matches null. The keys appear once."""
-    twins = {name: f"right_{name}" for name in on}
-    same_keys = [F.col(name).eqNullSafe(F.col(twin)) for name, twin in twins.items()]
-    return left.join(right.withColumnsRenamed(twins), same_keys, how).drop(*twins.values())
+def look_up(rows: DataFrame, lookup: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Left-join rows that cannot be aggregated first with a `lookup` that has one row per key.
+
+    A small lookup is broadcast. Of a large one, only the entries for the `HOT_KEYS` most frequent
+    keys are, so the rows of those keys stay where they are and just the rest is shuffled. Both
+    frames are read more than once and should be stored or cheap to compute.
+    """
+    on = list(on)
+    if _is_small(lookup):
+        return rows.join(F.broadcast(lookup), on, "left")
+    by_frequency = rows.groupBy(*on).count().orderBy(F.desc("count"))
+    hot = F.broadcast(materialize(by_frequency.limit(HOT_KEYS).select(*on)))
+    hot_entries = F.broadcast(lookup.join(hot, on, "left_semi"))
+    in_place = join_null_safe(rows, hot, on, "left_semi").join(hot_entries, on, "left")
+    shuffled = join_null_safe(rows, hot, on, "left_anti").join(lookup, on, "left")
+    return in_place.unionByName(shuffled)
+
+
+def keep_known(rows: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
+    """The rows whose `key` the dimension has: a semi-join that, like `look_up`, bears hot keys."""
+    keys = dimension.select(key, F.lit(True).alias("is_known"))
+    return look_up(rows, keys, [key]).where("is_known").drop("is_known")
+
+
+def _is_small(rows: DataFrame) -> bool:
+    text = F.concat_ws("", *(F.col(name).cast("string") for name in rows.columns))
+    row_bytes = F.octet_length(text) + _BYTES_PER_FIELD * len(rows.columns)
+    return (rows.agg(F.sum(row_bytes)).first()[0] or 0) <= MAX_BROADCAST_BYTES

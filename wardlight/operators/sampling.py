@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardlight.operators.joins import broadcast_if_small
+from wardlight.sources.folders import materialize
 
 DEFAULT_SEED = 42
 _BUCKET_BITS = 12
@@ -30,7 +31,7 @@ def draw(
             "bucket": F.shiftright(number, 64 - _BUCKET_BITS),
         }
     )
-    deciding = broadcast_if_small(_deciding_buckets(tickets, group, size))
+    deciding = broadcast_if_small(materialize(_deciding_buckets(tickets, group, size)))
     place = F.row_number().over(Window.partitionBy(group, "bucket").orderBy("ticket"))
     last_winners = (
         tickets.select(group, "bucket", "ticket")
@@ -40,7 +41,7 @@ def draw(
         .select(group, "group_size", "sample_size", F.col("ticket").alias("last_ticket"))
     )
     won = (F.col("sample_size") > 0) & (F.col("ticket") <= F.col("last_ticket"))
-    return tickets.join(broadcast_if_small(last_winners), group).select(
+    return tickets.join(broadcast_if_small(materialize(last_winners)), group).select(
         *rows.columns, "group_size", "sample_size", won.alias("drawn")
     )
 

@@ -10,7 +10,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardlight.functions.metrics import row_tallies
+from wardlight.functions.bitsets import bitset, has_member
+from wardlight.functions.metrics import TALLIES, row_tallies
 from wardlight.sources.calendar import Calendar
 from wardlight.sources.schemas import EVENTS, Table
 from wardlight.sources.star import Star
@@ -28,24 +29,37 @@ def totals(*frames: DataFrame, by: Sequence[str]) -> DataFrame:
     A frame with only the key columns makes sure that its keys get a row.
     """
     rows = stack(frames)
-    sums = [F.zeroifnull(F.sum(name)).alias(name) for name in rows.columns if name not in by]
-    return rows.groupBy(*by).agg(*sums)
+    summed = (name for name in rows.columns if name not in by)
+    return rows.groupBy(*by).agg(*(F.expr(f"coalesce(sum({n}), 0) AS {n}") for n in summed))
 
 
-def contributions(
+def fact_totals(
     star: Star,
     fact: Table,
     calendar: Calendar | None,
-    *keys: Column | str,
+    *keys: str,
     only: Sequence[str] = (),
     where: Column | None = None,
 ) -> DataFrame:
-    """Each distinct fact row as `keys` and what it adds to the fact's tallies, or `only` some."""
+    """The fact's tallies, or `only` some, summed by `keys`. Repeated rows count once."""
     rows = star.fact(fact, calendar)
-    if where is not None:
-        rows = rows.where(where)
-    narrow = rows.select(F.col(fact.key).alias("row_key"), *keys, *row_tallies(fact, *only))
-    return star.without_copies(narrow).drop("row_key")
+    return sum_fact_rows(star, fact, rows if where is None else rows.where(where), keys, only)
+
+
+def sum_fact_rows(
+    star: Star, fact: Table, rows: DataFrame, keys: Sequence[str], only: Sequence[str] = ()
+) -> DataFrame:
+    """`fact_totals` for rows that the caller has already filtered or added keys to.
+
+    A patient's events lie close together in the files and combine well on the map side, unless
+    de-duplication scatters them first. Sums per patient therefore weigh copies out instead.
+    """
+    names = only or list(TALLIES[fact])
+    narrow = rows.select(F.col(fact.key).alias("row_key"), *keys, *row_tallies(fact, *names))
+    if fact is EVENTS and "patient_id" in keys:
+        weighed = ((F.col(name) * F.col("weight")).alias(name) for name in names)
+        return totals(star.weighted(narrow).select(*keys, *weighed), by=keys)
+    return totals(star.without_copies(narrow).drop("row_key"), by=keys)
 
 
 def count_patients(per_patient: DataFrame) -> DataFrame:
@@ -59,10 +73,26 @@ def count_patients(per_patient: DataFrame) -> DataFrame:
 def patient_months(star: Star, calendar: Calendar, only: Sequence[str] = ()) -> DataFrame:
     """Event tallies and `active_patients` per `month_start` and `patient_id`, null included."""
     keys = ["month_start", "patient_id"]
-    return count_patients(totals(contributions(star, EVENTS, calendar, *keys, only=only), by=keys))
+    return count_patients(fact_totals(star, EVENTS, calendar, *keys, only=only))
 
 
 def active_months(star: Star, calendar: Calendar) -> DataFrame:
-    """`patient_months` without event tallies, for which copies need not be removed first."""
-    events = star.fact(EVENTS, calendar)
-    return count_patients(events.select("month_start", "patient_id").distinct())
+    """`patient_months` without event tallies, which copies cannot change."""
+    return distinct_months(star.fact(EVENTS, calendar), calendar)
+
+
+def distinct_months(rows: DataFrame, calendar: Calendar) -> DataFrame:
+    """Each `month_start` and `patient_id` of the rows once, with the tally `active_patients`.
+
+    A patient's months cross the network as one bit set. The result stays partitioned by patient,
+    so a join with patients or a window over a patient's months needs no further shuffle of it.
+    """
+    months = bitset(calendar.month_index("month_start"), calendar.month_count)
+    each_month = F.posexplode(calendar.month_starts()).alias("index", "month_start")
+    return count_patients(
+        rows.groupBy("patient_id")
+        .agg(months.alias("months"))
+        .select("patient_id", "months", each_month)
+        .where(has_member(F.col("months"), F.col("index")))
+        .select("month_start", "patient_id")
+    )

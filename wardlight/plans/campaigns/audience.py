@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlight.functions.ratios import ratio
+from wardlight.operators.joins import broadcast_if_small
 from wardlight.operators.sampling import DEFAULT_SEED, draw
 from wardlight.operators.tallies import totals
 from wardlight.sources.schemas import CAMPAIGNS, PATIENTS, RESPONSES
@@ -29,7 +30,8 @@ def campaign_audience(spark: SparkSession, source: Source) -> DataFrame:
     """Each campaign with every patient who fits both its segment and its department."""
     star = open_star(spark, source)
     fits = star.read(PATIENTS).select("patient_id", F.explode(_patient_targets()).alias("target"))
-    return fits.join(_campaign_targets(star), "target").select("campaign_id", "patient_id")
+    campaigns = broadcast_if_small(_campaign_targets(star))
+    return fits.join(campaigns, "target").select("campaign_id", "patient_id")
 
 
 def campaign_audience_sample(
@@ -66,14 +68,15 @@ def campaign_audience_coverage(spark: SparkSession, source: Source) -> DataFrame
     )
     sizes = campaigns.join(audiences, "target", "left").drop("target")
 
-    inside = F.col("known").isNotNull() & F.array_contains(_patient_targets(), F.col("target"))
+    fits = F.array_contains(_patient_targets(), F.col("target"))
+    inside = (F.col("known") & fits).eqNullSafe(True)
     touched = (
         star.read(RESPONSES)
         .dropna(subset=["patient_id"])
         .groupBy("campaign_id", "patient_id")
         .agg(F.bool_or("engaged_flag").alias("engaged"))
         .join(patients.withColumn("known", F.lit(True)), "patient_id", "left")
-        .join(campaigns, "campaign_id")
+        .join(broadcast_if_small(campaigns), "campaign_id")
         .select(
             "campaign_id",
             inside.cast("int").alias("touched_in_audience"),
@@ -99,10 +102,10 @@ def _campaign_targets(star: Star) -> DataFrame:
 
 
 def _patient_targets() -> Column:
-    """An array of the targets that the patient fits."""
+    """An array of the targets that the patient fits, with a null for each that they miss."""
     home = F.col("primary_department_id")
     targets = []
     for segment, rule in {EVERYONE: "true", **SEGMENT_RULES}.items():
         targets.append(F.when(F.expr(rule), _target(F.lit(segment), F.lit(None))))
         targets.append(F.when(F.expr(rule) & home.isNotNull(), _target(F.lit(segment), home)))
-    return F.array_compact(F.array(*targets))
+    return F.array(*targets)

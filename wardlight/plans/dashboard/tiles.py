@@ -15,6 +15,7 @@ from wardlight.sources.schemas import INT, TEXT, schema_of
 from wardlight.sources.star import Source
 
 SPARKLINE_MONTHS = 12
+WHOLE_NUMBER, PERCENTAGE, TWO_DECIMALS = "%,.0f", "%.1f%%", "%.2f"
 
 
 @dataclass(frozen=True)
@@ -23,19 +24,18 @@ class Tile:
 
     label: str
     kpi: str
-    decimals: int
-    unit: str = ""
+    template: str
     good_direction: str = "up"
 
 
 # The tiles in display order.
 TILES = (
-    Tile("Monthly active users", "active_users", 0),
-    Tile("Patient participation rate", "participation_rate_pct", 1, "%"),
-    Tile("Net Promoter Score", "nps_score", 0),
-    Tile("Telehealth adoption", "telehealth_adoption_pct", 1, "%"),
-    Tile("Average CSAT (of 5)", "avg_csat", 2),
-    Tile("Appointment no-show rate", "no_show_rate_pct", 1, "%", good_direction="down"),
+    Tile("Monthly active users", "active_users", WHOLE_NUMBER),
+    Tile("Patient participation rate", "participation_rate_pct", PERCENTAGE),
+    Tile("Net Promoter Score", "nps_score", WHOLE_NUMBER),
+    Tile("Telehealth adoption", "telehealth_adoption_pct", PERCENTAGE),
+    Tile("Average CSAT (of 5)", "avg_csat", TWO_DECIMALS),
+    Tile("Appointment no-show rate", "no_show_rate_pct", PERCENTAGE, good_direction="down"),
 )
 
 
@@ -77,9 +77,10 @@ def tiles(summary: DataFrame, participation: DataFrame) -> DataFrame:
     layout = literal_rows(
         summary.sparkSession,
         [(position, *astuple(tile)) for position, tile in enumerate(TILES, start=1)],
-        schema_of(position=INT, label=TEXT, kpi=TEXT, decimals=INT, unit=TEXT, good_direction=TEXT),
+        schema_of(position=INT, label=TEXT, kpi=TEXT, template=TEXT, good_direction=TEXT),
     )
-    months = F.collect_list(F.when(F.col("year_month").isNotNull(), F.struct("year_month", "value")))
+    month = F.col("year_month")
+    months = F.collect_list(F.when(month.isNotNull(), F.struct(month, "value")))
     newest_first = F.slice(F.sort_array(months, asc=False)["value"], 1, SPARKLINE_MONTHS)
     recent = (
         stack([layout.select("kpi"), _kpi_values(summary), _kpi_values(participation)])
@@ -87,15 +88,13 @@ def tiles(summary: DataFrame, participation: DataFrame) -> DataFrame:
         .agg(newest_first.alias("recent"))
     )
     value, previous = F.get("recent", 0), F.get("recent", 1)
-    shown = F.rint(value * F.pow(10, "decimals")).cast("long") / F.pow(10, "decimals")
-    text = F.concat(F.call_function("format_number", shown, F.col("decimals")), "unit")
     return (
         layout.join(recent, "kpi")
         .select(
             "position",
             "label",
             value.alias("value"),
-            text.alias("value_fmt"),
+            _as_text(value).alias("value_fmt"),
             _change_in_percent(value, previous).alias("delta_pct"),
             F.reverse("recent").alias("sparkline"),
             "good_direction",
@@ -110,6 +109,13 @@ def _kpi_values(report: DataFrame) -> DataFrame:
     return report.unpivot("year_month", kpis, "kpi", "value")
 
 
+def _as_text(value: Column) -> Column:
+    """Whole numbers are rounded first, so that halves go to the even digit and 0 has no sign."""
+    template = F.col("template")
+    shown = F.when(template == WHOLE_NUMBER, F.rint(value).cast("long")).otherwise(value)
+    return F.when(value.isNotNull(), F.printf(template, shown))
+
+
 def _change_in_percent(value: Column, previous: Column) -> Column:
     """Published KPIs have two decimals at most, so in hundredths the division is exact."""
     now, before = (F.rint(figure * 100).cast("long") for figure in (value, previous))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from wardlight.functions.metrics import NO_SHOW_RATE
 from wardlight.functions.periods import year_month
+from wardlight.operators.joins import broadcast_if_small, keep_known
 from wardlight.operators.tallies import totals
 from wardlight.plans.kpis.operations import department_visits
 from wardlight.plans.scoring.score import scored_patients
@@ -69,7 +70,7 @@ def department_lead_patients(
     granted = grants(star, user).withColumnRenamed("department_id", "primary_department_id")
     return (
         scored_patients(star, as_of)
-        .join(granted, "primary_department_id")
+        .join(broadcast_if_small(granted), "primary_department_id")
         .select(
             "user_principal",
             "patient_id",
@@ -86,10 +87,9 @@ def _patients_seen(star: Star, calendar: Calendar, granted: DataFrame) -> DataFr
     Patients who visited the same set of departments are visible to the same users. Counting
     them per set first means that no patient is ever copied once per user.
     """
+    encounters = star.fact(ENCOUNTERS, calendar).dropna(subset=["patient_id"])
     return (
-        star.fact(ENCOUNTERS, calendar)
-        .dropna(subset=["patient_id"])
-        .join(granted, "department_id", "left_semi")
+        keep_known(encounters, star.read(DEPARTMENTS), "department_id")
         .groupBy("month_start", "patient_id")
         .agg(F.sort_array(F.collect_set("department_id")).alias("visited"))
         .groupBy("month_start", "visited")

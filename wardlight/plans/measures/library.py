@@ -11,11 +11,11 @@ from wardlight.functions import metrics
 from wardlight.functions.metrics import TALLIES, Quotient, row_tallies
 from wardlight.functions.periods import date_attributes, trailing_months_start
 from wardlight.operators.joins import join_null_safe
-from wardlight.operators.tallies import count_patients, totals
+from wardlight.operators.tallies import count_patients, sum_fact_rows, totals
 from wardlight.plans.measures.context import Attribute, Context, Route
 from wardlight.plans.scoring.score import scored_features, scored_patients
 from wardlight.sources.calendar import DEFAULT_CALENDAR, Calendar
-from wardlight.sources.schemas import DATES, EVENTS, SCORES, Table
+from wardlight.sources.schemas import DATES, EVENTS, FACTS, SCORES, Table
 from wardlight.sources.star import Source, Star, open_star
 
 ROLLING_MONTHS = 3
@@ -142,14 +142,12 @@ class _Evaluation:
         keys = route.keys_after(0)
         grain = [*keys, "patient_id"] if distinct else keys
         rows = rows.select("*", *_labelled(route, route.home)).where(route.passes(route.home))
-        if names:
-            row_key = F.col(route.home.key).alias("row_key")
-            rows = rows.select(row_key, *grain, *row_tallies(route.home, *names))
-            if route.home.date_column:
-                rows = self.star.without_copies(rows)
-            rows = totals(rows.drop("row_key"), by=grain)
-        else:
+        if not names:
             rows = rows.select(*grain).distinct()
+        elif route.home in FACTS:
+            rows = sum_fact_rows(self.star, route.home, rows, grain, names)
+        else:
+            rows = totals(rows.select(*grain, *row_tallies(route.home, *names)), by=grain)
         if distinct:
             rows, names = count_patients(rows).drop("patient_id"), [*names, "active_patients"]
             if not route.joins:

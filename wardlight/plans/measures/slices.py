@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from wardlight.functions import metrics
 from wardlight.functions.periods import year_month
 from wardlight.functions.ratios import ratio
-from wardlight.operators.tallies import active_months, contributions, patient_months, totals
+from wardlight.operators.tallies import active_months, fact_totals, patient_months, stack, totals
 from wardlight.plans.kpis.activity import panel_arrivals, sum_to_date
 from wardlight.plans.kpis.departments import by_primary_department
 from wardlight.plans.measures.context import Context
@@ -87,15 +87,11 @@ def kpis_by_engagement_tier(
     Tiers are those of the calendar's last day; the facts cover the whole calendar.
     """
     star = open_star(spark, source)
-    facts = (contributions(star, fact, calendar, "patient_id") for fact in FACTS)
-    tiered = (
-        scored_patients(star, calendar.end)
-        .select("patient_id", "engagement_tier", F.lit(1).alias("patients"))
-        .dropna()
-        .join(totals(*facts, by=["patient_id"]), "patient_id", "left")
-        .drop("patient_id")
-    )
-    return totals(every_tier(spark), tiered, by=["engagement_tier"]).select(
+    tiers = scored_patients(star, calendar.end).select("patient_id", "engagement_tier").dropna()
+    sizes = tiers.select("engagement_tier", F.lit(1).alias("patients"))
+    facts = stack(fact_totals(star, fact, calendar, "patient_id") for fact in FACTS)
+    tiered = facts.join(tiers, "patient_id").drop("patient_id")
+    return totals(every_tier(spark), sizes, tiered, by=["engagement_tier"]).select(
         "engagement_tier",
         "patients",
         "portal_events",

@@ -16,7 +16,13 @@ from wardlight.functions.periods import (
     year_month,
 )
 from wardlight.functions.ratios import growth, ratio
-from wardlight.operators.tallies import active_months, contributions, patient_months, totals
+from wardlight.operators.tallies import (
+    active_months,
+    distinct_months,
+    fact_totals,
+    patient_months,
+    totals,
+)
 from wardlight.plans.kpis.departments import by_primary_department
 from wardlight.plans.measures.library import ROLLING_MONTHS
 from wardlight.sources.calendar import DEFAULT_CALENDAR, Calendar
@@ -77,12 +83,13 @@ def year_to_date_measures(
 ) -> DataFrame:
     """Activity, operations, satisfaction and outreach from 1 January to each month's end."""
     star = open_star(spark, source)
-    activity = _with_debuts(patient_months(star, calendar, only=["portal_events"]))
+    users = _with_debuts(active_months(star, calendar))
+    events = fact_totals(star, EVENTS, calendar, "month_start", only=["portal_events"])
     others = [
-        contributions(star, fact, calendar, "month_start")
+        fact_totals(star, fact, calendar, "month_start")
         for fact in (ENCOUNTERS, SURVEYS, RESPONSES)
     ]
-    monthly = totals(calendar.months(spark), activity, *others, by=["month_start"])
+    monthly = totals(calendar.months(spark), users, events, *others, by=["month_start"])
     this_year = Window.partitionBy(F.year("month_start")).orderBy("month_start")
     to_date = {name: F.sum(name).over(this_year) for name in monthly.drop("month_start").columns}
     return monthly.withColumns(to_date).select(
@@ -103,8 +110,9 @@ def date_hierarchy_rollup(
     star = open_star(spark, source)
     monthly = totals(
         calendar.months(spark),
-        _with_debuts(patient_months(star, calendar)),
-        contributions(star, ENCOUNTERS, calendar, "month_start"),
+        _with_debuts(active_months(star, calendar)),
+        fact_totals(star, EVENTS, calendar, "month_start"),
+        fact_totals(star, ENCOUNTERS, calendar, "month_start"),
         by=["month_start"],
     )
     in_each_period = monthly.select("*", F.inline(enclosing_periods("month_start")))
@@ -146,21 +154,19 @@ def rolling_three_month_activity(
         .join(window_days, "day")
         .select("month_start", "patient_days", F.lit(1).alias("active_days"))
     )
-    # Of a patient's monthly last visits, the one that counts for a window is the latest in it.
-    next_visit = F.lead("day").over(Window.partitionBy("patient_id").orderBy("day"))
-    patients = (
-        patient_days.groupBy("patient_id", month_start("day").alias("visit_month"))
-        .agg(F.max("day").alias("day"))
-        .withColumn("next_visit", next_visit)
-        .join(window_days, "day")
-        .select(
-            "month_start",
-            F.when(F.col("next_visit") <= last_day, 0).otherwise(1).alias("window_patients"),
-            (F.col("visit_month") == F.col("month_start")).cast("int").alias("month_patients"),
-        )
+
+    def patients(tally: str, rows: DataFrame) -> DataFrame:
+        return distinct_months(rows, calendar).select("month_start", F.lit(1).alias(tally))
+
+    monthly = totals(
+        calendar.months(spark),
+        daily,
+        patients("window_patients", patient_days.join(window_days, "day")),
+        patients("month_patients", patient_days.withColumn("month_start", month_start("day"))),
+        by=["month_start"],
     )
     last_months = Window.orderBy("month_start").rowsBetween(1 - ROLLING_MONTHS, 0)
-    return totals(calendar.months(spark), daily, patients, by=["month_start"]).select(
+    return monthly.select(
         year_month(),
         "active_days",
         ratio("patient_days", "active_days").alias("avg_daily_active"),

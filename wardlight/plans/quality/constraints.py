@@ -38,17 +38,14 @@ def dq_duplicate_keys(spark: SparkSession, source: Source) -> DataFrame:
     One version means a plain redelivery; more mean that the source contradicts itself.
     """
     star = open_star(spark, source)
-    versions = stack(
+    return stack(
         star.read(table)
         .groupBy(*table.columns)
         .count()
-        .select(_named(table), F.col(table.key).alias("key_value"), "count")
-        for table in SOURCE_TABLES
-    )
-    return (
-        versions.groupBy("table_name", "key_value")
+        .groupBy(_named(table), F.col(table.key).alias("key_value"))
         .agg(F.sum("count").alias("copies"), F.count("*").alias("versions"))
         .where((F.col("copies") > 1) | F.col("key_value").isNull())
+        for table in SOURCE_TABLES
     )
 
 
@@ -99,7 +96,7 @@ def dq_orphan_references(spark: SparkSession, source: Source) -> DataFrame:
     )
     links = literal_rows(
         spark,
-        [(n, link.child.name, link.column, link.parent.name) for n, link in enumerate(FOREIGN_KEYS)],
+        [(n, key.child.name, key.column, key.parent.name) for n, key in enumerate(FOREIGN_KEYS)],
         schema_of(link=INT, child_table=TEXT, child_column=TEXT, parent_table=TEXT),
     )
     return links.join(findings, "link", "left").drop("link").fillna(0)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlight.functions.periods import date_attributes
-from wardlight.operators.tallies import contributions, stack, totals
+from wardlight.operators.tallies import fact_totals, stack, totals
 from wardlight.sources.calendar import DEFAULT_CALENDAR, Calendar
 from wardlight.sources.schemas import DATES, ENCOUNTERS, EVENTS, FACTS, RESPONSES, SURVEYS
 from wardlight.sources.star import Source, open_star
@@ -23,7 +23,7 @@ def calendar_daily_coverage(
     """The date dimension with each fact's distinct rows per day, so a gap in a feed shows as 0."""
     star = open_star(spark, source)
     rows = [
-        contributions(star, fact, calendar, "day", only=[count])
+        fact_totals(star, fact, calendar, "day", only=[count])
         for fact, count in _ROW_COUNTS.items()
     ]
     return (

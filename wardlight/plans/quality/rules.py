@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardlight.operators.joins import look_up
 from wardlight.operators.tallies import stack
 from wardlight.sources.codes import IN_PERSON, NO_SHOW, TELEHEALTH
 from wardlight.sources.literals import literal_rows
@@ -37,46 +38,38 @@ RULES = {
         "response_outside_campaign": "response_date < start_date OR response_date > end_date",
     },
 }
+_DIMENSION_COLUMNS = {
+    EVENTS: (PATIENTS, ["portal_enrolled", "portal_signup_date"]),
+    ENCOUNTERS: (PROVIDERS, ["telehealth_enabled"]),
+    RESPONSES: (CAMPAIGNS, ["start_date", "end_date"]),
+}
 
 
 def dq_cross_table_rules(spark: SparkSession, source: Source) -> DataFrame:
-    """For each rule, the distinct rows and patients that break it and the first offending id."""
+    """For each rule, the distinct rows and patients that break it and the first offending id.
+
+    Copies are removed only among the offending rows.
+    """
     star = open_star(spark, source)
-    patients = star.read(PATIENTS)
-    events = _alike(star, EVENTS, "event_date")
-    encounters = _alike(star, ENCOUNTERS, "provider_id", "encounter_type", "status").where(
-        (F.col("status") == NO_SHOW) | (F.col("encounter_type") == TELEHEALTH)
-    )
-    responses = _alike(star, RESPONSES, "campaign_id", "response_date")
-    candidates = {
-        PATIENTS: patients.withColumns({"rows": F.lit(1), "first_id": F.col("patient_id")}),
-        EVENTS: events.join(patients, "patient_id"),
-        ENCOUNTERS: encounters.join(star.read(PROVIDERS), "provider_id", "left"),
-        RESPONSES: responses.join(star.read(CAMPAIGNS), "campaign_id"),
-    }
+    offences = star.without_copies(stack(_offences(star, table) for table in RULES))
     names = [(name,) for rules in RULES.values() for name in rules]
-    every_rule = literal_rows(spark, names, schema_of(rule_name=TEXT))
     return (
-        stack([every_rule, *(_offences(rows, RULES[table]) for table, rows in candidates.items())])
+        stack([literal_rows(spark, names, schema_of(rule_name=TEXT)), offences])
         .groupBy("rule_name")
         .agg(
-            F.zeroifnull(F.sum("rows")).alias("violations"),
+            F.count("row_key").alias("violations"),
             F.count_distinct("patient_id").alias("patients"),
-            F.min("first_id").alias("first_id"),
+            F.min("row_key").alias("first_id"),
         )
     )
 
 
-def _alike(star: Star, fact: Table, *columns: str) -> DataFrame:
-    """A patient's distinct rows that the rules cannot tell apart, as one row with their count."""
-    return (
-        star.without_copies(star.read(fact).select(fact.key, "patient_id", *columns))
-        .groupBy("patient_id", *columns)
-        .agg(F.count("*").alias("rows"), F.min(fact.key).alias("first_id"))
-    )
-
-
-def _offences(rows: DataFrame, rules: dict[str, str]) -> DataFrame:
-    broken = F.array(*(F.when(F.expr(rule), name) for name, rule in rules.items()))
-    per_rule = rows.select(F.explode(broken).alias("rule_name"), "patient_id", "rows", "first_id")
-    return per_rule.dropna(subset=["rule_name"])
+def _offences(star: Star, table: Table) -> DataFrame:
+    rows = star.read(table)
+    if table in _DIMENSION_COLUMNS:
+        parent, columns = _DIMENSION_COLUMNS[table]
+        rows = look_up(rows, star.read(parent).select(parent.key, *columns), [parent.key])
+    broken = F.array(*(F.when(F.expr(rule), name) for name, rule in RULES[table].items()))
+    return rows.select(
+        F.explode(broken).alias("rule_name"), "patient_id", F.col(table.key).alias("row_key")
+    ).dropna(subset=["rule_name"])

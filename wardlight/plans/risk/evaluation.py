@@ -74,10 +74,11 @@ def classification_report(scored: DataFrame) -> DataFrame:
     """Precision, recall and F1 of both labels, their plain and weighted means, and accuracy."""
     negative, positive = F.col("negative"), F.col("positive")
 
-    def mean_line(name: str, positive_weight: Column) -> Column:
+    def mean_line(name: str, positive_share: Column) -> Column:
         counts = [(negative[count] + positive[count]).alias(count) for count in _COUNTS]
+        negative_share = 1 - positive_share
         scores = [
-            (negative[score] * (1 - positive_weight) + positive[score] * positive_weight).alias(score)
+            (negative[score] * negative_share + positive[score] * positive_share).alias(score)
             for score in _SCORES
         ]
         return F.struct(F.lit(name).alias("class_name"), *counts, *scores)

@@ -6,6 +6,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardlight.functions.ratios import ratio
 from wardlight.operators.quantiles import exact_quantiles
 from wardlight.plans.risk.labels import LABEL, labelled
 from wardlight.plans.scoring.features import patient_features
@@ -76,7 +77,7 @@ def label_counts(rows: DataFrame) -> tuple[int, int]:
 def balancing_weight(counts: tuple[int, int]) -> Column:
     """A row weight under which both labels weigh the same and the rows weigh 1 on average."""
     same_label = F.when(F.col(LABEL) == 0, counts[0]).otherwise(counts[1])
-    return sum(counts) / (2.0 * same_label)
+    return ratio(F.lit(sum(counts)), 2.0 * same_label)
 
 
 def _categories(patients: DataFrame) -> dict[str, list[str]]:

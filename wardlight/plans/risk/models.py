@@ -1,6 +1,5 @@
 """The two disengagement classifiers, fitted with MLlib on rows with `inputs` and a label."""
 
-import math
 from dataclasses import dataclass
 
 from pyspark.ml.classification import (
@@ -24,7 +23,8 @@ FOREST_LEAF_ROWS = 10
 LOGISTIC_MAX_ITERATIONS = 1_000
 
 _LOGISTIC_TOLERANCE = 1e-10
-_TRAINING_ROWS_PER_TASK = 100_000
+_FOREST_ROWS_PER_TASK = 10_000
+_MIN_FOREST_TASKS, _MAX_FOREST_TASKS = 8, 20_000
 
 
 @dataclass(frozen=True)
@@ -86,10 +86,11 @@ def fit_forest(training: Examples, seed: int) -> ForestModel:
     """Fit the forest with label-balancing weights.
 
     MLlib draws its bootstrap samples by position within partitions. Laying the rows out by id
-    makes the same rows and seed give the same forest on any cluster.
+    makes the same rows and seed give the same forest on any cluster. Every task ships statistics
+    for every open tree node, so beyond some number, tasks get larger rather than more.
     """
     counts = label_counts(training.rows)
-    tasks = math.ceil(sum(counts) / _TRAINING_ROWS_PER_TASK)
+    tasks = min(max(sum(counts) // _FOREST_ROWS_PER_TASK, _MIN_FOREST_TASKS), _MAX_FOREST_TASKS)
     laid_out = training.rows.repartition(tasks, "patient_id").sortWithinPartitions("patient_id")
     estimator = RandomForestClassifier(
         labelCol=LABEL,

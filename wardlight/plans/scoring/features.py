@@ -4,15 +4,16 @@ Facts dated later are ignored, and undated facts count only in all-time figures.
 reduced to one row per patient before it is joined, and all joins share that partitioning.
 """
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlight.functions.metrics import AVG_CSAT
-from wardlight.functions.periods import count_distinct_days
+from wardlight.functions.bitsets import count_members
+from wardlight.functions.metrics import AVG_CSAT, weighted_count
+from wardlight.functions.ratios import ratio
 from wardlight.operators.quantiles import exact_quantiles
-from wardlight.operators.tallies import contributions, totals
+from wardlight.operators.tallies import fact_totals
 from wardlight.sources.calendar import DEFAULT_AS_OF
 from wardlight.sources.codes import LAB_RESULT_VIEWED, MESSAGE_SENT, NO_SHOW, TELEHEALTH
 from wardlight.sources.folders import materialize
@@ -23,6 +24,14 @@ LONG_WINDOW_DAYS = 180
 SHORT_WINDOW_DAYS = 90
 FEATURE_COLUMNS = [name for name in SCORES.columns if not name.startswith("engagement_")]
 
+_PATIENT_ATTRIBUTES = (
+    "age",
+    "region",
+    "insurance_type",
+    "chronic_condition_flag",
+    "primary_department_id",
+)
+
 
 def patient_features(spark: SparkSession, source: Source, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """Portal activity, visits and satisfaction of every patient enrolled by `as_of`."""
@@ -37,53 +46,54 @@ def all_features(star: Star, as_of: date) -> DataFrame:
 
 def recency_features(star: Star, as_of: date) -> DataFrame:
     """Enrolled patients with their tenure and the days since they were last active."""
-    enrolled = (
-        star.read(PATIENTS)
-        .where(F.col("portal_enrolled") & not_after(as_of, "portal_signup_date"))
-        .select(
-            "patient_id",
-            "age",
-            "region",
-            "insurance_type",
-            "chronic_condition_flag",
-            "primary_department_id",
-            F.datediff(F.lit(as_of), "portal_signup_date").alias("tenure_days"),
-        )
-    )
-    return enrolled.join(_active_days(star, as_of), "patient_id", "left").withColumns(
-        {
-            "days_since_last_active": F.coalesce("days_since_last_active", "tenure_days"),
-            "distinct_active_days_180d": F.zeroifnull("distinct_active_days_180d"),
-        }
-    )
+    events = star.fact(EVENTS).where(F.col("day") <= as_of)
+    return _enrolled(star, as_of, events.groupBy("patient_id").agg(_last_active()))
 
 
 def activity_features(star: Star, as_of: date) -> DataFrame:
     """Enrolled patients with every feature that comes from portal events."""
-    counts = _event_counts(star, as_of)
-    zero_without_data = [name for name in counts.columns if name != "patient_id"]
-    return (
-        recency_features(star, as_of).join(counts, "patient_id", "left").fillna(0, zero_without_data)
+    action, seconds = F.col("event_type"), F.col("session_duration_sec")
+    days_ago = F.datediff(F.lit(as_of), "day")
+    in_long = F.col("day") >= as_of - timedelta(LONG_WINDOW_DAYS)
+    in_short = F.col("day") >= as_of - timedelta(SHORT_WINDOW_DAYS)
+    total_seconds = F.sum(F.when(in_long, seconds * F.col("weight")))
+    features = {
+        "events_180d": weighted_count(in_long & action.isNotNull()),
+        "events_90d": weighted_count(in_short & action.isNotNull()),
+        "avg_session_sec": ratio(total_seconds, weighted_count(in_long & seconds.isNotNull())),
+        "distinct_active_days_180d": count_members(days_ago, LONG_WINDOW_DAYS + 1),
+        # All-time despite its name, which BI imports depend on.
+        "messages_180d": weighted_count(action == MESSAGE_SENT),
+        "lab_views": weighted_count(action == LAB_RESULT_VIEWED),
+    }
+    events = (
+        star.fact(EVENTS)
+        .where(not_after(as_of))
+        .select("event_id", "patient_id", "day", action, seconds)
     )
+    per_patient = (
+        star.weighted(events, counted=in_long | action.isin(MESSAGE_SENT, LAB_RESULT_VIEWED))
+        .groupBy("patient_id")
+        .agg(_last_active(), *(feature.alias(name) for name, feature in features.items()))
+    )
+    return _enrolled(star, as_of, per_patient).fillna(0, list(features))
 
 
 def with_visits(patients: DataFrame, star: Star, as_of: date) -> DataFrame:
     """Add the all-time `telehealth_visits` and `no_shows`."""
     wanted = ["telehealth_visits", "no_shows"]
     counted = (F.col("encounter_type") == TELEHEALTH) | (F.col("status") == NO_SHOW)
-    visits = contributions(
+    visits = fact_totals(
         star, ENCOUNTERS, None, "patient_id", only=wanted, where=counted & not_after(as_of)
     )
-    return patients.join(totals(visits, by=["patient_id"]), "patient_id", "left").fillna(0, wanted)
+    return patients.join(visits, "patient_id", "left").fillna(0, wanted)
 
 
 def with_satisfaction(patients: DataFrame, star: Star, as_of: date) -> DataFrame:
     """Add the all-time `avg_csat`, null for patients who never gave a score."""
     wanted = ["csat_tenths", "csat_answers"]
-    answers = contributions(star, SURVEYS, None, "patient_id", only=wanted, where=not_after(as_of))
-    means = totals(answers, by=["patient_id"]).select(
-        "patient_id", AVG_CSAT.exact().alias("avg_csat")
-    )
+    answers = fact_totals(star, SURVEYS, None, "patient_id", only=wanted, where=not_after(as_of))
+    means = answers.select("patient_id", AVG_CSAT.exact().alias("avg_csat"))
     return patients.join(means, "patient_id", "left")
 
 
@@ -98,39 +108,22 @@ def not_after(as_of: date, column: str = "day") -> Column:
     return F.col(column).isNull() | (F.col(column) <= as_of)
 
 
-def _active_days(star: Star, as_of: date) -> DataFrame:
-    """The figures that copies cannot change, taken straight from the delivered events."""
-    days_ago = F.datediff(F.lit(as_of), "day")
-    return (
-        star.fact(EVENTS)
-        .where(F.col("day") <= as_of)
-        .groupBy("patient_id")
-        .agg(
-            F.min(days_ago).alias("days_since_last_active"),
-            count_distinct_days(days_ago, LONG_WINDOW_DAYS).alias("distinct_active_days_180d"),
-        )
-    )
+def _last_active() -> Column:
+    return F.max("day").alias("last_active")
 
 
-def _event_counts(star: Star, as_of: date) -> DataFrame:
-    """The figures that copies would inflate. Only events that enter one are de-duplicated."""
-    action = F.col("event_type")
-    in_long = F.col("day") >= F.date_sub(F.lit(as_of), LONG_WINDOW_DAYS)
-    in_short = F.col("day") >= F.date_sub(F.lit(as_of), SHORT_WINDOW_DAYS)
-    counted = (
-        star.fact(EVENTS)
-        .where(not_after(as_of) & (in_long | action.isin(MESSAGE_SENT, LAB_RESULT_VIEWED)))
-        .select("event_id", "patient_id", "day", "event_type", "session_duration_sec")
-    )
+def _enrolled(star: Star, as_of: date, activity: DataFrame) -> DataFrame:
+    """Patients enrolled by `as_of` with their activity. Without any, idleness runs from signup."""
+    signup = "portal_signup_date"
+    durations = {
+        "tenure_days": F.datediff(F.lit(as_of), signup),
+        "days_since_last_active": F.datediff(F.lit(as_of), F.coalesce("last_active", signup)),
+    }
     return (
-        star.without_copies(counted)
-        .groupBy("patient_id")
-        .agg(
-            F.count_if(in_long & action.isNotNull()).alias("events_180d"),
-            F.count_if(in_short & action.isNotNull()).alias("events_90d"),
-            F.avg(F.when(in_long, F.col("session_duration_sec"))).alias("avg_session_sec"),
-            # All-time despite its name, which BI imports depend on.
-            F.count_if(action == MESSAGE_SENT).alias("messages_180d"),
-            F.count_if(action == LAB_RESULT_VIEWED).alias("lab_views"),
-        )
+        star.read(PATIENTS)
+        .where(F.col("portal_enrolled") & not_after(as_of, signup))
+        .select("patient_id", *_PATIENT_ATTRIBUTES, signup)
+        .join(activity, "patient_id", "left")
+        .withColumns(durations)
+        .drop(signup, "last_active")
     )

@@ -1,6 +1,6 @@
 """The tier mix at every past month end, from a single pass over the events.
 
-Scoring each date by itself would read the events once per month. Instead, a patient's day of
+Scoring each date by itself would read the events once per month. Instead, a patient's
 activity is booked as a credit in the month it happened and as a debit in the month by whose end
 it has left a trailing window. Running totals of these entries are the features at each month end.
 """
@@ -9,6 +9,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardlight.functions.bands import TIERS
+from wardlight.functions.bitsets import count_members
+from wardlight.functions.metrics import weighted_count
 from wardlight.functions.periods import month_start
 from wardlight.functions.ratios import ratio
 from wardlight.operators.tallies import stack, totals
@@ -20,7 +22,8 @@ from wardlight.sources.folders import materialize
 from wardlight.sources.schemas import EVENTS, PATIENTS
 from wardlight.sources.star import Source, Star, open_star
 
-_RUNNING_FEATURES = ("events_90d", "distinct_active_days_180d", "messages_180d", "lab_views")
+_WINDOW_DAYS = {"events_90d": SHORT_WINDOW_DAYS, "distinct_active_days_180d": LONG_WINDOW_DAYS}
+_RUNNING_FEATURES = (*_WINDOW_DAYS, "messages_180d", "lab_views")
 
 
 def tier_history_backfill(
@@ -51,81 +54,95 @@ def tier_history_backfill(
 
 def _month_end_features(star: Star, calendar: Calendar) -> DataFrame:
     """The score's inputs for every patient and every month end since their signup."""
-    signup = F.col("portal_signup_date")
-    months_enrolled = F.sequence(
-        _booking_month(signup, calendar), F.lit(calendar.end), F.expr("INTERVAL 1 MONTH")
+    to_date = (
+        Window.partitionBy("patient_id")
+        .orderBy("month_start")
+        .rowsBetween(Window.unboundedPreceding, 0)
     )
-    population = (
-        star.read(PATIENTS)
-        .where(F.col("portal_enrolled") & (signup.isNull() | (signup <= calendar.end)))
-        .select(
-            "patient_id",
-            "portal_enrolled",
-            "portal_signup_date",
-            F.explode(months_enrolled).alias("month_start"),
-        )
-    )
-    to_date = Window.partitionBy("patient_id").orderBy("month_start")
     as_of = calendar.month_end("month_start")
-    last_seen = F.coalesce(F.max("last_active").over(to_date), signup)
+    last_seen = F.coalesce(F.max("last_active").over(to_date), "signup")
     return (
-        stack([population, _monthly_entries(star, calendar)])
+        _monthly_changes(star, calendar)
         .select(
-            "portal_enrolled",
+            "enrolled",
             as_of.alias("as_of_date"),
             F.datediff(as_of, last_seen).alias("days_since_last_active"),
             *(F.zeroifnull(F.sum(name).over(to_date)).alias(name) for name in _RUNNING_FEATURES),
         )
-        .where("portal_enrolled")
-        .drop("portal_enrolled")
+        .where("enrolled")
+        .drop("enrolled")
     )
 
 
-def _monthly_entries(star: Star, calendar: Calendar) -> DataFrame:
-    """The net change of each running feature per patient and month, and the last active day.
+def _monthly_changes(star: Star, calendar: Calendar) -> DataFrame:
+    """The net change of each running feature per patient and month, and who was `enrolled` then.
 
-    Undated events are booked in the first month, and only for the all-time features.
+    A patient has at most a few rows per month, which are shuffled before they turn into entries.
     """
-    day, action, events = F.col("day"), F.col("event_type"), F.col("events")
-    known = star.fact(EVENTS).where(F.col("patient_id").isNotNull() & not_after(calendar.end))
-    daily = (
-        star.without_copies(known.select("event_id", "patient_id", "day", "event_type"))
-        .groupBy("patient_id", "day")
-        .agg(
-            day.isNotNull().cast("int").alias("days"),
-            F.count_if(day.isNotNull() & action.isNotNull()).alias("events"),
-            F.count_if(action == MESSAGE_SENT).alias("messages"),
-            F.count_if(action == LAB_RESULT_VIEWED).alias("labs"),
-        )
+    population = (
+        star.read(PATIENTS)
+        .withColumnsRenamed({"portal_enrolled": "enrolled", "portal_signup_date": "signup"})
+        .where(F.col("enrolled") & not_after(calendar.end, "signup"))
+        .select("patient_id", "enrolled", "signup")
+    )
+    since_signup = F.sequence(
+        _booking_month("signup", calendar), F.lit(calendar.end), F.expr("INTERVAL 1 MONTH")
     )
+    credit = {name: F.col(name) for name in _RUNNING_FEATURES}
     entries = F.array(
-        _entry(
-            day,
-            events_90d=events,
-            distinct_active_days_180d=F.col("days"),
-            messages_180d=F.col("messages"),
-            lab_views=F.col("labs"),
+        _entry(F.coalesce("enrolled_in", _booking_month("last_active", calendar)), credit),
+        *(
+            _entry(F.col(f"{name}_ends"), {name: -credit[name]}, active=False)
+            for name in _WINDOW_DAYS
         ),
-        _entry(F.date_add(day, SHORT_WINDOW_DAYS + 1), events_90d=-events),
-        _entry(F.date_add(day, LONG_WINDOW_DAYS + 1), distinct_active_days_180d=-F.col("days")),
     )
-    booked_on = F.col("booked_on")
     return (
-        daily.select("patient_id", "day", F.inline(entries))
-        .where(not_after(calendar.end, "booked_on"))
-        .groupBy("patient_id", _booking_month(booked_on, calendar).alias("month_start"))
+        stack([population, _activity_by_expiry(star, calendar)])
+        .repartition("patient_id")
+        .withColumn("enrolled_in", F.explode_outer(F.when(F.col("enrolled"), since_signup)))
+        .select("patient_id", "enrolled", "signup", F.inline(entries))
+        .where(F.col("month_start") <= calendar.end)
+        .groupBy("patient_id", "month_start")
         .agg(
-            F.max(F.when(booked_on == day, day)).alias("last_active"),
+            *(F.max(name).alias(name) for name in ("enrolled", "signup", "last_active")),
             *(F.sum(name).alias(name) for name in _RUNNING_FEATURES),
         )
     )
 
 
-def _entry(booked_on: Column, **changes: Column) -> Column:
-    amounts = [changes.get(name, F.lit(0)).cast("long").alias(name) for name in _RUNNING_FEATURES]
-    return F.struct(booked_on.alias("booked_on"), *amounts)
+def _activity_by_expiry(star: Star, calendar: Calendar) -> DataFrame:
+    """A patient's activity in a month, split by the months in which it leaves each window.
+
+    Undated events count only for the all-time features.
+    """
+    day, action = F.col("day"), F.col("event_type")
+    first_day_out = {name: F.date_add(day, days + 1) for name, days in _WINDOW_DAYS.items()}
+    expiries = (
+        F.when(out <= calendar.end, _booking_month(out, calendar)).alias(f"{name}_ends")
+        for name, out in first_day_out.items()
+    )
+    events = star.fact(EVENTS).where(F.col("patient_id").isNotNull() & not_after(calendar.end))
+    return (
+        star.weighted(events.select("event_id", "patient_id", day, action))
+        .groupBy("patient_id", month_start(day).alias("month"), *expiries)
+        .agg(
+            F.max(day).alias("last_active"),
+            weighted_count(day.isNotNull() & action.isNotNull()).alias("events_90d"),
+            count_members(F.dayofmonth(day) - 1, 31).alias("distinct_active_days_180d"),
+            weighted_count(action == MESSAGE_SENT).alias("messages_180d"),
+            weighted_count(action == LAB_RESULT_VIEWED).alias("lab_views"),
+        )
+    )
+
+
+def _entry(month: Column, changes: dict[str, Column], active: bool = True) -> Column:
+    return F.struct(
+        month.alias("month_start"),
+        F.when(F.lit(active), F.col("last_active")).alias("last_active"),
+        *(changes.get(name, F.lit(0)).cast("long").alias(name) for name in _RUNNING_FEATURES),
+    )
 
 
-def _booking_month(day: Column, calendar: Calendar) -> Column:
+def _booking_month(day: Column | str, calendar: Calendar) -> Column:
     """The month of `day`, or the calendar's first for a day that is earlier or unknown."""
     return F.greatest(month_start(day), F.lit(calendar.first_month))

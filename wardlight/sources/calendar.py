@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlight.functions.periods import date_attributes
+from wardlight.functions.periods import date_attributes, month_number
 
 
 @dataclass(frozen=True)
@@ -28,6 +28,14 @@ class Calendar:
     def first_month(self) -> date:
         return self.start.replace(day=1)
 
+    @property
+    def month_count(self) -> int:
+        return 12 * (self.end.year - self.start.year) + self.end.month - self.start.month + 1
+
+    def month_index(self, day: Column | str) -> Column:
+        """The position of the month of `day` in `month_starts`, counted from 0."""
+        return month_number(day) - month_number(F.lit(self.start))
+
     def holds(self, day: str) -> Column:
         """Whether the date column lies in the calendar; null for a null date."""
         return F.col(day).between(self.start, self.end)

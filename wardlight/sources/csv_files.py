@@ -23,8 +23,8 @@ def write_csv(rows: DataFrame, folder: str) -> None:
     ).csv(folder)
 
 
-def read_csv(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
-    """Read back what `write_csv` wrote, refusing a folder whose write did not finish."""
+def read_csv(spark: SparkSession, folder: str, schema: StructType | None) -> DataFrame:
+    """Read back what `write_csv` wrote, as text if without a schema. Unfinished writes fail."""
     if not is_finished(spark, folder):
         raise FileNotFoundError(f"{folder} is missing or was not fully written")
     return _read(spark, folder, schema, multiline=True)
@@ -51,6 +51,6 @@ def read_source_csv(spark: SparkSession, path: str, table: Table) -> DataFrame:
     return _read(spark, path, sent, multiline).to(table.schema)
 
 
-def _read(spark: SparkSession, path: str, schema: StructType, multiline: bool) -> DataFrame:
+def _read(spark: SparkSession, path: str, schema: StructType | None, multiline: bool) -> DataFrame:
     reader = spark.read.options(**_DIALECT, mode="FAILFAST", enforceSchema=False)
     return reader.csv(path, schema, multiLine=multiline)

@@ -52,20 +52,20 @@ def store(rows: DataFrame, folder: str) -> DataFrame:
 
 def is_finished(spark: SparkSession, folder: str) -> bool:
     """Whether a write into `folder` ran to its end."""
-    file_system, marker = _locate(spark, f"{folder}/{_FINISHED_MARKER}")
+    file_system, marker = locate(spark, f"{folder}/{_FINISHED_MARKER}")
     return file_system.exists(marker)
 
 
 def finished_subfolders(spark: SparkSession, folder: str) -> list[str]:
     """The names of the folders directly under `folder` whose write ran to its end."""
-    file_system, pattern = _locate(spark, f"{folder}/*/{_FINISHED_MARKER}")
+    file_system, pattern = locate(spark, f"{folder}/*/{_FINISHED_MARKER}")
     markers = file_system.globStatus(pattern) or []
     return [marker.getPath().getParent().getName() for marker in markers]
 
 
 def write_note(spark: SparkSession, path: str, text: str) -> None:
     """Write a small bookkeeping file."""
-    file_system, target = _locate(spark, path)
+    file_system, target = locate(spark, path)
     stream = file_system.create(target, True)
     try:
         stream.write(text.encode())
@@ -75,7 +75,7 @@ def write_note(spark: SparkSession, path: str, text: str) -> None:
 
 def read_note(spark: SparkSession, path: str) -> str | None:
     """The text of a small bookkeeping file, or None when there is none."""
-    file_system, target = _locate(spark, path)
+    file_system, target = locate(spark, path)
     if not file_system.exists(target):
         return None
     stream = file_system.open(target)
@@ -85,7 +85,7 @@ def read_note(spark: SparkSession, path: str) -> str | None:
         stream.close()
 
 
-def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """Hadoop's file system and path objects, for which PySpark has no public accessor."""
     hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path

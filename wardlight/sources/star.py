@@ -4,7 +4,7 @@ from abc import ABC, abstractmethod
 from collections.abc import Mapping
 from os import PathLike
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
@@ -26,6 +26,10 @@ class Star(ABC):
     def read(self, table: Table) -> DataFrame:
         """All rows of a table with its declared columns, repeats included."""
 
+    def read_distinct(self, table: Table) -> DataFrame:
+        """All rows of a table, each once."""
+        return self.without_copies(self.read(table)) if table.date_column else self.read(table)
+
     def fact(self, table: Table, calendar: Calendar | None = None) -> DataFrame:
         """A fact's rows plus `day` and `month_start`; with a calendar, only those dated in it."""
         rows = self._with_month(table, calendar).withColumn("day", F.col(table.date_column))
@@ -39,6 +43,16 @@ class Star(ABC):
         """
         return rows.distinct()
 
+    def weighted(self, rows: DataFrame, counted: Column | None = None) -> DataFrame:
+        """The same input with a `weight` under which each key adds up to 1.
+
+        Delivered rows stay where they are and weigh 1; a repeated key gets one more row, of
+        negative weight. Rows that fail `counted` enter no sum, so their copies are not looked for.
+        """
+        searched = rows if counted is None else rows.where(counted)
+        surplus = searched.groupBy(*rows.columns).agg((1 - F.count("*")).alias("weight"))
+        return rows.withColumn("weight", F.lit(1)).unionByName(surplus.where("weight < 0"))
+
     def _with_month(self, table: Table, calendar: Calendar | None) -> DataFrame:
         return self.read(table).withColumn("month_start", month_start(table.date_column))
 
@@ -83,6 +97,9 @@ class Warehouse(Star):
     def without_copies(self, rows: DataFrame) -> DataFrame:
         return rows
 
+    def weighted(self, rows: DataFrame, counted: Column | None = None) -> DataFrame:
+        return rows.withColumn("weight", F.lit(1))
+
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Store `rows`, which must have unique keys, in place of the table.
 

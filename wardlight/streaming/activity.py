@@ -50,9 +50,10 @@ def start_daily_activity(
     A day's figures are final `wait_days` after it; later events only raise its late count.
     Lateness is read from each row's own `received_at`, never from when a batch happens to run.
 
-    The feed must follow `received_at` to within `disorder`. State is then dropped as it becomes
-    useless: an event id once the feed has passed its arrival, a day's patients once the day is
-    final. The slower of these two clocks rules, so an event dated far ahead closes nothing early.
+    The feed must follow `received_at` to within `disorder`; a row further behind is taken for a
+    redelivery. State is then dropped as it becomes useless: an event id once the feed has passed
+    its arrival, a day's patients once the day is final. The slower of these two clocks rules, so
+    an event dated far ahead closes nothing early.
     """
     spark = events.sparkSession
     if spark.conf.get(_WATERMARK_POLICY).lower() != "min":

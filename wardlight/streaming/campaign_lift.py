@@ -9,17 +9,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlight.functions.ratios import ratio
-from wardlight.operators.day_windows import events_around
+from wardlight.operators.day_windows import after, before, nearby_days, stretch
 from wardlight.operators.joins import broadcast_if_small
 from wardlight.operators.tallies import stack, totals
 from wardlight.plans.campaigns.lift import LIFT_WINDOW_DAYS
+from wardlight.sources.folders import materialize
 from wardlight.sources.revisions import KeyedTable, RevisionLog
 from wardlight.sources.schemas import DATE, EVENTS, LONG, RESPONSES, TEXT, schema_of
 from wardlight.streaming.feeds import dated, thin_repeats
 from wardlight.streaming.runtime import LiveJob, start
 
 _LEDGER_SCHEMA = schema_of(
-    patient_id=TEXT, stretch=LONG, day=DATE, campaign_id=TEXT, portal_events=LONG, touches=LONG
+    patient_id=TEXT, stretch=LONG, day=DATE, campaign_id=TEXT, events=LONG, touches=LONG
 )
 _TOTALS_SCHEMA = schema_of(
     campaign_id=TEXT, touches=LONG, events_before=LONG, events_after=LONG, active_touches=LONG
@@ -41,8 +42,7 @@ def start_campaign_lift(
 
     def apply(first_seen: DataFrame, batch_id: int) -> None:
         entries = totals(first_seen, by=["patient_id", "day", "campaign_id"])
-        stretch = F.zeroifnull(F.floor(F.unix_date("day") / (2 * window_days)))
-        ledger.write(entries.withColumn("stretch", stretch), batch_id)
+        ledger.write(entries.withColumn("stretch", stretch("day", window_days)), batch_id)
         change = _change_in_totals(ledger, batch_id, window_days)
         summed = totals(stored.read(before=batch_id), change, by=["campaign_id"])
         stored.replace(summed.join(campaigns, "campaign_id", "left_semi"), batch_id)
@@ -61,7 +61,7 @@ def _first_seen(responses: DataFrame, events: DataFrame) -> DataFrame:
         "response_id", "patient_id", "day", "campaign_id", F.lit(1).alias("touches")
     )
     actions = dated(events, EVENTS).select(
-        "event_id", "patient_id", "day", F.lit(1).alias("portal_events")
+        "event_id", "patient_id", "day", F.lit(1).alias("events")
     )
     usable = [touches.dropna(subset=["patient_id", "campaign_id"]), actions.dropna()]
     ids = ["response_id", "event_id"]
@@ -69,28 +69,32 @@ def _first_seen(responses: DataFrame, events: DataFrame) -> DataFrame:
 
 
 def _change_in_totals(ledger: RevisionLog, batch_id: int, window_days: int) -> DataFrame:
-    """What a batch adds to each campaign: its totals with the batch minus those without.
+    """What a batch adds to each campaign: its touches, and the matches with a new side.
 
     A new entry affects touches up to one window away, and those need events up to one window
     further. A stretch is two windows long, so an entry's own stretch and both neighbours hold all
-    of that. Other touches in them count the same with and without the batch, and cancel.
+    of that. Other touches in them have no new match and add nothing.
     """
+    arrived = ledger.read_revisions([batch_id])
     near = F.explode(F.sequence(F.col("stretch") - 1, F.col("stretch") + 1)).alias("stretch")
-    affected = ledger.read_revisions([batch_id]).select("patient_id", near).distinct()
-    signs = F.when(F.col("revision") == batch_id, F.lit([1])).otherwise(F.lit([1, -1]))
-    entries = (
-        ledger.read_revisions(ledger.revisions())
-        .join(broadcast_if_small(affected), ["patient_id", "stretch"], "left_semi")
-        .withColumn("sign", F.explode(signs))
-    )
-    timeline = ["patient_id", "sign"]
-    anchors = entries.where(F.col("touches") > 0).select(*timeline, "day", "campaign_id", "touches")
-    events = entries.where(F.col("portal_events") > 0).select(*timeline, "day", "portal_events")
-    weight = F.col("sign") * F.col("touches")
-    return events_around(anchors, events, window_days, timeline).select(
-        "campaign_id",
-        weight.alias("touches"),
-        (weight * F.col("events_before")).alias("events_before"),
-        (weight * F.col("events_after")).alias("events_after"),
-        F.when(F.col("events_after") > 0, weight).alias("active_touches"),
+    earlier = ledger.read(before=batch_id)
+    if batch_id > 0:
+        affected = materialize(arrived.select("patient_id", near).distinct())
+        earlier = earlier.join(broadcast_if_small(affected), affected.columns, "left_semi")
+    seen = earlier.withColumns({"seen_touches": F.col("touches"), "seen_events": F.col("events")})
+    entries = stack([arrived, seen])
+
+    def daily(count: str, *keys: str) -> DataFrame:
+        rows = entries.where(F.col(count) > 0).select(*keys, count, f"seen_{count}")
+        return totals(rows, by=keys)
+
+    touch = ("campaign_id", "patient_id", "day")
+    pairs = nearby_days(daily("touches", *touch), daily("events", "patient_id", "day"), window_days)
+    new_matches = F.col("touches") * F.col("events") - F.col("seen_touches") * F.col("seen_events")
+    were_active = F.when(F.col("seen_events") > 0, F.col("seen_touches")).otherwise(0)
+    matched = pairs.groupBy(*touch).agg(
+        F.sum(before(new_matches)).alias("events_before"),
+        F.sum(after(new_matches)).alias("events_after"),
+        (F.max(after(F.col("touches"))) - F.max(after(were_active))).alias("active_touches"),
     )
+    return stack([arrived.select("campaign_id", "touches"), matched.drop("patient_id", "day")])

@@ -37,9 +37,9 @@ def start_event_ingest(
         parsed = materialize(batch)
         quarantine.write(landed.rejected(parsed), revision)
         offers = landed.accepted(parsed).select(*EVENTS.sent_columns, *landed.LANDING_ORDER)
-        offered_ids = broadcast_if_small(offers.select("event_id").distinct())
+        firsts = materialize(earliest_per_key(offers, ["event_id"], landed.LANDING_ORDER))
+        offered_ids = broadcast_if_small(firsts.select("event_id"))
         stored_ids = events.read(before=revision).select("event_id").join(offered_ids, "event_id")
-        firsts = earliest_per_key(offers, ["event_id"], landed.LANDING_ORDER)
         new = firsts.join(stored_ids, "event_id", "left_anti")
         events.write(new.withColumnRenamed("landed_at", "received_at"), revision)
 

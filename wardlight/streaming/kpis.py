@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlight.functions.metrics import row_tallies
+from wardlight.operators.joins import broadcast_if_small
 from wardlight.operators.tallies import stack, totals
 from wardlight.plans.kpis.operations import operations_view
 from wardlight.plans.kpis.summary import summary_view
@@ -59,10 +60,11 @@ def start_department_operations(
     rows = dated(encounters, ENCOUNTERS, calendar).select(
         "encounter_id", "month_start", "department_id", *row_tallies(ENCOUNTERS)
     )
+    names = broadcast_if_small(departments.select("department_id", "department_name"))
     named = (
         thin_repeats(rows)
         .dropDuplicates(["encounter_id"])
-        .join(departments.select("department_id", "department_name"), "department_id")
+        .join(names, "department_id")
         .drop("encounter_id", "department_id")
     )
     view = operations_view(totals(named, by=["month_start", "department_name"]))

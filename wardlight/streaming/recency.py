@@ -13,19 +13,30 @@ from wardlight.streaming.runtime import LiveJob, keep_current
 def start_patient_recency(
     events: DataFrame, output: str, as_of: date = DEFAULT_AS_OF, every: str | None = None
 ) -> LiveJob:
-    """Keep `patient_recency` current: first and last activity, comebacks and present silence.
+    """Follow each patient's first and last activity, comebacks and silence as of a date.
 
-    A comeback is a return after more than 60 silent days. A late event can split such a gap, so
-    the state is each patient's set of active dates. It grows with days, not with events, is built
-    on the map side, and is not changed by copies.
+    A late event can split a silence, so the state and the stored table `patient_active_days` hold
+    each patient's set of active dates. It grows with days, not with events, is built on the map
+    side, and is not changed by copies. Patients fall silent without any event saying so, which is
+    why the figures are worked out as the table is read.
     """
+    active_days = (
+        events.dropna(subset=["patient_id", "event_date"])
+        .groupBy("patient_id")
+        .agg(F.sort_array(F.collect_set("event_date")).alias("days"))
+    )
+    job = keep_current(active_days, ["patient_id"], output, "patient_active_days", every)
+    return LiveJob(job.queries, lambda: recency(job.current(), as_of))
+
+
+def recency(active_days: DataFrame, as_of: date) -> DataFrame:
+    """The figures from sorted `days`. A comeback is a return after more than 60 silent days."""
     days, count = F.col("days"), F.size("days")
     gaps = F.zip_with(F.slice(days, 2, count - 1), F.slice(days, 1, count - 1), F.datediff)
     idle_days = F.datediff(F.lit(as_of), F.array_max(days))
-    recency = (
-        events.where(F.col("patient_id").isNotNull() & (F.col("event_date") <= as_of))
-        .groupBy("patient_id")
-        .agg(F.sort_array(F.collect_set("event_date")).alias("days"))
+    return (
+        active_days.where(F.array_min(days) <= as_of)
+        .withColumn("days", F.filter(days, lambda day: day <= as_of))
         .select(
             "patient_id",
             F.array_min(days).alias("first_active"),
@@ -36,4 +47,3 @@ def start_patient_recency(
             (idle_days >= SILENCE_DAYS).alias("is_silent"),
         )
     )
-    return keep_current(recency, ["patient_id"], output, "patient_recency", every)
