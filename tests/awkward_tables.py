@@ -33,10 +33,13 @@ _ROW_COUNTS = {
     SURVEYS: 150,
     RESPONSES: 500,
 }
-_WINDOW_EDGES = [DEFAULT_AS_OF - timedelta(n) for n in (-1, 0, 30, 31, 59, 60, 61, 90, 91, 180, 181)]
 _EDGE_DAYS = [
-    *_WINDOW_EDGES,
-    *map(date.fromisoformat, ("1970-01-01", "2023-12-31", "2024-01-01", "2024-02-29", "2099-12-31")),
+    *(DEFAULT_AS_OF - timedelta(days) for days in (-1, 0, 30, 31, 59, 60, 61, 90, 91, 180, 181)),
+    date(1970, 1, 1),
+    date(2023, 12, 31),
+    date(2024, 1, 1),
+    date(2024, 2, 29),
+    date(2099, 12, 31),
     None,
 ]
 _NAMES = ["Heart", "Heart", 'Ear, "Nose" \\ Throat', " Pédiatrie ", "two\nlines", "～", "\U0001f3e5"]
@@ -143,8 +146,8 @@ def _landed_lines(random: Random, stored: dict[Table, list[dict]]) -> list[dict]
 def _line(random: Random, table: Table, stored: list[dict]) -> str:
     """A stored, changed or new row as a CSV line, which is now and then deliberately broken."""
     known = random.choice(stored[:30])
-    new_key = f"new{random.randrange(25)}"
-    row = random.choice([known, _row(random, table, known[table.key]), _row(random, table, new_key)])
+    keys = known[table.key], f"new{random.randrange(25)}"
+    row = random.choice([known, *(_row(random, table, key) for key in keys)])
     fields = ["" if row[name] is None else str(row[name]) for name in table.sent_columns]
     if random.random() < 0.3:
         fields[random.randrange(len(fields))] = random.choice(_BROKEN_FIELDS)

@@ -1,4 +1,4 @@
-"""One Spark session and a few sets of tables for the whole test run."""
+"""A Spark session for each test module, and a few sets of tables for the whole run."""
 
 from collections.abc import Iterator
 
@@ -9,9 +9,26 @@ from tests.awkward_tables import awkward_rows
 from tests.support import data_folder, write_tables
 from wardlight import build_session
 
+# On tables this small, the time goes into planning and compiling rather than into running.
+_QUICK_ON_SMALL_TABLES = {
+    "spark.driver.extraJavaOptions": (
+        "-XX:+UseParallelGC -XX:+IgnoreUnrecognizedVMOptions -XX:+UseTransparentHugePages"
+    ),
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
+}
 
-@pytest.fixture(scope="session")
-def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
+
+@pytest.fixture(scope="module")
+def spark_settings() -> dict[str, str]:
+    """A module overrides this to run under other settings."""
+    return {}
+
+
+@pytest.fixture(scope="module")
+def spark(
+    tmp_path_factory: pytest.TempPathFactory, spark_settings: dict[str, str]
+) -> Iterator[SparkSession]:
     session = build_session(
         {
             "spark.master": "local[*]",
@@ -19,6 +36,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
+            **_QUICK_ON_SMALL_TABLES,
+            **spark_settings,
         }
     )
     session.sparkContext.setLogLevel("ERROR")

@@ -3,16 +3,20 @@
 import math
 import os
 from collections.abc import Mapping, Sequence
+from contextlib import redirect_stdout
 from datetime import date, datetime
 from decimal import Decimal
+from io import StringIO
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
+from wardlight.sources.literals import literal_rows
 from wardlight.sources.schemas import DEPARTMENT_LEADS, LANDED_LINES, SOURCE_TABLES, Table
 from wardlight.sql_definitions import SqlDefinitions
 
@@ -56,6 +60,11 @@ def write_rows(path: Path, table: Table, rows: Rows) -> None:
     pq.write_table(pa.table(columns, to_arrow_schema(table.schema)), path)
 
 
+def frame_of(spark: SparkSession, columns: str, rows: Sequence[Sequence]) -> DataFrame:
+    """A small frame with columns given like `name string, age int`."""
+    return literal_rows(spark, rows, StructType.fromDDL(columns))
+
+
 def connect(folder: str) -> duckdb.DuckDBPyConnection:
     """An in-process database with a view on each table in the folder."""
     connection = duckdb.connect()
@@ -96,6 +105,12 @@ def assert_close_count(estimate: int, exact: int) -> None:
     assert abs(estimate - exact) <= max(3, 0.05 * exact), f"{estimate} for {exact}"
 
 
+def physical_plan(frame: DataFrame) -> str:
+    with redirect_stdout(StringIO()) as printed:
+        frame.explain("formatted")
+    return printed.getvalue()
+
+
 def file_times(folder: Path) -> dict[Path, int]:
     """When each file under the folder was last written."""
     return {path: path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}
