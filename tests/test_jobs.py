@@ -7,7 +7,7 @@ from itertools import chain
 
 import pytest
 
-from tests.rows import enrolled, event, landed_file, patient
+from tests.rows import department, encounter, enrolled, event, landed_file, patient
 from tests.support import (
     SQL,
     assert_close_count,
@@ -22,10 +22,11 @@ from wardlight import jobs
 from wardlight.jobs.dashboard import write_document
 from wardlight.jobs.extracts import KPI_LIBRARY, failures, sql_library
 from wardlight.jobs.incremental import MonthlyActivity
-from wardlight.jobs.merges import quarantine_table
+from wardlight.jobs.merges import quarantine_table, with_merges
+from wardlight.plans.kpis import noshow_telehealth_by_department
 from wardlight.sources.calendar import DEFAULT_CALENDAR
 from wardlight.sources.revisions import KeyedTable
-from wardlight.sources.schemas import ENCOUNTERS, EVENTS, LANDED_LINES, PATIENTS
+from wardlight.sources.schemas import DEPARTMENTS, ENCOUNTERS, EVENTS, LANDED_LINES, PATIENTS
 from wardlight.sources.star import open_star
 
 
@@ -137,6 +138,18 @@ def test_a_later_upsert_builds_on_the_stored_patients(spark, tmp_path):
     assert sorted(rows_of(quarantine, "reject_reason")) == [("bad_value",), ("missing_key",)]
 
 
+def test_reports_see_merged_encounters(spark, tmp_path):
+    rows = {
+        DEPARTMENTS: [department("d", "Eye")],
+        ENCOUNTERS: [encounter("d", "2024-01-01", None, encounter_id="v", status="No-Show")],
+        LANDED_LINES: landed_file(ENCOUNTERS, 1, "v,,,d,2024-02-01,Telehealth,Completed"),
+    }
+    tables = write_tables(tmp_path / "in", rows)
+    jobs.encounter_files_merge(spark, tables, str(tmp_path))
+    view = noshow_telehealth_by_department(spark, with_merges(spark, tables, str(tmp_path)))
+    assert rows_of(view, "year_month", "total_encounters", "no_shows") == [("2024-02", 1, 0)]
+
+
 def test_a_load_rewrites_only_the_months_it_touches(spark, tmp_path):
     activity = MonthlyActivity(spark, str(tmp_path), DEFAULT_CALENDAR)
     loads = [

@@ -34,6 +34,9 @@ TALLIES = {
         "in_person_visits": f"int(encounter_type = '{codes.IN_PERSON}')",
         "telehealth_visits": f"int(encounter_type = '{codes.TELEHEALTH}')",
         "no_shows": f"int(status = '{codes.NO_SHOW}')",
+        "in_person_no_shows": (
+            f"int(status = '{codes.NO_SHOW}' AND encounter_type = '{codes.IN_PERSON}')"
+        ),
     },
     SURVEYS: {
         "survey_responses": "1",

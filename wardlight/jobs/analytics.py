@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlight.jobs.extracts import SCORES_EXTRACT
-from wardlight.jobs.together import run_together
 from wardlight.operators.sampling import DEFAULT_SEED
 from wardlight.operators.tallies import stack
+from wardlight.operators.together import run_together
 from wardlight.plans.kpis import retention_matrix
 from wardlight.plans.risk.labels import LABEL, labelled
 from wardlight.plans.risk.reports import ROC_SCHEMA, reengagement_ranking
@@ -47,8 +47,9 @@ def analytics_report_publish(
         "figures/retention_matrix": retention_matrix(spark, star, calendar),
     }
     writes = [partial(write_csv, rows, f"{folder}/{name}") for name, rows in tables.items()]
-    model_lines, *_ = run_together(spark, [partial(_run_models, scores, seed, folder), *writes])
-    report = stack([*_population_lines(star, scores), *model_lines])
+    parts = [partial(_run_models, scores, seed, folder), partial(_population_lines, star, scores)]
+    model_lines, population_lines, *_ = run_together(spark, [*parts, *writes])
+    report = stack([population_lines, *model_lines])
     in_one_file = report.repartition(1).sortWithinPartitions("section", "metric", "label")
     return _published(in_one_file, f"{folder}/metrics_report").fillna("", ["label"])
 
@@ -85,7 +86,7 @@ def _run_models(scores: DataFrame, seed: int, folder: str) -> list[DataFrame]:
     ]
 
 
-def _population_lines(star: Star, scores: DataFrame) -> list[DataFrame]:
+def _population_lines(star: Star, scores: DataFrame) -> DataFrame:
     counted = {"patients": scores} | {
         name: star.without_copies(star.read(fact).select(fact.key))
         for name, fact in _COUNTED_FACTS.items()
@@ -93,12 +94,13 @@ def _population_lines(star: Star, scores: DataFrame) -> list[DataFrame]:
     size = F.count("*")
     labels = labelled(scores).agg(size.alias("eligible"), F.avg(LABEL).alias("positive_rate"))
     test = adoption_test(scores).drop("degrees_of_freedom", "significant")
-    return [
+    lines = [
         *(_lines("run", rows.agg(size.alias(name)), [name]) for name, rows in counted.items()),
         _lines("tiers", tier_shares(scores), ["share_pct"], label="engagement_tier"),
         _lines("risk", labels, labels.columns),
         _lines("telehealth", test, test.columns),
     ]
+    return materialize(stack(lines))
 
 
 def _lines(

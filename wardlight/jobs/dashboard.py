@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from wardlight.jobs.extracts import EXTRACTS
-from wardlight.jobs.together import run_together
+from wardlight.operators.together import run_together
 from wardlight.plans.dashboard.document import DOCUMENT_INPUTS, dashboard_document, leaves
 from wardlight.sources.calendar import DEFAULT_CALENDAR, Calendar
 from wardlight.sources.folders import output_folder, replacing_writer

@@ -5,8 +5,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlight.jobs.together import run_together
 from wardlight.operators.tallies import stack
+from wardlight.operators.together import run_together
 from wardlight.operators.versions import latest_per_key
 from wardlight.sources.calendar import DEFAULT_CALENDAR, Calendar
 from wardlight.sources.csv_files import read_source_csv

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 MAX_VALUES_IN_BRACKET = 500_000
 _GRID_STEPS = 1_000
+_GRID = " ".join(str(step / _GRID_STEPS) for step in range(_GRID_STEPS + 1))
 _SKETCH_ACCURACY = 10 * _GRID_STEPS
 
 
@@ -47,12 +48,12 @@ class _Bracket:
     def sketch(self) -> Column:
         value = F.col(self.column).cast("double")
         inside = F.when((value > self.low) & (value < self.high), value)
-        steps = ", ".join(f"{step / _GRID_STEPS}D" for step in range(_GRID_STEPS + 1))
+        steps = F.split(F.lit(_GRID), " ").cast("array<double>")
         return F.struct(
             F.count(value).alias("known"),
             F.count_if(value <= self.low).alias("below"),
             F.count(inside).alias("inside"),
-            F.percentile_approx(inside, F.expr(f"array({steps})"), _SKETCH_ACCURACY).alias("grid"),
+            F.percentile_approx(inside, steps, _SKETCH_ACCURACY).alias("grid"),
         )
 
     def narrow(self, sketch: Row) -> "_Bracket":

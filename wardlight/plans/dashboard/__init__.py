@@ -8,6 +8,7 @@ from wardlight.plans.dashboard.charts import (
     dashboard_campaign_chart,
     dashboard_cohort_heatmap,
     dashboard_department_chart,
+    dashboard_department_heatmap,
     dashboard_trend_series,
 )
 from wardlight.plans.dashboard.tiles import dashboard_indicators, dashboard_tiles
@@ -16,6 +17,7 @@ __all__ = [
     "dashboard_campaign_chart",
     "dashboard_cohort_heatmap",
     "dashboard_department_chart",
+    "dashboard_department_heatmap",
     "dashboard_indicators",
     "dashboard_tiles",
     "dashboard_trend_series",

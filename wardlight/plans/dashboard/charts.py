@@ -1,6 +1,6 @@
 """The points, bars and cells of the dashboard's charts."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardlight.functions.bands import lift_direction
@@ -10,6 +10,7 @@ from wardlight.operators.tallies import active_months, stack, totals
 from wardlight.plans.campaigns import campaign_effectiveness
 from wardlight.plans.kpis import cohort_retention, department_engagement, nps_csat_trends
 from wardlight.sources.calendar import DEFAULT_CALENDAR, Calendar
+from wardlight.sources.schemas import DEPARTMENTS
 from wardlight.sources.star import Source, open_star
 
 HEATMAP_COHORTS = 10
@@ -36,6 +37,32 @@ def dashboard_department_chart(
     return department_chart(department_engagement(spark, source, calendar))
 
 
+def dashboard_department_heatmap(
+    spark: SparkSession, source: Source, calendar: Calendar = DEFAULT_CALENDAR
+) -> DataFrame:
+    """Events per active patient for every department and month, with its colour step.
+
+    Unlike totals, this compares departments of any size. The busiest cell is the hottest, and a
+    cell without activity has no colour.
+    """
+    star = open_star(spark, source)
+    every_cell = (
+        star.read(DEPARTMENTS)
+        .select("department_name", F.explode(calendar.month_starts()).alias("month_start"))
+        .select("department_name", year_month())
+    )
+    activity = department_engagement(spark, star, calendar).select(
+        *every_cell.columns, "total_events", "active_patients"
+    )
+    hundredths = F.rint(F.col("events_per_patient") * 100)
+    return (
+        totals(every_cell, activity, by=every_cell.columns)
+        .withColumn("events_per_patient", rounded_ratio("total_events", "active_patients", 2))
+        .select("*", _heat_step(hundredths, F.max(hundredths).over(Window.partitionBy())))
+        .orderBy(*every_cell.columns)
+    )
+
+
 def dashboard_cohort_heatmap(
     spark: SparkSession, source: Source, calendar: Calendar = DEFAULT_CALENDAR
 ) -> DataFrame:
@@ -94,10 +121,10 @@ def cohort_heatmap(retention: DataFrame) -> DataFrame:
         .limit(HEATMAP_COHORTS)
     )
     retained = F.try_element_at("cells", month)
-    step = rounded_ratio(F.rint(retained * 10) * HOTTEST_STEP, F.lit(1000), 0).cast("int")
+    step = _heat_step(F.rint(retained * 10), F.lit(1000))
     return (
         latest_cohorts.withColumn("months_since_signup", F.explode("months"))
-        .select("cohort_month", month, retained.alias("retention_pct"), step.alias("heat_step"))
+        .select("cohort_month", month, retained.alias("retention_pct"), step)
         .orderBy("cohort_month", month)
     )
 
@@ -115,3 +142,8 @@ def campaign_chart(effectiveness: DataFrame) -> DataFrame:
         lift_direction(lift).alias("lift_direction"),
         (F.sum(F.rint(lift * 100)).over(best_first) / 100).alias("running_lift"),
     )
+
+
+def _heat_step(value: Column, hottest: Column) -> Column:
+    """The nearest colour step of one whole number on a scale that ends at another."""
+    return rounded_ratio(value * HOTTEST_STEP, hottest, 0).cast("int").alias("heat_step")

@@ -40,6 +40,7 @@ MEASURES: dict[str, str | Quotient] = {
     "no_shows": "no_shows",
     "telehealth_adoption": metrics.TELEHEALTH_ADOPTION,
     "no_show_rate": metrics.NO_SHOW_RATE,
+    "in_person_no_show_rate": Quotient("in_person_no_shows", "in_person_visits"),
     "survey_responses": "survey_responses",
     "promoters": "promoters",
     "detractors": "detractors",

@@ -58,6 +58,7 @@ SELECT quarter, department_name,
        count(*) FILTER (missed) AS no_shows,
        avg(remote::INT) FILTER (remote OR in_person) AS telehealth_adoption,
        no_shows / nullif(in_person_visits, 0) AS no_show_rate,
+       avg(missed::INT) FILTER (in_person) AS in_person_no_show_rate,
        count(vote) AS survey_responses,
        count(*) FILTER (vote > 0) AS promoters,
        count(*) FILTER (vote < 0) AS detractors,

@@ -2,6 +2,7 @@
 
 from dataclasses import dataclass
 from datetime import date
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,7 +30,8 @@ NUMERIC_INPUTS = (
 )
 CATEGORY_INPUTS = ("insurance_type", "region")
 
-_NULLABLE_INPUTS = ("age", "avg_csat", "chronic_condition_flag")
+# The other inputs are never null, or like `avg_csat` only when they are null for everyone.
+_NULLABLE_INPUTS = ("age", "chronic_condition_flag")
 MAX_CATEGORIES = 10_000
 
 
@@ -40,6 +42,10 @@ class Examples:
     rows: DataFrame
     input_names: list[str]
 
+    @cached_property
+    def label_counts(self) -> tuple[int, int]:
+        return count_labels(self.rows)
+
 
 def risk_model_inputs(
     spark: SparkSession, source: Source, as_of: date = DEFAULT_AS_OF
@@ -49,7 +55,7 @@ def risk_model_inputs(
     return examples.rows.select(
         "patient_id",
         LABEL,
-        balancing_weight(label_counts(examples.rows)).alias("class_weight"),
+        balancing_weight(examples.label_counts).alias("class_weight"),
         "inputs",
         F.lit(examples.input_names).alias("input_names"),
     )
@@ -68,7 +74,7 @@ def assemble(stored_patients: DataFrame) -> Examples:
     return Examples(stored_patients.withColumn("inputs", as_array), list(inputs))
 
 
-def label_counts(rows: DataFrame) -> tuple[int, int]:
+def count_labels(rows: DataFrame) -> tuple[int, int]:
     """How many rows have label 0 and how many label 1."""
     negatives, positives = rows.agg(*(F.count_if(F.col(LABEL) == n) for n in (0, 1))).first()
     return negatives, positives

@@ -1,19 +1,16 @@
 """The two disengagement classifiers, fitted with MLlib on rows with `inputs` and a label."""
 
+import math
 from dataclasses import dataclass
 
-from pyspark.ml.classification import (
-    LogisticRegression,
-    LogisticRegressionModel,
-    ProbabilisticClassificationModel,
-    RandomForestClassificationModel,
-    RandomForestClassifier,
-)
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
+from pyspark.ml.feature import StandardScaler
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardlight.plans.risk.inputs import Examples, balancing_weight, label_counts
+from wardlight.plans.risk.inputs import Examples, balancing_weight
 from wardlight.plans.risk.labels import LABEL
 
 # The hyperparameters of the forest, and the iteration limit of the regression.
@@ -28,58 +25,60 @@ _MIN_FOREST_TASKS, _MAX_FOREST_TASKS = 8, 20_000
 
 
 @dataclass(frozen=True)
-class LogisticModel:
-    """A logistic regression on standardized inputs."""
+class RiskModel:
+    """A fitted MLlib pipeline that ends in a classifier, and the names of its inputs."""
 
-    fitted: LogisticRegressionModel
-    standardized: Column
+    fitted: PipelineModel
     input_names: list[str]
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add `risk`, the probability of label 1."""
-        return _with_risk(self.fitted, rows, self.standardized)
-
-    def coefficients(self) -> dict[str, float]:
-        """The intercept, and each input's change in log odds per standard deviation."""
-        slopes = zip(self.input_names, self.fitted.coefficients.toArray().tolist(), strict=True)
-        return {"intercept": self.fitted.intercept, **dict(slopes)}
+        predicted = self.fitted.transform(rows.withColumn("features", array_to_vector("inputs")))
+        return predicted.select(*rows.columns, vector_to_array("probability")[1].alias("risk"))
 
 
 @dataclass(frozen=True)
-class ForestModel:
-    """A random forest on the inputs as they are."""
+class LogisticModel(RiskModel):
+    """A logistic regression on standardized inputs."""
 
-    fitted: RandomForestClassificationModel
-    input_names: list[str]
+    training_rows: int
 
-    def score(self, rows: DataFrame) -> DataFrame:
-        """Add `risk`, the probability of label 1."""
-        return _with_risk(self.fitted, rows, F.col("inputs"))
+    def coefficients(self) -> dict[str, float]:
+        """The intercept, and each input's change in log odds per population standard deviation."""
+        regression = self.fitted.stages[-1]
+        slopes = regression.coefficients.toArray() * math.sqrt(1 - 1 / self.training_rows)
+        by_name = dict(zip(self.input_names, slopes.tolist(), strict=True))
+        return {"intercept": regression.intercept, **by_name}
+
+
+class ForestModel(RiskModel):
+    """A random forest on the inputs as they are."""
 
     def importances(self) -> dict[str, float]:
         """Each input's share of the forest's decrease in Gini impurity."""
-        shares = self.fitted.featureImportances.toArray().tolist()
+        shares = self.fitted.stages[-1].featureImportances.toArray().tolist()
         return dict(zip(self.input_names, shares, strict=True))
 
 
 def fit_logistic(training: Examples) -> LogisticModel:
     """Minimize the label-balanced sum of log losses plus half the sum of squared coefficients.
 
-    MLlib minimizes the weighted *mean* loss, so its penalty is one over the total weight, which
-    under balancing weights is the number of rows.
+    MLlib minimizes the *mean* loss over weights that add up to n, and scales by the sample rather
+    than the population variance. A penalty of 1/n times (n - 1)/n makes up for both.
     """
-    counts = label_counts(training.rows)
-    standardized = _standardized(training)
-    estimator = LogisticRegression(
+    rows = sum(training.label_counts)
+    scaler = StandardScaler(withMean=True, inputCol="features", outputCol="standardized")
+    regression = LogisticRegression(
+        featuresCol="standardized",
         labelCol=LABEL,
         weightCol="weight",
-        regParam=1 / sum(counts),
+        regParam=(rows - 1) / rows**2,
         standardization=False,
         maxIter=LOGISTIC_MAX_ITERATIONS,
         tol=_LOGISTIC_TOLERANCE,
     )
-    fitted = estimator.fit(_weighted(training.rows, standardized, counts))
-    return LogisticModel(fitted, standardized, training.input_names)
+    fitted = Pipeline(stages=[scaler, regression]).fit(_weighted(training, training.rows))
+    return LogisticModel(fitted, training.input_names, rows)
 
 
 def fit_forest(training: Examples, seed: int) -> ForestModel:
@@ -89,8 +88,8 @@ def fit_forest(training: Examples, seed: int) -> ForestModel:
     makes the same rows and seed give the same forest on any cluster. Every task ships statistics
     for every open tree node, so beyond some number, tasks get larger rather than more.
     """
-    counts = label_counts(training.rows)
-    tasks = min(max(sum(counts) // _FOREST_ROWS_PER_TASK, _MIN_FOREST_TASKS), _MAX_FOREST_TASKS)
+    rows = sum(training.label_counts)
+    tasks = min(max(rows // _FOREST_ROWS_PER_TASK, _MIN_FOREST_TASKS), _MAX_FOREST_TASKS)
     laid_out = training.rows.repartition(tasks, "patient_id").sortWithinPartitions("patient_id")
     estimator = RandomForestClassifier(
         labelCol=LABEL,
@@ -101,35 +100,14 @@ def fit_forest(training: Examples, seed: int) -> ForestModel:
         featureSubsetStrategy="sqrt",
         seed=seed,
     )
-    fitted = estimator.fit(_weighted(laid_out, F.col("inputs"), counts))
+    fitted = Pipeline(stages=[estimator]).fit(_weighted(training, laid_out))
     return ForestModel(fitted, training.input_names)
 
 
-def _weighted(rows: DataFrame, inputs: Column, counts: tuple[int, int]) -> DataFrame:
+def _weighted(training: Examples, rows: DataFrame) -> DataFrame:
     two_classes = {"ml_attr": {"type": "nominal", "num_vals": 2}}
     return rows.select(
         F.col(LABEL).cast("double").alias(LABEL, metadata=two_classes),
-        array_to_vector(inputs).alias("features"),
-        balancing_weight(counts).alias("weight"),
-    )
-
-
-def _with_risk(
-    fitted: ProbabilisticClassificationModel, rows: DataFrame, inputs: Column
-) -> DataFrame:
-    predicted = fitted.transform(rows.withColumn("features", array_to_vector(inputs)))
-    return predicted.select(*rows.columns, vector_to_array(F.col("probability"))[1].alias("risk"))
-
-
-def _standardized(training: Examples) -> Column:
-    """`inputs` in population standard deviations from the training mean; 0 if constant there."""
-    values = [F.col("inputs")[position] for position in range(len(training.input_names))]
-    moments = training.rows.agg(
-        *(F.struct(F.avg(x), F.when(F.min(x) < F.max(x), F.stddev_pop(x))) for x in values)
-    ).first()
-    return F.array(
-        *(
-            (value - mean) / deviation if deviation else F.lit(0.0)
-            for value, (mean, deviation) in zip(values, moments, strict=True)
-        )
+        array_to_vector("inputs").alias("features"),
+        balancing_weight(training.label_counts).alias("weight"),
     )

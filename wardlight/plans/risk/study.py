@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlight.operators.sampling import DEFAULT_SEED
+from wardlight.operators.together import run_together
 from wardlight.plans.risk import evaluation
-from wardlight.plans.risk.inputs import Examples, assemble, label_counts
+from wardlight.plans.risk.inputs import Examples, assemble, count_labels
 from wardlight.plans.risk.labels import HOLDOUT, TRAIN, with_split
 from wardlight.plans.risk.models import ForestModel, LogisticModel, fit_forest, fit_logistic
 from wardlight.sources.folders import materialize
@@ -23,7 +24,7 @@ IMPORTANCE_SCHEMA = schema_of(importance_rank=INT, feature=TEXT, importance=DOUB
 
 def can_train(patients: DataFrame) -> bool:
     """Whether both labels have patients enough for the training and the holdout set."""
-    return min(label_counts(patients)) >= MIN_PATIENTS_PER_LABEL
+    return min(count_labels(patients)) >= MIN_PATIENTS_PER_LABEL
 
 
 class RiskStudy:
@@ -49,9 +50,10 @@ class RiskStudy:
         return fit_forest(self.training, self.seed)
 
     def roc_curves(self) -> DataFrame:
-        models = {"logistic": self.logistic, "forest": self.forest}
+        fits = [lambda: self.logistic, lambda: self.forest]
+        logistic, forest = run_together(self.patients.sparkSession, fits)
         return evaluation.roc_curves(
-            {name: model.score(self.holdout) for name, model in models.items()}
+            {"logistic": logistic.score(self.holdout), "forest": forest.score(self.holdout)}
         )
 
     def classification_report(self) -> DataFrame:

@@ -69,13 +69,18 @@ class Delivery(Star):
 
 
 class Frames(Star):
-    """DataFrames by table name, such as catalog tables or streams."""
+    """DataFrames by table name, such as catalog tables or streams. `others` has the rest."""
 
-    def __init__(self, spark: SparkSession, frames: Mapping[str, DataFrame]) -> None:
+    def __init__(
+        self, spark: SparkSession, frames: Mapping[str, DataFrame], others: Star | None = None
+    ) -> None:
         super().__init__(spark)
         self.frames = frames
+        self.others = others
 
     def read(self, table: Table) -> DataFrame:
+        if self.others and table.name not in self.frames:
+            return self.others.read(table)
         return self.frames[table.name].select(*table.columns)
 
 

@@ -42,7 +42,8 @@ def start_campaign_lift(
 
     def apply(first_seen: DataFrame, batch_id: int) -> None:
         entries = totals(first_seen, by=["patient_id", "day", "campaign_id"])
-        ledger.write(entries.withColumn("stretch", stretch("day", window_days)), batch_id)
+        entries = entries.withColumn("stretch", stretch("day", window_days))
+        ledger.write(entries.sortWithinPartitions("stretch"), batch_id)
         change = _change_in_totals(ledger, batch_id, window_days)
         summed = totals(stored.read(before=batch_id), change, by=["campaign_id"])
         stored.replace(summed.join(campaigns, "campaign_id", "left_semi"), batch_id)
@@ -69,18 +70,11 @@ def _first_seen(responses: DataFrame, events: DataFrame) -> DataFrame:
 
 
 def _change_in_totals(ledger: RevisionLog, batch_id: int, window_days: int) -> DataFrame:
-    """What a batch adds to each campaign: its touches, and the matches with a new side.
-
-    A new entry affects touches up to one window away, and those need events up to one window
-    further. A stretch is two windows long, so an entry's own stretch and both neighbours hold all
-    of that. Other touches in them have no new match and add nothing.
-    """
+    """What a batch adds to each campaign: its touches, and the matches with a new side."""
     arrived = ledger.read_revisions([batch_id])
-    near = F.explode(F.sequence(F.col("stretch") - 1, F.col("stretch") + 1)).alias("stretch")
     earlier = ledger.read(before=batch_id)
     if batch_id > 0:
-        affected = materialize(arrived.select("patient_id", near).distinct())
-        earlier = earlier.join(broadcast_if_small(affected), affected.columns, "left_semi")
+        earlier = _within_reach(earlier, arrived)
     seen = earlier.withColumns({"seen_touches": F.col("touches"), "seen_events": F.col("events")})
     entries = stack([arrived, seen])
 
@@ -98,3 +92,18 @@ def _change_in_totals(ledger: RevisionLog, batch_id: int, window_days: int) -> D
         (F.max(after(F.col("touches"))) - F.max(after(were_active))).alias("active_touches"),
     )
     return stack([arrived.select("campaign_id", "touches"), matched.drop("patient_id", "day")])
+
+
+def _within_reach(earlier: DataFrame, arrived: DataFrame) -> DataFrame:
+    """The earlier entries that new ones need. The filter lets Parquet skip other stretches.
+
+    A new entry affects touches up to one window away, and those need events up to one window
+    further. A stretch is two windows long, so an entry's own stretch and both neighbours hold all
+    of that. Other touches in them have no new match and add nothing.
+    """
+    near = F.explode(F.sequence(F.col("stretch") - 1, F.col("stretch") + 1)).alias("stretch")
+    affected = materialize(arrived.select("patient_id", near).distinct())
+    stretches = affected.agg(F.collect_set("stretch")).first()[0]
+    return earlier.where(F.col("stretch").isin(stretches)).join(
+        broadcast_if_small(affected), affected.columns, "left_semi"
+    )

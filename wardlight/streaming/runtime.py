@@ -76,7 +76,7 @@ def keep_current(
     """
     spark = aggregate.sparkSession
     table = KeyedTable(spark, f"{output}/{name}", aggregate.schema, key)
-    if initial is not None and table.last_revision() is None:
+    if initial is not None and not table.exists():
         table.replace(initial, 0)
 
     def upsert(changed: DataFrame, batch_id: int) -> None:
