@@ -50,6 +50,8 @@ def test_a_calendar_includes_partial_months_at_both_ends(spark):
     months = [(date(2023, 12, 1),), (date(2024, 1, 1),), (date(2024, 2, 1),)]
     assert rows_of(calendar.months(spark)) == months
     assert calendar.month_count == 3
+    assert calendar.last_months(2) == Calendar(date(2024, 1, 1), calendar.end)
+    assert calendar.last_months(3) == calendar.last_months(30) == calendar
 
 
 def test_a_calendar_cannot_end_before_it_starts():

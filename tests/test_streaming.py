@@ -122,8 +122,8 @@ def test_daily_activity_sets_each_late_event_aside_once(spark, site, awkward_tab
     assert_same_rows(rows_of(set_aside, "event_id"), sql_rows(awkward_tables, late))
 
 
-def test_an_event_dated_far_ahead_closes_no_day_early(site):
-    ahead = event("a", "2026-08-08", received_at="2024-01-01")
+def test_an_event_dated_far_ahead_of_its_arrival_counts_and_closes_no_day(site):
+    ahead = event("a", "2026-08-08", received_at="1970-01-01")
     for arrived in (ahead, event("a", "2024-01-02"), event("b", "2024-01-02")):
         site.land(EVENTS, [arrived])
         daily = streaming.start_daily_activity(site.feed(EVENTS), site.output).wait()

@@ -10,6 +10,7 @@ from wardlight.operators.tallies import active_months, stack, totals
 from wardlight.plans.campaigns import campaign_effectiveness
 from wardlight.plans.kpis import cohort_retention, department_engagement, nps_csat_trends
 from wardlight.sources.calendar import DEFAULT_CALENDAR, Calendar
+from wardlight.sources.folders import materialize
 from wardlight.sources.schemas import DEPARTMENTS
 from wardlight.sources.star import Source, open_star
 
@@ -33,8 +34,14 @@ def dashboard_trend_series(
 def dashboard_department_chart(
     spark: SparkSession, source: Source, calendar: Calendar = DEFAULT_CALENDAR
 ) -> DataFrame:
-    """Departments by their portal events in the latest month that has any."""
-    return department_chart(department_engagement(spark, source, calendar))
+    """Departments by their portal events in the latest month that has any.
+
+    Earlier months are read only if the calendar's last has none.
+    """
+    engagement = materialize(department_engagement(spark, source, calendar.last_months(1)))
+    if engagement.isEmpty():
+        engagement = department_engagement(spark, source, calendar)
+    return department_chart(engagement)
 
 
 def dashboard_department_heatmap(

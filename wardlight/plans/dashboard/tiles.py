@@ -46,9 +46,8 @@ def dashboard_tiles(
 
     The latest month is shown as it stands, even when it is not over.
     """
-    return tiles(
-        executive_summary(spark, source, calendar), participation_rate(spark, source, calendar)
-    )
+    shown = calendar.last_months(SPARKLINE_MONTHS)
+    return tiles(executive_summary(spark, source, shown), participation_rate(spark, source, shown))
 
 
 def dashboard_indicators(

@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlight.functions.metrics import NO_SHOW_RATE
@@ -25,12 +25,12 @@ def grants(star: Star, user: str | None = None) -> DataFrame:
         star.read(DEPARTMENT_LEADS)
         .dropna()
         .join(star.read(DEPARTMENTS), "department_id", "left_semi")
-        .select(F.lower("user_principal").alias("user_principal"), "department_id")
+        .select(_lower_case("user_principal").alias("user_principal"), "department_id")
         .distinct()
     )
     if user is None:
         return granted
-    return granted.where(F.col("user_principal") == F.lower(F.lit(user)))
+    return granted.where(F.col("user_principal") == _lower_case(F.lit(user)))
 
 
 def department_lead_operations(
@@ -81,6 +81,11 @@ def department_lead_patients(
     )
 
 
+def _lower_case(name: Column | str) -> Column:
+    """Three letters are settled first, as `lower` treats them by locale or by place in the word."""
+    return F.lower(F.translate(name, "IİΣ", "iiσ"))
+
+
 def _patients_seen(star: Star, calendar: Calendar, granted: DataFrame) -> DataFrame:
     """Counts of `patients` that add up to each user's distinct patients of a month.
 

@@ -51,7 +51,10 @@ MEASURES: dict[str, str | Quotient] = {
     "engagement_rate": metrics.CAMPAIGN_RATE,
 }
 
-_SCORE_COLUMNS_FROM_OTHER_FACTS = {"telehealth_visits", "no_shows", "avg_csat"}
+# Columns of the scores table that scoring does not need, and computes only on request.
+_EXTRA_FEATURES = {"events_180d", "avg_session_sec", "telehealth_visits", "no_shows", "avg_csat"}
+# Rows are grouped by the first day of these periods, which is turned into text after summing.
+_PERIOD_UNITS = {Attribute(DATES, "year_month"): "month", Attribute(DATES, "quarter"): "quarter"}
 
 
 def evaluate(
@@ -217,14 +220,15 @@ class _Evaluation:
             return self.published_scores
         named = map(Attribute.named, (*self.context.by.values(), *self.context.filters))
         columns = {attribute.column for attribute in named if attribute.table is SCORES}
-        score = scored_features if columns & _SCORE_COLUMNS_FROM_OTHER_FACTS else scored_patients
+        score = scored_features if columns & _EXTRA_FEATURES else scored_patients
         return score(self.star, self.calendar.end)
 
 
 def _with_dates(route: Route, rows: DataFrame) -> DataFrame:
     parts = date_attributes(F.col("day"))
     labelled = {on.label: parts[on.column] for on in route.attributes(DATES)}
-    return rows.withColumns(labelled).where(route.passes(DATES))
+    first_days = {on.label: F.trunc("day", unit) for on, unit in _PERIOD_UNITS.items()}
+    return rows.withColumns(labelled).where(route.passes(DATES)).withColumns(first_days)
 
 
 def _labelled(route: Route, table: Table) -> list[Column]:
@@ -233,5 +237,9 @@ def _labelled(route: Route, table: Table) -> list[Column]:
 
 def _output_names(route: Route, table: Table | None = None) -> list[Column]:
     """The route's groupings, or those on one table, under the names that the caller chose."""
-    groups = route.groups.items()
-    return [F.col(on.label).alias(name) for name, on in groups if table in (None, on.table)]
+
+    def value(on: Attribute) -> Column:
+        key = F.col(on.label)
+        return date_attributes(key)[on.column] if on in _PERIOD_UNITS else key
+
+    return [value(on).alias(name) for name, on in route.groups.items() if table in (None, on.table)]

@@ -13,7 +13,7 @@ from wardlight.plans.measures.context import Context
 from wardlight.plans.measures.library import evaluate
 from wardlight.plans.scoring.score import every_tier, scored_patients
 from wardlight.sources.calendar import DEFAULT_CALENDAR, Calendar
-from wardlight.sources.schemas import DEPARTMENTS, FACTS, PATIENTS
+from wardlight.sources.schemas import DEPARTMENTS, EVENTS, FACTS, PATIENTS
 from wardlight.sources.star import Source, open_star
 
 GLOBAL_FILTERS = ("region", "primary_department_id", "insurance_type")
@@ -89,8 +89,9 @@ def kpis_by_engagement_tier(
     star = open_star(spark, source)
     tiers = scored_patients(star, calendar.end).select("patient_id", "engagement_tier").dropna()
     sizes = tiers.select("engagement_tier", F.lit(1).alias("patients"))
-    facts = stack(fact_totals(star, fact, calendar, "patient_id") for fact in FACTS)
-    tiered = facts.join(tiers, "patient_id").drop("patient_id")
+    events = fact_totals(star, EVENTS, calendar, "patient_id", only=["portal_events"])
+    others = (fact_totals(star, fact, calendar, "patient_id") for fact in FACTS if fact != EVENTS)
+    tiered = stack([events, *others]).join(tiers, "patient_id").drop("patient_id")
     return totals(every_tier(spark), sizes, tiered, by=["engagement_tier"]).select(
         "engagement_tier",
         "patients",

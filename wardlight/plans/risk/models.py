@@ -19,7 +19,6 @@ FOREST_DEPTH = 6
 FOREST_LEAF_ROWS = 10
 LOGISTIC_MAX_ITERATIONS = 1_000
 
-_LOGISTIC_TOLERANCE = 1e-10
 _FOREST_ROWS_PER_TASK = 10_000
 _MIN_FOREST_TASKS, _MAX_FOREST_TASKS = 8, 20_000
 
@@ -75,7 +74,6 @@ def fit_logistic(training: Examples) -> LogisticModel:
         regParam=(rows - 1) / rows**2,
         standardization=False,
         maxIter=LOGISTIC_MAX_ITERATIONS,
-        tol=_LOGISTIC_TOLERANCE,
     )
     fitted = Pipeline(stages=[scaler, regression]).fit(_weighted(training, training.rows))
     return LogisticModel(fitted, training.input_names, rows)

@@ -50,33 +50,20 @@ def recency_features(star: Star, as_of: date) -> DataFrame:
     return _enrolled(star, as_of, events.groupBy("patient_id").agg(_last_active()))
 
 
+def score_inputs(star: Star, as_of: date) -> DataFrame:
+    """Enrolled patients with just the features that the engagement score is made of."""
+    return _with_activity(star, as_of, _score_aggregates(as_of), SHORT_WINDOW_DAYS)
+
+
 def activity_features(star: Star, as_of: date) -> DataFrame:
     """Enrolled patients with every feature that comes from portal events."""
-    action, seconds = F.col("event_type"), F.col("session_duration_sec")
-    days_ago = F.datediff(F.lit(as_of), "day")
-    in_long = F.col("day") >= as_of - timedelta(LONG_WINDOW_DAYS)
-    in_short = F.col("day") >= as_of - timedelta(SHORT_WINDOW_DAYS)
-    total_seconds = F.sum(F.when(in_long, seconds * F.col("weight")))
-    features = {
-        "events_180d": weighted_count(in_long & action.isNotNull()),
-        "events_90d": weighted_count(in_short & action.isNotNull()),
-        "avg_session_sec": ratio(total_seconds, weighted_count(in_long & seconds.isNotNull())),
-        "distinct_active_days_180d": count_members(days_ago, LONG_WINDOW_DAYS + 1),
-        # All-time despite its name, which BI imports depend on.
-        "messages_180d": weighted_count(action == MESSAGE_SENT),
-        "lab_views": weighted_count(action == LAB_RESULT_VIEWED),
+    in_window, seconds = _since(as_of, LONG_WINDOW_DAYS), F.col("session_duration_sec")
+    total_seconds = F.sum(F.when(in_window, seconds * F.col("weight")))
+    features = _score_aggregates(as_of) | {
+        "events_180d": weighted_count(in_window & F.col("event_type").isNotNull()),
+        "avg_session_sec": ratio(total_seconds, weighted_count(in_window & seconds.isNotNull())),
     }
-    events = (
-        star.fact(EVENTS)
-        .where(not_after(as_of))
-        .select("event_id", "patient_id", "day", action, seconds)
-    )
-    per_patient = (
-        star.weighted(events, counted=in_long | action.isin(MESSAGE_SENT, LAB_RESULT_VIEWED))
-        .groupBy("patient_id")
-        .agg(_last_active(), *(feature.alias(name) for name, feature in features.items()))
-    )
-    return _enrolled(star, as_of, per_patient).fillna(0, list(features))
+    return _with_activity(star, as_of, features, LONG_WINDOW_DAYS, seconds)
 
 
 def with_visits(patients: DataFrame, star: Star, as_of: date) -> DataFrame:
@@ -108,6 +95,39 @@ def not_after(as_of: date, column: str = "day") -> Column:
     return F.col(column).isNull() | (F.col(column) <= as_of)
 
 
+def _since(as_of: date, days: int) -> Column:
+    return F.col("day") >= as_of - timedelta(days)
+
+
+def _score_aggregates(as_of: date) -> dict[str, Column]:
+    action, days_ago = F.col("event_type"), F.datediff(F.lit(as_of), "day")
+    return {
+        "events_90d": weighted_count(_since(as_of, SHORT_WINDOW_DAYS) & action.isNotNull()),
+        "distinct_active_days_180d": count_members(days_ago, LONG_WINDOW_DAYS + 1),
+        # All-time despite its name, which BI imports depend on.
+        "messages_180d": weighted_count(action == MESSAGE_SENT),
+        "lab_views": weighted_count(action == LAB_RESULT_VIEWED),
+    }
+
+
+def _with_activity(
+    star: Star, as_of: date, features: dict[str, Column], counted_days: int, *columns: Column
+) -> DataFrame:
+    """Copies matter only among messages, lab views and the events of the last `counted_days`."""
+    events = (
+        star.fact(EVENTS)
+        .where(not_after(as_of))
+        .select("event_id", "patient_id", "day", "event_type", *columns)
+    )
+    always_counted = F.col("event_type").isin(MESSAGE_SENT, LAB_RESULT_VIEWED)
+    per_patient = (
+        star.weighted(events, counted=always_counted | _since(as_of, counted_days))
+        .groupBy("patient_id")
+        .agg(_last_active(), *(feature.alias(name) for name, feature in features.items()))
+    )
+    return _enrolled(star, as_of, per_patient).fillna(0, list(features))
+
+
 def _last_active() -> Column:
     return F.max("day").alias("last_active")
 

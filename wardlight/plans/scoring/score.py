@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from wardlight.functions.bands import TIERS, engagement_tier, tier_order
 from wardlight.functions.ratios import percent, round_half_even
 from wardlight.operators.tallies import totals
-from wardlight.plans.scoring.features import activity_features, all_features, fill_csat
+from wardlight.plans.scoring.features import all_features, fill_csat, score_inputs
 from wardlight.sources.calendar import DEFAULT_AS_OF
 from wardlight.sources.folders import materialize
 from wardlight.sources.literals import literal_rows
@@ -45,7 +45,7 @@ def engagement_scores_approx(
 ) -> DataFrame:
     """Scores whose frequency cap comes from a fixed-size sketch, off by 0.01% of ranks at most."""
     cap = F.percentile_approx("events_90d", FREQUENCY_CAP_QUANTILE, _APPROXIMATE_CAP_ACCURACY)
-    features = materialize(activity_features(open_star(spark, source), as_of))
+    features = materialize(score_inputs(open_star(spark, source), as_of))
     return score_population(features, cap).select(
         "patient_id", "events_90d", "frequency_cap", "engagement_score", "engagement_tier"
     )
@@ -59,12 +59,12 @@ def tier_distribution(
 
 
 def scored_patients(star: Star, as_of: date) -> DataFrame:
-    """Enrolled patients with their activity features, signals, score and tier."""
-    return score_population(materialize(activity_features(star, as_of)))
+    """Enrolled patients with their signals, score and tier, and the features behind these."""
+    return score_population(materialize(score_inputs(star, as_of)))
 
 
 def scored_features(star: Star, as_of: date) -> DataFrame:
-    """`scored_patients` with the visit and satisfaction features too."""
+    """`scored_patients` with all other features too."""
     return score_population(fill_csat(materialize(all_features(star, as_of))))
 
 

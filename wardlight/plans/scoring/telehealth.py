@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from wardlight.functions.ratios import FLOAT_TOLERANCE
 from wardlight.operators.welch import Sample, welch_test
-from wardlight.plans.scoring.features import activity_features, with_visits
+from wardlight.plans.scoring.features import score_inputs, with_visits
 from wardlight.plans.scoring.score import score_population
 from wardlight.sources.calendar import DEFAULT_AS_OF
 from wardlight.sources.folders import materialize
@@ -90,7 +90,7 @@ def adoption_boxplot(scores: DataFrame) -> DataFrame:
 
 
 def _scores_with_visits(star: Star, as_of: date) -> DataFrame:
-    return score_population(materialize(with_visits(activity_features(star, as_of), star, as_of)))
+    return score_population(materialize(with_visits(score_inputs(star, as_of), star, as_of)))
 
 
 def _is_adopter() -> Column:

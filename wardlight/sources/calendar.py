@@ -1,7 +1,8 @@
 """The reporting calendar: the span of days that monthly KPIs cover."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,6 +33,11 @@ class Calendar:
     def month_count(self) -> int:
         return 12 * (self.end.year - self.start.year) + self.end.month - self.start.month + 1
 
+    def last_months(self, count: int) -> Self:
+        """The part of the calendar that lies in its last `count` months."""
+        year, month = divmod(12 * self.end.year + self.end.month - count, 12)
+        return replace(self, start=max(self.start, date(year, month + 1, 1)))
+
     def month_index(self, day: Column | str) -> Column:
         """The position of the month of `day` in `month_starts`, counted from 0."""
         return month_number(day) - month_number(F.lit(self.start))

@@ -39,7 +39,7 @@ def replacing_writer(rows: DataFrame) -> DataFrameWriter:
     """A writer that replaces a whole table and marks it finished, whatever the session says."""
     return (
         rows.write.mode("overwrite")
-        .option("partitionOverwriteMode", "static")
+        .option("partitionOverwriteMode", "STATIC")
         .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
     )
 

@@ -58,10 +58,12 @@ def start_daily_activity(
     spark = events.sparkSession
     if spark.conf.get(_WATERMARK_POLICY).lower() != "min":
         raise ValueError(f"daily activity needs {_WATERMARK_POLICY} to be min")
+    # Watermarks start in 1970, and would drop a row that claims to have come before.
+    arrival = F.greatest("received_at", F.lit(calendar.start))
     rows = dated(events, EVENTS, calendar).withColumns(
         {
             "is_late": F.datediff("received_at", "day") > wait_days,
-            "arrival": F.col("received_at").cast("timestamp_ltz"),
+            "arrival": arrival.cast("timestamp_ltz"),
             "day_closes": F.date_add("day", wait_days + 1).cast("timestamp_ltz"),
         }
     )
