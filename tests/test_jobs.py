@@ -60,12 +60,12 @@ def test_a_failing_query_is_skipped_and_the_rest_are_replaced(spark, awkward_tab
     publish("SELECT 'earlier' AS run", "SELECT 'earlier' AS run")
     outcomes = publish("SELECT * FROM dim_wards", "SELECT count(*) AS days FROM dim_date;")
     assert rows_of(outcomes.drop("error")) == [
-        (1, "1_first", "skipped", None, None),
-        (2, "2_second", "ok", 1, "days"),
+        (1, "sql_1_first", "skipped", None, None),
+        (2, "sql_2_second", "ok", 1, "days"),
     ]
-    assert "dim_wards" in failures(outcomes)["1_first"]
-    assert csv_lines(tmp_path / "1_first") == [["run"], ["earlier"]]
-    assert csv_lines(tmp_path / "2_second") == [["days"], ["951"]]
+    assert "dim_wards" in failures(outcomes)["sql_1_first"]
+    assert csv_lines(tmp_path / "sql_1_first") == [["run"], ["earlier"]]
+    assert csv_lines(tmp_path / "sql_2_second") == [["days"], ["951"]]
 
 
 def test_the_dashboard_is_one_json_document_also_without_data(spark, empty_tables, tmp_path):
@@ -84,7 +84,7 @@ def test_an_import_quarantines_a_line_with_its_origin(spark, tmp_path):
     lines = landed_file(EVENTS, 1, "e,p,2026-07-01,login,5,", "oops")
     tables = write_tables(tmp_path / "in", {LANDED_LINES: lines})
     jobs.portal_events_typed_import(spark, tables, str(tmp_path))
-    quarantine = spark.read.parquet(str(tmp_path / "quarantine"))
+    quarantine = spark.read.parquet(str(tmp_path / "quarantined_lines"))
     origins = rows_of(quarantine, "file_name", "line_no", "line_text", "reject_reason")
     assert origins == [(lines[2]["file_name"], 3, "oops", "field_count")]
     assert rows_of(spark.read.parquet(str(tmp_path / "typed_events")), "event_id") == [("e",)]
@@ -94,7 +94,7 @@ def test_a_validated_load_stores_each_encounter_once_and_replaces_both_tables(
     spark, awkward_tables, empty_tables, tmp_path
 ):
     def stored():
-        folders = (str(tmp_path / name) for name in ("warehouse", "quarantine"))
+        folders = (f"{tmp_path}/{kind}_encounters" for kind in ("valid", "quarantined"))
         return rows_of(spark.read.schema(ENCOUNTERS.schema).parquet(*folders))
 
     jobs.encounters_validated_load(spark, awkward_tables, str(tmp_path))

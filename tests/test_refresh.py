@@ -1,8 +1,10 @@
 """From source CSV files to the warehouse, and on to the dashboard."""
 
+import re
 from dataclasses import replace
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.awkward_tables import awkward_rows
@@ -21,6 +23,7 @@ from wardlight.jobs.extracts import SCORES_EXTRACT
 from wardlight.jobs.refresh import STAGES, Stage
 from wardlight.plans.dashboard.document import leaves
 from wardlight.plans.kpis import executive_summary
+from wardlight.plans.measures import Context, evaluate
 from wardlight.sources.schemas import SOURCE_TABLES
 from wardlight.sources.star import open_star
 
@@ -60,9 +63,19 @@ def test_a_load_replaces_the_warehouse_and_changes_no_value(
         stored = open_star(spark, folder).read(table)
         assert_matches_sql(stored, as_loaded, f"SELECT DISTINCT * FROM {table.name}")
 
-    plan = physical_plan(executive_summary(spark, folder))
-    assert "PartitionFilters: [isnotnull(month_start" in plan
-    assert "event_id" not in plan
+
+def test_the_warehouse_is_laid_out_for_the_reports(spark, sources, tmp_path):
+    folder = str(tmp_path)
+    jobs.load_warehouse(spark, sources, folder)
+    assert "event_id" not in physical_plan(executive_summary(spark, folder))
+
+    one_quarter = Context(filters={"dim_date.quarter": ["2025-Q3"]})
+    plan = physical_plan(evaluate(spark, folder, ["portal_events"], one_quarter))
+    assert re.search("PartitionFilters: .*2025-Q3", plan)
+
+    (file,) = tmp_path.glob("fact_portal_engagement/month_start=2025-07-01/*.parquet")
+    patients = pq.read_table(file)["patient_id"].drop_null().to_pylist()
+    assert patients == sorted(patients)
 
 
 def test_a_stopped_refresh_resumes_and_gives_the_right_outputs(spark, as_loaded, sources, tmp_path):

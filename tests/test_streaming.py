@@ -141,10 +141,10 @@ def test_ingest_adds_each_new_event_and_quarantines_each_bad_line_once(spark, si
         SELECT event_id, landed_at
         FROM ({SQL["added_events"]}) JOIN landed_csv_lines USING (line_id)
         UNION SELECT event_id, received_at FROM fact_portal_engagement"""
-    stored = spark.read.parquet(f"{site.output}/{EVENTS.name}")
+    stored = spark.read.parquet(f"{site.output}/ingested_events")
     assert_same_rows(rows_of(stored, "event_id", "received_at"), sql_rows(awkward_tables, arrivals))
     bad = f"SELECT line_id FROM ({SQL['portal_events_typed_import']}) WHERE reject_reason NOTNULL"
-    quarantine = spark.read.parquet(f"{site.output}/quarantine")
+    quarantine = spark.read.parquet(f"{site.output}/ingest_quarantine")
     assert_same_rows(rows_of(quarantine, "line_id"), sql_rows(awkward_tables, bad))
 
 

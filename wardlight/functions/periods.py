@@ -32,15 +32,22 @@ def is_weekend(day: Column | str) -> Column:
     return F.weekday(day) >= _SATURDAY
 
 
-def date_attributes(day: Column) -> dict[str, Column]:
-    """The columns of the date dimension as expressions, which spares facts a join with it."""
+def month_attributes(day: Column) -> dict[str, Column]:
+    """The `date_attributes` that all days of a month share."""
     return {
-        "date_key": day,
         "year": F.year(day),
         "month": F.month(day),
         "month_name": F.date_format(day, "MMMM"),
         "year_month": year_month(day),
         "quarter": year_quarter(day),
+    }
+
+
+def date_attributes(day: Column) -> dict[str, Column]:
+    """The columns of the date dimension as expressions, which spares facts a join with it."""
+    return {
+        "date_key": day,
+        **month_attributes(day),
         "day_of_week": F.date_format(day, "EEEE"),
         "is_weekend": is_weekend(day),
     }

@@ -7,7 +7,8 @@ WITH members(name, body) AS (
     FROM dashboard_tiles
     UNION ALL
     SELECT series || '_series', to_json(
-               {labels: list(year_month ORDER BY point_no), "values": list(value ORDER BY point_no)})
+               {labels: list(year_month ORDER BY point_no),
+                   "values": list(value ORDER BY point_no)})
     FROM dashboard_trend_series GROUP BY series
     UNION ALL
     SELECT 'dept_chart', to_json(

@@ -12,7 +12,8 @@ WITH original AS (
     SELECT 'before' AS tag, * FROM original
     UNION ALL SELECT 'after', * FROM original ANTI JOIN winners USING (encounter_id)
     UNION ALL SELECT 'after', * FROM winners
-    UNION ALL SELECT if(encounter_id IN (SELECT encounter_id FROM original), 'updated', 'inserted'), *
+    UNION ALL
+    SELECT if(encounter_id IN (SELECT encounter_id FROM original), 'updated', 'inserted'), *
     FROM (FROM winners EXCEPT FROM original)
 )
 SELECT strftime(encounter_date, '%Y-%m') AS year_month,

@@ -157,14 +157,17 @@ EXTRACTS = {extract.name: extract for extract in (*KPI_LIBRARY, SCORES_EXTRACT)}
 
 
 def sql_library(folder: str) -> list[Extract]:
-    """A team's own library: each local `.sql` file, in name order, as Spark SQL over the views."""
+    """A team's own library: each local `.sql` file, in name order, as Spark SQL over the views.
+
+    The extracts are named `sql_<file>`, so that none can replace another job's output.
+    """
 
     def run(file: Path, spark: SparkSession, source: Source, calendar: Calendar) -> DataFrame:
         register_views(spark, source, calendar)
         return spark.sql(file.read_text(encoding="utf-8"))
 
     files = sorted(file for file in Path(folder).iterdir() if file.suffix == ".sql")
-    return [Extract(file.stem, partial(run, file)) for file in files]
+    return [Extract(f"sql_{file.stem}", partial(run, file)) for file in files]
 
 
 def kpi_extracts_publish(

@@ -2,7 +2,8 @@ WITH expected(target_table, header) AS (
     VALUES ('fact_portal_engagement',
             'event_id,patient_id,event_date,event_type,session_duration_sec,device_type'),
            ('fact_encounters',
-            'encounter_id,patient_id,provider_id,department_id,encounter_date,encounter_type,status'),
+            'encounter_id,patient_id,provider_id,department_id,encounter_date,'
+            || 'encounter_type,status'),
            ('dim_patients',
             'patient_id,age,gender,region,insurance_type,primary_department_id,'
             || 'chronic_condition_flag,patient_since,portal_enrolled,portal_signup_date,'

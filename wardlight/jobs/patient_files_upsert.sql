@@ -15,4 +15,5 @@ WITH winners AS (
 )
 SELECT *, 'unchanged' AS change_kind FROM dim_patients ANTI JOIN changed USING (patient_id)
 UNION ALL
-SELECT *, if(patient_id IN (SELECT patient_id FROM dim_patients), 'updated', 'inserted') FROM changed
+SELECT *, if(patient_id IN (SELECT patient_id FROM dim_patients), 'updated', 'inserted')
+FROM changed

@@ -24,7 +24,7 @@ def encounters_validated_load(
     output: str | None = None,
     calendar: Calendar = DEFAULT_CALENDAR,
 ) -> DataFrame:
-    """Store each encounter once: in `warehouse` if it is valid, else in `quarantine`.
+    """Store each encounter once: in `valid_encounters`, or else in `quarantined_encounters`.
 
     Both tables record how many `copies` were delivered, and the quarantine gives all `reasons`.
     A null is never a fault. Returns where each encounter went, as read from the two tables.
@@ -32,14 +32,10 @@ def encounters_validated_load(
     folder = output_folder(spark, output)
     judged = materialize(_with_reasons(open_star(spark, source), calendar))
     is_valid = F.col("reasons") == ""
-    tables = {
-        "warehouse": judged.where(is_valid).drop("reasons"),
-        "quarantine": judged.where(~is_valid),
-    }
-    stored = stack(
-        store(rows, f"{folder}/{name}").withColumn("destination", F.lit(name))
-        for name, rows in tables.items()
-    )
+    valid = store(judged.where(is_valid).drop("reasons"), f"{folder}/valid_encounters")
+    faulty = store(judged.where(~is_valid), f"{folder}/quarantined_encounters")
+    tables = {"warehouse": valid, "quarantine": faulty}
+    stored = stack(rows.withColumn("destination", F.lit(name)) for name, rows in tables.items())
     return stored.select("encounter_id", "copies", "reasons", "destination").fillna("", ["reasons"])
 
 

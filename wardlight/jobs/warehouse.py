@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from wardlight.operators.tallies import stack
 from wardlight.operators.together import run_together
-from wardlight.operators.versions import latest_per_key
 from wardlight.sources.calendar import DEFAULT_CALENDAR, Calendar
 from wardlight.sources.csv_files import read_source_csv
 from wardlight.sources.schemas import DATES, SOURCE_TABLES, WAREHOUSE_TABLES, Table
@@ -24,11 +23,9 @@ def load_warehouse(
     """
     warehouse = Warehouse(spark, output)
     loads = [partial(_load_table, warehouse, csv_folder, table) for table in SOURCE_TABLES]
-    rows_read = dict(zip(SOURCE_TABLES, run_together(spark, loads), strict=True))
+    run_together(spark, loads)
     warehouse.replace(DATES, calendar.date_dimension(spark))
-    return stack(
-        _stored_counts(warehouse, table, rows_read.get(table, 0)) for table in WAREHOUSE_TABLES
-    )
+    return stack(_stored_counts(warehouse, table) for table in WAREHOUSE_TABLES)
 
 
 def source_path(csv_folder: str, table: Table) -> str:
@@ -36,16 +33,19 @@ def source_path(csv_folder: str, table: Table) -> str:
     return f"{csv_folder}/{table.name}.csv"
 
 
-def _load_table(warehouse: Warehouse, csv_folder: str, table: Table) -> int:
+def _load_table(warehouse: Warehouse, csv_folder: str, table: Table) -> None:
+    """Should rows with one key differ, the greatest is kept, so that every run agrees."""
     delivered = read_source_csv(warehouse.spark, source_path(csv_folder, table), table)
-    warehouse.replace(table, latest_per_key(delivered, [table.key]))
-    return delivered.count()
+    per_key = delivered.groupBy(table.key).agg(
+        F.max(F.struct(*table.columns[1:])).alias("values"), F.count("*").alias("copies")
+    )
+    warehouse.replace(table, per_key.select(table.key, "values.*", "copies"))
 
 
-def _stored_counts(warehouse: Warehouse, table: Table, rows_read: int) -> DataFrame:
-    return warehouse.read(table).agg(
+def _stored_counts(warehouse: Warehouse, table: Table) -> DataFrame:
+    return warehouse.stored(table).agg(
         F.lit(table.name).alias("table_name"),
-        F.lit(rows_read).cast("long").alias("rows_read"),
+        F.zeroifnull(F.sum("copies")).alias("rows_read"),
         F.count("*").alias("rows_loaded"),
         sum(F.count_if(F.col(name).isNull()) for name in table.columns).alias("null_cells"),
     )

@@ -37,7 +37,8 @@ WITH observations AS (
 ), areas AS (
     SELECT *,
            list_sum([exp(lgamma(a + b + k) - lgamma(a + 1 + k) - lgamma(b)
-                         + (a + k) * ln(nullif(x, 0)) + b * ln(1 - x)) FOR k IN range(2000)]) AS area,
+                         + (a + k) * ln(nullif(x, 0)) + b * ln(1 - x)) FOR k IN range(2000)])
+                             AS area,
            CASE WHEN from_tail THEN area WHEN x = 0 THEN 1 ELSE 1 - area END AS p
     FROM arguments
 )

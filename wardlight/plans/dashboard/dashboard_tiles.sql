@@ -17,7 +17,8 @@ SELECT position,
        label,
        line[-1] AS value,
        coalesce(printf(pattern, value), format('{:,}', round_even(value, 0)::BIGINT)) AS value_fmt,
-       round_even(round(1000 * (value - line[-2]) / abs(nullif(line[-2], 0)), 8), 0) / 10 AS delta_pct,
+       round_even(round(1000 * (value - line[-2]) / abs(nullif(line[-2], 0)), 8), 0) / 10
+           AS delta_pct,
        coalesce(list_reverse(list_reverse(line)[:12]), []) AS sparkline,
        good_direction,
        CASE WHEN coalesce(delta_pct, 0) = 0 THEN 'flat'

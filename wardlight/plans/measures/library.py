@@ -9,7 +9,12 @@ from pyspark.sql import functions as F
 
 from wardlight.functions import metrics
 from wardlight.functions.metrics import TALLIES, Quotient, row_tallies
-from wardlight.functions.periods import date_attributes, trailing_months_start
+from wardlight.functions.periods import (
+    date_attributes,
+    month_attributes,
+    month_start,
+    trailing_months_start,
+)
 from wardlight.operators.joins import join_null_safe
 from wardlight.operators.tallies import count_patients, sum_fact_rows, totals
 from wardlight.plans.measures.context import Attribute, Context, Route
@@ -209,7 +214,8 @@ class _Evaluation:
     def _date_groups(self, route: Route) -> DataFrame:
         """Each `day` that passes the date filters, with the labelled date columns grouped by."""
         labels = dict.fromkeys(on.label for on in route.groups.values() if on.table is DATES)
-        return _with_dates(route, self.calendar.days(self.star.spark)).select("day", *labels)
+        days = self.calendar.days(self.star.spark).withColumn("month_start", month_start("day"))
+        return _with_dates(route, days).select("day", *labels)
 
     def _table(self, table: Table) -> DataFrame:
         return self._scores if table is SCORES else self.star.read(table)
@@ -225,7 +231,8 @@ class _Evaluation:
 
 
 def _with_dates(route: Route, rows: DataFrame) -> DataFrame:
-    parts = date_attributes(F.col("day"))
+    """Month-level columns come from `month_start`, so filters on them skip warehouse partitions."""
+    parts = date_attributes(F.col("day")) | month_attributes(F.col("month_start"))
     labelled = {on.label: parts[on.column] for on in route.attributes(DATES)}
     first_days = {on.label: F.trunc("day", unit) for on, unit in _PERIOD_UNITS.items()}
     return rows.withColumns(labelled).where(route.passes(DATES)).withColumns(first_days)

@@ -9,7 +9,8 @@ WITH people AS (
 ), actions AS (
     FROM calendar_events JOIN people USING (patient_id)
 ), facts AS (
-    SELECT quarter, department_name, event_id, patient_id AS active, session_duration_sec FROM actions
+    SELECT quarter, department_name, event_id, patient_id AS active, session_duration_sec
+    FROM actions
     UNION ALL BY NAME
     SELECT q.quarter, department_name, patient_id AS active_before
     FROM actions JOIN quarters AS q

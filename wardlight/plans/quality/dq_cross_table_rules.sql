@@ -17,7 +17,8 @@ WITH offences(rule_name, id, patient_id) AS (
     FROM fact_campaign_responses JOIN dim_campaigns USING (campaign_id)
     WHERE response_date < start_date OR response_date > end_date
 )
-SELECT rule_name, count(id) AS violations, count(DISTINCT patient_id) AS patients, min(id) AS first_id
+SELECT rule_name, count(id) AS violations, count(DISTINCT patient_id) AS patients,
+       min(id) AS first_id
 FROM unnest(['enrolled_without_signup', 'signup_before_care', 'event_not_enrolled',
              'event_before_signup', 'no_show_not_in_person', 'telehealth_not_enabled',
              'response_outside_campaign']) AS rules(rule_name)

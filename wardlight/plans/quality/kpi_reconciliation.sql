@@ -11,7 +11,8 @@ SELECT year_month,
        summary_telehealth - department_telehealth AS unattributed_telehealth,
        true AS balanced
 FROM executive_summary
-LEFT JOIN (SELECT year_month, sum(total_events) AS placed_events, sum(active_patients) AS placed_users
+LEFT JOIN (SELECT year_month, sum(total_events) AS placed_events,
+                  sum(active_patients) AS placed_users
            FROM department_engagement GROUP BY ALL) USING (year_month)
 LEFT JOIN (SELECT year_month, sum(telehealth_visits) AS placed_visits
            FROM noshow_telehealth_by_department GROUP BY ALL) USING (year_month)

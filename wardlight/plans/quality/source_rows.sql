@@ -6,5 +6,7 @@ UNION ALL SELECT 'dim_patients', patient_id, to_json(t) FROM dim_patients AS t
 UNION ALL SELECT 'dim_campaigns', campaign_id, to_json(t) FROM dim_campaigns AS t
 UNION ALL SELECT 'fact_portal_engagement', event_id, to_json(t) FROM fact_portal_engagement AS t
 UNION ALL SELECT 'fact_encounters', encounter_id, to_json(t) FROM fact_encounters AS t
-UNION ALL SELECT 'fact_satisfaction_surveys', survey_id, to_json(t) FROM fact_satisfaction_surveys AS t
-UNION ALL SELECT 'fact_campaign_responses', response_id, to_json(t) FROM fact_campaign_responses AS t
+UNION ALL SELECT 'fact_satisfaction_surveys', survey_id, to_json(t)
+FROM fact_satisfaction_surveys AS t
+UNION ALL SELECT 'fact_campaign_responses', response_id, to_json(t)
+FROM fact_campaign_responses AS t

@@ -8,7 +8,8 @@ WITH signals AS (
     FROM activity_by_date
 ), scaled AS (
     SELECT * EXCLUDE (r, f, d, b),
-           1 - (r - min(r) OVER w) / coalesce(nullif(max(r) OVER w - min(r) OVER w, 0), 1) AS recency,
+           1 - (r - min(r) OVER w) / coalesce(nullif(max(r) OVER w - min(r) OVER w, 0), 1)
+               AS recency,
            (f - min(f) OVER w) / coalesce(nullif(max(f) OVER w - min(f) OVER w, 0), 1) AS frequency,
            (d - min(d) OVER w) / coalesce(nullif(max(d) OVER w - min(d) OVER w, 0), 1) AS depth,
            (b - min(b) OVER w) / coalesce(nullif(max(b) OVER w - min(b) OVER w, 0), 1) AS breadth

@@ -11,9 +11,10 @@ from pyspark.sql.types import StructField, StructType
 from wardlight.functions.periods import month_start
 from wardlight.sources.calendar import Calendar
 from wardlight.sources.folders import is_finished, replacing_writer
-from wardlight.sources.schemas import DATE, DATES, Table
+from wardlight.sources.schemas import DATE, DATES, LONG, Table
 
-WAREHOUSE_PARTITION = StructField("month_start", DATE)
+_COPIES = StructField("copies", LONG)
+_MONTH = StructField("month_start", DATE)
 
 
 class Star(ABC):
@@ -85,8 +86,12 @@ class Frames(Star):
 
 
 class Warehouse(Star):
-    """A loaded warehouse. Keys are unique, which saves every plan its largest shuffle, and
-    facts are partitioned by month, so months outside the calendar are never opened."""
+    """A loaded warehouse, laid out for the reports.
+
+    Keys are unique, which saves every plan its largest shuffle. Facts are partitioned by month,
+    so other months are never opened, and sorted by patient, so sums per patient shrink the rows
+    before they are shuffled.
+    """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark)
@@ -96,8 +101,18 @@ class Warehouse(Star):
     def path(self, table: Table) -> str:
         return f"{self.folder}/{table.name}"
 
+    def stored(self, table: Table) -> DataFrame:
+        """The table with the `copies` in which each row was delivered, and a fact's month."""
+        if table not in self._listed:
+            if not is_finished(self.spark, self.path(table)):
+                raise FileNotFoundError(f"{self.path(table)} is missing or was not fully written")
+            added = [_COPIES, _MONTH] if table.date_column else [_COPIES]
+            reader = self.spark.read.schema(StructType([*table.schema, *added]))
+            self._listed[table] = reader.parquet(self.path(table))
+        return self._listed[table]
+
     def read(self, table: Table) -> DataFrame:
-        return self._stored(table).select(*table.columns)
+        return self.stored(table).select(*table.columns)
 
     def without_copies(self, rows: DataFrame) -> DataFrame:
         return rows
@@ -108,30 +123,21 @@ class Warehouse(Star):
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Store `rows`, which must have unique keys, in place of the table.
 
-        Rebalancing gives a small month one file and spreads a large one over many tasks.
+        The key comes last in the order, so that a large month or patient is split between tasks.
         """
         self._listed.pop(table, None)
-        partitions = []
         if table.date_column:
-            partitions = [WAREHOUSE_PARTITION.name]
-            rows = rows.withColumn(WAREHOUSE_PARTITION.name, month_start(table.date_column))
-        writer = replacing_writer(rows.hint("rebalance", *partitions))
-        writer.parquet(self.path(table), partitionBy=partitions)
+            dated = rows.withColumn(_MONTH.name, month_start(table.date_column))
+            in_order = dated.orderBy(_MONTH.name, "patient_id", table.date_column, table.key)
+            replacing_writer(in_order).parquet(self.path(table), partitionBy=_MONTH.name)
+        else:
+            replacing_writer(rows).parquet(self.path(table))
 
     def _with_month(self, table: Table, calendar: Calendar | None) -> DataFrame:
-        rows = self._stored(table)
+        rows = self.stored(table).drop(_COPIES.name)
         if calendar is None:
             return rows
-        return rows.where(F.col("month_start").between(calendar.first_month, calendar.end))
-
-    def _stored(self, table: Table) -> DataFrame:
-        if table not in self._listed:
-            if not is_finished(self.spark, self.path(table)):
-                raise FileNotFoundError(f"{self.path(table)} is missing or was not fully written")
-            partition = [WAREHOUSE_PARTITION] if table.date_column else []
-            reader = self.spark.read.schema(StructType([*table.schema, *partition]))
-            self._listed[table] = reader.parquet(self.path(table))
-        return self._listed[table]
+        return rows.where(F.col(_MONTH.name).between(calendar.first_month, calendar.end))
 
 
 Source = str | PathLike | Mapping[str, DataFrame] | Star

@@ -20,7 +20,7 @@ _WATERMARK_POLICY = "spark.sql.streaming.multipleWatermarkPolicy"
 def start_monthly_activity(
     events: DataFrame, output: str, calendar: Calendar = DEFAULT_CALENDAR, every: str | None = None
 ) -> LiveJob:
-    """Keep `monthly_activity` current: rows as delivered, and estimated active users.
+    """Keep each month's rows as delivered, and its estimated active users, current.
 
     All that is remembered per month is two values and a sketch of fixed size.
     """
@@ -45,7 +45,7 @@ def start_daily_activity(
     wait_days: int = WAIT_DAYS,
     disorder: str = FEED_DISORDER,
 ) -> LiveJob:
-    """Keep `daily_activity` current, and set events that come too late aside in `late_events`.
+    """Keep daily activity current, and set events that come too late aside in `late_events`.
 
     A day's figures are final `wait_days` after it; later events only raise its late count.
     Lateness is read from each row's own `received_at`, never from when a batch happens to run.

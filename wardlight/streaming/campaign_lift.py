@@ -35,10 +35,10 @@ def start_campaign_lift(
     every: str | None = None,
     window_days: int = LIFT_WINDOW_DAYS,
 ) -> LiveJob:
-    """Keep `campaign_totals` current. A match counts whichever side arrives first, however late."""
+    """Keep campaign totals current. A match counts whichever side arrives first, however late."""
     spark = responses.sparkSession
-    ledger = RevisionLog(spark, f"{output}/ledger", _LEDGER_SCHEMA)
-    stored = KeyedTable(spark, f"{output}/campaign_totals", _TOTALS_SCHEMA, ["campaign_id"])
+    ledger = RevisionLog(spark, f"{output}/lift_ledger", _LEDGER_SCHEMA)
+    stored = KeyedTable(spark, f"{output}/live_campaign_totals", _TOTALS_SCHEMA, ["campaign_id"])
 
     def apply(first_seen: DataFrame, batch_id: int) -> None:
         entries = totals(first_seen, by=["patient_id", "day", "campaign_id"])
@@ -70,7 +70,11 @@ def _first_seen(responses: DataFrame, events: DataFrame) -> DataFrame:
 
 
 def _change_in_totals(ledger: RevisionLog, batch_id: int, window_days: int) -> DataFrame:
-    """What a batch adds to each campaign: its touches, and the matches with a new side."""
+    """What a batch adds to each campaign: its touches, and the matches with a new side.
+
+    A day's `touches` and `events` include the batch; their `seen_` twins do not. A touch becomes
+    active when it has an event after it now, unless both were already seen.
+    """
     arrived = ledger.read_revisions([batch_id])
     earlier = ledger.read(before=batch_id)
     if batch_id > 0:

@@ -17,18 +17,18 @@ STORED_EVENTS_SCHEMA = StructType([*EVENTS.schema, StructField("line_id", LONG)]
 def start_event_ingest(
     lines: DataFrame, loaded_events: DataFrame, output: str, every: str | None = None
 ) -> LiveJob:
-    """Add the new events in a stream of landed lines to the stored event table.
+    """Add the new events in a stream of landed lines to the table `ingested_events`.
 
     The table starts as a copy of `loaded_events`. The first line with an unseen id wins, stored
-    rows never change, and rejected lines go to `quarantine`. The job's result is the added events
-    with the lines they came from.
+    rows never change, and rejected lines go to `ingest_quarantine`. The job's result is the added
+    events with the lines they came from.
 
     The stored table itself is the memory of seen ids. A batch scans that one column, and unless
     the batch is very large, shuffles only the ids that it matches.
     """
     spark = lines.sparkSession
-    events = RevisionLog(spark, f"{output}/{EVENTS.name}", STORED_EVENTS_SCHEMA)
-    quarantine = RevisionLog(spark, f"{output}/quarantine", landed.QUARANTINE_SCHEMA)
+    events = RevisionLog(spark, f"{output}/ingested_events", STORED_EVENTS_SCHEMA)
+    quarantine = RevisionLog(spark, f"{output}/ingest_quarantine", landed.QUARANTINE_SCHEMA)
     if not events.revisions():
         events.write(loaded_events.select(*EVENTS.columns).distinct().to(STORED_EVENTS_SCHEMA), 0)
 

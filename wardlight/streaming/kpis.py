@@ -26,7 +26,7 @@ def start_executive_summary(
     calendar: Calendar = DEFAULT_CALENDAR,
     every: str | None = None,
 ) -> LiveJob:
-    """Keep `executive_summary` current from the four fact feeds, given by table name.
+    """Keep the executive summary current from the four fact feeds, given by table name.
 
     "This patient was active this month" is treated as one more row that must count once, so
     distinct patients become a sum, which unlike a distinct count can be streamed.
@@ -56,7 +56,7 @@ def start_department_operations(
     calendar: Calendar = DEFAULT_CALENDAR,
     every: str | None = None,
 ) -> LiveJob:
-    """Keep `department_operations`, the monthly no-show and telehealth view, current."""
+    """Keep each department's monthly no-show rate and telehealth adoption current."""
     rows = dated(encounters, ENCOUNTERS, calendar).select(
         "encounter_id", "month_start", "department_id", *row_tallies(ENCOUNTERS)
     )

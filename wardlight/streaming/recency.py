@@ -15,10 +15,10 @@ def start_patient_recency(
 ) -> LiveJob:
     """Follow each patient's first and last activity, comebacks and silence as of a date.
 
-    A late event can split a silence, so the state and the stored table `patient_active_days` hold
-    each patient's set of active dates. It grows with days, not with events, is built on the map
-    side, and is not changed by copies. Patients fall silent without any event saying so, which is
-    why the figures are worked out as the table is read.
+    A late event can split a silence, so the state and the stored table hold each patient's set of
+    active dates. It grows with days, not with events, is built on the map side, and is not changed
+    by copies. Patients fall silent without any event saying so, which is why the figures are
+    worked out as the table is read.
     """
     active_days = (
         events.dropna(subset=["patient_id", "event_date"])

@@ -69,13 +69,13 @@ def keep_current(
     every: str | None,
     initial: DataFrame | None = None,
 ) -> LiveJob:
-    """Upsert the rows of a streaming aggregate that each batch changes into the table `name`.
+    """Upsert the rows of a streaming aggregate that each batch changes into `live_<name>`.
 
     A new table starts with the `initial` rows. Each batch is one revision of it, so a batch that
     is replayed after a crash overwrites only itself.
     """
     spark = aggregate.sparkSession
-    table = KeyedTable(spark, f"{output}/{name}", aggregate.schema, key)
+    table = KeyedTable(spark, f"{output}/live_{name}", aggregate.schema, key)
     if initial is not None and not table.exists():
         table.replace(initial, 0)
 
