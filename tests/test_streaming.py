@@ -181,6 +181,12 @@ def test_silence_follows_the_as_of_date_without_new_events(site):
     assert silence(days_ago(0)) == [(2, 5, False)]
 
 
+def test_starting_a_job_leaves_the_sessions_settings_as_they_were(spark, site):
+    settings = spark.conf.getAll
+    streaming.start_monthly_activity(site.feed(EVENTS), site.output).wait()
+    assert spark.conf.getAll == settings
+
+
 def start_lift(site):
     feeds = site.feed(RESPONSES), site.feed(EVENTS)
     return streaming.start_campaign_lift(*feeds, site.table(CAMPAIGNS), site.output)

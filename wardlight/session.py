@@ -21,3 +21,7 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. No result depends on these settings, so any session will do."""
     options = {**RECOMMENDED_SETTINGS, **(settings or {})}
     return SparkSession.builder.appName("wardlight").config(map=options).getOrCreate()
+
+
+def is_single_machine(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")

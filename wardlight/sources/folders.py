@@ -6,6 +6,8 @@ import uuid
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
+from wardlight.session import is_single_machine
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _FINISHED_MARKER = "_SUCCESS"
 
@@ -16,7 +18,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder
-    if not context.master.startswith("local"):
+    if not is_single_machine(spark):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="wardlight-"))
     return context.getCheckpointDir()

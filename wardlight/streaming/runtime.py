@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from wardlight.session import is_single_machine
 from wardlight.sources.revisions import KeyedTable
 
 # Used unless the session has its own choice. State grows with the data, so it belongs on disk.
@@ -18,6 +19,7 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
+_MIN_CLUSTER_PARTITIONS = 200
 _settings_lock = threading.Lock()
 
 
@@ -49,12 +51,13 @@ def start(
     """Start a query that looks for data `every` so often, or without that, catches up and ends."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = writer.trigger(**trigger).option("checkpointLocation", f"{output}/checkpoints/{name}")
+    settings = _STATE_SETTINGS | {"spark.sql.shuffle.partitions": _state_partitions(spark)}
     with _settings_lock:
         # A query copies the session's settings as it starts, so they can be put back at once.
-        unset = [setting for setting in _STATE_SETTINGS if spark.conf.get(setting, None) is None]
+        unset = [setting for setting in settings if spark.conf.get(setting, None) is None]
         try:
             for setting in unset:
-                spark.conf.set(setting, _STATE_SETTINGS[setting])
+                spark.conf.set(setting, settings[setting])
             return writer.start()
         finally:
             for setting in unset:
@@ -84,3 +87,9 @@ def keep_current(
 
     writer = aggregate.writeStream.outputMode("update").foreachBatch(upsert)
     return LiveJob([start(spark, writer, output, name, every)], table.read)
+
+
+def _state_partitions(spark: SparkSession) -> int:
+    """Each is a database of its own, and their number cannot change as a cluster grows."""
+    cores = spark.sparkContext.defaultParallelism
+    return cores if is_single_machine(spark) else max(cores, _MIN_CLUSTER_PARTITIONS)
