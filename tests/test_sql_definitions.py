@@ -1,10 +1,14 @@
 """Every report that plain SQL can state returns what its SQL definition returns."""
 
+import inspect
+from datetime import date
+
 import pytest
 
 from tests.support import SQL, assert_matches_sql
-from wardlight import jobs
+from wardlight import Calendar, jobs
 from wardlight.plans import campaigns, dashboard, kpis, measures, quality, risk, scoring
+from wardlight.sources.calendar import DEFAULT_CALENDAR
 
 DEFINED_IN_SQL = [
     getattr(package, name)
@@ -12,6 +16,13 @@ DEFINED_IN_SQL = [
     for name in package.__all__
     if name in SQL and getattr(package, name) is not jobs.load_warehouse
 ]
+OTHER_CALENDAR = Calendar(date(2023, 12, 17), date(2025, 10, 19))
+
+
+def other_dates(report):
+    """The arguments, if it has any, that move a report to the other calendar."""
+    dates = {"calendar": OTHER_CALENDAR, "as_of": OTHER_CALENDAR.end}
+    return {name: dates[name] for name in inspect.signature(report).parameters if name in dates}
 
 
 @pytest.mark.parametrize("tables", ["sample_tables", "awkward_tables", "empty_tables"])
@@ -19,3 +30,13 @@ DEFINED_IN_SQL = [
 def test_report_matches_its_sql(spark, request, report, tables):
     folder = request.getfixturevalue(tables)
     assert_matches_sql(report(spark, folder), folder, SQL[report.__name__])
+
+
+@pytest.mark.parametrize("report", [*filter(other_dates, DEFINED_IN_SQL)])
+def test_report_follows_the_dates_it_is_given(spark, awkward_tables, report):
+    sql = (
+        SQL[report.__name__]
+        .replace(str(DEFAULT_CALENDAR.start), str(OTHER_CALENDAR.start))
+        .replace(str(DEFAULT_CALENDAR.end), str(OTHER_CALENDAR.end))
+    )
+    assert_matches_sql(report(spark, awkward_tables, **other_dates(report)), awkward_tables, sql)

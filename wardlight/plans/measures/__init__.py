@@ -2,7 +2,8 @@
 
 from wardlight.plans.measures.access import department_lead_operations, department_lead_patients
 from wardlight.plans.measures.context import Context
-from wardlight.plans.measures.library import MEASURES, evaluate
+from wardlight.plans.measures.evaluation import evaluate
+from wardlight.plans.measures.library import MEASURES
 from wardlight.plans.measures.pages import (
     measures_any_context,
     measures_campaigns,

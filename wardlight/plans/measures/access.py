@@ -10,6 +10,7 @@ from wardlight.functions.periods import year_month
 from wardlight.operators.joins import broadcast_if_small, keep_known
 from wardlight.operators.tallies import totals
 from wardlight.plans.kpis.operations import department_visits
+from wardlight.plans.measures.context import Context
 from wardlight.plans.scoring.score import scored_patients
 from wardlight.sources.calendar import DEFAULT_AS_OF, DEFAULT_CALENDAR, Calendar
 from wardlight.sources.schemas import DEPARTMENT_LEADS, DEPARTMENTS, ENCOUNTERS
@@ -33,6 +34,12 @@ def grants(star: Star, user: str | None = None) -> DataFrame:
     return granted.where(F.col("user_principal") == _lower_case(F.lit(user)))
 
 
+def as_seen_by(star: Star, user: str, context: Context) -> Context:
+    """The context narrowed to a lead's departments. That filter reaches every measure."""
+    granted = grants(star, user).agg(F.collect_set("department_id")).first()[0]
+    return context.narrowed(f"{DEPARTMENTS.name}.{DEPARTMENTS.key}", granted)
+
+
 def department_lead_operations(
     spark: SparkSession,
     source: Source,

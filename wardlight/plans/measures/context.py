@@ -1,7 +1,7 @@
 """A filter context, and the part of it that reaches each table of the model."""
 
 from collections.abc import Callable, Collection, Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from functools import reduce
 from operator import and_
 from typing import Self
@@ -51,6 +51,12 @@ class Context:
     by: Mapping[str, str] = field(default_factory=dict)
     filters: Mapping[str, Filter] = field(default_factory=dict)
 
+    def narrowed(self, column: str, allowed: Filter) -> Self:
+        """This context with one more filter. An earlier one on the same column still applies."""
+        earlier = self.filters.get(column, lambda _: F.lit(True))
+        both = {column: lambda value: _test(value, earlier) & _test(value, allowed)}
+        return replace(self, filters={**self.filters, **both})
+
 
 @dataclass(frozen=True)
 class Attribute:

@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlight.functions.bands import nps_category
+from wardlight.plans.measures.access import as_seen_by
 from wardlight.plans.measures.context import Context
-from wardlight.plans.measures.library import MEASURES, evaluate
+from wardlight.plans.measures.evaluation import evaluate
+from wardlight.plans.measures.library import MEASURES
 from wardlight.sources.calendar import DEFAULT_CALENDAR, Calendar
-from wardlight.sources.star import Source
+from wardlight.sources.star import Source, open_star
 
 # Each department's quarters, over the patients, providers and campaigns that are fully recorded.
 DEPARTMENT_SCORECARD = Context(
@@ -28,9 +30,16 @@ def measures_any_context(
     calendar: Calendar = DEFAULT_CALENDAR,
     measures: Sequence[str] = tuple(MEASURES),
     context: Context = DEPARTMENT_SCORECARD,
+    user: str | None = None,
 ) -> DataFrame:
-    """Any measures under any context; unless told otherwise, all of them as a scorecard."""
-    return evaluate(spark, source, measures, context, calendar)
+    """Any measures under any context; unless told otherwise, all of them as a scorecard.
+
+    With a `user`, only the departments granted to that lead count.
+    """
+    star = open_star(spark, source)
+    if user is not None:
+        context = as_seen_by(star, user, context)
+    return evaluate(spark, star, measures, context, calendar)
 
 
 def measures_engagement(

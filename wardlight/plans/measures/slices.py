@@ -10,7 +10,7 @@ from wardlight.operators.tallies import active_months, fact_totals, patient_mont
 from wardlight.plans.kpis.activity import panel_arrivals, sum_to_date
 from wardlight.plans.kpis.departments import by_primary_department
 from wardlight.plans.measures.context import Context
-from wardlight.plans.measures.library import evaluate
+from wardlight.plans.measures.evaluation import evaluate
 from wardlight.plans.scoring.score import every_tier, scored_patients
 from wardlight.sources.calendar import DEFAULT_CALENDAR, Calendar
 from wardlight.sources.schemas import DEPARTMENTS, EVENTS, FACTS, PATIENTS
