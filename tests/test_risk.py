@@ -83,6 +83,8 @@ def test_the_label_and_eligibility_both_start_at_sixty_days(spark, tmp_path):
     folder = write_tables(tmp_path, {PATIENTS: patients, EVENTS: events})
     labels = risk.disengagement_labels(spark, folder)
     assert dict(rows_of(labels, "patient_id", "disengaged")) == {"never": 1, "59": 0, "60": 1}
+    stricter = risk.disengagement_labels(spark, folder, silence_days=59)
+    assert rows_of(stricter, "disengaged") == [(1,)] * 4
 
 
 def test_the_split_holds_out_a_quarter_of_each_label_in_any_row_order(spark, study, tmp_path):

@@ -54,6 +54,14 @@ def test_signals_that_do_not_vary_scale_to_zero(spark, tmp_path):
     ]
 
 
+def test_other_weights_must_share_out_100_points(spark, tmp_path):
+    tables = write_tables(tmp_path, {PATIENTS: [enrolled("a")]})
+    scores = scoring.engagement_score_components(spark, tables, weights={"recency": 100})
+    assert rows_of(scores, "engagement_score", "engagement_tier") == [(100.0, "High")]
+    with pytest.raises(ValueError, match="100 points"):
+        scoring.engagement_score_components(spark, tables, weights={"recency": 1})
+
+
 @pytest.mark.parametrize("tables", ["sample_tables", "awkward_tables"])
 def test_approximate_scores_differ_only_by_their_cap(spark, request, tables):
     folder = request.getfixturevalue(tables)

@@ -1,6 +1,7 @@
 """Every report that plain SQL can state returns what its SQL definition returns."""
 
 import inspect
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 
 import pytest
@@ -19,24 +20,38 @@ DEFINED_IN_SQL = [
 OTHER_CALENDAR = Calendar(date(2023, 12, 17), date(2025, 10, 19))
 
 
-def other_dates(report):
-    """The arguments, if it has any, that move a report to the other calendar."""
-    dates = {"calendar": OTHER_CALENDAR, "as_of": OTHER_CALENDAR.end}
-    return {name: dates[name] for name in inspect.signature(report).parameters if name in dates}
-
-
-@pytest.mark.parametrize("tables", ["sample_tables", "awkward_tables", "empty_tables"])
-@pytest.mark.parametrize("report", DEFINED_IN_SQL)
-def test_report_matches_its_sql(spark, request, report, tables):
-    folder = request.getfixturevalue(tables)
+def compare(spark, report, folder):
     assert_matches_sql(report(spark, folder), folder, SQL[report.__name__])
 
 
-@pytest.mark.parametrize("report", [*filter(other_dates, DEFINED_IN_SQL)])
-def test_report_follows_the_dates_it_is_given(spark, awkward_tables, report):
-    sql = (
-        SQL[report.__name__]
-        .replace(str(DEFAULT_CALENDAR.start), str(OTHER_CALENDAR.start))
-        .replace(str(DEFAULT_CALENDAR.end), str(OTHER_CALENDAR.end))
-    )
-    assert_matches_sql(report(spark, awkward_tables, **other_dates(report)), awkward_tables, sql)
+def compare_on_other_dates(spark, report, folder):
+    dates = {"calendar": OTHER_CALENDAR, "as_of": OTHER_CALENDAR.end}
+    taken = {name: dates[name] for name in inspect.signature(report).parameters if name in dates}
+    sql = SQL[report.__name__]
+    if taken:
+        sql = sql.replace(str(DEFAULT_CALENDAR.start), str(OTHER_CALENDAR.start))
+        sql = sql.replace(str(DEFAULT_CALENDAR.end), str(OTHER_CALENDAR.end))
+    assert_matches_sql(report(spark, folder, **taken), folder, sql)
+
+
+CASES = {
+    "sample": (compare, "sample_tables"),
+    "awkward": (compare, "awkward_tables"),
+    "empty": (compare, "empty_tables"),
+    "other_dates": (compare_on_other_dates, "awkward_tables"),
+}
+
+
+@pytest.fixture(scope="module", params=DEFINED_IN_SQL)
+def comparisons(request, spark):
+    """The outcome of each case for one report. They run side by side, as none fills the cores."""
+    with ThreadPoolExecutor() as pool:
+        return {
+            case: pool.submit(check, spark, request.param, request.getfixturevalue(tables))
+            for case, (check, tables) in CASES.items()
+        }
+
+
+@pytest.mark.parametrize("case", CASES)
+def test_report_matches_its_sql(comparisons, case):
+    comparisons[case].result()

@@ -110,6 +110,12 @@ def test_monthly_activity_is_exact_but_for_its_users(site, awkward_tables):
         assert_close_count(got[3], wanted[3])
 
 
+def test_a_month_of_anonymous_events_has_no_users(site):
+    site.land(EVENTS, [event(None, "2024-01-01")])
+    monthly = streaming.start_monthly_activity(site.feed(EVENTS), site.output).wait()
+    assert rows_of(monthly, "rows_received", "approx_active_users") == [(1, 0)]
+
+
 def test_daily_activity_sets_each_late_event_aside_once(spark, site, awkward_tables):
     def start():
         return streaming.start_daily_activity(site.feed(EVENTS), site.output)

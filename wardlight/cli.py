@@ -4,6 +4,7 @@ A command's help is its function's docstring, and its options follow the functio
 """
 
 import inspect
+import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -51,6 +52,7 @@ _OPTIONS = {
     "seed": {"type": int, "help": "of the random choices"},
     "months": {"type": int, "help": "for how long cohorts are followed"},
     "window_days": {"type": int, "help": "how far activity is counted either side of a touch"},
+    "silence_days": {"type": int, "help": "the silence that counts as disengagement, if not 60"},
     "wait_days": {"type": int, "help": "how long a day waits for its events"},
     "user": {"help": "the one department lead whose view is wanted"},
     "every": {"help": "look for data this often, like '1 minute'; without it, catch up and end"},
@@ -133,6 +135,8 @@ def build_parser() -> ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command. The exit status is 1 if it had to skip an extract."""
     options = build_parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("wardlight").setLevel(logging.INFO)
     function = COMMANDS[options.command]
     result = function(**_arguments(function, build_session(), options))
     if isinstance(result, streaming.LiveJob):

@@ -1,6 +1,7 @@
 """The full refresh, from source files to the dashboard, which picks up where it was stopped."""
 
 import json
+import logging
 import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, replace
@@ -18,6 +19,8 @@ from wardlight.sources.literals import literal_rows
 from wardlight.sources.schemas import INT, LONG, SCORES, SOURCE_TABLES, TEXT, schema_of
 from wardlight.sources.star import Warehouse
 
+log = logging.getLogger(__name__)
+
 _REPORT_SCHEMA = schema_of(
     stage_no=INT, stage=TEXT, output_name=TEXT, row_count=LONG, written_in_run=INT
 )
@@ -118,7 +121,10 @@ def full_refresh(
     report = []
     for number, (stage, record) in enumerate(zip(stages, records, strict=True), start=1):
         if record is None or record.row_counts is None or record.built_on != built_on:
+            log.info("Running the %s stage", stage.name)
             record = _attempt(refresh, stage, _Record(run, uuid.uuid4().hex, built_on))
+        else:
+            log.info("Keeping the %s stage from run %d", stage.name, record.run)
         built_on = record.attempt
         for name, row_count in record.row_counts.items():
             report.append((number, stage.name, name, row_count, record.run))

@@ -18,11 +18,14 @@ TRAIN, HOLDOUT = "train", "holdout"
 
 
 def disengagement_labels(
-    spark: SparkSession, source: Source, as_of: date = DEFAULT_AS_OF
+    spark: SparkSession,
+    source: Source,
+    as_of: date = DEFAULT_AS_OF,
+    silence_days: int = SILENCE_DAYS,
 ) -> DataFrame:
     """Patients enrolled for 60 days or more, marked 1 if they have been silent for that long."""
-    features = recency_features(open_star(spark, source), as_of)
-    return labelled(features).select("patient_id", "tenure_days", "days_since_last_active", LABEL)
+    patients = labelled(recency_features(open_star(spark, source), as_of), silence_days)
+    return patients.select("patient_id", "tenure_days", "days_since_last_active", LABEL)
 
 
 def risk_stratified_split(
@@ -33,10 +36,10 @@ def risk_stratified_split(
     return with_split(materialize(labels), seed)
 
 
-def labelled(features: DataFrame) -> DataFrame:
+def labelled(features: DataFrame, silence_days: int = SILENCE_DAYS) -> DataFrame:
     """The patients with tenure enough to be judged, and their label."""
-    silent = F.col("days_since_last_active") >= SILENCE_DAYS
-    eligible = features.where(F.col("tenure_days") >= SILENCE_DAYS)
+    silent = F.col("days_since_last_active") >= silence_days
+    eligible = features.where(F.col("tenure_days") >= silence_days)
     return eligible.withColumn(LABEL, silent.cast("int"))
 
 

@@ -96,6 +96,7 @@ def fit_forest(training: Examples, seed: int) -> ForestModel:
         maxDepth=FOREST_DEPTH,
         minInstancesPerNode=FOREST_LEAF_ROWS,
         featureSubsetStrategy="sqrt",
+        cacheNodeIds=True,
         seed=seed,
     )
     fitted = Pipeline(stages=[estimator]).fit(_weighted(training, laid_out))

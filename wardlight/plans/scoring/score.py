@@ -1,6 +1,7 @@
 """The 0-100 engagement score: a weighted blend of four signals, each scaled over all patients."""
 
-from collections.abc import Callable
+import math
+from collections.abc import Callable, Mapping
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -32,12 +33,17 @@ def engagement_scores(
 
 
 def engagement_score_components(
-    spark: SparkSession, source: Source, as_of: date = DEFAULT_AS_OF
+    spark: SparkSession,
+    source: Source,
+    as_of: date = DEFAULT_AS_OF,
+    weights: Mapping[str, float] = WEIGHTS,
 ) -> DataFrame:
-    """Each patient's score and tier, explained by the four 0..1 signals behind them."""
-    return scored_patients(open_star(spark, source), as_of).select(
-        "patient_id", *WEIGHTS, "engagement_score", "engagement_tier"
-    )
+    """Each patient's score and tier, explained by the four 0..1 signals behind them.
+
+    Other `weights` show how the scores would come out under another blend.
+    """
+    signals = scored_patients(open_star(spark, source), as_of).select("patient_id", *WEIGHTS)
+    return blend(signals, weights)
 
 
 def engagement_scores_approx(
@@ -98,21 +104,25 @@ def apply_scales(features: DataFrame, scale: Callable[[str], Column]) -> DataFra
         position = F.when(high > low, (value - low) / (high - low)).otherwise(0.0)
         return F.when(signals[name].isNotNull(), position)
 
-    blend = sum(F.col(name) * weight for name, weight in WEIGHTS.items())
+    scaled_signals = {
+        "recency": 1 - scaled("idle_days", F.lit(IDLE_DAYS_CAP)),
+        "frequency": scaled("recent_events", scale("frequency_cap")),
+        "depth": scaled("active_days"),
+        "breadth": scaled("messages_and_labs"),
+    }
+    return blend(features.withColumns({"frequency_cap": scale("frequency_cap"), **scaled_signals}))
+
+
+def blend(signals: DataFrame, weights: Mapping[str, float] = WEIGHTS) -> DataFrame:
+    """Add the score and the tier to rows that have the scaled signals."""
+    if not math.isclose(sum(weights.values()), 100) or min(weights.values()) < 0:
+        raise ValueError(f"the weights {dict(weights)} do not share out 100 points")
+    points = sum(F.col(name) * weight for name, weight in weights.items())
     return (
-        features.withColumns(
-            {
-                "frequency_cap": scale("frequency_cap"),
-                "recency": 1 - scaled("idle_days", F.lit(IDLE_DAYS_CAP)),
-                "frequency": scaled("recent_events", scale("frequency_cap")),
-                "depth": scaled("active_days"),
-                "breadth": scaled("messages_and_labs"),
-            }
-        )
-        .withColumn("blend", blend)
-        .withColumn("engagement_score", round_half_even(F.col("blend"), 1))
+        signals.withColumn("points", points)
+        .withColumn("engagement_score", round_half_even(F.col("points"), 1))
         .withColumn("engagement_tier", engagement_tier(F.col("engagement_score")))
-        .drop("blend")
+        .drop("points")
     )
 
 
