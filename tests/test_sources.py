@@ -9,7 +9,15 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql.types import StructType
 
 from tests.rows import event, landed_file
-from tests.support import SQL, assert_matches_sql, assert_same_rows, frame_of, rows_of, write_tables
+from tests.support import (
+    SQL,
+    assert_matches_sql,
+    assert_same_rows,
+    frame_of,
+    physical_plan,
+    rows_of,
+    write_tables,
+)
 from wardlight import register_views
 from wardlight.plans.kpis import nps_csat_trends
 from wardlight.sources import landed, revisions
@@ -185,4 +193,7 @@ def test_a_keyed_table_reads_the_same_across_snapshots(spark, tmp_path, monkeypa
         assert_same_rows(rows_of(table.read()), list(history[-1].items()))
     assert (tmp_path / "snapshots/revision=3").exists()
     assert dict(rows_of(table.read(before=2))) == history[1]
+    table.compact()
     assert table.last_revision() == len(steps)
+    assert dict(rows_of(table.read())) == history[-1]
+    assert "Join" not in physical_plan(table.read())

@@ -60,7 +60,8 @@ class MonthlyActivity:
 
         pair = ["month_start", "patient_id"]
         counted = self._counted.read(before=load).where(touched)
-        self._counted.write(arrived.dropna(subset=pair).join(counted, pair, "left_anti"), load)
+        uncounted = arrived.dropna(subset=pair).join(counted, pair, "left_anti")
+        self._counted.write(uncounted.sortWithinPartitions("month_start"), load)
         newcomers = self._counted.read_revisions([load])
 
         summed = totals(

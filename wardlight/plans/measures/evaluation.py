@@ -60,6 +60,8 @@ def evaluate(
         for formula in formulas.values()
         for tally in (formula.tallies if isinstance(formula, Quotient) else [formula])
     }
+    if clashes := sorted(context.by.keys() & {*needed, *measures}):
+        raise ValueError(f"the groupings {clashes} are named like measures; name them otherwise")
     parts = _Evaluation(open_star(spark, source), context, calendar, scores).tallies(needed)
     values = [
         (formula.exact() if isinstance(formula, Quotient) else F.col(formula)).alias(name)

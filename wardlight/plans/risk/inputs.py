@@ -3,6 +3,7 @@
 from dataclasses import dataclass
 from datetime import date
 from functools import cached_property
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,6 +43,11 @@ class Examples:
     rows: DataFrame
     input_names: list[str]
 
+    @classmethod
+    def of(cls, patients: DataFrame, inputs: dict[str, Column]) -> Self:
+        as_array = F.array(*(value.cast("double") for value in inputs.values()))
+        return cls(patients.withColumn("inputs", as_array), list(inputs))
+
     @cached_property
     def label_counts(self) -> tuple[int, int]:
         return count_labels(self.rows)
@@ -62,6 +68,11 @@ def risk_model_inputs(
 
 
 def assemble(stored_patients: DataFrame) -> Examples:
+    """The patients with inputs that are encoded by their own medians and categories."""
+    return Examples.of(stored_patients, input_columns(stored_patients))
+
+
+def input_columns(stored_patients: DataFrame) -> dict[str, Column]:
     """Numeric features, nulls filled with the median, then 0/1 indicators of the categories.
 
     The first value of each category is the baseline and gets no indicator.
@@ -70,8 +81,7 @@ def assemble(stored_patients: DataFrame) -> Examples:
     inputs = {name: F.coalesce(name, F.lit(medians.get(name) or 0.0)) for name in NUMERIC_INPUTS}
     for column, values in _categories(stored_patients).items():
         inputs |= {f"{column}_{value}": F.col(column).eqNullSafe(value) for value in values[1:]}
-    as_array = F.array(*(value.cast("double") for value in inputs.values()))
-    return Examples(stored_patients.withColumn("inputs", as_array), list(inputs))
+    return inputs
 
 
 def count_labels(rows: DataFrame) -> tuple[int, int]:

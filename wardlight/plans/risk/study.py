@@ -1,7 +1,7 @@
 """One split of the labelled patients, with the models fitted on it."""
 
 from dataclasses import replace
-from functools import cached_property
+from functools import cached_property, partial
 from typing import Self
 
 from pyspark.sql import DataFrame
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from wardlight.operators.sampling import DEFAULT_SEED
 from wardlight.operators.together import run_together
 from wardlight.plans.risk import evaluation
-from wardlight.plans.risk.inputs import Examples, assemble, count_labels
+from wardlight.plans.risk.inputs import Examples, count_labels, input_columns
 from wardlight.plans.risk.labels import HOLDOUT, TRAIN, with_split
 from wardlight.plans.risk.models import ForestModel, LogisticModel, fit_forest, fit_logistic
 from wardlight.sources.folders import materialize
@@ -30,16 +30,21 @@ def can_train(patients: DataFrame) -> bool:
 class RiskStudy:
     """Models are fitted on first use, on the training rows only, and judged on the holdout."""
 
-    def __init__(self, examples: Examples, seed: int) -> None:
+    def __init__(self, stored_patients: DataFrame, seed: int) -> None:
+        split, inputs = run_together(
+            stored_patients.sparkSession,
+            [partial(with_split, stored_patients, seed), partial(input_columns, stored_patients)],
+        )
+        examples = Examples.of(split, inputs)
         self.seed = seed
-        self.patients = materialize(with_split(examples.rows, seed))
+        self.patients = materialize(examples.rows)
         self.training = replace(examples, rows=self.patients.where(F.col("split") == TRAIN))
         self.holdout = self.patients.where(F.col("split") == HOLDOUT)
 
     @classmethod
     def of(cls, stored_patients: DataFrame, seed: int = DEFAULT_SEED) -> Self | None:
         """The study of patients with features and a label, or None if a label is too rare."""
-        return cls(assemble(stored_patients), seed) if can_train(stored_patients) else None
+        return cls(stored_patients, seed) if can_train(stored_patients) else None
 
     @cached_property
     def logistic(self) -> LogisticModel:

@@ -1,8 +1,8 @@
-"""The tier mix at every past month end, from a single pass over the events.
+"""The tier mix at every past month end, all worked out together.
 
-Scoring each date by itself would read the events once per month. Instead, a patient's
-activity is booked as a credit in the month it happened and as a debit in the month by whose end
-it has left a trailing window. Running totals of these entries are the features at each month end.
+Scoring each date by itself would read the events once per month. Instead, a patient's activity
+is booked as a credit in the month it happened and as a debit in the month by whose end it has
+left a trailing window. Running totals of these entries are the features at each month end.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
