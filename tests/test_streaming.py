@@ -136,6 +136,15 @@ def test_an_event_dated_far_ahead_of_its_arrival_counts_and_closes_no_day(site):
     assert sorted(rows_of(daily, "portal_events", "active_patients")) == [(1, 1), (2, 2)]
 
 
+def test_daily_activity_forgets_ids_and_patients_once_their_day_is_over(site):
+    for day in ("2024-01-01", "2024-02-01", "2024-02-02"):
+        site.land(EVENTS, [event("a", day)])
+        job = streaming.start_daily_activity(site.feed(EVENTS), site.output)
+        job.wait()
+    operators = job.queries[0].lastProgress["stateOperators"]
+    assert sum(operator["numRowsRemoved"] for operator in operators) == 2
+
+
 def test_ingest_adds_each_new_event_and_quarantines_each_bad_line_once(spark, site, awkward_tables):
     def start():
         lines, loaded = site.feed(LANDED_LINES), site.table(EVENTS)

@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from wardlight.functions.metrics import AVG_SESSION, TALLIES
 from wardlight.functions.periods import year_month
 from wardlight.functions.sketches import patient_sketch
-from wardlight.operators.tallies import stack, totals
+from wardlight.operators.tallies import totals
 from wardlight.sources.calendar import DEFAULT_CALENDAR, Calendar
 from wardlight.sources.schemas import EVENTS
-from wardlight.streaming.feeds import dated, thin_repeats
+from wardlight.streaming.feeds import dated, first_seen
 from wardlight.streaming.runtime import LiveJob, keep_current, start
 
 WAIT_DAYS = 7
@@ -67,10 +67,9 @@ def start_daily_activity(
             "day_closes": F.date_add("day", wait_days + 1).cast("timestamp_ltz"),
         }
     )
+    late = rows.where("is_late").select(F.col("event_id").alias("id"), *EVENTS.columns, "arrival")
     late_events = (
-        thin_repeats(rows.where("is_late").select(*EVENTS.columns, "arrival"))
-        .withWatermark("arrival", disorder)
-        .dropDuplicates(["event_id", "arrival"])
+        first_seen(late, per="arrival", forget_after=disorder)
         .drop("arrival")
         .writeStream.format("parquet")
         .option("path", f"{output}/late_events")
@@ -83,19 +82,17 @@ def start_daily_activity(
 def _daily(rows: DataFrame, disorder: str) -> DataFrame:
     on_time = ~F.col("is_late")
 
-    def once_per(key: str, stream: DataFrame, until: str, *tallies: Column) -> DataFrame:
-        identity = [F.lit(key).alias("kind"), F.col(key).alias("id"), F.col(until).alias("until")]
-        narrow = stream.where(F.col(key).isNotNull()).select(*identity, "event_date", *tallies)
-        return thin_repeats(narrow).withWatermark("until", disorder)
+    def identified(key: str, stream: DataFrame, until: str, *tallies: Column) -> DataFrame:
+        identity = F.col(key).alias("id"), F.col(until).alias("until")
+        return stream.dropna(subset=[key]).select(*identity, "event_date", *tallies)
 
     tallies = [F.when(on_time, F.expr(add)).alias(name) for name, add in TALLIES[EVENTS].items()]
     late = F.col("is_late").cast("int").alias("late_events")
     active = F.lit(1).alias("active_patients")
-    events = once_per("event_id", rows, "arrival", *tallies, late)
-    visits = once_per("patient_id", rows.where(on_time), "day_closes", active)
-    identity = ["kind", "id", "until"]
-    first_seen = stack([events, visits]).dropDuplicates(identity).drop(*identity)
-    return totals(first_seen, by=["event_date"]).select(
+    events = identified("event_id", rows, "arrival", *tallies, late)
+    visits = identified("patient_id", rows.where(on_time), "day_closes", active)
+    counted = first_seen(events, visits, per="until", forget_after=disorder).drop("until")
+    return totals(counted, by=["event_date"]).select(
         "event_date",
         "portal_events",
         "active_patients",

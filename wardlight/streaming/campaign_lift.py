@@ -16,7 +16,7 @@ from wardlight.plans.campaigns.lift import LIFT_WINDOW_DAYS
 from wardlight.sources.folders import materialize
 from wardlight.sources.revisions import KeyedTable, RevisionLog
 from wardlight.sources.schemas import DATE, EVENTS, LONG, RESPONSES, TEXT, schema_of
-from wardlight.streaming.feeds import dated, thin_repeats
+from wardlight.streaming.feeds import dated, first_seen
 from wardlight.streaming.runtime import LiveJob, start
 
 _LEDGER_SCHEMA = schema_of(
@@ -40,8 +40,8 @@ def start_campaign_lift(
     ledger = RevisionLog(spark, f"{output}/lift_ledger", _LEDGER_SCHEMA)
     stored = KeyedTable(spark, f"{output}/live_campaign_totals", _TOTALS_SCHEMA, ["campaign_id"])
 
-    def apply(first_seen: DataFrame, batch_id: int) -> None:
-        entries = totals(first_seen, by=["patient_id", "day", "campaign_id"])
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        entries = totals(batch, by=["patient_id", "day", "campaign_id"])
         entries = entries.withColumn("stretch", stretch("day", window_days))
         ledger.write(entries.sortWithinPartitions("stretch"), batch_id)
         change = _change_in_totals(ledger, batch_id, window_days)
@@ -52,21 +52,20 @@ def start_campaign_lift(
         lift = F.col("events_after") - F.col("events_before")
         return stored.read().withColumn("avg_lift", ratio(lift, "touches"))
 
-    writer = _first_seen(responses, events).writeStream.foreachBatch(apply)
+    writer = _new_rows(responses, events).writeStream.foreachBatch(apply)
     return LiveJob([start(spark, writer, output, "campaign_lift", every)], current)
 
 
-def _first_seen(responses: DataFrame, events: DataFrame) -> DataFrame:
+def _new_rows(responses: DataFrame, events: DataFrame) -> DataFrame:
     """The touches and dated events of identified patients, each once, in one stream."""
+    patient_day = ["patient_id", "day"]
     touches = dated(responses, RESPONSES).select(
-        "response_id", "patient_id", "day", "campaign_id", F.lit(1).alias("touches")
+        F.col("response_id").alias("id"), *patient_day, "campaign_id", F.lit(1).alias("touches")
     )
     actions = dated(events, EVENTS).select(
-        "event_id", "patient_id", "day", F.lit(1).alias("events")
+        F.col("event_id").alias("id"), *patient_day, F.lit(1).alias("events")
     )
-    usable = [touches.dropna(subset=["patient_id", "campaign_id"]), actions.dropna()]
-    ids = ["response_id", "event_id"]
-    return stack(map(thin_repeats, usable)).dropDuplicates(ids).drop(*ids)
+    return first_seen(touches.dropna(subset=["patient_id", "campaign_id"]), actions.dropna())
 
 
 def _change_in_totals(ledger: RevisionLog, batch_id: int, window_days: int) -> DataFrame:

@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 
 from wardlight.functions.metrics import row_tallies
 from wardlight.operators.joins import broadcast_if_small
-from wardlight.operators.tallies import stack, totals
+from wardlight.operators.tallies import totals
 from wardlight.plans.kpis.operations import operations_view
 from wardlight.plans.kpis.summary import summary_view
 from wardlight.sources.calendar import DEFAULT_CALENDAR, Calendar
 from wardlight.sources.schemas import ENCOUNTERS, EVENTS, FACTS, Table
-from wardlight.streaming.feeds import dated, thin_repeats
+from wardlight.streaming.feeds import dated, first_seen
 from wardlight.streaming.runtime import LiveJob, keep_current
 
 
@@ -32,16 +32,13 @@ def start_executive_summary(
     distinct patients become a sum, which unlike a distinct count can be streamed.
     """
 
-    def once_per(key: str, fact: Table, *tallies: Column) -> DataFrame:
-        rows = dated(feeds[fact.name], fact, calendar).where(F.col(key).isNotNull())
-        identity = [F.lit(key).alias("kind"), F.col(key).alias("id"), "month_start"]
-        return rows.select(*identity, *tallies)
+    def identified(key: str, fact: Table, *tallies: Column) -> DataFrame:
+        rows = dated(feeds[fact.name], fact, calendar).dropna(subset=[key])
+        return rows.select(F.col(key).alias("id"), "month_start", *tallies)
 
-    rows = [once_per(fact.key, fact, *row_tallies(fact)) for fact in FACTS]
-    visits = once_per("patient_id", EVENTS, F.lit(1).alias("active_patients"))
-    thinned = stack(thin_repeats(stream) for stream in (*rows, visits))
-    first_seen = thinned.dropDuplicates(["kind", "id", "month_start"]).drop("kind", "id")
-    monthly = totals(first_seen, by=["month_start"])
+    facts = [identified(fact.key, fact, *row_tallies(fact)) for fact in FACTS]
+    visits = identified("patient_id", EVENTS, F.lit(1).alias("active_patients"))
+    monthly = totals(first_seen(*facts, visits, per="month_start"), by=["month_start"])
     zeros = {name: F.lit(0).cast("long") for name in monthly.drop("month_start").columns}
     quiet_months = summary_view(calendar.months(monthly.sparkSession).withColumns(zeros))
     return keep_current(
@@ -58,15 +55,10 @@ def start_department_operations(
 ) -> LiveJob:
     """Keep each department's monthly no-show rate and telehealth adoption current."""
     rows = dated(encounters, ENCOUNTERS, calendar).select(
-        "encounter_id", "month_start", "department_id", *row_tallies(ENCOUNTERS)
+        F.col("encounter_id").alias("id"), "month_start", "department_id", *row_tallies(ENCOUNTERS)
     )
     names = broadcast_if_small(departments.select("department_id", "department_name"))
-    named = (
-        thin_repeats(rows)
-        .dropDuplicates(["encounter_id"])
-        .join(names, "department_id")
-        .drop("encounter_id", "department_id")
-    )
+    named = first_seen(rows).join(names, "department_id").drop("department_id")
     view = operations_view(totals(named, by=["month_start", "department_name"]))
     key = ["year_month", "department_name"]
     return keep_current(view, key, output, "department_operations", every)
