@@ -65,7 +65,7 @@ def benchmark_matches(
     return (
         reduce(DataFrame.union, found)
         .groupBy("doc_id", "item_id")
-        .agg(F.min("edits").alias("edits"), F.min("start").alias("start"), F.max("end").alias("end"))
+        .agg(*(F.min(name).alias(name) for name in ("edits", "start")), F.max("end").alias("end"))
     )
 
 
@@ -79,7 +79,7 @@ def contamination_report(
         .groupBy("doc_id")
         .agg(
             F.count("*").alias("n_items"),
-            F.sort_array(F.collect_list("item_id")).alias("item_ids"),
+            F.sort_array(F.collect_list(F.struct("item_id"))["item_id"]).alias("item_ids"),
             F.min("edits").alias("fewest_edits"),
         )
     )
