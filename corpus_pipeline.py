@@ -6,6 +6,8 @@ whatever these are called. Every stage leaves out rows without a `doc_id`, takes
 as a single document, reads a null text as empty, and turns no documents into no documents.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 
 from wardlight.llm.corpus import unique_documents, without
@@ -15,6 +17,7 @@ from wardlight.llm.mixing import mixed_documents
 from wardlight.llm.near_duplicates import near_duplicate_groups
 from wardlight.llm.quality import KEEP_FROM, fit_quality_model
 from wardlight.llm.reports import TRAINING_MIX, read_table, training_labels
+from wardlight.session import build_session
 from wardlight.sources.folders import is_finished, output_folder, store
 
 
@@ -70,3 +73,11 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
             store(stage(spark, docs, sf_dir), folder)
         docs = spark.read.parquet(folder)
     return docs
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description="Turn raw documents into a training mix.")
+    parser.add_argument("folder", help="has documents, labels and benchmark as <table>.parquet")
+    parser.add_argument("output", help="gets a subfolder per stage; the mix is in `mixing`")
+    options = parser.parse_args()
+    run(build_session(), options.folder, options.output)

@@ -129,7 +129,8 @@ def _chat_parts(rows: DataFrame, costs: Costs, turns_per_part: int) -> DataFrame
         parts.select("conv_id", "part", crossing("turns.role").alias("crossing"))
         .groupBy("conv_id")
         .applyInArrow(
-            settle_states, f"conv_id {id_type}, part long, before string, after string, is_last boolean"
+            settle_states,
+            f"conv_id {id_type}, part long, before string, after string, is_last boolean",
         )
     )
     return parts.join(states, ["conv_id", "part"])
@@ -153,7 +154,8 @@ def _render(parts: DataFrame, template: Template, costs: Costs) -> DataFrame:
         openings = (F.when(step["role"] == role, start) for role, start in template.opening.items())
         closing = F.when((at > 0) | (F.col("before") != START), template.closing)
         new_message = F.concat_ws("", closing, *openings)
-        return F.concat(F.when(step["is_merged"], template.between_merged).otherwise(new_message), text)
+        lead_in = F.when(step["is_merged"], template.between_merged).otherwise(new_message)
+        return F.concat(lead_in, text)
 
     def is_relabelled(step: Column) -> Column:
         return step["turn"].isNotNull() & ~given(step)["role"].eqNullSafe(step["role"])

@@ -120,7 +120,7 @@ class _SelfJoin:
         self.members = self._members()
 
     def links(self, seated: DataFrame, spanning: bool = True) -> DataFrame:
-        """Join the tiles of a way to meet. A member without a chunk sits in each of its partners."""
+        """Join the tiles of a way to meet. A member without a chunk sits in all its partners."""
         threshold = self.similarity.fraction
         chunk, partner = F.coalesce("chunk", "partner"), F.col("partner")
         return (

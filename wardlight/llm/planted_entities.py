@@ -57,7 +57,8 @@ LAYOUTS = {
         *("#.#", "#.##", "#.#.#", "#.##.###", "%,###", "%##,###.##", "$##.##", "(19##)", "+##"),
         *("20##-0#-1#", "1#.0#.20##", "0#/1#/20##", "1#:##", "19##-20##", "###-###", "# # # #"),
         *("978-#-###-#####-#", "9##.#.###.##", "#.#.#.#.#", "@{word}", "{hex}", "{word}={hex}"),
-        *("{house} {word}", "{house} {name}", "{house} {name} {word}", "{name} #.#.", "%###############"),
+        *("{house} {word}", "{house} {name}", "{house} {name} {word}"),
+        *("{name} #.#.", "%###############"),
     ),
 }
 # Words that often come just before each kind.

@@ -65,7 +65,8 @@ class PassageIndex:
         self.q = q
         self.lengths = np.array([len(passage) for passage in passages])
         self.characters = np.array(passages).view(np.uint32).reshape(len(passages), -1)
-        self.budgets = np.minimum((self.lengths * edit_rate + 1e-9).astype(int), self.lengths // q - 1)
+        by_rate = (self.lengths * edit_rate + 1e-9).astype(int)
+        self.budgets = np.minimum(by_rate, self.lengths // q - 1)
         self.least_hits = self.lengths + 1 - q * (self.budgets + 1)
         self.longest, self.most_edits = int(self.lengths.max()), int(self.budgets.max())
         self.band_width = _DIAGONALS_PER_CELL + 2 * self.most_edits

@@ -25,7 +25,7 @@ _ASSIGNMENT = (
 )
 
 CORE_RULES = (
-    Rule("assign", _ASSIGNMENT, lambda match: F.length(F.regexp_extract(match, _ASSIGNMENT, 2)) >= 8),
+    Rule("assign", _ASSIGNMENT, lambda text: F.length(F.regexp_extract(text, _ASSIGNMENT, 2)) >= 8),
     Rule("access", r"AKIA[A-Z0-9]{12,}"),
     Rule("hex", r"[0-9a-f]{32,}"),
 )

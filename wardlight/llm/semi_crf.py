@@ -17,7 +17,7 @@ _IMPOSSIBLE = -1e9
 
 @dataclass(frozen=True)
 class Segments:
-    """Candidate entities, from token `starts` up to token `ends`, each with a row of feature ids."""
+    """Candidate entities, from token `starts` up to token `ends`, each with its feature ids."""
 
     starts: np.ndarray
     ends: np.ndarray
@@ -87,7 +87,8 @@ class SemiCrf:
                 for earlier, (total, trail) in ending.get(start, {}).items()
             )
             total, trail = max([settled[start], *touching], key=_total)
-            labelling, rivals = (total + score, ((start, end, kind), trail)), ending.setdefault(end, {})
+            labelling = total + score, ((start, end, kind), trail)
+            rivals = ending.setdefault(end, {})
             rivals[kind] = max(rivals.get(kind, labelling), labelling, key=_total)
             best = max(best, labelling, key=_total)
 
@@ -141,7 +142,7 @@ def _forward(lattice: np.ndarray, transitions: np.ndarray) -> tuple[np.ndarray,
 
 
 def _backward(lattice: np.ndarray, transitions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Likewise for the tokens from it on: those that follow the label, and those that start in it."""
+    """Likewise for the tokens from it on: those after the label, and those that start in it."""
     n_tokens, longest, *shape = lattice.shape
     remaining, starting = np.zeros((n_tokens + longest, *shape)), np.empty((n_tokens, *shape))
     for token in reversed(range(n_tokens)):

@@ -96,7 +96,8 @@ class Tokens:
         self.amounts["spaces"] = self.spaced & (disguises + np.roll(disguises, 1) == 0)
         self.before = {name: _sums_before(amount) for name, amount in self.amounts.items()}
         is_word = self.amounts["words"] > 0
-        self.last_word = np.maximum.accumulate(np.arange(len(matches)) * (is_word | self.amounts["edges"]))
+        is_cue = is_word | (self.amounts["edges"] > 0)
+        self.last_word = np.maximum.accumulate(np.arange(len(matches)) * is_cue)
 
         numbers = "".join(spellings[place] for place in np.flatnonzero(self.amounts["numbers"]))
         digits = np.frombuffer(numbers.encode(), np.uint8) - ord("0")
@@ -105,7 +106,7 @@ class Tokens:
         self.luhn_before = np.stack([_sums_before(values) for values in either])
 
     def candidates(self) -> Iterator[Segments]:
-        """Every span with a trigger that begins and ends like an entity, a bounded lot at a time."""
+        """Every span with a trigger that begins and ends like an entity, some at a time."""
         may_end = self.amounts["words"] + self.amounts["numbers"] > 0
         may_start = np.flatnonzero(may_end | (self.amounts["openers"] > 0))
         for lot in np.array_split(may_start, 1 + len(may_start) // _TOKENS_AT_ONCE):
@@ -122,7 +123,8 @@ class Tokens:
 
         shape, spaced, last = self.shapes, self.spaced, ends - 1
         first_digit, end_digit = self.before["digits"][starts], self.before["digits"][ends]
-        luhn = self.luhn_before[end_digit % 2, end_digit] - self.luhn_before[end_digit % 2, first_digit]
+        parity = end_digit % 2
+        luhn = self.luhn_before[parity, end_digit] - self.luhn_before[parity, first_digit]
         has_words, spaces = count("words", 1), count("spaces", 6, skip=1)
         templates = (
             (np.zeros_like(starts),),

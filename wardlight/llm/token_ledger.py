@@ -1,9 +1,9 @@
 """Token totals by source, language and tokenizer version, kept current from signed deltas.
 
 A batch adds a row with sign +1 for each count that it brings, and one with sign -1 for each count
-that it deletes or revises. The new totals are the old ones plus these rows, so no unchanged document
-is tokenized or summed again. A batch counts once its totals are written. One that fails leaves no
-trace in any result, and one that is sent again is skipped.
+that it deletes or revises. The new totals are the old ones plus these rows, so no unchanged
+document is tokenized or summed again. A batch counts once its totals are written. One that fails
+leaves no trace in any result, and one that is sent again is skipped.
 """
 
 from urllib.parse import quote
