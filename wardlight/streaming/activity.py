@@ -1,4 +1,4 @@
-"""Live portal activity by month and by day, with state that does not grow with the history."""
+"""Live portal activity by month and by day."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,8 +13,6 @@ from wardlight.streaming.feeds import dated, first_seen
 from wardlight.streaming.runtime import LiveJob, keep_current, start
 
 WAIT_DAYS = 7
-FEED_DISORDER = "7 days"
-_WATERMARK_POLICY = "spark.sql.streaming.multipleWatermarkPolicy"
 
 
 def start_monthly_activity(
@@ -43,56 +41,36 @@ def start_daily_activity(
     calendar: Calendar = DEFAULT_CALENDAR,
     every: str | None = None,
     wait_days: int = WAIT_DAYS,
-    disorder: str = FEED_DISORDER,
 ) -> LiveJob:
     """Keep daily activity current, and set events that come too late aside in `late_events`.
 
     A day's figures are final `wait_days` after it; later events only raise its late count.
     Lateness is read from each row's own `received_at`, never from when a batch happens to run.
 
-    The feed must follow `received_at` to within `disorder`; a row further behind is taken for a
-    redelivery. State is then dropped as it becomes useless: an event id once the feed has passed
-    its arrival, a day's patients once the day is final. The slower of these two clocks rules, so
-    an event dated far ahead closes nothing early.
+    No watermark is set, so the feed may bring its files in any order and however late: every new
+    id counts once. The ids, and each day's patients, are remembered in partitioned state on disk.
     """
-    spark = events.sparkSession
-    if spark.conf.get(_WATERMARK_POLICY).lower() != "min":
-        raise ValueError(f"daily activity needs {_WATERMARK_POLICY} to be min")
-    # Watermarks start in 1970, and would drop a row that claims to have come before.
-    arrival = F.greatest("received_at", F.lit(calendar.start))
-    rows = dated(events, EVENTS, calendar).withColumns(
-        {
-            "is_late": F.datediff("received_at", "day") > wait_days,
-            "arrival": arrival.cast("timestamp_ltz"),
-            "day_closes": F.date_add("day", wait_days + 1).cast("timestamp_ltz"),
-        }
-    )
-    late = rows.where("is_late").select(F.col("event_id").alias("id"), *EVENTS.columns, "arrival")
-    late_events = (
-        first_seen(late, per="arrival", forget_after=disorder)
-        .drop("arrival")
-        .writeStream.format("parquet")
-        .option("path", f"{output}/late_events")
-    )
-    daily = keep_current(_daily(rows, disorder), ["event_date"], output, "daily_activity", every)
-    set_aside = start(spark, late_events, output, "late_events", every)
+    is_late = F.coalesce(F.datediff("received_at", "day") > wait_days, F.lit(False))
+    rows = dated(events, EVENTS, calendar).withColumn("is_late", is_late)
+    late = first_seen(rows.where("is_late").select(F.col("event_id").alias("id"), *EVENTS.columns))
+    late_events = late.writeStream.format("parquet").option("path", f"{output}/late_events")
+    daily = keep_current(_daily(rows), ["event_date"], output, "daily_activity", every)
+    set_aside = start(events.sparkSession, late_events, output, "late_events", every)
     return LiveJob([*daily.queries, set_aside], daily.current)
 
 
-def _daily(rows: DataFrame, disorder: str) -> DataFrame:
+def _daily(rows: DataFrame) -> DataFrame:
     on_time = ~F.col("is_late")
 
-    def identified(key: str, stream: DataFrame, until: str, *tallies: Column) -> DataFrame:
-        identity = F.col(key).alias("id"), F.col(until).alias("until")
-        return stream.dropna(subset=[key]).select(*identity, "event_date", *tallies)
+    def identified(key: str, stream: DataFrame, *tallies: Column) -> DataFrame:
+        return stream.dropna(subset=[key]).select(F.col(key).alias("id"), "event_date", *tallies)
 
     tallies = [F.when(on_time, F.expr(add)).alias(name) for name, add in TALLIES[EVENTS].items()]
     late = F.col("is_late").cast("int").alias("late_events")
     active = F.lit(1).alias("active_patients")
-    events = identified("event_id", rows, "arrival", *tallies, late)
-    visits = identified("patient_id", rows.where(on_time), "day_closes", active)
-    counted = first_seen(events, visits, per="until", forget_after=disorder).drop("until")
-    return totals(counted, by=["event_date"]).select(
+    events = identified("event_id", rows, *tallies, late)
+    visits = identified("patient_id", rows.where(on_time), active)
+    return totals(first_seen(events, visits, per="event_date"), by=["event_date"]).select(
         "event_date",
         "portal_events",
         "active_patients",

@@ -27,17 +27,12 @@ def dated(feed: DataFrame, fact: Table, calendar: Calendar | None = None) -> Dat
     return Frames(feed.sparkSession, {fact.name: feed}).fact(fact, calendar)
 
 
-def first_seen(
-    *streams: DataFrame, per: str | None = None, forget_after: str | None = None
-) -> DataFrame:
+def first_seen(*streams: DataFrame, per: str | None = None) -> DataFrame:
     """The streams as one, with each `id` of a stream once, or once `per` value of a column.
 
-    Ids are remembered for good, unless `per` is a time and `forget_after` says how far every
-    stream must have moved beyond it.
+    Ids are remembered for good, so no row is ever too late.
     """
     parts = [thin_repeats(stream).withColumn("feed", F.lit(n)) for n, stream in enumerate(streams)]
-    if forget_after:
-        parts = [part.withWatermark(per, forget_after) for part in parts]
     identity = ["feed", "id"]
     return stack(parts).dropDuplicates([*identity, per] if per else identity).drop(*identity)
 
