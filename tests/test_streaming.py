@@ -7,7 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.awkward_tables import awkward_rows
-from tests.rows import campaign, days_ago, event, touch
+from tests.rows import campaign, days_ago, event, landed_file, touch
 from tests.support import (
     SQL,
     assert_close_count,
@@ -120,7 +120,7 @@ def test_daily_activity_sets_each_late_event_aside_once(spark, site, awkward_tab
     def start():
         return streaming.start_daily_activity(site.feed(EVENTS), site.output)
 
-    replay(site, start, [EVENTS], order=["received_at"])
+    replay(site, start, [EVENTS])
     site.land(EVENTS, awkward_rows()[EVENTS])
     assert_matches_sql(start().wait(), awkward_tables, SQL["daily_activity"])
     late = f"SELECT event_id FROM ({SQL['calendar_events']}) WHERE received_at >= event_date + 8"
@@ -136,13 +136,26 @@ def test_an_event_dated_far_ahead_of_its_arrival_counts_and_closes_no_day(site):
     assert sorted(rows_of(daily, "portal_events", "active_patients")) == [(1, 1), (2, 2)]
 
 
-def test_daily_activity_forgets_ids_and_patients_once_their_day_is_over(site):
-    for day in ("2024-01-01", "2024-02-01", "2024-02-02"):
-        site.land(EVENTS, [event("a", day)])
-        job = streaming.start_daily_activity(site.feed(EVENTS), site.output)
-        job.wait()
-    operators = job.queries[0].lastProgress["stateOperators"]
-    assert sum(operator["numRowsRemoved"] for operator in operators) == 2
+def test_a_file_far_behind_the_feed_counts_once(spark, site):
+    resent = event("a", "2024-01-01", event_id="resent")
+    behind = [event("b", "2024-01-01"), event("c", "2024-01-01", received_at="2024-02-01"), resent]
+    for rows in ([resent], [event("a", "2024-03-01")], [event("a", "2024-03-02")], behind):
+        site.land(EVENTS, rows)
+        daily = streaming.start_daily_activity(site.feed(EVENTS), site.output).wait()
+    assert sorted(rows_of(daily))[0][1:] == (2, 2, None, 1)
+    assert rows_of(spark.read.parquet(f"{site.output}/late_events"), "patient_id") == [("c",)]
+
+
+def test_a_later_batch_of_the_ingest_reads_only_what_it_brings(site):
+    for number in (1, 2):
+        lines = [f"{key},p{number},,,," for key in ("eve1", "again", f"only{number}")]
+        site.land(LANDED_LINES, landed_file(EVENTS, number, *lines))
+        job = streaming.start_event_ingest(site.feed(LANDED_LINES), site.table(EVENTS), site.output)
+        added = job.wait()
+        for file in site.folder.glob("output/ingested_events/revision=0/*.parquet"):
+            file.write_text("corrupted by the test, so that any later read fails")
+    expected = [("again", "p1"), ("only1", "p1"), ("only2", "p2")]
+    assert sorted(rows_of(added, "event_id", "patient_id")) == expected
 
 
 def test_ingest_adds_each_new_event_and_quarantines_each_bad_line_once(spark, site, awkward_tables):

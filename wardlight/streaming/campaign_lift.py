@@ -2,7 +2,7 @@
 
 A stream-stream join would pair every touch of a patient with every event, for ever. Instead both
 feeds are counted per patient and day into a ledger, and each batch re-reads only the stretches of
-it that the batch could affect.
+it that the batch could affect. The ledger is merged as it grows and kept in order of stretch.
 """
 
 from pyspark.sql import DataFrame
@@ -14,7 +14,7 @@ from wardlight.operators.joins import broadcast_if_small
 from wardlight.operators.tallies import stack, totals
 from wardlight.plans.campaigns.lift import LIFT_WINDOW_DAYS
 from wardlight.sources.folders import materialize
-from wardlight.sources.revisions import KeyedTable, RevisionLog
+from wardlight.sources.revisions import MergingLog, RevisionLog
 from wardlight.sources.schemas import DATE, EVENTS, LONG, RESPONSES, TEXT, schema_of
 from wardlight.streaming.feeds import dated, first_seen
 from wardlight.streaming.runtime import LiveJob, start
@@ -37,20 +37,26 @@ def start_campaign_lift(
 ) -> LiveJob:
     """Keep campaign totals current. A match counts whichever side arrives first, however late."""
     spark = responses.sparkSession
-    ledger = RevisionLog(spark, f"{output}/lift_ledger", _LEDGER_SCHEMA)
-    stored = KeyedTable(spark, f"{output}/live_campaign_totals", _TOTALS_SCHEMA, ["campaign_id"])
+    ledger = MergingLog(spark, f"{output}/lift_ledger", _LEDGER_SCHEMA, ["stretch", "patient_id"])
+    stored = RevisionLog(spark, f"{output}/live_campaign_totals", _TOTALS_SCHEMA)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
+        step = batch_id + 1
         entries = totals(batch, by=["patient_id", "day", "campaign_id"])
-        entries = entries.withColumn("stretch", stretch("day", window_days))
-        ledger.write(entries.sortWithinPartitions("stretch"), batch_id)
-        change = _change_in_totals(ledger, batch_id, window_days)
-        summed = totals(stored.read(before=batch_id), change, by=["campaign_id"])
-        stored.replace(summed.join(campaigns, "campaign_id", "left_semi"), batch_id)
+        arrived = materialize(entries.withColumn("stretch", stretch("day", window_days)))
+        ledger.append(arrived, step)
+        earlier, so_far = ledger.read(before=step), []
+        if step > 1:
+            earlier = _within_reach(earlier, arrived)
+            so_far = [stored.read_revisions([step - 1]).drop("revision")]
+        change = _change_in_totals(arrived, earlier, window_days)
+        summed = totals(*so_far, change, by=["campaign_id"])
+        stored.write(summed.join(campaigns, "campaign_id", "left_semi"), step)
 
     def current() -> DataFrame:
+        latest = stored.read_revisions(stored.revisions()[-1:]).drop("revision")
         lift = F.col("events_after") - F.col("events_before")
-        return stored.read().withColumn("avg_lift", ratio(lift, "touches"))
+        return latest.withColumn("avg_lift", ratio(lift, "touches"))
 
     writer = _new_rows(responses, events).writeStream.foreachBatch(apply)
     return LiveJob([start(spark, writer, output, "campaign_lift", every)], current)
@@ -68,16 +74,12 @@ def _new_rows(responses: DataFrame, events: DataFrame) -> DataFrame:
     return first_seen(touches.dropna(subset=["patient_id", "campaign_id"]), actions.dropna())
 
 
-def _change_in_totals(ledger: RevisionLog, batch_id: int, window_days: int) -> DataFrame:
+def _change_in_totals(arrived: DataFrame, earlier: DataFrame, window_days: int) -> DataFrame:
     """What a batch adds to each campaign: its touches, and the matches with a new side.
 
     A day's `touches` and `events` include the batch; their `seen_` twins do not. A touch becomes
     active when it has an event after it now, unless both were already seen.
     """
-    arrived = ledger.read_revisions([batch_id])
-    earlier = ledger.read(before=batch_id)
-    if batch_id > 0:
-        earlier = _within_reach(earlier, arrived)
     seen = earlier.withColumns({"seen_touches": F.col("touches"), "seen_events": F.col("events")})
     entries = stack([arrived, seen])
 
