@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 from datetime import date
-from functools import cached_property
+from functools import cached_property, partial
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,9 +10,12 @@ from pyspark.sql import functions as F
 
 from wardlight.functions.ratios import ratio
 from wardlight.operators.quantiles import exact_quantiles
+from wardlight.operators.together import run_together
 from wardlight.plans.risk.labels import LABEL, labelled
 from wardlight.plans.scoring.features import patient_features
 from wardlight.sources.calendar import DEFAULT_AS_OF
+from wardlight.sources.literals import literal_array
+from wardlight.sources.schemas import TEXT
 from wardlight.sources.star import Source
 
 # The features that the models see. The days since last activity define the label and stay out.
@@ -31,9 +34,45 @@ NUMERIC_INPUTS = (
 )
 CATEGORY_INPUTS = ("insurance_type", "region")
 
-# The other inputs are never null, or like `avg_csat` only when they are null for everyone.
-_NULLABLE_INPUTS = ("age", "chronic_condition_flag")
-MAX_CATEGORIES = 10_000
+# The other inputs are never null.
+_NULLABLE_INPUTS = ("age", "avg_csat", "chronic_condition_flag")
+
+
+@dataclass(frozen=True)
+class Encoding:
+    """What turns features into inputs: the medians that fill nulls, and each category's values.
+
+    The first value of a category is its baseline and is not listed. Every other widens each row by
+    one input, so the lists are never larger than a single row's `input_names`.
+    """
+
+    medians: dict[str, float | None]
+    categories: dict[str, list[str]]
+
+    @classmethod
+    def of(cls, stored_patients: DataFrame) -> Self:
+        values = (F.sort_array(F.collect_set(name)).alias(name) for name in CATEGORY_INPUTS)
+        halves = dict.fromkeys(_NULLABLE_INPUTS, 0.5)
+        find_medians = partial(exact_quantiles, stored_patients, halves)
+        medians, found = run_together(
+            stored_patients.sparkSession, [find_medians, stored_patients.agg(*values).first]
+        )
+        return cls(medians, {name: found[name][1:] for name in CATEGORY_INPUTS})
+
+    @property
+    def input_names(self) -> list[str]:
+        named = (f"{name}_{value}" for name, values in self.categories.items() for value in values)
+        return [*NUMERIC_INPUTS, *named]
+
+    def inputs(self) -> Column:
+        """Numeric features, then 0/1 indicators. A null or unlisted category gives all zeros."""
+
+        def indicators(name: str) -> Column:
+            values = literal_array(self.categories[name], TEXT)
+            return F.transform(values, lambda value: value.eqNullSafe(F.col(name)).cast("double"))
+
+        filled = (F.coalesce(name, F.lit(self.medians.get(name) or 0.0)) for name in NUMERIC_INPUTS)
+        return F.concat(F.array(*filled), *map(indicators, self.categories))
 
 
 @dataclass(frozen=True)
@@ -44,9 +83,8 @@ class Examples:
     input_names: list[str]
 
     @classmethod
-    def of(cls, patients: DataFrame, inputs: dict[str, Column]) -> Self:
-        as_array = F.array(*(value.cast("double") for value in inputs.values()))
-        return cls(patients.withColumn("inputs", as_array), list(inputs))
+    def of(cls, patients: DataFrame, encoding: Encoding) -> Self:
+        return cls(patients.withColumn("inputs", encoding.inputs()), encoding.input_names)
 
     @cached_property
     def label_counts(self) -> tuple[int, int]:
@@ -63,25 +101,13 @@ def risk_model_inputs(
         LABEL,
         balancing_weight(examples.label_counts).alias("class_weight"),
         "inputs",
-        F.lit(examples.input_names).alias("input_names"),
+        literal_array(examples.input_names, TEXT).alias("input_names"),
     )
 
 
 def assemble(stored_patients: DataFrame) -> Examples:
     """The patients with inputs that are encoded by their own medians and categories."""
-    return Examples.of(stored_patients, input_columns(stored_patients))
-
-
-def input_columns(stored_patients: DataFrame) -> dict[str, Column]:
-    """Numeric features, nulls filled with the median, then 0/1 indicators of the categories.
-
-    The first value of each category is the baseline and gets no indicator.
-    """
-    medians = exact_quantiles(stored_patients, dict.fromkeys(_NULLABLE_INPUTS, 0.5))
-    inputs = {name: F.coalesce(name, F.lit(medians.get(name) or 0.0)) for name in NUMERIC_INPUTS}
-    for column, values in _categories(stored_patients).items():
-        inputs |= {f"{column}_{value}": F.col(column).eqNullSafe(value) for value in values[1:]}
-    return inputs
+    return Examples.of(stored_patients, Encoding.of(stored_patients))
 
 
 def count_labels(rows: DataFrame) -> tuple[int, int]:
@@ -94,12 +120,3 @@ def balancing_weight(counts: tuple[int, int]) -> Column:
     """A row weight under which both labels weigh the same and the rows weigh 1 on average."""
     same_label = F.when(F.col(LABEL) == 0, counts[0]).otherwise(counts[1])
     return ratio(F.lit(sum(counts)), 2.0 * same_label)
-
-
-def _categories(patients: DataFrame) -> dict[str, list[str]]:
-    """The sorted values of each category column. Each widens every row, hence the limit."""
-    pairs = patients.unpivot([], list(CATEGORY_INPUTS), "column", "value").dropna().distinct()
-    found = pairs.orderBy("column", "value").take(MAX_CATEGORIES + 1)
-    if len(found) > MAX_CATEGORIES:
-        raise ValueError(f"{CATEGORY_INPUTS} hold over {MAX_CATEGORIES} values; clean them first")
-    return {name: [row.value for row in found if row.column == name] for name in CATEGORY_INPUTS}

@@ -7,11 +7,13 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import StandardScaler
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlight.plans.risk.inputs import Examples, balancing_weight
 from wardlight.plans.risk.labels import LABEL
+from wardlight.sources.literals import literal_array
+from wardlight.sources.schemas import DOUBLE
 
 # The hyperparameters of the forest, and the iteration limit of the regression.
 FOREST_TREES = 300
@@ -49,6 +51,30 @@ class LogisticModel(RiskModel):
         by_name = dict(zip(self.input_names, slopes.tolist(), strict=True))
         return {"intercept": regression.intercept, **by_name}
 
+    def formula(self) -> "LogisticFormula":
+        scaler, regression = self.fitted.stages
+        vectors = scaler.mean, scaler.std, regression.coefficients
+        return LogisticFormula(regression.intercept, *(v.toArray().tolist() for v in vectors))
+
+
+@dataclass(frozen=True)
+class LogisticFormula:
+    """A fitted regression as plain numbers, which can be stored and applied without MLlib."""
+
+    intercept: float
+    means: list[float]
+    spreads: list[float]
+    slopes: list[float]
+
+    def risk(self, inputs: Column) -> Column:
+        """An input that was constant in training has no effect."""
+        scales = zip(self.slopes, self.spreads, strict=True)
+        per_unit = [slope / spread if spread else 0.0 for slope, spread in scales]
+        centred = F.zip_with(inputs, literal_array(self.means, DOUBLE), lambda x, mean: x - mean)
+        terms = F.zip_with(centred, literal_array(per_unit, DOUBLE), lambda x, slope: x * slope)
+        log_odds = F.aggregate(terms, F.lit(self.intercept), lambda total, term: total + term)
+        return 1 / (1 + F.exp(-log_odds))
+
 
 class ForestModel(RiskModel):
     """A random forest on the inputs as they are."""

@@ -62,7 +62,10 @@ def risk_logistic_scores(
     spark: SparkSession, source: Source, as_of: date = DEFAULT_AS_OF, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """Every eligible patient's risk under the logistic model."""
-    study = _study(spark, source, as_of, seed)
+    return logistic_scores(spark, _study(spark, source, as_of, seed))
+
+
+def logistic_scores(spark: SparkSession, study: RiskStudy | None) -> DataFrame:
     if study is None:
         return _nothing(spark, _LOGISTIC_SCORES)
     return study.logistic.score(study.patients).select(*_LOGISTIC_SCORES.names)
@@ -72,7 +75,10 @@ def risk_forest_scores(
     spark: SparkSession, source: Source, as_of: date = DEFAULT_AS_OF, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """Every eligible patient's risk under the random forest, and the label that it predicts."""
-    study = _study(spark, source, as_of, seed)
+    return forest_scores(spark, _study(spark, source, as_of, seed))
+
+
+def forest_scores(spark: SparkSession, study: RiskStudy | None) -> DataFrame:
     if study is None:
         return _nothing(spark, _FOREST_SCORES)
     scored = study.forest.score(study.patients).withColumn("predicted", predicted_label())
@@ -117,7 +123,12 @@ def reengagement_ranking(
     spark: SparkSession, source: Source, as_of: date = DEFAULT_AS_OF, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """All eligible patients ranked by the forest's risk, overall and within their department."""
-    study = RiskStudy.of(labelled(scored_features(open_star(spark, source), as_of)), seed)
+    patients = labelled(scored_features(open_star(spark, source), as_of))
+    return ranking(spark, RiskStudy.of(patients, seed))
+
+
+def ranking(spark: SparkSession, study: RiskStudy | None) -> DataFrame:
+    """The ranking of a study whose patients have their tier and primary department."""
     if study is None:
         return _nothing(spark, _RANKING)
     unranked = [name for name in _RANKING.names if not name.endswith("_rank")]

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from wardlight.operators.sampling import DEFAULT_SEED
 from wardlight.operators.together import run_together
 from wardlight.plans.risk import evaluation
-from wardlight.plans.risk.inputs import Examples, count_labels, input_columns
+from wardlight.plans.risk.inputs import Encoding, Examples, count_labels
 from wardlight.plans.risk.labels import HOLDOUT, TRAIN, with_split
 from wardlight.plans.risk.models import ForestModel, LogisticModel, fit_forest, fit_logistic
 from wardlight.sources.folders import materialize
@@ -31,11 +31,11 @@ class RiskStudy:
     """Models are fitted on first use, on the training rows only, and judged on the holdout."""
 
     def __init__(self, stored_patients: DataFrame, seed: int) -> None:
-        split, inputs = run_together(
+        split, encoding = run_together(
             stored_patients.sparkSession,
-            [partial(with_split, stored_patients, seed), partial(input_columns, stored_patients)],
+            [partial(with_split, stored_patients, seed), partial(Encoding.of, stored_patients)],
         )
-        examples = Examples.of(split, inputs)
+        examples = Examples.of(split, encoding)
         self.seed = seed
         self.patients = materialize(examples.rows)
         self.training = replace(examples, rows=self.patients.where(F.col("split") == TRAIN))

@@ -1,16 +1,21 @@
-"""Small frames of constants."""
+"""Small frames and arrays of constants."""
 
 import json
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import ArrayType, DataType, StructType
 
 
 def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:
     """A few rows as part of the plan. Unlike `createDataFrame`, this starts no Python workers
     and leaves the optimizer aware that the frame is tiny."""
-    records = json.dumps([dict(zip(schema.names, row, strict=True)) for row in rows], default=str)
-    parsed = F.from_json(F.lit(records), ArrayType(schema), {"mode": "FAILFAST"})
-    return spark.range(1, numPartitions=1).select(F.inline(parsed))
+    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    return spark.range(1, numPartitions=1).select(F.inline(literal_array(records, schema)))
+
+
+def literal_array(values: Sequence, element_type: DataType) -> Column:
+    """An array that is one constant in the plan, however long it is."""
+    text = json.dumps(list(values), default=str)
+    return F.from_json(F.lit(text), ArrayType(element_type), {"mode": "FAILFAST"})
