@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 from wardlight.plans import campaigns, kpis, scoring
 from wardlight.sources.calendar import DEFAULT_AS_OF, DEFAULT_CALENDAR, Calendar
 from wardlight.sources.csv_files import read_csv, read_header, write_csv
-from wardlight.sources.folders import output_folder
+from wardlight.sources.folders import materialize, output_folder
 from wardlight.sources.literals import literal_rows
 from wardlight.sources.schemas import DOUBLE, INT, LONG, SCORES, TEXT, schema_of
 from wardlight.sources.star import Source, Star, open_star
@@ -29,17 +29,21 @@ _STATUS_SCHEMA = schema_of(
 
 @dataclass(frozen=True)
 class Extract:
-    """A report that is published under a name, with the schema that its readers rely on."""
+    """A report that is published under a name, with the schema and key that readers rely on."""
 
     name: str
     report: Callable[[SparkSession, Source, Calendar], DataFrame]
     schema: StructType | None = None
+    key: Sequence[str] = ("year_month",)
 
     def path(self, folder: str) -> str:
         return f"{folder}/{self.name}"
 
-    def publish(self, star: Star, calendar: Calendar, folder: str) -> None:
-        write_csv(self.report(star.spark, star, calendar), self.path(folder))
+    def publish(self, star: Star, calendar: Calendar, folder: str) -> DataFrame:
+        """The report is computed in full first, so its failure leaves the earlier extract alone."""
+        rows = materialize(self.report(star.spark, star, calendar))
+        write_csv(rows, self.path(folder))
+        return rows
 
     def read(self, spark: SparkSession, folder: str) -> DataFrame:
         return read_csv(spark, self.path(folder), self.schema)
@@ -78,6 +82,7 @@ KPI_LIBRARY = (
             avg_session_sec=DOUBLE,
             engagement_rank_in_month=INT,
         ),
+        key=("department_name", "year_month"),
     ),
     Extract(
         "cohort_retention",
@@ -89,6 +94,7 @@ KPI_LIBRARY = (
             active_patients=LONG,
             retention_pct=DOUBLE,
         ),
+        key=("cohort_month", "months_since_signup"),
     ),
     Extract(
         "noshow_telehealth_by_department",
@@ -103,6 +109,7 @@ KPI_LIBRARY = (
             no_shows=LONG,
             no_show_rate_pct=DOUBLE,
         ),
+        key=("year_month", "department_name"),
     ),
     Extract(
         "campaign_effectiveness",
@@ -117,6 +124,7 @@ KPI_LIBRARY = (
             avg_events_30d_after=DOUBLE,
             avg_engagement_lift=DOUBLE,
         ),
+        key=("campaign_id",),
     ),
     Extract(
         "nps_csat_trends",
@@ -152,6 +160,7 @@ SCORES_EXTRACT = Extract(
     SCORES.name,
     lambda spark, source, calendar: scoring.engagement_scores(spark, source, calendar.end),
     SCORES.schema,
+    key=(SCORES.key,),
 )
 EXTRACTS = {extract.name: extract for extract in (*KPI_LIBRARY, SCORES_EXTRACT)}
 
