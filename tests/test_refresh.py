@@ -4,10 +4,13 @@ import re
 from dataclasses import replace
 from datetime import date
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from py4j.protocol import Py4JJavaError
 
 from tests.awkward_tables import awkward_rows
+from tests.rows import event
 from tests.support import (
     SQL,
     assert_matches_sql,
@@ -24,7 +27,7 @@ from wardlight.jobs.refresh import STAGES, Stage
 from wardlight.plans.dashboard.document import leaves
 from wardlight.plans.kpis import executive_summary
 from wardlight.plans.measures import Context, evaluate
-from wardlight.sources.schemas import SOURCE_TABLES
+from wardlight.sources.schemas import EVENTS, SOURCE_TABLES
 from wardlight.sources.star import open_star
 
 
@@ -64,6 +67,34 @@ def test_a_load_replaces_the_warehouse_and_changes_no_value(
         assert_matches_sql(stored, as_loaded, f"SELECT DISTINCT * FROM {table.name}")
 
 
+def test_a_failed_load_leaves_readers_the_whole_earlier_warehouse_or_an_error(spark, tmp_path):
+    def load(n_events, is_broken=False):
+        tables = write_tables(tmp_path / "tables", {EVENTS: [event("a", "2024-01-01")] * n_events})
+        sources = write_source_files(tables, tmp_path / "sources")
+        with open(f"{sources}/fact_encounters.csv", "a") as file:
+            file.write("v,,,,not a date,,\n" * is_broken)
+        jobs.load_warehouse(spark, sources, folder, multiline=False)
+
+    folder = str(tmp_path / "warehouse")
+    with pytest.raises(Py4JJavaError):
+        load(5, is_broken=True)
+    with pytest.raises(FileNotFoundError, match="no load"):
+        open_star(spark, folder)
+    load(1)
+    load(2)
+    with pytest.raises(Py4JJavaError):
+        load(5, is_broken=True)
+    assert open_star(spark, folder).read(EVENTS).count() == 2
+
+
+def test_rows_that_differ_under_one_key_load_once(spark, tmp_path):
+    events = [event("a", day, event_id="e") for day in ("2024-01-01", "2024-02-01", "2024-01-01")]
+    sources = write_source_files(write_tables(tmp_path, {EVENTS: events}), tmp_path / "sources")
+    report = jobs.load_warehouse(spark, sources, str(tmp_path))
+    assert (EVENTS.name, 3, 1, 2) in rows_of(report)
+    assert rows_of(open_star(spark, tmp_path).read(EVENTS), "event_date") == [(date(2024, 2, 1),)]
+
+
 def test_the_warehouse_is_laid_out_for_the_reports(spark, sources, tmp_path):
     folder = str(tmp_path)
     jobs.load_warehouse(spark, sources, folder)
@@ -73,7 +104,7 @@ def test_the_warehouse_is_laid_out_for_the_reports(spark, sources, tmp_path):
     plan = physical_plan(evaluate(spark, folder, ["portal_events"], one_quarter))
     assert re.search("PartitionFilters: .*2025-Q3", plan)
 
-    (file,) = tmp_path.glob("fact_portal_engagement/month_start=2025-07-01/*.parquet")
+    (file,) = tmp_path.glob("*/fact_portal_engagement/month_start=2025-07-01/*.parquet")
     patients = pq.read_table(file)["patient_id"].drop_null().to_pylist()
     assert patients == sorted(patients)
 
@@ -110,6 +141,27 @@ def test_a_stopped_refresh_resumes_and_gives_the_right_outputs(spark, as_loaded,
     assert_matches_sql(leaves(document), as_loaded, SQL["dashboard_document_publish"])
 
 
+def test_the_analytics_stage_is_not_trained_again_after_a_stop(spark, sources, tmp_path):
+    def stop(_):
+        raise InterruptedError
+
+    stopping = [replace(s, run=stop) if s.name == "dashboard" else s for s in STAGES]
+    with pytest.raises(InterruptedError):
+        jobs.full_refresh(spark, sources, str(tmp_path), stages=stopping, analytics=True)
+    trained = file_times(tmp_path / "analytics")
+    report = jobs.full_refresh(spark, sources, str(tmp_path), analytics=True)
+    assert file_times(tmp_path / "analytics") == trained
+    assert report.count() == 23
+    assert rows_of(report.where("written_in_run = 2"), "stage_no", "stage") == [(5, "dashboard")]
+
+    areas = dict(rows_of(report.dropna(), "output_name", "roc_auc"))
+    assert areas.keys() == {"risk_logistic_scores", "risk_forest_scores"}
+    for name, area in areas.items():
+        holdout = pq.read_table(tmp_path / "analytics" / name).to_pandas().query("split != 'train'")
+        silent, active = (holdout.risk[holdout.disengaged == n].to_numpy() for n in (1, 0))
+        assert area == pytest.approx((np.sign(silent[:, None] - active).mean() + 1) / 2)
+
+
 def test_what_makes_a_finished_stage_run_again(spark, sources, tmp_path):
     stages = [Stage(name, lambda _, name=name: {name: 0}) for name in ("first", "middle", "last")]
 

@@ -1,6 +1,7 @@
 """Readers, writers and stored tables."""
 
-from datetime import date
+import os
+from datetime import date, datetime
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -24,7 +25,7 @@ from wardlight.sources import landed, revisions
 from wardlight.sources.calendar import DEFAULT_CALENDAR, Calendar
 from wardlight.sources.csv_files import read_csv, read_source_csv, write_csv
 from wardlight.sources.folders import materialize, output_folder, shared_folder
-from wardlight.sources.revisions import KeyedTable, RevisionLog
+from wardlight.sources.revisions import KeyedTable, MergingLog, RevisionLog
 from wardlight.sources.schemas import DEPARTMENTS, EVENTS, LANDED_LINES, PATIENTS, SURVEYS
 from wardlight.sources.star import open_star
 
@@ -81,14 +82,27 @@ def test_an_unfinished_extract_is_not_read(spark, tmp_path):
         read_csv(spark, str(tmp_path), StructType.fromDDL(PAIRS))
 
 
-def test_source_columns_are_matched_by_name(spark, tmp_path):
+def test_source_columns_are_matched_by_name_and_arrive_with_their_file(spark, tmp_path):
     file = tmp_path / "events.csv"
     header = "patient_id,event_id,event_date,event_type,session_duration_sec,device_type"
     file.write_text(f"\N{BYTE ORDER MARK}{header}\r\np,e,2024-02-29,login,15,\r\n", "utf-8")
-    expected = [("e", "p", date(2024, 2, 29), "login", 15, None, None)]
+    os.utime(file, (86_400, 86_400))
+    expected = [("e", "p", date(2024, 2, 29), "login", 15, None, datetime(1970, 1, 2))]
     assert rows_of(read_source_csv(spark, str(file), EVENTS)) == expected
 
 
+def test_a_file_with_line_breaks_leaves_the_other_files_splittable(spark, tmp_path):
+    header = ",".join(DEPARTMENTS.columns)
+    (tmp_path / "with breaks.csv").write_text(header + '\nd,"two\nlines",' * 500)
+    (tmp_path / "plain.csv").write_text(header + "\nd,Heart," * 500)
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", 1000)
+    rows = read_source_csv(session, str(tmp_path), DEPARTMENTS)
+    tasks = rows_of(rows.selectExpr("department_name", "spark_partition_id() AS task"))
+    assert sorted(name for name, _ in tasks) == ["Heart"] * 500 + ["two\nlines"] * 500
+    assert len({task for name, task in tasks if name == "Heart"}) > 3
+
+
 def test_a_source_file_with_other_columns_is_refused(spark, tmp_path):
     file = tmp_path / "departments.csv"
     file.write_text("department_id,name\nd,Heart\n")
@@ -182,6 +196,16 @@ def test_a_log_ignores_a_torn_revision_and_lets_a_retry_replace_it(spark, tmp_pa
         log.write(frame_of(spark, PAIRS, []), 1)
 
 
+def test_a_merging_log_stays_in_few_folders_over_many_steps(spark, tmp_path):
+    log = MergingLog(spark, str(tmp_path), StructType.fromDDL(PAIRS), ["k"])
+    for step in range(1, 35):
+        for _ in range(2 if step == 16 else 1):
+            log.append(frame_of(spark, PAIRS, [("a", step)]), step)
+        assert len({Path(file).parent for file in log.read(before=step + 1).inputFiles()}) <= 7
+    for before in (1, 16, 35):
+        assert sorted(rows_of(log.read(before))) == [("a", step) for step in range(1, before)]
+
+
 def test_a_keyed_table_reads_the_same_across_snapshots(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(revisions, "CHANGES_PER_SNAPSHOT", 3)
     table = KeyedTable(spark, str(tmp_path), StructType.fromDDL(PAIRS), ["k"])

@@ -11,8 +11,8 @@ from wardlight.operators.sampling import DEFAULT_SEED
 from wardlight.operators.tallies import stack
 from wardlight.operators.together import run_together
 from wardlight.plans.kpis import retention_matrix
+from wardlight.plans.risk import reports
 from wardlight.plans.risk.labels import LABEL, labelled
-from wardlight.plans.risk.reports import ROC_SCHEMA, reengagement_ranking
 from wardlight.plans.risk.study import IMPORTANCE_SCHEMA, RiskStudy
 from wardlight.plans.scoring.score import scored_features, tier_shares
 from wardlight.plans.scoring.telehealth import adoption_boxplot, adoption_test
@@ -20,9 +20,10 @@ from wardlight.sources.calendar import DEFAULT_AS_OF, DEFAULT_CALENDAR, Calendar
 from wardlight.sources.csv_files import read_csv, write_csv
 from wardlight.sources.folders import materialize, output_folder, store
 from wardlight.sources.literals import literal_rows
-from wardlight.sources.schemas import ENCOUNTERS, EVENTS, SCORES, SURVEYS
+from wardlight.sources.schemas import DOUBLE, ENCOUNTERS, EVENTS, SCORES, SURVEYS, TEXT, schema_of
 from wardlight.sources.star import Source, Star, open_star
 
+METRICS_SCHEMA = schema_of(section=TEXT, metric=TEXT, label=TEXT, value=DOUBLE)
 _COUNTED_FACTS = {"events": EVENTS, "encounters": ENCOUNTERS, "surveys": SURVEYS}
 
 
@@ -41,17 +42,32 @@ def analytics_report_publish(
     """
     star, folder = open_star(spark, source), output_folder(spark, output)
     scores = scored_features(star, calendar.end)
-    tables = {
-        SCORES_EXTRACT.name: scores.select(*SCORES.columns),
-        "figures/telehealth_boxplot": adoption_boxplot(scores),
-        "figures/retention_matrix": retention_matrix(spark, star, calendar),
+    write_csv(scores.select(*SCORES.columns), SCORES_EXTRACT.path(folder))
+    study = RiskStudy.of(labelled(scores), seed)
+    report = _report_with_figures(star, scores, study, calendar, folder)
+    return _published(report, f"{folder}/metrics_report").fillna("", ["label"])
+
+
+def publish_models(
+    star: Star, stored_scores: DataFrame, calendar: Calendar, folder: str, seed: int = DEFAULT_SEED
+) -> dict[str, DataFrame]:
+    """Publish both models' risks, the re-engagement list, the metrics and the figures' data.
+
+    All come from one split and one fit per model. Returns the first four as read back, by name.
+    """
+    study = RiskStudy.of(labelled(stored_scores), seed)
+    metrics = _report_with_figures(star, stored_scores, study, calendar, folder)
+    per_patient = {
+        "risk_logistic_scores": reports.logistic_scores,
+        "risk_forest_scores": reports.forest_scores,
+        "reengagement_list": reports.ranking,
     }
-    writes = [partial(write_csv, rows, f"{folder}/{name}") for name, rows in tables.items()]
-    parts = [partial(_run_models, scores, seed, folder), partial(_population_lines, star, scores)]
-    model_lines, population_lines, *_ = run_together(spark, [*parts, *writes])
-    report = stack([population_lines, *model_lines])
-    in_one_file = report.repartition(1).sortWithinPartitions("section", "metric", "label")
-    return _published(in_one_file, f"{folder}/metrics_report").fillna("", ["label"])
+
+    def publish(name: str) -> tuple[str, DataFrame]:
+        return name, store(per_patient[name](star.spark, study), f"{folder}/{name}")
+
+    stored = dict(run_together(star.spark, [partial(publish, name) for name in per_patient]))
+    return stored | {"model_metrics": _published(metrics, f"{folder}/model_metrics")}
 
 
 def reengagement_list(
@@ -62,15 +78,31 @@ def reengagement_list(
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Write the outreach team's list, riskiest patient first, and return it as stored."""
-    ranking = reengagement_ranking(spark, source, as_of, seed)
+    ranking = reports.reengagement_ranking(spark, source, as_of, seed)
     return store(ranking, f"{output_folder(spark, output)}/reengagement_list")
 
 
-def _run_models(scores: DataFrame, seed: int, folder: str) -> list[DataFrame]:
+def _report_with_figures(
+    star: Star, scores: DataFrame, study: RiskStudy | None, calendar: Calendar, folder: str
+) -> DataFrame:
+    """Publish the data behind the four figures, and return the metrics report, ready to write."""
+    tables = {
+        "telehealth_boxplot": adoption_boxplot(scores),
+        "retention_matrix": retention_matrix(star.spark, star, calendar),
+    }
+    writes = [partial(write_csv, rows, f"{folder}/figures/{name}") for name, rows in tables.items()]
+    parts = [
+        partial(_run_models, star.spark, study, folder),
+        partial(_population_lines, star, scores),
+    ]
+    model_lines, population_lines, *_ = run_together(star.spark, [*parts, *writes])
+    report = stack([population_lines, *model_lines])
+    return report.repartition(1).sortWithinPartitions("section", "metric", "label")
+
+
+def _run_models(spark: SparkSession, study: RiskStudy | None, folder: str) -> list[DataFrame]:
     """Fit and judge both models on one split, publish their figures and return report lines."""
-    spark = scores.sparkSession
-    study = RiskStudy.of(labelled(scores), seed)
-    curves = study.roc_curves() if study else literal_rows(spark, [], ROC_SCHEMA)
+    curves = study.roc_curves() if study else literal_rows(spark, [], reports.ROC_SCHEMA)
     top_inputs = study.top_inputs() if study else literal_rows(spark, [], IMPORTANCE_SCHEMA)
     curves = _published(curves, f"{folder}/figures/roc_curves")
     write_csv(top_inputs, f"{folder}/figures/feature_importance")

@@ -10,13 +10,20 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardlight.jobs.analytics import METRICS_SCHEMA, publish_models
 from wardlight.jobs.dashboard import DOCUMENT_NAME, write_document
-from wardlight.jobs.extracts import engagement_scores_publish, failures, kpi_extracts_publish
+from wardlight.jobs.extracts import (
+    SCORES_EXTRACT,
+    engagement_scores_publish,
+    failures,
+    kpi_extracts_publish,
+)
 from wardlight.jobs.warehouse import load_warehouse, source_path
 from wardlight.sources.calendar import DEFAULT_AS_OF, DEFAULT_CALENDAR, Calendar
-from wardlight.sources.folders import read_note, write_note
+from wardlight.sources.csv_files import read_csv
+from wardlight.sources.folders import materialize, read_note, write_note
 from wardlight.sources.literals import literal_rows
-from wardlight.sources.schemas import INT, LONG, SCORES, SOURCE_TABLES, TEXT, schema_of
+from wardlight.sources.schemas import INT, LONG, PATIENTS, SCORES, SOURCE_TABLES, TEXT, schema_of
 from wardlight.sources.star import Warehouse
 
 log = logging.getLogger(__name__)
@@ -34,10 +41,15 @@ class Refresh:
     csv_folder: str
     output: str
     calendar: Calendar
+    multiline: bool | None = None
+
+    @property
+    def warehouse(self) -> str:
+        return f"{self.output}/warehouse"
 
     @property
-    def warehouse(self) -> Warehouse:
-        return Warehouse(self.spark, f"{self.output}/warehouse")
+    def analytics(self) -> str:
+        return f"{self.output}/analytics"
 
     @property
     def extracts(self) -> str:
@@ -68,7 +80,7 @@ class _Record:
 
 def _warehouse_stage(refresh: Refresh) -> dict[str, int]:
     loaded = load_warehouse(
-        refresh.spark, refresh.csv_folder, refresh.warehouse.folder, refresh.calendar
+        refresh.spark, refresh.csv_folder, refresh.warehouse, refresh.calendar, refresh.multiline
     )
     return dict(loaded.select("table_name", "rows_loaded").collect())
 
@@ -89,6 +101,14 @@ def _scores_stage(refresh: Refresh) -> dict[str, int]:
     return {SCORES.name: scores.count()}
 
 
+def _analytics_stage(refresh: Refresh) -> dict[str, int]:
+    warehouse = Warehouse.latest(refresh.spark, refresh.warehouse)
+    homes = warehouse.read(PATIENTS).select("patient_id", "primary_department_id")
+    scores = SCORES_EXTRACT.read(refresh.spark, refresh.extracts).join(homes, "patient_id", "left")
+    outputs = publish_models(warehouse, materialize(scores), refresh.calendar, refresh.analytics)
+    return {name: rows.count() for name, rows in outputs.items()}
+
+
 def _dashboard_stage(refresh: Refresh) -> dict[str, int]:
     return {DOCUMENT_NAME: write_document(refresh.spark, refresh.extracts, refresh.output).count()}
 
@@ -97,6 +117,7 @@ STAGES = (
     Stage("warehouse", _warehouse_stage),
     Stage("extracts", _extracts_stage),
     Stage("scores", _scores_stage),
+    Stage("analytics", _analytics_stage),
     Stage("dashboard", _dashboard_stage),
 )
 
@@ -108,13 +129,19 @@ def full_refresh(
     as_of: date = DEFAULT_AS_OF,
     start: date = DEFAULT_CALENDAR.start,
     stages: Sequence[Stage] = STAGES,
+    analytics: bool = False,
+    multiline: bool | None = None,
 ) -> DataFrame:
     """Build the warehouse, the KPI extracts, the scores and the dashboard document, in that order.
 
     A stage that finished on the same input files and dates is left untouched; one that did not
     is done again from its beginning. Returns every output with its rows and the run that wrote it.
+
+    With `analytics`, both risk models, the re-engagement list and the metrics report are built
+    before the dashboard, and each model's scores are listed with their holdout `roc_auc`.
     """
-    refresh = Refresh(spark, csv_folder, output, Calendar(start, as_of))
+    refresh = Refresh(spark, csv_folder, output, Calendar(start, as_of), multiline)
+    stages = [stage for stage in stages if analytics or stage.name != "analytics"]
     records = [_read_record(refresh, stage) for stage in stages]
     run = 1 + max((record.run for record in records if record), default=0)
     built_on = _input_signature(refresh)
@@ -128,7 +155,17 @@ def full_refresh(
         built_on = record.attempt
         for name, row_count in record.row_counts.items():
             report.append((number, stage.name, name, row_count, record.run))
-    return literal_rows(spark, report, _REPORT_SCHEMA)
+    outputs = literal_rows(spark, report, _REPORT_SCHEMA)
+    return _with_roc_auc(refresh, outputs) if analytics else outputs
+
+
+def _with_roc_auc(refresh: Refresh, outputs: DataFrame) -> DataFrame:
+    metrics = read_csv(refresh.spark, f"{refresh.analytics}/model_metrics", METRICS_SCHEMA)
+    areas = metrics.where(F.col("metric") == "roc_auc").select(
+        F.format_string("risk_%s_scores", "label").alias("output_name"),
+        F.col("value").alias("roc_auc"),
+    )
+    return outputs.join(areas, "output_name", "left").select(*outputs.columns, "roc_auc")
 
 
 def _attempt(refresh: Refresh, stage: Stage, started: _Record) -> _Record:

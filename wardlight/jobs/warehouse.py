@@ -14,17 +14,25 @@ from wardlight.sources.star import Warehouse
 
 
 def load_warehouse(
-    spark: SparkSession, csv_folder: str, output: str, calendar: Calendar = DEFAULT_CALENDAR
+    spark: SparkSession,
+    csv_folder: str,
+    output: str,
+    calendar: Calendar = DEFAULT_CALENDAR,
+    multiline: bool | None = None,
 ) -> DataFrame:
     """Replace the warehouse in `output` with each `<table>.csv` and the date dimension.
 
-    One row is kept per primary key; unknown references and odd values load as they are. Returns
-    the rows read for each table, and the rows and null cells found in what was stored.
+    One row is kept per primary key; unknown references and odd values load as they are. If the load
+    fails, readers keep the whole earlier warehouse. `multiline` says whether quoted values span
+    lines; unless it is given, the files are scanned for that first.
+
+    Returns the rows read for each table, and the rows and null cells found in what was stored.
     """
-    warehouse = Warehouse(spark, output)
-    loads = [partial(_load_table, warehouse, csv_folder, table) for table in SOURCE_TABLES]
-    run_together(spark, loads)
+    warehouse = Warehouse.begin_load(spark, output)
+    load = partial(_load_table, warehouse, csv_folder, multiline)
+    run_together(spark, [partial(load, table) for table in SOURCE_TABLES])
     warehouse.replace(DATES, calendar.date_dimension(spark))
+    warehouse.finish_load()
     return stack(_stored_counts(warehouse, table) for table in WAREHOUSE_TABLES)
 
 
@@ -33,13 +41,24 @@ def source_path(csv_folder: str, table: Table) -> str:
     return f"{csv_folder}/{table.name}.csv"
 
 
-def _load_table(warehouse: Warehouse, csv_folder: str, table: Table) -> None:
-    """Should rows with one key differ, the greatest is kept, so that every run agrees."""
-    delivered = read_source_csv(warehouse.spark, source_path(csv_folder, table), table)
-    per_key = delivered.groupBy(table.key).agg(
-        F.max(F.struct(*table.columns[1:])).alias("values"), F.count("*").alias("copies")
+def _load_table(
+    warehouse: Warehouse, csv_folder: str, multiline: bool | None, table: Table
+) -> None:
+    """Copies collapse in a hash aggregation and keep their first arrival time.
+
+    Rows with one key should never differ, so only the stored keys are checked for that. If some do,
+    the table is written again with the greatest row of each key, so that every run agrees.
+    """
+    delivered = read_source_csv(warehouse.spark, source_path(csv_folder, table), table, multiline)
+    distinct = delivered.groupBy(*table.sent_columns).agg(
+        *(F.min(name).alias(name) for name in table.added_on_arrival), F.count("*").alias("copies")
     )
-    warehouse.replace(table, per_key.select(table.key, "values.*", "copies"))
+    warehouse.replace(table, distinct)
+    if not warehouse.stored(table).groupBy(table.key).count().where("count > 1").isEmpty():
+        per_key = distinct.groupBy(table.key).agg(
+            F.max(F.struct(*table.columns[1:])).alias("values"), F.sum("copies").alias("copies")
+        )
+        warehouse.replace(table, per_key.select(table.key, "values.*", "copies"))
 
 
 def _stored_counts(warehouse: Warehouse, table: Table) -> DataFrame:

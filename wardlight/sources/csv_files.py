@@ -35,20 +35,37 @@ def read_header(spark: SparkSession, path: str) -> list[str]:
     return spark.read.options(**_DIALECT).csv(path).columns
 
 
-def read_source_csv(spark: SparkSession, path: str, table: Table) -> DataFrame:
+def read_source_csv(
+    spark: SparkSession, path: str, table: Table, multiline: bool | None = None
+) -> DataFrame:
     """Read a source's file, or folder of files, with the table's declared types.
 
-    Columns are matched by name, and those that only the warehouse adds may be absent. A value
-    that does not fit its type fails the read. Large files are split between tasks unless a
-    quoted value spans lines, in which case no split point could be trusted.
+    Columns are matched by name. An arrival time that the files lack is when each was written. A
+    value that does not fit its type fails the read.
+
+    A file is split between tasks unless a quoted value in it spans lines, in which case no split
+    point could be trusted. Finding such files takes a scan, which saying `multiline` spares.
     """
     header = read_header(spark, path)
     if not set(table.sent_columns) <= set(header) <= set(table.columns):
         raise ValueError(f"{path} has the columns {header}, but {table.name} has {table.columns}")
-    open_quote = F.regexp_count("value", F.lit('"')) % 2 == 1
-    multiline = not spark.read.text(path).where(F.col("value").contains('"') & open_quote).isEmpty()
     sent = StructType([table.schema[name] for name in header])
-    return _read(spark, path, sent, multiline).to(table.schema)
+    written = F.convert_timezone(None, F.lit("UTC"), "_metadata.file_modification_time")
+    columns = [name if name in header else written.alias(name) for name in table.columns]
+
+    spanning = _files_with_line_breaks(spark, path) if multiline is None else []
+    rows = _read(spark, path, sent, bool(multiline))
+    if not spanning:
+        return rows.select(columns)
+    is_spanning = F.col("_metadata.file_name").isin(spanning)
+    unsplit = _read(spark, path, sent, multiline=True).where(is_spanning)
+    return rows.where(~is_spanning).select(columns).union(unsplit.select(columns))
+
+
+def _files_with_line_breaks(spark: SparkSession, path: str) -> list[str]:
+    open_quote = F.col("value").contains('"') & (F.regexp_count("value", F.lit('"')) % 2 == 1)
+    lines = spark.read.text(path).where(open_quote).select("_metadata.file_name")
+    return lines.agg(F.collect_set("file_name")).first()[0]
 
 
 def _read(spark: SparkSession, path: str, schema: StructType | None, multiline: bool) -> DataFrame:

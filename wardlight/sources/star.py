@@ -1,8 +1,10 @@
 """Reading the star schema, from delivered Parquet, a loaded warehouse or the caller's frames."""
 
+import json
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
 from os import PathLike
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,16 +12,20 @@ from pyspark.sql.types import StructField, StructType
 
 from wardlight.functions.periods import month_start
 from wardlight.sources.calendar import Calendar
-from wardlight.sources.folders import is_finished, replacing_writer
-from wardlight.sources.schemas import DATE, DATES, LONG, Table
+from wardlight.sources.folders import is_finished, read_note, replacing_writer, write_note
+from wardlight.sources.schemas import DATE, LONG, PATIENTS, Table
 
 _COPIES = StructField("copies", LONG)
 _MONTH = StructField("month_start", DATE)
+_GENERATIONS = ("even", "odd")
+_PARTITIONS_PER_PATIENT_BUCKET = 16
 
 
 class Star(ABC):
     """Access to the tables. Unless a subclass knows better, facts may hold repeated rows."""
 
+    has_copies = True
+
     def __init__(self, spark: SparkSession) -> None:
         self.spark = spark
 
@@ -31,6 +37,18 @@ class Star(ABC):
         """All rows of a table, each once."""
         return self.without_copies(self.read(table)) if table.date_column else self.read(table)
 
+    def panel(self) -> DataFrame:
+        """The patients against whom participation is measured."""
+        return self.read(PATIENTS)
+
+    def unfiltered(self) -> "Star":
+        """The tables of the whole population, for figures that a filter must not move."""
+        return self
+
+    def restrict(self, rows: DataFrame) -> DataFrame:
+        """Of rows that come from the `unfiltered` tables, those of this source's patients."""
+        return rows
+
     def fact(self, table: Table, calendar: Calendar | None = None) -> DataFrame:
         """A fact's rows plus `day` and `month_start`; with a calendar, only those dated in it."""
         rows = self._with_month(table, calendar).withColumn("day", F.col(table.date_column))
@@ -42,7 +60,7 @@ class Star(ABC):
         Rows that share a key are exact copies, so this is a plain hash aggregation in which a
         flood of copies collapses before the shuffle.
         """
-        return rows.distinct()
+        return rows.distinct() if self.has_copies else rows
 
     def weighted(self, rows: DataFrame, counted: Column | None = None) -> DataFrame:
         """The same input with a `weight` under which each key adds up to 1.
@@ -50,6 +68,8 @@ class Star(ABC):
         Delivered rows stay where they are and weigh 1; a repeated key gets one more row, of
         negative weight. Rows that fail `counted` enter no sum, so their copies are not looked for.
         """
+        if not self.has_copies:
+            return rows.withColumn("weight", F.lit(1))
         searched = rows if counted is None else rows.where(counted)
         surplus = searched.groupBy(*rows.columns).agg((1 - F.count("*")).alias("weight"))
         return rows.withColumn("weight", F.lit(1)).unionByName(surplus.where("weight < 0"))
@@ -73,11 +93,16 @@ class Frames(Star):
     """DataFrames by table name, such as catalog tables or streams. `others` has the rest."""
 
     def __init__(
-        self, spark: SparkSession, frames: Mapping[str, DataFrame], others: Star | None = None
+        self,
+        spark: SparkSession,
+        frames: Mapping[str, DataFrame],
+        others: Star | None = None,
+        has_copies: bool = True,
     ) -> None:
         super().__init__(spark)
         self.frames = frames
         self.others = others
+        self.has_copies = has_copies
 
     def read(self, table: Table) -> DataFrame:
         if self.others and table.name not in self.frames:
@@ -91,15 +116,38 @@ class Warehouse(Star):
     Keys are unique, which saves every plan its largest shuffle. Facts are partitioned by month,
     so other months are never opened, and sorted by patient, so sums per patient shrink the rows
     before they are shuffled.
+
+    Loads are numbered and take turns between two folders. Readers stay with the last finished load
+    until the next has written all its tables, so they never see a mixture of the two.
     """
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    has_copies = False
+
+    def __init__(self, spark: SparkSession, folder: str, load: int) -> None:
         super().__init__(spark)
-        self.folder = folder
+        self.load = load
+        self._generation = f"{folder}/{_GENERATIONS[load % 2]}"
         self._listed: dict[Table, DataFrame] = {}
 
+    @classmethod
+    def latest(cls, spark: SparkSession, folder: str) -> Self:
+        """The last load that finished."""
+        if not (load := max(_loads(spark, folder), default=0)):
+            raise FileNotFoundError(f"no load of the warehouse {folder} has finished")
+        return cls(spark, folder, load)
+
+    @classmethod
+    def begin_load(cls, spark: SparkSession, folder: str) -> Self:
+        """The next load, hidden from readers until `finish_load`."""
+        warehouse = cls(spark, folder, max(_loads(spark, folder), default=0) + 1)
+        write_note(spark, f"{warehouse._generation}/load.json", "")
+        return warehouse
+
+    def finish_load(self) -> None:
+        write_note(self.spark, f"{self._generation}/load.json", json.dumps({"load": self.load}))
+
     def path(self, table: Table) -> str:
-        return f"{self.folder}/{table.name}"
+        return f"{self._generation}/{table.name}"
 
     def stored(self, table: Table) -> DataFrame:
         """The table with the `copies` in which each row was delivered, and a fact's month."""
@@ -114,21 +162,22 @@ class Warehouse(Star):
     def read(self, table: Table) -> DataFrame:
         return self.stored(table).select(*table.columns)
 
-    def without_copies(self, rows: DataFrame) -> DataFrame:
-        return rows
-
-    def weighted(self, rows: DataFrame, counted: Column | None = None) -> DataFrame:
-        return rows.withColumn("weight", F.lit(1))
-
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Store `rows`, which must have unique keys, in place of the table.
 
-        The key comes last in the order, so that a large month or patient is split between tasks.
+        Each month's patients are dealt into buckets, and Spark splits one that is still too large.
         """
         self._listed.pop(table, None)
         if table.date_column:
-            dated = rows.withColumn(_MONTH.name, month_start(table.date_column))
-            in_order = dated.orderBy(_MONTH.name, "patient_id", table.date_column, table.key)
+            partitions = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+            n_buckets = 1 + partitions // _PARTITIONS_PER_PATIENT_BUCKET
+            bucket = F.pmod(F.xxhash64("patient_id"), n_buckets)
+            in_order = (
+                rows.withColumns({_MONTH.name: month_start(table.date_column), "bucket": bucket})
+                .hint("rebalance", _MONTH.name, "bucket")
+                .drop("bucket")
+                .sortWithinPartitions(_MONTH.name, "patient_id", table.date_column)
+            )
             replacing_writer(in_order).parquet(self.path(table), partitionBy=_MONTH.name)
         else:
             replacing_writer(rows).parquet(self.path(table))
@@ -140,14 +189,21 @@ class Warehouse(Star):
         return rows.where(F.col(_MONTH.name).between(calendar.first_month, calendar.end))
 
 
+def _loads(spark: SparkSession, folder: str) -> list[int]:
+    """The number of the load in each generation that was ever begun; 0 if it did not finish."""
+    notes = (read_note(spark, f"{folder}/{generation}/load.json") for generation in _GENERATIONS)
+    begun = (note for note in notes if note is not None)
+    return [json.loads(note)["load"] if note.endswith("}") else 0 for note in begun]
+
+
 Source = str | PathLike | Mapping[str, DataFrame] | Star
 
 
 def open_star(spark: SparkSession, source: Source) -> Star:
-    """Open any kind of source. A folder that holds the date dimension is a loaded warehouse."""
+    """Open any kind of source. A folder is a warehouse if a load into it was ever begun."""
     if isinstance(source, Star):
         return source
     if isinstance(source, Mapping):
         return Frames(spark, source)
-    warehouse = Warehouse(spark, str(source))
-    return warehouse if is_finished(spark, warehouse.path(DATES)) else Delivery(spark, str(source))
+    folder = str(source)
+    return Warehouse.latest(spark, folder) if _loads(spark, folder) else Delivery(spark, folder)
