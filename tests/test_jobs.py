@@ -2,7 +2,7 @@
 
 import csv
 import json
-from datetime import date
+from datetime import date, datetime
 from itertools import chain
 
 import pytest
@@ -50,7 +50,12 @@ def test_extracts_keep_their_reports_columns_types_and_order(spark, awkward_tabl
             assert field == "" if value is None else type(value)(field) == value
 
 
-def test_a_failing_query_is_skipped_and_the_rest_are_replaced(spark, awkward_tables, tmp_path):
+@pytest.mark.parametrize(
+    "failing", ["SELECT * FROM dim_wards", "SELECT int('dim_wards' || age) FROM dim_patients"]
+)
+def test_a_failing_query_is_skipped_and_the_rest_are_replaced(
+    spark, awkward_tables, tmp_path, failing
+):
     def publish(first, second):
         (tmp_path / "1_first.sql").write_text(first)
         (tmp_path / "2_second.sql").write_text(second)
@@ -58,7 +63,7 @@ def test_a_failing_query_is_skipped_and_the_rest_are_replaced(spark, awkward_tab
         return jobs.kpi_extracts_publish(spark, awkward_tables, str(tmp_path), library=library)
 
     publish("SELECT 'earlier' AS run", "SELECT 'earlier' AS run")
-    outcomes = publish("SELECT * FROM dim_wards", "SELECT count(*) AS days FROM dim_date;")
+    outcomes = publish(failing, "SELECT count(*) AS days FROM dim_date;")
     assert rows_of(outcomes.drop("error")) == [
         (1, "sql_1_first", "skipped", None, None),
         (2, "sql_2_second", "ok", 1, "days"),
@@ -138,6 +143,16 @@ def test_a_later_upsert_builds_on_the_stored_patients(spark, tmp_path):
     assert sorted(rows_of(quarantine, "reject_reason")) == [("bad_value",), ("missing_key",)]
 
 
+def test_an_older_file_never_overwrites_a_newer_one(spark, tmp_path):
+    ages_by_day = {9: {"a": 50, "b": 1}, 2: {"a": 20, "b": 20, "c": 20}, 5: {"b": 30, "c": 30}}
+    for day, ages in ages_by_day.items():
+        lines = landed_file(PATIENTS, day, *(f"{key},{age}" + "," * 9 for key, age in ages.items()))
+        rows = {PATIENTS: [patient("a", age=1), patient("b", age=1)], LANDED_LINES: lines}
+        tables = write_tables(tmp_path / str(day), rows)
+        merged = jobs.patient_files_upsert(spark, tables, str(tmp_path))
+    assert dict(rows_of(merged, "patient_id", "age")) == {"a": 50, "b": 1, "c": 30}
+
+
 def test_reports_see_merged_encounters(spark, tmp_path):
     rows = {
         DEPARTMENTS: [department("d", "Eye")],
@@ -165,6 +180,26 @@ def test_a_load_rewrites_only_the_months_it_touches(spark, tmp_path):
     assert rows_of(rewritten, "month_start") == [(date(2024, 1, 1),)]
 
 
+def test_runs_on_a_growing_source_each_equal_a_rebuild(spark, tmp_path):
+    def refresh(*landed):
+        events.extend(landed)
+        tables = write_tables(tmp_path / f"{len(events)}-{len(cutoffs)}", {EVENTS: events})
+        months = jobs.incremental_month_refresh(spark, tables, str(tmp_path), cutoffs=cutoffs)
+        return sorted(rows_of(months, "year_month", "active_users", "portal_events"))
+
+    events, cutoffs = [], [datetime(2026, 7, 1), datetime(2026, 8, 1)]
+    assert refresh(event("a", "2026-06-20")) == [("2026-06", 1, 1)]
+    june = ("2026-06", 2, 2)
+    assert refresh(event("b", "2026-06-20"), event("a", "2026-08-03")) == [june, ("2026-08", 1, 1)]
+    unordered = event("a", "2026-08-01"), event("c", "2026-08-04", received_at=None)
+    assert refresh(event("b", "2026-08-03"), *unordered) == [june, ("2026-08", 3, 4)]
+    cutoffs.append(datetime(2026, 8, 2))
+    assert refresh() == [june, ("2026-08", 3, 4)]
+    cutoffs.append(datetime(2026, 7, 15))
+    with pytest.raises(ValueError, match="have closed"):
+        refresh()
+
+
 def test_a_load_that_stopped_midway_counts_nothing_twice(spark, awkward_tables, tmp_path):
     upsert = KeyedTable.upsert
 

@@ -13,8 +13,9 @@ from wardlight.operators.tallies import patient_months, totals
 from wardlight.plans.scoring.score import scored_patients
 from wardlight.sources.calendar import DEFAULT_AS_OF, DEFAULT_CALENDAR, Calendar
 from wardlight.sources.folders import materialize, output_folder
-from wardlight.sources.revisions import KeyedTable, RevisionLog
-from wardlight.sources.schemas import DATE, DOUBLE, EVENTS, INT, LONG, TEXT, TIMESTAMP, schema_of
+from wardlight.sources.intake import Intake
+from wardlight.sources.revisions import KeyedTable, MergingLog
+from wardlight.sources.schemas import DATE, DOUBLE, EVENTS, INT, LONG, TEXT, schema_of
 from wardlight.sources.star import Frames, Source, Star, open_star
 
 DEFAULT_LOAD_CUTOFFS = (datetime(2026, 7, 1), datetime(2026, 8, 1))
@@ -22,10 +23,10 @@ DEFAULT_REFRESH_DATES = (DEFAULT_AS_OF - timedelta(days=30), DEFAULT_AS_OF)
 
 
 class MonthlyActivity:
-    """A stored monthly activity table that takes events in numbered loads.
+    """A stored monthly activity table that takes events in loads numbered 1, 2, 3 and so on.
 
-    Loads must divide the events by `received_at`. Copies keep that time and so share a load, which
-    lets event tallies be added up. The patients already counted in a month are kept beside it.
+    No event may be in two loads, so that event tallies can be added up. The patients already
+    counted in a month are kept beside it.
     """
 
     _SCHEMA = schema_of(
@@ -42,9 +43,8 @@ class MonthlyActivity:
     def __init__(self, spark: SparkSession, folder: str, calendar: Calendar) -> None:
         self.calendar = calendar
         self.months = KeyedTable(spark, f"{folder}/monthly_activity", self._SCHEMA, ["month_start"])
-        self._counted = RevisionLog(
-            spark, f"{folder}/counted_patients", schema_of(month_start=DATE, patient_id=TEXT)
-        )
+        pairs = schema_of(month_start=DATE, patient_id=TEXT)
+        self._counted = MergingLog(spark, f"{folder}/counted_patients", pairs, pairs.names)
 
     def last_load(self) -> int:
         """The last load that finished, or 0."""
@@ -61,8 +61,8 @@ class MonthlyActivity:
         pair = ["month_start", "patient_id"]
         counted = self._counted.read(before=load).where(touched)
         uncounted = arrived.dropna(subset=pair).join(counted, pair, "left_anti")
-        self._counted.write(uncounted.sortWithinPartitions("month_start"), load)
-        newcomers = self._counted.read_revisions([load])
+        newcomers = materialize(uncounted.select(*pair))
+        self._counted.append(newcomers, load)
 
         summed = totals(
             self.months.read().where(touched),
@@ -135,17 +135,17 @@ def incremental_month_refresh(
     calendar: Calendar = DEFAULT_CALENDAR,
     cutoffs: Sequence[datetime] = DEFAULT_LOAD_CUTOFFS,
 ) -> DataFrame:
-    """Build the monthly activity table in loads: one up to each cutoff, and one for the rest.
+    """Bring the monthly activity table up to date: a load up to each new cutoff, one for the rest.
 
-    A run that was stopped goes on with the first unfinished load.
+    Run it again whenever events have landed. It takes only those that it has not taken before,
+    writes nothing if there are none, and after a stop goes on with the first unfinished load.
     """
-    activity = MonthlyActivity(spark, output_folder(spark, output), calendar)
-    waiting = open_star(spark, source).read(EVENTS)
-    for load, cutoff in enumerate(sorted(cutoffs), start=1):
-        in_time = F.col("received_at") < F.lit(cutoff.isoformat()).cast(TIMESTAMP)
-        activity.apply(load, waiting.where(in_time))
-        waiting = waiting.where(~in_time | F.col("received_at").isNull())
-    activity.apply(len(cutoffs) + 1, waiting)
+    folder = output_folder(spark, output)
+    activity = MonthlyActivity(spark, folder, calendar)
+    intake = Intake(spark, f"{folder}/activity_loads", EVENTS, "received_at")
+    events = open_star(spark, source).read(EVENTS)
+    for load, arrived in intake.loads(events, cutoffs, activity.last_load()):
+        activity.apply(load, arrived)
     return activity.read()
 
 
