@@ -89,8 +89,8 @@ def department_lead_patients(
 
 
 def _lower_case(name: Column | str) -> Column:
-    """Three letters are settled first, as `lower` treats them by locale or by place in the word."""
-    return F.lower(F.translate(name, "IİΣ", "iiσ"))
+    """By Unicode's own rules. Without a collation, `lower` would follow the JVM's locale."""
+    return F.collate(F.lower(F.collate(name, "UNICODE")), "UTF8_BINARY")
 
 
 def _patients_seen(star: Star, calendar: Calendar, granted: DataFrame) -> DataFrame:
