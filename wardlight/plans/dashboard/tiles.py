@@ -6,13 +6,17 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardlight.functions.bands import adoption_band, nps_category
+from wardlight.functions.metrics import TALLIES
+from wardlight.functions.periods import year_month
 from wardlight.functions.ratios import growth, percent
-from wardlight.operators.tallies import stack
-from wardlight.plans.kpis import executive_summary, participation_rate
+from wardlight.operators.tallies import active_months, fact_totals, stack, totals
+from wardlight.plans.kpis.activity import panel_arrivals, with_panel
+from wardlight.plans.kpis.summary import executive_summary, summary_view
 from wardlight.sources.calendar import DEFAULT_CALENDAR, Calendar
+from wardlight.sources.folders import materialize
 from wardlight.sources.literals import literal_rows
-from wardlight.sources.schemas import INT, TEXT, schema_of
-from wardlight.sources.star import Source
+from wardlight.sources.schemas import ENCOUNTERS, EVENTS, INT, RESPONSES, SURVEYS, TEXT, schema_of
+from wardlight.sources.star import Source, open_star
 
 SPARKLINE_MONTHS = 12
 WHOLE_NUMBER, PERCENTAGE, TWO_DECIMALS = "%,.0f", "%.1f%%", "%.2f"
@@ -46,8 +50,18 @@ def dashboard_tiles(
 
     The latest month is shown as it stands, even when it is not over.
     """
-    shown = calendar.last_months(SPARKLINE_MONTHS)
-    return tiles(executive_summary(spark, source, shown), participation_rate(spark, source, shown))
+    star, shown = open_star(spark, source), calendar.last_months(SPARKLINE_MONTHS)
+    unused = {name: F.lit(0) for fact in (EVENTS, RESPONSES) for name in TALLIES[fact]}
+    monthly = totals(
+        shown.months(spark).withColumns(unused),
+        active_months(star, shown).drop("patient_id"),
+        panel_arrivals(star, shown, until=shown.end),
+        *(fact_totals(star, fact, shown, "month_start") for fact in (ENCOUNTERS, SURVEYS)),
+        by=["month_start"],
+    )
+    monthly = materialize(monthly)
+    rate = percent("active_patients", "panel_size").alias("participation_rate_pct")
+    return tiles(summary_view(monthly), with_panel(monthly).select(year_month(), rate))
 
 
 def dashboard_indicators(

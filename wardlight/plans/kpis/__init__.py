@@ -6,15 +6,13 @@ from wardlight.plans.kpis.activity import (
     participation_rate,
 )
 from wardlight.plans.kpis.cohorts import cohort_retention, retention_matrix
+from wardlight.plans.kpis.filters import Filtered, PatientFilter
 from wardlight.plans.kpis.operations import noshow_telehealth_by_department, provider_drilldown
 from wardlight.plans.kpis.satisfaction import nps_csat_trends
-from wardlight.plans.kpis.summary import (
-    PatientFilter,
-    executive_summary,
-    filtered_executive_summary,
-)
+from wardlight.plans.kpis.summary import executive_summary, filtered_executive_summary
 
 __all__ = [
+    "Filtered",
     "PatientFilter",
     "cohort_retention",
     "department_engagement",

@@ -51,8 +51,9 @@ def engagement_scores_approx(
 ) -> DataFrame:
     """Scores whose frequency cap comes from a fixed-size sketch, off by 0.01% of ranks at most."""
     cap = F.percentile_approx("events_90d", FREQUENCY_CAP_QUANTILE, _APPROXIMATE_CAP_ACCURACY)
-    features = materialize(score_inputs(open_star(spark, source), as_of))
-    return score_population(features, cap).select(
+    star = open_star(spark, source)
+    features = materialize(score_inputs(star.unfiltered(), as_of))
+    return star.restrict(score_population(features, cap)).select(
         "patient_id", "events_90d", "frequency_cap", "engagement_score", "engagement_tier"
     )
 
@@ -66,12 +67,13 @@ def tier_distribution(
 
 def scored_patients(star: Star, as_of: date) -> DataFrame:
     """Enrolled patients with their signals, score and tier, and the features behind these."""
-    return score_population(materialize(score_inputs(star, as_of)))
+    return star.restrict(score_population(materialize(score_inputs(star.unfiltered(), as_of))))
 
 
 def scored_features(star: Star, as_of: date) -> DataFrame:
     """`scored_patients` with all other features too."""
-    return score_population(fill_csat(materialize(all_features(star, as_of))))
+    features = fill_csat(materialize(all_features(star.unfiltered(), as_of)))
+    return star.restrict(score_population(features))
 
 
 def score_population(stored_features: DataFrame, cap: Column | None = None) -> DataFrame:

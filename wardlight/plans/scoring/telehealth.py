@@ -90,7 +90,9 @@ def adoption_boxplot(scores: DataFrame) -> DataFrame:
 
 
 def _scores_with_visits(star: Star, as_of: date) -> DataFrame:
-    return score_population(materialize(with_visits(score_inputs(star, as_of), star, as_of)))
+    everyone = star.unfiltered()
+    features = with_visits(score_inputs(everyone, as_of), everyone, as_of)
+    return star.restrict(score_population(materialize(features)))
 
 
 def _is_adopter() -> Column:
