@@ -39,14 +39,17 @@ def spark_settings(event_log):
 
 @pytest.fixture(scope="module")
 def skewed_tables(tmp_path_factory):
-    """Each fact has a flood of copies of one row, and as many rows of one patient on one day."""
+    """Each fact has a flood of copies of one row, and as many rows of one patient on one day.
+
+    That patient sees another provider at each encounter.
+    """
     rows = awkward_rows()
     rows[PATIENTS].append({"patient_id": "kiosk", "portal_enrolled": True})
     for fact in FACTS:
         usual = next(row for row in rows[fact] if None not in row.values() and len(str(row)) < 999)
         hot = usual | {"patient_id": "kiosk", fact.date_column: "2026-08-01"}
         rows[fact] += [hot | {fact.key: "copied"}] * HOT_ROWS
-        rows[fact] += [hot | {fact.key: f"hot{number}"} for number in range(HOT_ROWS)]
+        rows[fact] += [hot | {fact.key: f"hot{n}", "provider_id": str(n)} for n in range(HOT_ROWS)]
     same_line = rows[LANDED_LINES][1] | {"line_text": "copied,kiosk,2026-08-01,login,5,Phone"}
     rows[LANDED_LINES] += [same_line | {"line_id": -1 - number} for number in range(HOT_ROWS)]
     return write_tables(tmp_path_factory.mktemp("skewed"), rows)
@@ -94,6 +97,7 @@ def assert_work_was_spread(spark, event_log, monkeypatch):
         measures.measures_any_context,
         measures.rolling_three_month_activity,
         measures.same_period_last_year,
+        measures.time_intelligence_any_context,
         quality.dq_cross_table_rules,
         quality.dq_duplicate_keys,
         quality.dq_orphan_references,
@@ -109,6 +113,14 @@ def test_no_task_of_a_report_receives_a_hot_key(
     assert_work_was_spread()
 
 
+def test_no_task_of_a_filtered_report_receives_a_hot_key(
+    spark, skewed_tables, assert_work_was_spread
+):
+    coastal = kpis.Filtered(spark, skewed_tables, kpis.PatientFilter(regions=["Coastal"]))
+    kpis.department_engagement(spark, coastal).collect()
+    assert_work_was_spread()
+
+
 def test_no_task_of_a_stream_receives_a_hot_key(
     spark, skewed_tables, assert_work_was_spread, tmp_path
 ):

@@ -4,6 +4,7 @@ from wardlight.plans.measures.access import department_lead_operations, departme
 from wardlight.plans.measures.context import Context
 from wardlight.plans.measures.evaluation import evaluate
 from wardlight.plans.measures.library import MEASURES
+from wardlight.plans.measures.over_time import GRAINS, TIME_MEASURES
 from wardlight.plans.measures.pages import (
     measures_any_context,
     measures_campaigns,
@@ -11,6 +12,7 @@ from wardlight.plans.measures.pages import (
     measures_operations,
     measures_satisfaction,
     measures_scores,
+    time_intelligence_any_context,
 )
 from wardlight.plans.measures.slices import (
     global_filter_cube,
@@ -27,7 +29,9 @@ from wardlight.plans.measures.time_intelligence import (
 )
 
 __all__ = [
+    "GRAINS",
     "MEASURES",
+    "TIME_MEASURES",
     "Context",
     "date_hierarchy_rollup",
     "department_lead_operations",
@@ -45,6 +49,7 @@ __all__ = [
     "participation_fixed_panel",
     "rolling_three_month_activity",
     "same_period_last_year",
+    "time_intelligence_any_context",
     "usage_by_device_and_action",
     "year_to_date_measures",
 ]

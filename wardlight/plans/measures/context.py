@@ -114,16 +114,9 @@ class Route:
         used = (*self.groups.values(), *dict(self.filters), *foreign_keys)
         return [attribute for attribute in dict.fromkeys(used) if attribute.table is table]
 
-    def keys_after(self, joins_done: int) -> list[str]:
-        """The labels that rows must still be kept apart by once so many joins are done."""
-        present = {self.home, DATES, *(link.parent for link in self.joins[:joins_done])}
-        pending = (Attribute(link.child, link.column) for link in self.joins[joins_done:])
-        wanted = dict.fromkeys((*self.groups.values(), *pending))
-        return [attribute.label for attribute in wanted if attribute.table in present]
-
-    def passes(self, table: Table) -> Column:
-        """Whether a row with the labelled columns of `table` passes the filters on them."""
-        tests = [_test(F.col(on.label), test) for on, test in self.filters if on.table is table]
+    def passes(self, columns: Collection[str]) -> Column:
+        """Whether a row passes the filters on those labelled `columns` that it has."""
+        tests = [_test(F.col(on.label), test) for on, test in self.filters if on.label in columns]
         return reduce(and_, tests, F.lit(True))
 
 

@@ -5,32 +5,15 @@ are then put side by side, and only there divided.
 """
 
 from collections.abc import Sequence
-from dataclasses import replace
-from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from wardlight.functions.metrics import TALLIES, Quotient, row_tallies
-from wardlight.functions.periods import (
-    date_attributes,
-    month_attributes,
-    month_start,
-    trailing_months_start,
-)
-from wardlight.operators.joins import join_null_safe
-from wardlight.operators.tallies import count_patients, sum_fact_rows, totals
-from wardlight.plans.measures.context import Attribute, Context, Route
-from wardlight.plans.measures.library import MEASURES, ROLLING_MONTHS
-from wardlight.plans.scoring.score import scored_features, scored_patients
+from wardlight.plans.measures.context import Context
+from wardlight.plans.measures.library import MEASURES, tallies_of, value_of
+from wardlight.plans.measures.over_time import TIME_MEASURES, over_time
+from wardlight.plans.measures.tallying import Tallier, line_up
 from wardlight.sources.calendar import DEFAULT_CALENDAR, Calendar
-from wardlight.sources.schemas import DATES, EVENTS, FACTS, SCORES, Table
-from wardlight.sources.star import Source, Star, open_star
-
-# Columns of the scores table that scoring does not need, and computes only on request.
-_EXTRA_FEATURES = {"events_180d", "avg_session_sec", "telehealth_visits", "no_shows", "avg_csat"}
-# Rows are grouped by the first day of these periods, which is turned into text after summing.
-_PERIOD_UNITS = {Attribute(DATES, "year_month"): "month", Attribute(DATES, "quarter"): "quarter"}
+from wardlight.sources.star import Source, open_star
 
 
 def evaluate(
@@ -49,183 +32,22 @@ def evaluate(
     - Once the context names a date column, facts dated outside the calendar are left out.
     - Counts are 0 without data; rates are unrounded fractions, null on a zero denominator.
 
+    `TIME_MEASURES`, such as `ytd_nps`, `last_year_nps` and `last_year_ytd_nps`, need a grouping by
+    month, quarter or year. With them, each group has a row for every period, and when the other
+    groupings are on one dimension, so has each of its members. A filter on whole periods then only
+    chooses the rows shown. A period that the calendar lacks a year earlier has nulls for last year.
+
     `scores` is the published scores table. Without it, patients are scored when that is needed,
     as of the calendar's last day.
     """
-    if unknown := [name for name in measures if name not in MEASURES]:
+    plain = [TIME_MEASURES.get(name, name) for name in measures]
+    if unknown := [name for name in plain if name not in MEASURES]:
         raise ValueError(f"unknown measures {unknown}; choose from {list(MEASURES)}")
-    formulas = {name: MEASURES[name] for name in measures}
-    needed = {
-        tally
-        for formula in formulas.values()
-        for tally in (formula.tallies if isinstance(formula, Quotient) else [formula])
-    }
+    needed = tallies_of(plain)
     if clashes := sorted(context.by.keys() & {*needed, *measures}):
         raise ValueError(f"the groupings {clashes} are named like measures; name them otherwise")
-    parts = _Evaluation(open_star(spark, source), context, calendar, scores).tallies(needed)
-    values = [
-        (formula.exact() if isinstance(formula, Quotient) else F.col(formula)).alias(name)
-        for name, formula in formulas.items()
-    ]
-    return _line_up(parts, list(context.by)).select(*context.by, *values)
-
-
-def _line_up(parts: list[DataFrame], groups: list[str]) -> DataFrame:
-    """Put tallies side by side. Those of coarser grain are repeated and add no rows."""
-    finest = [part for part in parts if set(groups) <= set(part.columns)]
-    if not finest:
-        raise ValueError(f"none of the measures can be grouped by all of {groups}")
-    cells = finest[0] if len(finest) == 1 else totals(*finest, by=groups)
-    for part in parts:
-        shared = [name for name in groups if name in part.columns]
-        tallies = [name for name in part.columns if name not in groups]
-        if shared == groups:
-            continue
-        if shared:
-            cells = join_null_safe(cells, part, shared, "left").fillna(0, tallies)
-        else:
-            cells = cells.withColumns({name: part.select(name).scalar() for name in tallies})
-    return cells
-
-
-class _Evaluation:
-    """Sums each table's tallies by the groupings that reach it."""
-
-    def __init__(
-        self, star: Star, context: Context, calendar: Calendar, scores: DataFrame | None
-    ) -> None:
-        self.star = star
-        self.context = context
-        self.calendar = calendar
-        self.published_scores = scores
-
-    def tallies(self, needed: set[str]) -> list[DataFrame]:
-        parts = []
-        for table, available in TALLIES.items():
-            names = [name for name in available if name in needed]
-            distinct = table is EVENTS and "active_patients" in needed
-            if names or distinct:
-                route = Route.to(table, self.context)
-                parts.append(self._summed(route, self._home_rows(route), names, distinct))
-        if "prior_active_patients" in needed:
-            parts.append(self._month_before(Route.to(EVENTS, self.context)))
-        if "rolling_days" in needed:
-            parts.append(self._rolling(Route.to(EVENTS, self.context)))
-        return parts
-
-    def _home_rows(self, route: Route) -> DataFrame:
-        """The home table's rows that pass the date filters, with labelled date columns."""
-        if not route.attributes(DATES):
-            return self._table(route.home)
-        return _with_dates(route, self.star.fact(route.home, self.calendar))
-
-    def _summed(self, route: Route, rows: DataFrame, names: list[str], distinct: bool) -> DataFrame:
-        """Sum the rows by their foreign keys, then join one dimension at a time and sum again."""
-        keys = route.keys_after(0)
-        grain = [*keys, "patient_id"] if distinct else keys
-        rows = rows.select("*", *_labelled(route, route.home)).where(route.passes(route.home))
-        if not names:
-            rows = rows.select(*grain).distinct()
-        elif route.home in FACTS:
-            rows = sum_fact_rows(self.star, route.home, rows, grain, names)
-        else:
-            rows = totals(rows.select(*grain, *row_tallies(route.home, *names)), by=grain)
-        if distinct:
-            rows, names = count_patients(rows).drop("patient_id"), [*names, "active_patients"]
-            if not route.joins:
-                rows = totals(rows, by=keys)
-
-        for position in range(len(route.joins)):
-            rows = self._join_and_sum(route, position, rows, names)
-        return rows.select(*_output_names(route), *names)
-
-    def _join_and_sum(
-        self, route: Route, position: int, rows: DataFrame, names: list[str]
-    ) -> DataFrame:
-        """Bring in one dimension, apply its filters, and sum by the keys that are still needed."""
-        link, keys = route.joins[position], route.keys_after(position + 1)
-        parent = self._table(link.parent).select(
-            F.col(link.parent.key).alias("parent_key"), *_labelled(route, link.parent)
-        )
-        matches = F.col(Attribute(link.child, link.column).label) == F.col("parent_key")
-        joined = rows.join(parent, matches, "left").where(route.passes(link.parent))
-        return totals(joined.select(*keys, *names), by=keys)
-
-    def _month_before(self, route: Route) -> DataFrame:
-        """Active patients on each group's days moved back a month; whole months stay whole."""
-        moved = F.add_months("day", -1)
-        ends_month = F.col("day") == self.calendar.month_end("day")
-        reach = F.sequence(moved, F.when(ends_month, F.last_day(moved)).otherwise(moved))
-        earlier_days = self._date_groups(route).withColumn("day", F.explode(reach)).distinct()
-        events = self.star.fact(EVENTS, self.calendar).join(F.broadcast(earlier_days), "day")
-        counted = self._summed(route, events, [], distinct=True)
-        return counted.withColumnRenamed("active_patients", "prior_active_patients")
-
-    def _rolling(self, route: Route) -> DataFrame:
-        """Daily active patients, summed over the three months up to each group's last day."""
-        other_groups = {name: on for name, on in route.groups.items() if on.table is not DATES}
-        by_day = replace(
-            route,
-            groups={**other_groups, "window_day": Attribute(DATES, DATES.key)},
-            filters=tuple((on, test) for on, test in route.filters if on.table is not DATES),
-        )
-        daily = self._summed(by_day, self._home_rows(by_day), [], distinct=True)
-
-        last_day = F.col("last_day")
-        window = F.sequence(trailing_months_start(last_day, ROLLING_MONTHS), last_day)
-        window_days = (
-            self._date_groups(route)
-            .groupBy(*_output_names(route, DATES))
-            .agg(F.max("day").alias("last_day"))
-            .withColumn("window_day", F.explode(window))
-        )
-        counted = (
-            daily.where(F.col("active_patients") > 0)
-            .join(F.broadcast(window_days), "window_day")
-            .select(
-                *route.groups,
-                F.col("active_patients").alias("rolling_patient_days"),
-                F.lit(1).alias("rolling_days"),
-            )
-        )
-        return totals(counted, by=list(route.groups))
-
-    def _date_groups(self, route: Route) -> DataFrame:
-        """Each `day` that passes the date filters, with the labelled date columns grouped by."""
-        labels = dict.fromkeys(on.label for on in route.groups.values() if on.table is DATES)
-        days = self.calendar.days(self.star.spark).withColumn("month_start", month_start("day"))
-        return _with_dates(route, days).select("day", *labels)
-
-    def _table(self, table: Table) -> DataFrame:
-        return self._scores if table is SCORES else self.star.read(table)
-
-    @cached_property
-    def _scores(self) -> DataFrame:
-        if self.published_scores is not None:
-            return self.published_scores
-        named = map(Attribute.named, (*self.context.by.values(), *self.context.filters))
-        columns = {attribute.column for attribute in named if attribute.table is SCORES}
-        score = scored_features if columns & _EXTRA_FEATURES else scored_patients
-        return score(self.star, self.calendar.end)
-
-
-def _with_dates(route: Route, rows: DataFrame) -> DataFrame:
-    """Month-level columns come from `month_start`, so filters on them skip warehouse partitions."""
-    parts = date_attributes(F.col("day")) | month_attributes(F.col("month_start"))
-    labelled = {on.label: parts[on.column] for on in route.attributes(DATES)}
-    first_days = {on.label: F.trunc("day", unit) for on, unit in _PERIOD_UNITS.items()}
-    return rows.withColumns(labelled).where(route.passes(DATES)).withColumns(first_days)
-
-
-def _labelled(route: Route, table: Table) -> list[Column]:
-    return [F.col(on.column).alias(on.label) for on in route.attributes(table)]
-
-
-def _output_names(route: Route, table: Table | None = None) -> list[Column]:
-    """The route's groupings, or those on one table, under the names that the caller chose."""
-
-    def value(on: Attribute) -> Column:
-        key = F.col(on.label)
-        return date_attributes(key)[on.column] if on in _PERIOD_UNITS else key
-
-    return [value(on).alias(name) for name, on in route.groups.items() if table in (None, on.table)]
+    star = open_star(spark, source)
+    if plain != list(measures):
+        return over_time(star, measures, context, calendar, scores)
+    cells = line_up(Tallier(star, context, calendar, scores).tallies(needed), list(context.by))
+    return cells.select(*context.by, *(value_of(name).alias(name) for name in measures))

@@ -1,5 +1,8 @@
 """The measures that report pages can ask for."""
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 from wardlight.functions import metrics
 from wardlight.functions.metrics import Quotient
 
@@ -35,3 +38,23 @@ MEASURES: dict[str, str | Quotient] = {
     "campaign_engaged": "campaign_engaged",
     "engagement_rate": metrics.CAMPAIGN_RATE,
 }
+
+# The measures that follow a period's own days, and so can be taken to date or a year earlier.
+PERIOD_MEASURES = (
+    *("active_patients", "portal_events", "avg_session_sec", "participation_rate"),
+    *("total_encounters", "telehealth_visits", "in_person_visits", "telehealth_adoption"),
+    *("no_shows", "no_show_rate"),
+    *("survey_responses", "promoters", "detractors", "nps", "avg_csat"),
+    *("campaign_touches", "campaign_engaged", "engagement_rate"),
+)
+
+
+def tallies_of(measures: list[str]) -> set[str]:
+    formulas = (MEASURES[name] for name in measures)
+    return {t for f in formulas for t in (f.tallies if isinstance(f, Quotient) else [f])}
+
+
+def value_of(measure: str) -> Column:
+    """The measure on rows that have its tallies."""
+    formula = MEASURES[measure]
+    return formula.exact() if isinstance(formula, Quotient) else F.col(formula)

@@ -1,16 +1,19 @@
 """The measure tables behind the standard report pages."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlight.functions.bands import nps_category
 from wardlight.plans.measures.access import as_seen_by
-from wardlight.plans.measures.context import Context
+from wardlight.plans.measures.context import Attribute, Context
 from wardlight.plans.measures.evaluation import evaluate
-from wardlight.plans.measures.library import MEASURES
+from wardlight.plans.measures.library import MEASURES, PERIOD_MEASURES
+from wardlight.plans.measures.over_time import GRAINS, TIME_PREFIXES
 from wardlight.sources.calendar import DEFAULT_CALENDAR, Calendar
+from wardlight.sources.schemas import DATES
 from wardlight.sources.star import Source, open_star
 
 # Each department's quarters, over the patients, providers and campaigns that are fully recorded.
@@ -42,6 +45,34 @@ def measures_any_context(
     return evaluate(spark, star, measures, context, calendar)
 
 
+def time_intelligence_any_context(
+    spark: SparkSession,
+    source: Source,
+    calendar: Calendar = DEFAULT_CALENDAR,
+    measures: Sequence[str] = PERIOD_MEASURES,
+    context: Context = DEPARTMENT_SCORECARD,
+    grain: str = "month",
+    user: str | None = None,
+) -> DataFrame:
+    """Each measure's value in every period, for the year to date, and both of these a year earlier.
+
+    There is a row per period, group and measure, also without data. `grain` is month, quarter or
+    year, and takes the place of the context's groupings by date. To-date values are evaluated over
+    all the days so far, so a patient counts once. A partial period is compared with a whole one.
+    """
+    period, prefixes = GRAINS[grain].column, ("", *TIME_PREFIXES)
+    by = {period: f"{DATES.name}.{period}"}
+    by |= {name: on for name, on in context.by.items() if Attribute.named(on).table is not DATES}
+    columns = [prefix + name for name in measures for prefix in prefixes]
+    wide = measures_any_context(spark, source, calendar, columns, replace(context, by=by), user)
+
+    def row(name: str) -> Column:
+        values = (F.col(start + name).cast("double").alias(f"{start}value") for start in prefixes)
+        return F.struct(F.lit(name).alias("measure"), *values)
+
+    return wide.select(*by, F.inline(F.array(*map(row, measures))))
+
+
 def measures_engagement(
     spark: SparkSession, source: Source, calendar: Calendar = DEFAULT_CALENDAR
 ) -> DataFrame:
