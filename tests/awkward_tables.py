@@ -10,6 +10,7 @@ from random import Random
 from wardlight.sources import codes
 from wardlight.sources.calendar import DEFAULT_AS_OF, DEFAULT_CALENDAR
 from wardlight.sources.schemas import (
+    CAMPAIGN_GOALS,
     CAMPAIGNS,
     DEPARTMENT_LEADS,
     DEPARTMENTS,
@@ -79,8 +80,11 @@ _CHOICES = {
     "region": ["Coastal", "Coastal", "coastal", "Valley", "Highland", "", None],
     "region_hub": ["Coastal", None],
     "session_duration_sec": [-1, 0, 15, 16, 301, 86400, 2**31 - 1, None],
+    "set_at": ["2026-01-01", "2026-01-02"],
     "status": [*codes.ENCOUNTER_STATUSES, "no-show", None],
     "target_department_id": [None, None, None, *_references(DEPARTMENTS)],
+    "target_engagement_rate_pct": ["0.0", "30.0", "50.0", "120.0", None],
+    "target_lift": ["-0.50", "0.00", "0.25", None],
     "target_segment": ["All", "Chronic Condition", "65+", "Medicaid/Uninsured", "65+ ", None],
     "telehealth_enabled": [True, False, None],
 }
@@ -98,10 +102,11 @@ def awkward_rows(seed: int = 7) -> dict[Table, list[dict]]:
         for _ in range(20)
     ]
     rows[LANDED_LINES] = _landed_lines(random, rows)
+    rows[CAMPAIGN_GOALS] = [_row(random, CAMPAIGN_GOALS, key) for key in range(24)]
     return rows
 
 
-def _row(random: Random, table: Table, key: str) -> dict:
+def _row(random: Random, table: Table, key: str | int) -> dict:
     row = {table.key: key} | {name: _value(random, name) for name in table.sent_columns[1:]}
     if table is EVENTS:
         day = row["event_date"] or DEFAULT_AS_OF

@@ -17,10 +17,16 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from wardlight.sources.literals import literal_rows
-from wardlight.sources.schemas import DEPARTMENT_LEADS, LANDED_LINES, SOURCE_TABLES, Table
+from wardlight.sources.schemas import (
+    CAMPAIGN_GOALS,
+    DEPARTMENT_LEADS,
+    LANDED_LINES,
+    SOURCE_TABLES,
+    Table,
+)
 from wardlight.sql_definitions import SqlDefinitions
 
-TABLES = (*SOURCE_TABLES, DEPARTMENT_LEADS, LANDED_LINES)
+TABLES = (*SOURCE_TABLES, CAMPAIGN_GOALS, DEPARTMENT_LEADS, LANDED_LINES)
 SQL = SqlDefinitions()
 TOLERANCE = 1e-9
 
@@ -34,7 +40,9 @@ _FROM_TEXT = {
 
 
 def data_folder(scale: str) -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/{scale}"
+    if not (folder := os.environ.get("TEST_DATA_DIR")):
+        raise RuntimeError(f"set TEST_DATA_DIR to the folder that holds the sample tables {scale}")
+    return f"{folder}/{scale}"
 
 
 def write_tables(folder: Path, rows: Mapping[Table, Rows]) -> str:

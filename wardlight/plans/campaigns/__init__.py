@@ -5,6 +5,7 @@ from wardlight.plans.campaigns.audience import (
     campaign_audience_coverage,
     campaign_audience_sample,
 )
+from wardlight.plans.campaigns.goals import campaign_goal_attainment
 from wardlight.plans.campaigns.lift import (
     campaign_effectiveness,
     campaign_lift_significance,
@@ -16,6 +17,7 @@ __all__ = [
     "campaign_audience_coverage",
     "campaign_audience_sample",
     "campaign_effectiveness",
+    "campaign_goal_attainment",
     "campaign_lift_significance",
     "campaign_response_lift",
 ]

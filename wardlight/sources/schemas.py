@@ -184,6 +184,16 @@ SCORES = Table(
     ),
 )
 DEPARTMENT_LEADS = Table("department_leads", schema_of(user_principal=TEXT, department_id=TEXT))
+CAMPAIGN_GOALS = Table(
+    "campaign_goals",
+    schema_of(
+        goal_id=LONG,
+        campaign_id=TEXT,
+        set_at=TIMESTAMP,
+        target_engagement_rate_pct=T.DecimalType(4, 1),
+        target_lift=T.DecimalType(4, 2),
+    ),
+)
 LANDED_LINES = Table(
     "landed_csv_lines",
     schema_of(
