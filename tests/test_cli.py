@@ -68,3 +68,14 @@ def test_a_streaming_job_catches_up_and_ends(tmp_path, capsys):
     write_rows(tmp_path / EVENTS.name / "first.parquet", EVENTS, [event("a", "2024-05-17")])
     cli.main(["start_monthly_activity", f"--feed-folder={tmp_path}", f"--output={tmp_path}/live"])
     assert "2024-05-17" in capsys.readouterr().out
+
+
+def test_a_report_takes_the_dashboard_wide_filters(spark, awkward_tables, tmp_path):
+    options = [f"--source={awkward_tables}", f"--save-under={tmp_path}", "--regions=Valley"]
+    cli.main(["measures_campaigns", *options])
+    touches = spark.read.parquet(str(tmp_path / "measures_campaigns"))
+    expected = """
+        SELECT count(DISTINCT response_id) AS touches
+        FROM fact_campaign_responses JOIN dim_patients USING (patient_id) WHERE region = 'Valley'"""
+    total = touches.selectExpr("sum(campaign_touches) AS touches")
+    assert_matches_sql(total, awkward_tables, expected)

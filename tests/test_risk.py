@@ -5,6 +5,7 @@ from dataclasses import replace
 from random import Random
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from tests.rows import days_ago, enrolled, event
@@ -262,3 +263,38 @@ def test_inputs_and_the_analytics_report_do_without_a_second_label(spark, one_la
     assert rows_of(risk.risk_model_inputs(spark, one_label_tables), "class_weight") == [(0.5,)] * 5
     report = jobs.analytics_report_publish(spark, one_label_tables)
     assert {row.section for row in report.collect()} == {"run", "tiers", "risk", "telehealth"}
+
+
+def test_any_number_of_categories_gets_its_indicators(spark, tmp_path):
+    patients = [enrolled(f"p{number}", region=f"r{number:05}") for number in range(10_001)]
+    inputs = risk.risk_model_inputs(spark, write_tables(tmp_path, {PATIENTS: patients}))
+    [(values, names)] = rows_of(inputs.where("patient_id = 'p7'"), "inputs", "input_names")
+    assert len(names) == 11 + 10_000
+    assert [names[at] for at, value in enumerate(values) if value == 1] == ["region_r00007"]
+
+
+def test_a_stored_model_scores_later_patients_with_its_own_preparation(spark, tables, tmp_path):
+    jobs.risk_model_train(spark, tables, str(tmp_path), days_ago(40))
+    later = population()
+    newcomers = [enrolled(f"new{number}", age=99, region="East") for number in range(900)]
+    later = write_tables(tmp_path / "later", later | {PATIENTS: later[PATIENTS] + newcomers})
+    scores = jobs.risk_model_score(spark, later, str(tmp_path)).toPandas().set_index("patient_id")
+
+    training = risk.risk_model_inputs(spark, tables, days_ago(40)).toPandas()
+    features = scoring.patient_features(spark, later).toPandas().set_index("patient_id")
+    features = features.fillna({"age": features.age[training.patient_id].median()})
+    wide = pd.get_dummies(features.loc[scores.index], columns=["region", "insurance_type"])
+    inputs = list(wide[training.input_names[0]].astype(float).fillna(0).to_numpy())
+    both = pd.concat([training, pd.DataFrame({"inputs": inputs, "disengaged": 0})])
+    _, optimal = newton_logistic(both, np.arange(len(both)) < len(training))
+    assert scores.risk.to_numpy() == pytest.approx(optimal[len(training) :], abs=1e-3)
+    assert set(scores.index[scores.in_training]) == set(training.patient_id)
+
+
+def test_scoring_needs_a_stored_model_and_an_untrainable_one_scores_nobody(
+    spark, tables, empty_tables, tmp_path
+):
+    with pytest.raises(FileNotFoundError, match="train one first"):
+        jobs.risk_model_score(spark, tables, str(tmp_path))
+    assert jobs.risk_saved_model_scoring(spark, empty_tables, str(tmp_path)).count() == 0
+    assert jobs.risk_model_score(spark, tables, str(tmp_path)).count() == 0

@@ -5,7 +5,7 @@ A command's help is its function's docstring, and its options follow the functio
 
 import inspect
 import logging
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, BooleanOptionalAction, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date, datetime
@@ -35,6 +35,15 @@ REPORTS = _functions(
     kpis, campaigns, quality, scoring, risk, measures, dashboard, without=[measures.evaluate]
 )
 COMMANDS = REPORTS | _functions(jobs, streaming, without=[streaming.read_feed])
+# The reports whose source can be narrowed by the dashboard-wide filters.
+_FILTERABLE = _functions(
+    kpis,
+    campaigns,
+    scoring,
+    measures,
+    dashboard,
+    without=[kpis.filtered_executive_summary, scoring.tier_history_backfill],
+)
 
 _WRITERS = {"parquet": store, "csv": write_csv}
 _DAY = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
@@ -47,8 +56,12 @@ _OPTIONS = {
     "format": {"choices": list(_WRITERS), "default": "parquet", "help": "of the saved report"},
     "start": {**_DAY, "default": DEFAULT_CALENDAR.start, "help": "the calendar's first day"},
     "as_of": {**_DAY, "default": DEFAULT_CALENDAR.end, "help": "the last day that counts"},
+    "trained_as_of": {**_DAY, "help": "the last day that the model is trained on"},
     "as_of_dates": {**_DAY, "nargs": "+", "help": "the dates to refresh the scores for"},
     "cutoffs": {"type": datetime.fromisoformat, "nargs": "+", "help": "the times that end loads"},
+    "analytics": {"action": "store_true", "help": "also build the risk models and their metrics"},
+    "multiline": {"action": BooleanOptionalAction, "help": "whether quoted values span lines"},
+    "grain": {"choices": list(measures.GRAINS), "help": "the kind of period, if not the month"},
     "seed": {"type": int, "help": "of the random choices"},
     "months": {"type": int, "help": "for how long cohorts are followed"},
     "window_days": {"type": int, "help": "how far activity is counted either side of a touch"},
@@ -60,7 +73,11 @@ _OPTIONS = {
     "regions": {"nargs": "+", "help": "keep patients of these regions"},
     "department_ids": {"nargs": "+", "help": "keep patients of these primary departments"},
     "insurance_types": {"nargs": "+", "help": "keep patients with these kinds of insurance"},
-    "measures": {"nargs": "+", "choices": list(measures.MEASURES), "metavar": "MEASURE"},
+    "measures": {
+        "nargs": "+",
+        "choices": [*measures.MEASURES, *measures.TIME_MEASURES],
+        "metavar": "MEASURE",
+    },
     "by": {"nargs": "+", "default": [], "metavar": "TABLE.COLUMN", "help": "group by these"},
     "where": {"nargs": "+", "default": [], "metavar": "TABLE.COLUMN=VALUE", "help": "keep these"},
 }
@@ -155,6 +172,8 @@ def _option_names(command: str) -> list[str]:
             names += _BUILT[parameter].options
         elif parameter in _OPTIONS:
             names.append(parameter)
+    if command in _FILTERABLE:
+        names += _BUILT["patients"].options
     if command in REPORTS:
         names += ["save_under", "format"]
     return list(dict.fromkeys(names))
@@ -163,6 +182,9 @@ def _option_names(command: str) -> list[str]:
 def _arguments(function: Callable, spark: SparkSession, options: Namespace) -> dict[str, object]:
     """The function's arguments, leaving out those for which its own default applies."""
     given = {"spark": spark, **vars(options)}
+    if options.command in _FILTERABLE:
+        patients = _BUILT["patients"].build(spark, options)
+        given["source"] = kpis.Filtered(spark, options.source, patients)
     values = {
         name: _BUILT[name].build(spark, options) if name in _BUILT else given.get(name)
         for name in inspect.signature(function).parameters

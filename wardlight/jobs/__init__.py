@@ -7,10 +7,13 @@ job without one works in a new folder under `spark.checkpoint.dir` and is run fo
 from wardlight.jobs.analytics import analytics_report_publish, reengagement_list
 from wardlight.jobs.dashboard import dashboard_document_publish
 from wardlight.jobs.extracts import engagement_scores_publish, kpi_extracts_publish
+from wardlight.jobs.filtered_reports import filtered_reports_publish
 from wardlight.jobs.imports import landed_file_audit, portal_events_typed_import
 from wardlight.jobs.incremental import incremental_month_refresh, scores_refresh_upsert
 from wardlight.jobs.merges import encounter_files_merge, patient_files_upsert
 from wardlight.jobs.refresh import full_refresh
+from wardlight.jobs.restatement import landed_files_kpi_restatement
+from wardlight.jobs.saved_model import risk_model_score, risk_model_train, risk_saved_model_scoring
 from wardlight.jobs.sketches import active_patients_approx_rollup
 from wardlight.jobs.validation import encounters_validated_load
 from wardlight.jobs.warehouse import load_warehouse
@@ -22,13 +25,18 @@ __all__ = [
     "encounter_files_merge",
     "encounters_validated_load",
     "engagement_scores_publish",
+    "filtered_reports_publish",
     "full_refresh",
     "incremental_month_refresh",
     "kpi_extracts_publish",
     "landed_file_audit",
+    "landed_files_kpi_restatement",
     "load_warehouse",
     "patient_files_upsert",
     "portal_events_typed_import",
     "reengagement_list",
+    "risk_model_score",
+    "risk_model_train",
+    "risk_saved_model_scoring",
     "scores_refresh_upsert",
 ]
