@@ -53,6 +53,12 @@ def test_each_kind_of_vocabulary_counts_whole_texts(spark, plain_count):
         assert by_id(counts, "n_tokens") == dict(enumerate(map(count, texts)))
 
 
+def test_a_million_blanks_in_a_row_are_counted_exactly(spark, plain_count):
+    text = "a" + "\n" * 1_000_001 + " word" + "\n" * 100_000
+    counts = count_tokens(documents(spark, [text]), Tokenizer.load())
+    assert by_id(counts, "n_tokens") == {0: plain_count(text)}
+
+
 def test_totals_equal_a_rebuild_after_every_change(spark, tmp_path, plain_count, monkeypatch):
     monkeypatch.setattr(token_ledger, "BATCHES_PER_SNAPSHOT", 2)
     blank = (3, None, None, None)

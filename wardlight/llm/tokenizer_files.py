@@ -3,8 +3,11 @@
 import base64
 import hashlib
 import os
+import re
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
+from functools import cache
+from itertools import cycle
 from pathlib import Path
 
 import pyarrow as pa
@@ -17,6 +20,12 @@ DEFAULT_FILE = "byte_bpe_50k.tiktoken"
 # How byte-level BPE splits text before merging; a file of ranks does not say.
 _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# That pattern overflows the library's stack on a million blanks in a row. This one cuts out the
+# same piece of such a run: all of it, but for its last blank if a word follows.
+_MANY_BLANKS = 100_000
+_BLANK = r"[^\S\x1c-\x1f]"
+_LONG_BLANK_PIECE = re.compile(rf"(?<!{_BLANK})({_BLANK}{{{_MANY_BLANKS},}})(?={_BLANK}|\Z)")
+
 Counter = Callable[[str], int]
 
 
@@ -59,8 +68,17 @@ def _rank_counter(content: bytes) -> Counter:
 
     pairs = map(bytes.split, content.splitlines())
     ranks = {base64.b64decode(token): int(rank) for token, rank in pairs}
-    encoding = tiktoken.Encoding("ranks", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={})
-    return lambda text: len(encoding.encode_ordinary(text))
+
+    @cache
+    def encoding(split: str) -> tiktoken.Encoding:
+        return tiktoken.Encoding("ranks", pat_str=split, mergeable_ranks=ranks, special_tokens={})
+
+    def count(text: str) -> int:
+        parts = _LONG_BLANK_PIECE.split(text) if len(text) >= _MANY_BLANKS else [text]
+        splits = cycle([_SPLIT, r"\s+"])
+        return sum(len(encoding(split).encode_ordinary(part)) for part, split in zip(parts, splits))
+
+    return count
 
 
 def _json_counter(content: bytes) -> Counter:
