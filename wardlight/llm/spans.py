@@ -92,7 +92,7 @@ def _span(kind: Column, start: Column, end: Column) -> Column:
 
 
 def _running(numbers: Column, combine: Callable[[Column, Column], Column]) -> Column:
-    """Running sums or maxima of numbers from zero up. Each round doubles how far back an element
+    """Running sums or maxima of numbers from zero up. Each step doubles how far back an element
     has looked, which avoids the quadratic cost of growing an array one element at a time."""
 
     def look_back(so_far: Column, reach: Column) -> Column:

@@ -70,12 +70,11 @@ class TokenLedger:
         nothing = self._read(_DELTAS, [])
         counts = _one_per_key(nothing if counts is None else counts).withColumn("sign", F.lit(1))
         counts = materialize(counts.to(nothing.schema))
-        journal = self._journal()
-        gone = (nothing if deleted is None else deleted).select("doc_id")
-        revised = journal.join(counts, ["doc_id", "tokenizer"], "left_semi")
-        retracted = journal.join(gone, "doc_id", "left_semi").unionByName(
-            revised.join(gone, "doc_id", "left_anti")
-        )
+        gone = (nothing if deleted is None else deleted).select("doc_id", F.lit(None))
+        revised = counts.select(F.col("doc_id").alias("id"), F.col("tokenizer").alias("version"))
+        touched = materialize(revised.union(gone))
+        is_touched = F.expr("doc_id = id AND (tokenizer = version OR version IS NULL)")
+        retracted = self._journal().join(broadcast_if_small(touched), is_touched, "left_semi")
         deltas = _netted(retracted.withColumn("sign", -F.col("sign")).unionByName(counts))
 
         number = len(self._finished("totals")) + 1
@@ -104,7 +103,7 @@ class TokenLedger:
         standing, current = self.counts(), materialize(described.drop("text"))
         changed = materialize(current.subtract(standing.select(*current.columns)).select("doc_id"))
         fresh = described.join(broadcast_if_small(changed), "doc_id", "left_semi")
-        gone = materialize(standing.select("doc_id").join(current, "doc_id", "left_anti"))
+        gone = standing.select("doc_id").join(current, "doc_id", "left_anti")
         return self.commit(batch, _counted(fresh, tokenizer), gone)
 
     def _journal(self) -> DataFrame:
