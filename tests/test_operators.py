@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tests.support import assert_same_rows, frame_of, physical_plan, rows_of
 from wardlight.operators import joins
 from wardlight.operators.day_windows import nearby_days
-from wardlight.operators.joins import broadcast_if_small, join_null_safe, look_up
+from wardlight.operators.joins import broadcast_if_small, join_null_safe, likely_among, look_up
 from wardlight.operators.quantiles import exact_quantiles
 from wardlight.operators.ranking import row_numbers, running_totals
 from wardlight.operators.sampling import draw
@@ -166,3 +166,10 @@ def test_welch_test_by_hand_and_where_it_is_undefined(spark):
     assert tests["one side constant"][4:7] == pytest.approx((t, 2, 1 - t / (2 + t * t) ** 0.5))
     assert tests["both constant"][4:] == tests["single"][4:] == (None,) * 4
     assert tests["far apart"][6:] == (0.0, True)
+
+
+def test_the_bitmap_lets_all_wanted_rows_through_and_few_others(spark):
+    wanted = spark.range(-5000, 5000, 10).select(F.col("id").cast("int"))
+    passed = {row[0] for row in rows_of(likely_among(spark.range(-5000, 5000), wanted, "id"))}
+    assert passed >= set(range(-5000, 5000, 10))
+    assert len(passed) < 1010

@@ -25,8 +25,14 @@ def has_member(bits: Column, member: Column) -> Column:
     return F.getbit(word, member % _BITS_PER_WORD) == 1
 
 
+def bit_of(number: Column) -> Column:
+    """A word with only bit `number` modulo 64 set."""
+    place = number.bitwiseAND(_BITS_PER_WORD - 1).cast("int")
+    return F.call_function("shiftleft", F.lit(1).cast("long"), place)
+
+
 def _words(member: Column, size: int) -> list[Column]:
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), member % _BITS_PER_WORD)
+    bit = bit_of(member)
     words = []
     for first in range(0, size, _BITS_PER_WORD):
         in_word = member.between(first, min(first + _BITS_PER_WORD, size) - 1)

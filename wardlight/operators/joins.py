@@ -5,11 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardlight.functions.bitsets import bit_of
 from wardlight.sources.folders import materialize
 
 MAX_BROADCAST_BYTES = 32 * 1024 * 1024
 HOT_KEYS = 10_000
 _BYTES_PER_FIELD = 16
+_FILTER_WORD_BITS = 20
 
 
 def join_null_safe(
@@ -54,6 +56,19 @@ def keep_known(rows: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
     return look_up(rows, keys, [key]).where("is_known").drop("is_known")
 
 
+def likely_among(rows: DataFrame, wanted: DataFrame, *key: str) -> DataFrame:
+    """The rows whose `key` is in `wanted`, and some others, found without shuffling them.
+
+    This thins rows ahead of a shuffle. The filter is a bitmap of at most 2**20 words whatever the
+    number of keys, and merely lets more rows through as it fills.
+    """
+    hashed = F.xxhash64(*(F.col(name).cast(rows.schema[name].dataType) for name in key))
+    word = F.shiftrightunsigned(hashed, 64 - _FILTER_WORD_BITS)
+    bitmap = wanted.groupBy(word.alias("word")).agg(F.bit_or(bit_of(hashed)).alias("bits"))
+    is_set = (word == bitmap["word"]) & (bit_of(hashed).bitwiseAND(bitmap["bits"]) != 0)
+    return rows.join(F.broadcast(bitmap), is_set, "left_semi")
+
+
 def _is_small(rows: DataFrame) -> bool:
     text = F.concat_ws("", *(F.col(name).cast("string") for name in rows.columns))
     row_bytes = F.octet_length(text) + _BYTES_PER_FIELD * len(rows.columns)
