@@ -16,7 +16,7 @@ from tests.llm.support import by_id, document_rows, documents
 from tests.support import frame_of, rows_of
 from wardlight.llm.arrays import Ragged
 from wardlight.llm.components import smallest_reachable
-from wardlight.llm.corpus import WORD, likely_among, unique_documents, without
+from wardlight.llm.corpus import WORD, unique_documents, without
 from wardlight.llm.fingerprints import word_hashes, word_places
 from wardlight.llm.scratch import Scratch
 from wardlight.llm.shared_keys import shared_keys
@@ -36,13 +36,6 @@ def test_dropping_documents_keeps_the_others_with_their_columns_in_order(spark):
     assert sorted(rows_of(left)) == [("a", 0, "extra"), ("c", 2, "extra")]
 
 
-def test_the_bitmap_lets_all_wanted_rows_through_and_few_others(spark):
-    wanted = spark.range(-5000, 5000, 10).select(F.col("id").cast("int"))
-    passed = {row[0] for row in rows_of(likely_among(spark.range(-5000, 5000), wanted, "id"))}
-    assert passed >= set(range(-5000, 5000, 10))
-    assert len(passed) < 1010
-
-
 def test_scratch_space_is_removed_after_a_failure_and_nothing_beside_it(spark):
     shared = Path(spark.conf.get("spark.checkpoint.dir"))
     before = set(shared.iterdir())

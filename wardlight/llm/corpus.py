@@ -7,7 +7,6 @@ from wardlight.operators.joins import broadcast_if_small
 from wardlight.sources.folders import materialize
 
 WORD = r"[^\x20\x09-\x0D]+"
-_FILTER_WORD_BITS = 20
 
 
 def text_or_empty() -> Column:
@@ -53,23 +52,5 @@ def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     return _in_order_of(docs, docs.join(ids, "doc_id", "left_anti"))
 
 
-def likely_among(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """The rows whose integer `key` is in `wanted`, and some others, found without shuffling them.
-
-    This thins texts ahead of a join. The filter is a bitmap of at most 2**20 words whatever the
-    number of keys, and merely lets more rows through as it fills.
-    """
-    hashed = F.xxhash64(F.col(key).cast("long"))
-    word = F.shiftrightunsigned(hashed, 64 - _FILTER_WORD_BITS)
-    bitmap = wanted.groupBy(word.alias("word")).agg(F.bit_or(bit_of(hashed)).alias("bits"))
-    is_set = (word == bitmap["word"]) & (bit_of(hashed).bitwiseAND(bitmap["bits"]) != 0)
-    return rows.join(F.broadcast(bitmap), is_set, "left_semi")
-
-
-def bit_of(number: Column) -> Column:
-    """A 64-bit word with only bit `number` modulo 64 set."""
-    return F.call_function("shiftleft", F.lit(1).cast("long"), number.bitwiseAND(63).cast("int"))
-
-
 def _in_order_of(template: DataFrame, rows: DataFrame) -> DataFrame:
     return rows.select(*(f"`{name.replace('`', '``')}`" for name in template.columns))

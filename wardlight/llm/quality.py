@@ -15,8 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlight.llm.arrays import Ragged
-from wardlight.llm.corpus import likely_among
 from wardlight.llm.text_statistics import STATISTICS, text_statistics
+from wardlight.operators.joins import likely_among
 from wardlight.sources.folders import materialize
 
 KEEP_FROM = 0.7

@@ -21,11 +21,11 @@ from pyspark.sql import functions as F
 
 from wardlight.llm.anchors import Anchoring
 from wardlight.llm.arrays import Ragged, chunks, ranges, true_runs, whole
-from wardlight.llm.corpus import document_bytes, likely_among, total
+from wardlight.llm.corpus import document_bytes, total
 from wardlight.llm.scratch import Scratch
 from wardlight.llm.shared_keys import KEYS_PER_TASK, shared_keys
 from wardlight.llm.suffix_array import adjacent_prefixes, suffix_array
-from wardlight.operators.joins import broadcast_if_small
+from wardlight.operators.joins import broadcast_if_small, likely_among
 from wardlight.sources.folders import materialize
 
 MIN_BYTES = 200
