@@ -37,12 +37,7 @@ REPORTS = _functions(
 COMMANDS = REPORTS | _functions(jobs, streaming, without=[streaming.read_feed])
 # The reports whose source can be narrowed by the dashboard-wide filters.
 _FILTERABLE = _functions(
-    kpis,
-    campaigns,
-    scoring,
-    measures,
-    dashboard,
-    without=[kpis.filtered_executive_summary, scoring.tier_history_backfill],
+    kpis, campaigns, scoring, measures, dashboard, without=[kpis.filtered_executive_summary]
 )
 
 _WRITERS = {"parquet": store, "csv": write_csv}

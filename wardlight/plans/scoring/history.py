@@ -33,12 +33,13 @@ def tier_history_backfill(
 
     The population, the windows, the frequency cap and the scales all belong to that date alone.
     """
-    features = materialize(_month_end_features(open_star(spark, source), calendar))
+    star = open_star(spark, source)
+    features = materialize(_month_end_features(star.unfiltered(), calendar))
     scales_per_month = features.groupBy("as_of_date").agg(*scales())
     scored = apply_scales(features.join(F.broadcast(scales_per_month), "as_of_date"), F.col)
 
     keys = ["as_of_date", "engagement_tier"]
-    tiered = scored.dropna(subset=["days_since_last_active"]).select(
+    tiered = star.restrict(scored.dropna(subset=["days_since_last_active"])).select(
         *keys,
         F.lit(1).alias("patients"),
         F.rint(F.col("engagement_score") * 10).cast("long").alias("score_tenths"),
@@ -64,6 +65,7 @@ def _month_end_features(star: Star, calendar: Calendar) -> DataFrame:
     return (
         _monthly_changes(star, calendar)
         .select(
+            "patient_id",
             "enrolled",
             as_of.alias("as_of_date"),
             F.datediff(as_of, last_seen).alias("days_since_last_active"),
