@@ -66,7 +66,7 @@ def test_rows_are_broadcast_only_if_they_fit(spark, monkeypatch, max_bytes, is_b
 @pytest.mark.parametrize("max_bytes", [100_000, 0])
 def test_look_up_is_a_left_join_on_either_path(spark, monkeypatch, max_bytes):
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", max_bytes)
-    monkeypatch.setattr(joins, "HOT_KEYS", 3)
+    monkeypatch.setattr(joins, "HOT_KEYS", 5)
     keys = ["hot"] * 50 + [None] * 40 + ["hot unknown"] * 30 + [f"k{n}" for n in range(20)]
     values = {"hot": -1, "unused": -2} | {f"k{n}": n for n in range(10)}
     rows = frame_of(spark, "k string", [(key,) for key in keys])

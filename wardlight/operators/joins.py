@@ -35,15 +35,16 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
 def look_up(rows: DataFrame, lookup: DataFrame, on: Sequence[str]) -> DataFrame:
     """Left-join rows that cannot be aggregated first with a `lookup` that has one row per key.
 
-    A small lookup is broadcast. Of a large one, only the entries for the `HOT_KEYS` most frequent
-    keys are, so the rows of those keys stay where they are and just the rest is shuffled. Both
-    frames are read more than once and should be stored or cheap to compute.
+    A small lookup is broadcast. Of a large one, only the entries of hot keys are, so their rows stay
+    where they are and just the rest is shuffled. A key is hot if it has at least one row in
+    `HOT_KEYS`, so there are no more than that many. Both frames are read more than once and should
+    be stored or cheap to compute.
     """
     on = list(on)
     if _is_small(lookup):
         return rows.join(F.broadcast(lookup), on, "left")
-    by_frequency = rows.groupBy(*on).count().orderBy(F.desc("count"))
-    hot = F.broadcast(materialize(by_frequency.limit(HOT_KEYS).select(*on)))
+    frequent = rows.groupBy(*on).count().where(F.col("count") >= rows.count() / HOT_KEYS)
+    hot = F.broadcast(materialize(frequent.select(*on)))
     hot_entries = F.broadcast(lookup.join(hot, on, "left_semi"))
     in_place = join_null_safe(rows, hot, on, "left_semi").join(hot_entries, on, "left")
     shuffled = join_null_safe(rows, hot, on, "left_anti").join(lookup, on, "left")
