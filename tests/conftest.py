@@ -1,6 +1,7 @@
 """A Spark session for each test module, and a few sets of tables for the whole run."""
 
 from collections.abc import Iterator
+from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
@@ -29,15 +30,19 @@ def spark_settings() -> dict[str, str]:
 def spark(
     tmp_path_factory: pytest.TempPathFactory, spark_settings: dict[str, str]
 ) -> Iterator[SparkSession]:
+    yield from local_session(tmp_path_factory.mktemp("checkpoints"), spark_settings)
+
+
+def local_session(checkpoints: Path, settings: dict[str, str]) -> Iterator[SparkSession]:
     session = build_session(
         {
             "spark.master": "local[*]",
-            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
+            "spark.checkpoint.dir": str(checkpoints),
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
             **_QUICK_ON_SMALL_TABLES,
-            **spark_settings,
+            **settings,
         }
     )
     session.sparkContext.setLogLevel("ERROR")
