@@ -19,7 +19,9 @@ from wardlight.llm.arrays import Ragged, chunks, run_starts
 
 KEYS_PER_TASK = 1 << 21
 
-# A key's `holder` is the number of its only text in the block, or minus its count there.
+# In questions and answers, a key's holder is the number of its only text in the block, or minus its
+# count there. Answers add each key's count in the corpus. A roster has every holder of the keys that
+# recur within the block, and each text's id and count of keys.
 _MAX_HOLDER = np.iinfo(np.int16).max
 _PACKED = ("high_bits", "low_bits", "holders", "counts", "text_ids")
 _MESSAGES = "shard long, block long, " + ", ".join(f"{name} binary" for name in _PACKED)
@@ -72,27 +74,26 @@ def _blocks(
 
 
 def _post(text_ids: np.ndarray, block: Ragged, shards: int) -> pa.Table:
-    order = np.argsort(block.values)
-    keys, holders = block.values[order], block.rows().astype(np.int16)[order]
-    firsts = run_starts(keys)
-    counts = np.diff(firsts, append=len(keys))
-
-    recurs = np.repeat(counts > 1, counts)
-    roster = _messages(
-        [~abs(int(text_ids[0]) >> 1)],
-        text_ids[:1],
-        Ragged.of_lengths(keys[recurs], [recurs.sum()]),
-        holders[recurs],
-        counts=[block.lengths.tobytes()],
-        text_ids=[text_ids.tobytes()],
-    )
-
-    keys, holders = keys[firsts], holders[firsts]
-    holders[counts > 1] = -np.minimum(counts[counts > 1], _MAX_HOLDER)
-    shard = ((keys >> 32) * np.uint64(shards) >> 32).view(np.int64)
-    cuts = run_starts(shard)
-    by_shard = Ragged(keys, np.append(cuts, len(keys)))
-    questions = _messages(shard[cuts], np.full(len(cuts), text_ids[0]), by_shard, holders)
+    """The block's roster, under a shard number that no key has, and its questions."""
+    holders = np.repeat(np.arange(len(block), dtype=np.int16), block.lengths)
+    holders, keys = holders[np.argsort(block.values)], np.sort(block.values)
+    is_first = np.ones(len(keys) + 1, bool)
+    is_first[1:-1] = keys[1:] != keys[:-1]
+    is_first, recurs = is_first[:-1], ~(is_first[:-1] & is_first[1:])
+
+    recurring = Ragged.of_lengths(keys[recurs], [recurs.sum()])
+    per_text = {"counts": [block.lengths.tobytes()], "text_ids": [text_ids.tobytes()]}
+    name = text_ids[:1]
+    roster = _messages(~abs(name >> 1), name, recurring, holders[recurs], **per_text)
+
+    counts = np.diff(run_starts(recurring.values), append=len(recurring.values))
+    holders[is_first & recurs] = -np.minimum(counts, _MAX_HOLDER)
+    keys, holders = keys[is_first], holders[is_first]
+    least_keys = np.arange(shards, dtype=np.uint64) * np.uint64((2**64 - 1) // shards)
+    lengths = np.diff(np.searchsorted(keys, least_keys), append=len(keys))
+    asked = np.flatnonzero(lengths)
+    by_shard = Ragged.of_lengths(keys, lengths[asked])
+    questions = _messages(asked, name.repeat(len(asked)), by_shard, holders)
     return pa.concat_tables([roster, questions])
 
 
