@@ -201,9 +201,11 @@ class _SelfJoin:
         n_tokens = F.size("tokens")
         prefix = F.slice("tokens", 1, (n_tokens - self._least_overlap("size") + 1).cast("int"))
         rank = F.shiftleft("size", 32).bitwiseOR(F.shiftrightunsigned(F.xxhash64("doc_id"), 32))
-        postings = self.sets.where(F.col("tokens").isNotNull()).select(
-            *("doc_id", "size", rank.alias("rank"), n_tokens.alias("n_tokens")),
-            F.posexplode(prefix).alias("place", "token"),
+        postings = self.scratch.store(
+            self.sets.where(F.col("tokens").isNotNull()).select(
+                *("doc_id", "size", rank.alias("rank"), n_tokens.alias("n_tokens")),
+                F.posexplode(prefix).alias("place", "token"),
+            )
         )
         leaders = postings.groupBy("token").agg(F.min("rank").alias("group"), _count())
         leaders = self.scratch.store(leaders.where("n > 1").drop("n"))
