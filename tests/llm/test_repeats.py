@@ -7,11 +7,13 @@ from collections import Counter
 from itertools import groupby, pairwise
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.support import as_tuples, by_id, document_rows, documents, prose
+from wardlight.llm.anchors import Anchoring
 from wardlight.llm.repeats import remove_repeats
 from wardlight.llm.reports import read_table, repeated_passage_report
 from wardlight.llm.suffix_array import adjacent_prefixes, smaller_than_successor, suffix_array
@@ -52,6 +54,11 @@ def test_suffixes_are_sorted_and_their_common_prefixes_measured(raw, depth):
     assert smaller_than_successor(data).tolist() == smaller
 
 
+def test_the_keys_of_pieces_fill_all_shards_evenly():
+    keys = Anchoring(window=200, width=50, seed=0).keys(pa.array([prose(50_000, seed=1)])).values
+    assert np.bincount((keys >> 61).astype(int)) == pytest.approx([len(keys) / 8] * 8, rel=0.2)
+
+
 def test_passages_go_from_200_bytes_on_and_never_across_documents(spark):
     passage, short, cut = (prose(80, seed).encode("ascii", "ignore").decode() for seed in (1, 2, 3))
     texts = [

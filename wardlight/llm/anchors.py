@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 
 from wardlight.llm.arrays import Ragged, run_starts
-from wardlight.llm.fingerprints import window_hashes
+from wardlight.llm.fingerprints import scramble, window_hashes
 
 _WINDOWS_AT_ONCE = 1 << 15
 _LOW_BITS = np.uint64(0xFFFFFFFF)
@@ -64,7 +64,10 @@ class Anchoring:
         return Pieces(rows[heads], starts[heads], ends[tails], keys[heads], tails > heads)
 
     def _anchor_runs(self, data: np.ndarray) -> list[np.ndarray]:
-        """For each run of windows with one anchor: its first window, the anchor and its hash."""
+        """For each run of windows with one anchor: its first window, the anchor and its key.
+
+        Least hashes crowd near zero, so they are scrambled to give evenly spread keys.
+        """
         found = []
         for offset in range(0, len(data) + 1, _WINDOWS_AT_ONCE):
             stretch = data[offset : offset + _WINDOWS_AT_ONCE + self.window - 1]
@@ -76,7 +79,7 @@ class Anchoring:
             found.append((firsts + offset, anchors + offset, hashes[anchors]))
         firsts, anchors, keys = map(np.concatenate, zip(*found, strict=True))
         is_new = run_starts(anchors)
-        return [firsts[is_new], anchors[is_new], keys[is_new]]
+        return [firsts[is_new], anchors[is_new], scramble(keys[is_new])]
 
 
 def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
