@@ -16,7 +16,7 @@ from tests.llm.support import by_id, document_rows, documents
 from tests.support import frame_of, rows_of
 from wardlight.llm.arrays import Ragged
 from wardlight.llm.components import smallest_reachable
-from wardlight.llm.corpus import WORD, unique_documents, without
+from wardlight.llm.corpus import WORD, bounded_sample, unique_documents, without
 from wardlight.llm.fingerprints import word_hashes, word_places
 from wardlight.llm.scratch import Scratch
 from wardlight.llm.shared_keys import shared_keys
@@ -36,6 +36,13 @@ def test_dropping_documents_keeps_the_others_with_their_columns_in_order(spark):
     assert sorted(rows_of(left)) == [("a", 0, "extra"), ("c", 2, "extra")]
 
 
+def test_a_sample_is_bounded_distinct_and_the_same_in_any_layout(spark):
+    rows = spark.range(3000).select(F.greatest("id", F.lit(1000)).alias("id"))
+    sample = rows_of(bounded_sample(rows, 50, seed=1))
+    assert len(set(sample)) == 50
+    assert rows_of(bounded_sample(rows.repartition(7), 50, seed=1)) == sample
+
+
 def test_scratch_space_is_removed_after_a_failure_and_nothing_beside_it(spark):
     shared = Path(spark.conf.get("spark.checkpoint.dir"))
     before = set(shared.iterdir())

@@ -1,4 +1,4 @@
-"""Selecting documents by id while moving as little text as possible."""
+"""Selecting documents while moving as little text as possible."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -52,5 +52,15 @@ def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     return _in_order_of(docs, docs.join(ids, "doc_id", "left_anti"))
 
 
+def bounded_sample(rows: DataFrame, count: int, seed: int) -> DataFrame:
+    """At most `count` distinct rows, drawn by a hash of all their columns.
+
+    Rows are thinned to about twice that many first, or each task would hand in `count` of its own.
+    """
+    ticket = F.xxhash64(F.lit(seed), *rows.columns)
+    thinned = rows.where(F.pmod(ticket, max(rows.count(), 1)) < 2 * count)
+    return thinned.distinct().orderBy(ticket).limit(count)
+
+
 def _in_order_of(template: DataFrame, rows: DataFrame) -> DataFrame:
     return rows.select(*(f"`{name.replace('`', '``')}`" for name in template.columns))

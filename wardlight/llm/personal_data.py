@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlight.llm.arrays import chunk_slices
+from wardlight.llm.corpus import bounded_sample
 from wardlight.llm.planted_entities import Example, planted_examples
 from wardlight.llm.semi_crf import Labelled, Segments, SemiCrf
 from wardlight.llm.span_features import N_FEATURES, TRIGGER, Tokens, stretches
@@ -98,9 +99,9 @@ def train_tagger(
     of at most as many `annotated` sentences (`text`, `spans`) if there are any."""
     examples = planted_examples(docs, max_examples, seed)
     if annotated is not None:
-        sentences = annotated.select("text", "spans").dropna()
-        sample = sentences.orderBy(F.xxhash64(F.lit(seed), "text")).limit(max_examples).collect()
-        examples += [(text, [(s.kind, s.start, s.end) for s in spans]) for text, spans in sample]
+        sample = bounded_sample(annotated.select("text", "spans").dropna(), max_examples, seed)
+        for text, spans in sample.collect():
+            examples.append((text, [(span.kind, span.start, span.end) for span in spans]))
     return EntityTagger.fit(examples, seed)
 
 

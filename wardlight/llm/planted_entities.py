@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardlight.llm.corpus import bounded_sample, text_or_empty
 from wardlight.llm.span_features import STREET_WORDS, TITLES, TRIGGER
 
 # A text, and its entities as kind, start and exclusive end.
@@ -77,12 +78,11 @@ _SNIPPET_CHARS = 300
 
 def planted_examples(docs: DataFrame, count: int, seed: int) -> list[Example]:
     """`count` examples whose prose comes from a seeded sample of as many snippets."""
-    texts = docs.select("text").where(F.col("text").isNotNull())
-    ticket = F.xxhash64(F.lit(seed), "text")
-    start = 1 + F.pmod(ticket, F.greatest(F.length("text") - _SNIPPET_CHARS, F.lit(1)))
-    snippet = F.substring("text", start.cast("int"), _SNIPPET_CHARS)
-    sample = texts.select(ticket.alias("ticket"), snippet).orderBy("ticket").limit(count)
-    return examples_in([row[1] for row in sample.collect()], count, seed)
+    texts = docs.select(text_or_empty().alias("text"))
+    start = 1 + F.pmod(F.xxhash64("text"), F.greatest(F.length("text") - _SNIPPET_CHARS, F.lit(1)))
+    snippets = texts.select(F.substring("text", start.cast("int"), _SNIPPET_CHARS).alias("snippet"))
+    sample = bounded_sample(snippets, count, seed).collect()
+    return examples_in([row.snippet for row in sample], count, seed)
 
 
 def examples_in(snippets: Sequence[str], count: int, seed: int) -> list[Example]:
