@@ -23,7 +23,8 @@ N_FEATURES = 1 << 17
 TITLES = ("Mr", "Mrs", "Ms", "Mx", "Dr", "Prof")
 STREET_WORDS = ("Street", "Avenue", "Road", "Lane", "Drive", "Boulevard", "Court", "Ave", "Rd")
 
-TRIGGER = rf"[0-9@]+|[\[(](?:at|AT)[\])]|(?:{'|'.join(TITLES)})\.? "
+# The look-ahead rules out most places with one test instead of one per alternative.
+TRIGGER = rf"(?=[0-9@\[(A-Z])(?:[0-9@]+|[\[(](?:at|AT)[\])]|(?:{'|'.join(TITLES)})\.? )"
 _TRIGGER = re.compile(TRIGGER)
 _TOKEN = re.compile(r"[\[(](?:at|AT|dot|DOT|\.)[\])]|[0-9]+|[^\W\d_]+|\S")
 _EDGE = "\0"
