@@ -20,7 +20,6 @@ from wardlight.sources.folders import materialize
 from wardlight.sources.literals import literal_rows
 
 _STRATA_PER_DOUBLING = 4
-_BUCKETS_PER_LOG_ODDS = 1024
 _NEARLY_CERTAIN = 1e-12
 
 
@@ -155,7 +154,7 @@ def _allocate(sources: DataFrame) -> DataFrame:
     strata = F.zip_with("strata", sizes, lambda stratum, n: stratum.withField("sample_size", n))
     return sources.select(
         "source_size", "target", whole_copies.alias("whole_copies"), F.inline(strata)
-    ).drop("band", "documents")
+    ).drop("band")
 
 
 def _ticket(seed: int) -> Column:
@@ -174,14 +173,16 @@ def _ticket(seed: int) -> Column:
 def _last_drawn(sized: DataFrame, strata: DataFrame, seed: int) -> DataFrame:
     """Per stratum with a sample, the `last_ticket` in it.
 
-    No stratum is sorted. Counting tickets in narrow buckets of rank finds the bucket in which the
-    sample ends, which holds at most about one ticket in 4,000, and only that one is put in order.
+    No stratum is sorted. Counting tickets in buckets of rank finds the bucket in which the sample
+    ends, and only that one is put in order. At most a quarter of all ranks lie within any one unit,
+    so of n tickets a bucket holds at most about the square root.
     """
+    bucket = F.floor(F.col("ticket.rank") * F.sqrt("documents") / 4)
     tickets = (
         look_up(sized, strata, ["stratum"])
         .where("sample_size > 0")
-        .select("stratum", "sample_size", _ticket(seed).alias("ticket"))
-        .withColumn("bucket", F.floor(F.col("ticket.rank") * _BUCKETS_PER_LOG_ODDS))
+        .withColumn("ticket", _ticket(seed))
+        .select("stratum", "sample_size", "ticket", bucket.alias("bucket"))
     )
     so_far = F.sum("count").over(Window.partitionBy("stratum").orderBy("bucket"))
     last_buckets = (
