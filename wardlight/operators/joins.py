@@ -35,8 +35,8 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
 def look_up(rows: DataFrame, lookup: DataFrame, on: Sequence[str]) -> DataFrame:
     """Left-join rows that cannot be aggregated first with a `lookup` that has one row per key.
 
-    A small lookup is broadcast. Of a large one, only the entries of hot keys are, so their rows stay
-    where they are and just the rest is shuffled. A key is hot if it has at least one row in
+    A small lookup is broadcast. Of a large one, only the entries of hot keys are, so their rows
+    stay where they are and just the rest is shuffled. A key is hot if it has at least one row in
     `HOT_KEYS`, so there are no more than that many. Both frames are read more than once and should
     be stored or cheap to compute.
     """
