@@ -38,7 +38,9 @@ class Rule:
             return F.array_compact(F.zip_with(matches, _running(steps, operator.add), span))
 
         found = bind(F.regexp_extract_all(text, pattern, 0), locate)
-        return F.when(F.lit(where) & text.rlike(self.pattern), found).otherwise(F.array())
+        # A null condition would not spare the search that follows it; only a false one does.
+        is_wanted = F.coalesce(F.lit(where), F.lit(False))
+        return F.when(is_wanted & text.rlike(self.pattern), found).otherwise(F.array())
 
 
 def bind(value: Column, body: Callable[[Column], Column]) -> Column:
