@@ -62,3 +62,8 @@ def assert_report_matches_sql(spark: SparkSession, report, folder: str) -> None:
         expected, frame = connection.sql(SQL[report.__name__]), report(spark, folder)
         assert frame.columns == expected.columns
         assert_same_rows(rows_of(frame), expected.fetchall())
+
+
+def with_invalid_bytes(docs: DataFrame) -> DataFrame:
+    """Each text corrupted on purpose, by a leading byte that is not UTF-8."""
+    return docs.withColumn("text", F.concat(F.unhex(F.lit("C3")).cast("string"), "text"))

@@ -5,7 +5,14 @@ import random
 import numpy as np
 import pytest
 
-from tests.llm.support import by_id, document_rows, documents, prose, with_clashing_columns
+from tests.llm.support import (
+    by_id,
+    document_rows,
+    documents,
+    prose,
+    with_clashing_columns,
+    with_invalid_bytes,
+)
 from tests.support import frame_of, rows_of
 from wardlight.llm import qgram_search
 from wardlight.llm.decontamination import Contamination, benchmark_matches, contamination_report
@@ -95,6 +102,11 @@ def test_reformatted_edited_and_partial_quotes_count_but_not_a_shared_phrase(spa
     assert rows[0][1][start:end] == ITEM.upper().replace(" ", ",\n").rstrip("?")
 
 
+def test_invalid_bytes_hide_no_match(spark):
+    docs, benchmark = map(with_invalid_bytes, (documents(spark, [ITEM]), items(spark, [(1, ITEM)])))
+    assert by_id(benchmark_matches(docs, benchmark), "edits") == {0: 0}
+
+
 def test_empty_tables(spark):
     assert contamination_report(documents(spark, []), items(spark, [(1, ITEM)])).count() == 0
     report = contamination_report(documents(spark, [ITEM]), items(spark, []))

@@ -7,7 +7,7 @@ import re
 import numpy as np
 import pytest
 
-from tests.llm.support import as_tuples, by_id, document_rows, documents, prose
+from tests.llm.support import as_tuples, by_id, document_rows, documents, prose, with_invalid_bytes
 from tests.support import frame_of, physical_plan, rows_of
 from wardlight.llm.personal_data import EntityTagger, find_personal_data, train_tagger
 from wardlight.llm.planted_entities import examples_in
@@ -143,6 +143,11 @@ def test_every_row_gets_its_own_result(spark, tagger):
     assert find_personal_data(documents(spark, []), tagger).count() == 0
 
 
+def test_invalid_bytes_do_not_shift_the_mask(spark, tagger):
+    docs = with_invalid_bytes(documents(spark, [" at 10.1.2.3."]))
+    assert by_id(find_personal_data(docs, tagger), "masked") == {0: "\ufffd at <ip>."}
+
+
 def test_annotated_sentences_teach_a_new_kind_even_without_a_corpus(spark):
     span = {"kind": "record", "start": 4, "end": 14}
     rows = [(f"see MRN/{100_000 + 137 * n} today", [span]) for n in range(60)] + [(None, None)]

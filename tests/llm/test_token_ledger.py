@@ -8,7 +8,7 @@ import sentencepiece
 import tokenizers
 from pyspark.sql import functions as F
 
-from tests.llm.support import by_id, document_rows, documents, prose
+from tests.llm.support import by_id, document_rows, documents, prose, with_invalid_bytes
 from tests.support import file_times, rows_of
 from wardlight.llm import token_ledger
 from wardlight.llm.reports import read_table, token_totals
@@ -59,6 +59,11 @@ def test_a_million_blanks_in_a_row_are_counted_exactly(spark, plain_count):
     assert by_id(counts, "n_tokens") == {0: plain_count(text)}
 
 
+def test_invalid_bytes_count_as_replacement_characters(spark, plain_count):
+    counts = count_tokens(with_invalid_bytes(documents(spark, [" ok"])), Tokenizer.load())
+    assert by_id(counts, "n_tokens") == {0: plain_count("\ufffd ok")}
+
+
 def test_totals_equal_a_rebuild_after_every_change(spark, tmp_path, plain_count, monkeypatch):
     monkeypatch.setattr(token_ledger, "BATCHES_PER_SNAPSHOT", 2)
     blank = (3, None, None, None)

@@ -53,7 +53,7 @@ def benchmark_matches(
     are ignored, and an empty table on either side gives no rows.
     """
     texts = unique_documents(docs.select("doc_id", "text")).select(
-        F.col("doc_id").cast("long"), text_or_empty().alias("text")
+        F.col("doc_id").cast("long"), F.make_valid_utf8(text_or_empty()).alias("text")
     )
     passages = materialize(_passages(benchmark, rule))
     n_blocks = -(-passages.count() // rule.passages_per_block)
@@ -104,7 +104,7 @@ def _passages(benchmark: DataFrame, rule: Contamination) -> DataFrame:
     def passages(texts: pa.Array) -> pa.Array:
         return pa.array(map(cut, texts.to_pylist()), pa.list_(pa.string()))
 
-    each = F.explode(passages(text_or_empty())).alias("text")
+    each = F.explode(passages(F.make_valid_utf8(text_or_empty()))).alias("text")
     return (
         benchmark.select(F.col("item_id").cast("long"), each)
         .distinct()

@@ -152,15 +152,15 @@ class ExactIndex:
 
     def groups(self) -> DataFrame:
         """The result of `exact_duplicates` for the indexed documents."""
-        verdict = ["keep_id", "group_size", "text_sha256"]
+        outcome = ["keep_id", "group_size", "text_sha256"]
         resolved = None
         for entries in reversed(self.levels):
             final = entries.withColumnsRenamed({"doc_id": "keep_id", "copies": "group_size"})
-            final = final.where("pages = 1").select("members", *verdict)
+            final = final.where("pages = 1").select("members", *outcome)
             if resolved is not None:
                 merged = entries.where("pages > 1").select("doc_id", "members")
                 final = final.unionByName(merged.join(resolved, "doc_id").drop("doc_id"))
-            resolved = final.select(F.explode("members").alias("doc_id"), *verdict)
+            resolved = final.select(F.explode("members").alias("doc_id"), *outcome)
         kept = (F.col("doc_id") == F.col("keep_id")).alias("kept")
         return resolved.select("doc_id", "keep_id", "group_size", kept, "text_sha256")
 

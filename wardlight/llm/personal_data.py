@@ -114,9 +114,10 @@ def find_personal_data(docs: DataFrame, tagger: EntityTagger) -> DataFrame:
     """
     kinds = list(dict.fromkeys([*(rule.kind for rule in PATTERN_RULES), *tagger.kinds]))
     text, suspect = F.col("text"), F.col("suspect")
+    valid, has_trigger = F.make_valid_utf8(text), text.rlike(TRIGGER)
     matched = F.concat(*(rule.spans(suspect) for rule in PATTERN_RULES))
     return (
-        docs.select("doc_id", "text", F.when(text.rlike(TRIGGER), text).alias("suspect"))
+        docs.select("doc_id", valid.alias("text"), F.when(has_trigger, valid).alias("suspect"))
         .withColumns({"pattern_spans": in_order(matched, kinds), "tagged": tagger.spans(suspect)})
         .withColumn("spans", in_order(F.concat("pattern_spans", "tagged"), kinds))
         .select("doc_id", "pattern_spans", "spans", masked(text, F.col("spans")).alias("masked"))

@@ -19,9 +19,9 @@ from wardlight.llm.arrays import Ragged, chunks, run_starts
 
 KEYS_PER_TASK = 1 << 21
 
-# In questions and answers, a key's holder is the number of its only text in the block, or minus its
-# count there. Answers add each key's count in the corpus. A roster has every holder of the keys that
-# recur within the block, and each text's id and count of keys.
+# In questions and answers, a key's holder is the number of its only text in the block, or minus
+# its count there. Answers add each key's count in the corpus. A roster has every holder of the keys
+# that recur within the block, and each text's id and count of keys.
 _MAX_HOLDER = np.iinfo(np.int16).max
 _PACKED = ("high_bits", "low_bits", "holders", "counts", "text_ids")
 _MESSAGES = "shard long, block long, " + ", ".join(f"{name} binary" for name in _PACKED)

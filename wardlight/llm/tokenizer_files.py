@@ -60,7 +60,7 @@ class Tokenizer:
             for texts in batches:
                 yield pa.array((count(text.as_py() or "") for text in texts), pa.int64())
 
-        return count_tokens(text)
+        return count_tokens(F.make_valid_utf8(text))
 
 
 def _rank_counter(content: bytes) -> Counter:
