@@ -54,9 +54,11 @@ def test_the_sample_has_a_fixed_size_and_chances_in_proportion_to_size(spark):
     docs = spark.range(40_000).selectExpr("id AS doc_id", text, "'a' AS source")
     draws = [by_id(mix_sources(docs, Mix([1], 0.5, seed=seed)), "taken") for seed in (1, 2)]
     assert draws[0] != draws[1]
+    mean_size_drawn = (32**2 + 38**2) / (32 + 38)
     for draw in draws:
         taken = Counter(draw.values())
-        assert taken[32] + taken[38] == 20_000
+        assert taken[32] + taken[38] == round(700_000 / mean_size_drawn)
+        assert sum(draw.values()) == pytest.approx(700_000, rel=0.002)
         assert taken[38] / taken[32] == pytest.approx(38 / 32, rel=0.04)
 
 

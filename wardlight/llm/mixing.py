@@ -2,7 +2,8 @@
 
 A source's target, in words, is met first by whole copies of all its documents. The remainder is a
 sample. So that it comes out at the right number of words although its number of documents is fixed,
-it is stratified by length, and within a stratum a document's chance is in proportion to its size.
+it is stratified by length. Within a stratum a document's chance is in proportion to its size, and
+flatter where that could exceed 1.
 Documents are ranked by random odds divided by their inclusion odds, and the lowest are taken.
 """
 
@@ -20,6 +21,7 @@ from wardlight.sources.folders import materialize
 from wardlight.sources.literals import literal_rows
 
 _STRATA_PER_DOUBLING = 4
+_SIZE_SPREAD = 2 ** (1 / _STRATA_PER_DOUBLING) - 1
 _NEARLY_CERTAIN = 1e-12
 
 
@@ -87,10 +89,16 @@ def _sized(docs: DataFrame) -> DataFrame:
 
 def _plan(sized: DataFrame, mix: Mix) -> DataFrame:
     """Per stratum, all that is needed to decide on one of its documents without seeing others."""
-    stratum = F.struct("band", "stratum", "documents", "words")
+    stratum = F.struct("band", "stratum", "documents", "words", "surplus_words")
+    # What favouring larger documents adds to the words drawn, for each whole stratum sampled.
+    surplus_words = F.zeroifnull(F.try_divide(F.count("*") * F.var_pop("size"), F.avg("size")))
     sources = materialize(
         sized.groupBy("source", "band", "stratum")
-        .agg(F.count("*").alias("documents"), F.sum("size").alias("words"))
+        .agg(
+            F.count("*").alias("documents"),
+            F.sum("size").alias("words"),
+            F.round(surplus_words, 3).alias("surplus_words"),
+        )
         .groupBy("source")
         .agg(
             F.sum("words").alias("source_size"),
@@ -134,11 +142,17 @@ def _allocate(sources: DataFrame) -> DataFrame:
     """
 
     def next_stratum(state: Column, stratum: Column) -> Column:
-        share = F.coalesce(F.try_divide(state["wanted"], state["available"]), F.lit(0.0))
-        share = F.least(F.greatest(share, F.lit(0.0)), F.lit(1.0))
-        sample_size = F.round(share * stratum["documents"])
+        words, surplus = stratum["words"], stratum["surplus_words"]
+        goal = words * F.try_divide(state["wanted"], state["available"])
+        fraction = F.greatest(
+            F.try_divide(goal, words + surplus),
+            F.try_divide(goal - surplus / _SIZE_SPREAD, words - surplus / _SIZE_SPREAD),
+            F.lit(0.0),
+        )
+        sample_size = F.round(F.least(fraction, F.lit(1.0)) * stratum["documents"])
+        drawn = sample_size / stratum["documents"]
         return progress(
-            state["wanted"] - sample_size * stratum["words"] / stratum["documents"],
+            state["wanted"] - drawn * words - _tilt(drawn) * surplus,
             state["available"] - stratum["words"],
             F.concat(state["sizes"], F.array(sample_size.cast("long"))),
         )
@@ -157,6 +171,11 @@ def _allocate(sources: DataFrame) -> DataFrame:
     ).drop("band")
 
 
+def _tilt(fraction: Column) -> Column:
+    """How fast a chance rises with relative size, when that `fraction` of a stratum is drawn."""
+    return F.least(fraction, (1 - fraction) / _SIZE_SPREAD)
+
+
 def _ticket(seed: int) -> Column:
     """The logarithm of random odds over inclusion odds, and the id to break ties."""
 
@@ -165,7 +184,9 @@ def _ticket(seed: int) -> Column:
 
     number = F.xxhash64(F.lit(seed), F.col("doc_id").cast("long"))
     uniform = (F.shiftrightunsigned(number, 12) + 0.5) / 2.0**52
-    inclusion = F.try_divide(F.col("sample_size") * F.col("size"), "words")
+    fraction = F.col("sample_size") / F.col("documents")
+    relative_size = F.try_divide(F.col("size") * F.col("documents"), "words")
+    inclusion = fraction + _tilt(fraction) * (relative_size - 1)
     rank = log_odds(uniform) - log_odds(F.least(inclusion, F.lit(1 - _NEARLY_CERTAIN)))
     return F.struct(rank.alias("rank"), "doc_id")
 
