@@ -4,6 +4,7 @@ from collections import Counter
 from datetime import date, timedelta
 from itertools import accumulate
 from random import Random
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
@@ -63,9 +64,10 @@ def test_rows_are_broadcast_only_if_they_fit(spark, monkeypatch, max_bytes, is_b
     assert joined.count() == 10
 
 
-@pytest.mark.parametrize("max_bytes", [100_000, 0])
-def test_look_up_is_a_left_join_on_either_path(spark, monkeypatch, max_bytes):
+@pytest.mark.parametrize(("max_bytes", "max_hot_bytes"), [(100_000, 0), (0, 100_000), (0, 0)])
+def test_look_up_is_a_left_join_on_every_path(spark, monkeypatch, max_bytes, max_hot_bytes):
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", max_bytes)
+    monkeypatch.setattr(joins, "MAX_HOT_BYTES", max_hot_bytes)
     monkeypatch.setattr(joins, "HOT_KEYS", 5)
     keys = ["hot"] * 50 + [None] * 40 + ["hot unknown"] * 30 + [f"k{n}" for n in range(20)]
     values = {"hot": -1, "unused": -2} | {f"k{n}": n for n in range(10)}
@@ -75,6 +77,16 @@ def test_look_up_is_a_left_join_on_either_path(spark, monkeypatch, max_bytes):
     assert_same_rows(rows_of(joined), [(key, values.get(key)) for key in keys])
 
 
+def test_a_hot_key_whose_entry_is_too_wide_to_broadcast_is_spread_over_tasks(spark, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 1000)
+    monkeypatch.setattr(joins, "MAX_HOT_BYTES", 1000)
+    rows = spark.range(4000, numPartitions=1).withColumn("k", F.least("id", F.lit(1)).cast("int"))
+    joined = look_up(rows, frame_of(spark, "k long, v string", [(1, "x" * 2000)]), ["k"])
+    per_task = joined.groupBy(F.spark_partition_id()).agg(F.count("v").alias("found"))
+    found = [count for (count,) in rows_of(per_task, "found")]
+    assert sum(found) == 3999 and max(found) < 2000
+
+
 @pytest.mark.parametrize("reach", [1, 7, 30])
 def test_nearby_days_finds_each_pair_in_reach_once(spark, reach):
     days = [date(1970, 1, 1) + timedelta(shift) for shift in range(-70, 70)]
@@ -99,6 +111,12 @@ def test_exact_quantiles_stay_exact_while_the_bracket_narrows(spark, probability
     assert list(found.values()) == pytest.approx(list(expected), rel=1e-12)
 
 
+def test_a_quantile_among_equal_values_takes_one_scan(spark):
+    rows = Mock(wraps=spark.range(3000).selectExpr("id % 3 AS x"))
+    assert exact_quantiles(rows, {"x": 0.5}) == {"x": 1.0}
+    assert rows.agg.call_count == 1
+
+
 def test_the_quantile_of_nothing_is_null(spark):
     assert exact_quantiles(frame_of(spark, "x int", [(None,)]), {"x": 0.5}) == {"x": None}
 

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlight.functions.bitsets import bit_of
@@ -10,6 +10,7 @@ from wardlight.sources.folders import materialize
 
 MAX_BROADCAST_BYTES = 32 * 1024 * 1024
 HOT_KEYS = 10_000
+MAX_HOT_BYTES = 4096 * HOT_KEYS
 _BYTES_PER_FIELD = 16
 _FILTER_WORD_BITS = 20
 
@@ -29,7 +30,7 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     Spark takes whatever derives from a large table for large, and would shuffle the other side
     of a join before learning better. Rows that do not fit are left to a shuffle join.
     """
-    return F.broadcast(rows) if _is_small(rows) else rows
+    return F.broadcast(rows) if _bytes_in(rows) <= MAX_BROADCAST_BYTES else rows
 
 
 def look_up(rows: DataFrame, lookup: DataFrame, on: Sequence[str]) -> DataFrame:
@@ -37,18 +38,24 @@ def look_up(rows: DataFrame, lookup: DataFrame, on: Sequence[str]) -> DataFrame:
 
     A small lookup is broadcast. Of a large one, only the entries of hot keys are, so their rows
     stay where they are and just the rest is shuffled. A key is hot if it has at least one row in
-    `HOT_KEYS`, so there are no more than that many. Both frames are read more than once and should
-    be stored or cheap to compute.
+    `HOT_KEYS`, so there are no more than that many. If even their entries exceed `MAX_HOT_BYTES`,
+    their rows are salted. Both frames are read more than once and should be stored or cheap to
+    compute.
     """
     on = list(on)
-    if _is_small(lookup):
+    if _bytes_in(lookup) <= MAX_BROADCAST_BYTES:
         return rows.join(F.broadcast(lookup), on, "left")
-    frequent = rows.groupBy(*on).count().where(F.col("count") >= rows.count() / HOT_KEYS)
-    hot = F.broadcast(materialize(frequent.select(*on)))
-    hot_entries = F.broadcast(lookup.join(hot, on, "left_semi"))
-    in_place = join_null_safe(rows, hot, on, "left_semi").join(hot_entries, on, "left")
-    shuffled = join_null_safe(rows, hot, on, "left_anti").join(lookup, on, "left")
-    return in_place.unionByName(shuffled)
+    hashed, n_rows = _key_hash(rows, on), rows.count()
+    counts = rows.groupBy(hashed.alias("hot_hash")).agg(F.count("*").alias("hot_rows"))
+    hot = F.broadcast(materialize(counts.where(F.col("hot_rows") >= n_rows / HOT_KEYS)))
+    is_hot = hashed == F.col("hot_hash")
+    hot_rows, hot_entries = rows.join(hot, is_hot), materialize(lookup.join(hot, is_hot))
+    if _bytes_in(hot_entries) <= MAX_HOT_BYTES:
+        frequent = hot_rows.join(F.broadcast(hot_entries), on, "left")
+    else:
+        frequent = _join_salted(hot_rows, hot_entries, on, n_rows)
+    others = rows.join(hot, is_hot, "left_anti").join(lookup, on, "left")
+    return frequent.drop(*hot.columns).unionByName(others)
 
 
 def keep_known(rows: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
@@ -63,14 +70,29 @@ def likely_among(rows: DataFrame, wanted: DataFrame, *key: str) -> DataFrame:
     This thins rows ahead of a shuffle. The filter is a bitmap of at most 2**20 words whatever the
     number of keys, and merely lets more rows through as it fills.
     """
-    hashed = F.xxhash64(*(F.col(name).cast(rows.schema[name].dataType) for name in key))
+    hashed = _key_hash(rows, key)
     word = F.shiftrightunsigned(hashed, 64 - _FILTER_WORD_BITS)
     bitmap = wanted.groupBy(word.alias("word")).agg(F.bit_or(bit_of(hashed)).alias("bits"))
     is_set = (word == bitmap["word"]) & (bit_of(hashed).bitwiseAND(bitmap["bits"]) != 0)
     return rows.join(F.broadcast(bitmap), is_set, "left_semi")
 
 
-def _is_small(rows: DataFrame) -> bool:
+def _join_salted(rows: DataFrame, entries: DataFrame, on: list[str], n_rows: int) -> DataFrame:
+    """Give each key the share of the tasks that its `hot_rows` have of all `n_rows`."""
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_salts = F.least("hot_rows", F.ceil(F.col("hot_rows") * tasks / n_rows))
+    one_salt = 1 + F.pmod(F.xxhash64(F.spark_partition_id(), F.struct("*")), n_salts)
+    copies = entries.withColumn("hot_salt", F.explode(F.sequence(F.lit(1), n_salts)))
+    salted = rows.withColumn("hot_salt", one_salt)
+    return salted.join(copies, [*on, "hot_salt"], "left").drop("hot_salt")
+
+
+def _key_hash(rows: DataFrame, key: Sequence[str]) -> Column:
+    """The same number for equal keys of `rows` and of a frame that has them in other types."""
+    return F.xxhash64(*(F.col(name).cast(rows.schema[name].dataType) for name in key))
+
+
+def _bytes_in(rows: DataFrame) -> int:
     text = F.concat_ws("", *(F.col(name).cast("string") for name in rows.columns))
     row_bytes = F.octet_length(text) + _BYTES_PER_FIELD * len(rows.columns)
-    return (rows.agg(F.sum(row_bytes)).first()[0] or 0) <= MAX_BROADCAST_BYTES
+    return rows.agg(F.sum(row_bytes)).first()[0] or 0

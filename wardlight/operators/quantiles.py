@@ -23,7 +23,8 @@ def exact_quantiles(
 ) -> dict[str, float | None]:
     """The linearly interpolated quantile of each named column, or None if it is all null.
 
-    `rows` is scanned at least twice, so it should be stored or cheap to compute.
+    One scan is enough where a quantile falls well inside a run of equal values. Otherwise `rows` is
+    scanned several times, so it should be stored or cheap to compute.
     """
     brackets = {name: _Bracket(name, probability) for name, probability in wanted.items()}
     wide = list(brackets.values())
@@ -32,7 +33,9 @@ def exact_quantiles(
         narrowed = [bracket.narrow(sketch) for bracket, sketch in zip(wide, sketches, strict=True)]
         wide = [new for new in narrowed if new.size > max_values and new != brackets[new.column]]
         brackets.update({bracket.column: bracket for bracket in narrowed})
-    return rows.agg(*(bracket.quantile() for bracket in brackets.values())).first().asDict()
+    found = {name: bracket.low for name, bracket in brackets.items()}
+    unsettled = [bracket.quantile() for bracket in brackets.values() if bracket.low < bracket.high]
+    return found | rows.agg(*unsettled).first().asDict() if unsettled else found
 
 
 @dataclass(frozen=True)
