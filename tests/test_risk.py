@@ -13,7 +13,7 @@ from tests.support import assert_same_rows, frame_of, rows_of, write_tables
 from wardlight import jobs
 from wardlight.plans import risk, scoring
 from wardlight.plans.risk import evaluation
-from wardlight.plans.risk.labels import labelled
+from wardlight.plans.risk.labels import labelled, training_size, with_split
 from wardlight.plans.risk.models import fit_forest
 from wardlight.plans.risk.study import RiskStudy
 from wardlight.sources.schemas import EVENTS, PATIENTS
@@ -96,6 +96,15 @@ def test_the_split_holds_out_a_quarter_of_each_label_in_any_row_order(spark, stu
     for label in (0, 1):
         held_out, trained_on = sizes[label, "holdout"], sizes[label, "train"]
         assert abs(held_out - (held_out + trained_on) / 4) < 1
+        assert study.training.label_counts[label] == trained_on
+
+
+def test_training_sizes_are_known_without_counting_the_split(spark):
+    sizes = range(1, 12)
+    rows = [(f"p{size}-{number}", size) for size in sizes for number in range(size)]
+    split = with_split(frame_of(spark, "patient_id string, disengaged int", rows), seed=1)
+    counted = dict(rows_of(split.where("split = 'train'").groupBy("disengaged").count()))
+    assert counted == {size: training_size(size) for size in sizes}
 
 
 def test_logistic_risks_are_the_optimum_on_the_training_rows(spark, tables, study):

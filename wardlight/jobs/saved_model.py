@@ -8,10 +8,9 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlight.plans.risk.inputs import Encoding, Examples
+from wardlight.plans.risk.inputs import Encoding, assemble
 from wardlight.plans.risk.labels import LABEL, labelled
 from wardlight.plans.risk.models import LogisticFormula, fit_logistic
-from wardlight.plans.risk.study import can_train
 from wardlight.plans.scoring import patient_features
 from wardlight.sources.calendar import DEFAULT_AS_OF
 from wardlight.sources.folders import materialize, output_folder, store
@@ -71,10 +70,10 @@ def risk_model_train(
     Returns each input's stored scaling and slope; nothing if a label has under four patients.
     """
     patients = labelled(patient_features(spark, source, as_of))
-    encoding = Encoding.of(patients)
-    formula, terms = None, []
-    if can_train(patients):
-        formula = fit_logistic(Examples.of(patients, encoding)).formula()
+    examples = assemble(patients)
+    encoding, formula, terms = examples.encoding, None, []
+    if examples.can_train:
+        formula = fit_logistic(examples).formula()
         terms = zip(encoding.input_names, formula.means, formula.spreads, formula.slopes)
     ModelStore(spark, output).save(SavedModel(as_of.isoformat(), encoding, formula), patients)
     return literal_rows(spark, terms, _TERMS)

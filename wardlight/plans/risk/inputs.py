@@ -2,8 +2,7 @@
 
 from dataclasses import dataclass
 from datetime import date
-from functools import cached_property, partial
-from typing import Self
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,6 +32,7 @@ NUMERIC_INPUTS = (
     "chronic_condition_flag",
 )
 CATEGORY_INPUTS = ("insurance_type", "region")
+MIN_PATIENTS_PER_LABEL = 4
 
 # The other inputs are never null.
 _NULLABLE_INPUTS = ("age", "avg_csat", "chronic_condition_flag")
@@ -49,16 +49,6 @@ class Encoding:
     medians: dict[str, float | None]
     categories: dict[str, list[str]]
 
-    @classmethod
-    def of(cls, stored_patients: DataFrame) -> Self:
-        values = (F.sort_array(F.collect_set(name)).alias(name) for name in CATEGORY_INPUTS)
-        halves = dict.fromkeys(_NULLABLE_INPUTS, 0.5)
-        find_medians = partial(exact_quantiles, stored_patients, halves)
-        medians, found = run_together(
-            stored_patients.sparkSession, [find_medians, stored_patients.agg(*values).first]
-        )
-        return cls(medians, {name: found[name][1:] for name in CATEGORY_INPUTS})
-
     @property
     def input_names(self) -> list[str]:
         named = (f"{name}_{value}" for name, values in self.categories.items() for value in values)
@@ -77,18 +67,20 @@ class Encoding:
 
 @dataclass(frozen=True)
 class Examples:
-    """Labelled patients with an `inputs` array, and the name of each of its positions."""
+    """Labelled patients with their encoded `inputs`, and how many have label 0 and label 1."""
 
     rows: DataFrame
-    input_names: list[str]
+    encoding: Encoding
+    label_counts: tuple[int, ...]
 
-    @classmethod
-    def of(cls, patients: DataFrame, encoding: Encoding) -> Self:
-        return cls(patients.withColumn("inputs", encoding.inputs()), encoding.input_names)
+    @property
+    def input_names(self) -> list[str]:
+        return self.encoding.input_names
 
-    @cached_property
-    def label_counts(self) -> tuple[int, int]:
-        return count_labels(self.rows)
+    @property
+    def can_train(self) -> bool:
+        """Whether both labels have patients enough for the training and the holdout set."""
+        return min(self.label_counts) >= MIN_PATIENTS_PER_LABEL
 
 
 def risk_model_inputs(
@@ -107,16 +99,18 @@ def risk_model_inputs(
 
 def assemble(stored_patients: DataFrame) -> Examples:
     """The patients with inputs that are encoded by their own medians and categories."""
-    return Examples.of(stored_patients, Encoding.of(stored_patients))
-
-
-def count_labels(rows: DataFrame) -> tuple[int, int]:
-    """How many rows have label 0 and how many label 1."""
-    negatives, positives = rows.agg(*(F.count_if(F.col(LABEL) == n) for n in (0, 1))).first()
-    return negatives, positives
+    counts = F.array(*(F.count_if(F.col(LABEL) == label) for label in (0, 1))).alias(LABEL)
+    values = (F.sort_array(F.collect_set(name)).alias(name) for name in CATEGORY_INPUTS)
+    find_medians = partial(exact_quantiles, stored_patients, dict.fromkeys(_NULLABLE_INPUTS, 0.5))
+    medians, found = run_together(
+        stored_patients.sparkSession, [find_medians, stored_patients.agg(counts, *values).first]
+    )
+    encoding = Encoding(medians, {name: found[name][1:] for name in CATEGORY_INPUTS})
+    rows = stored_patients.withColumn("inputs", encoding.inputs())
+    return Examples(rows, encoding, tuple(found[LABEL]))
 
 
-def balancing_weight(counts: tuple[int, int]) -> Column:
+def balancing_weight(counts: tuple[int, ...]) -> Column:
     """A row weight under which both labels weigh the same and the rows weigh 1 on average."""
     same_label = F.when(F.col(LABEL) == 0, counts[0]).otherwise(counts[1])
     return ratio(F.lit(sum(counts)), 2.0 * same_label)

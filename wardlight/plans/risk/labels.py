@@ -1,5 +1,6 @@
 """The disengagement label, and the split of labelled patients into training and holdout sets."""
 
+import math
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -52,3 +53,8 @@ def with_split(stored_labels: DataFrame, seed: int) -> DataFrame:
     drawn = draw(stored_labels, LABEL, "patient_id", holdout_size, seed)
     split = F.when(F.col("drawn"), HOLDOUT).otherwise(TRAIN)
     return drawn.select(*stored_labels.columns, split.alias("split"))
+
+
+def training_size(patients: int) -> int:
+    """How many of a label's patients `with_split` leaves to train on."""
+    return patients - math.floor(patients * HOLDOUT_SHARE + 0.5)

@@ -13,7 +13,7 @@ from wardlight.plans.risk.evaluation import predicted_label
 from wardlight.plans.risk.inputs import assemble
 from wardlight.plans.risk.labels import LABEL, SILENCE_DAYS, labelled
 from wardlight.plans.risk.models import fit_logistic
-from wardlight.plans.risk.study import IMPORTANCE_SCHEMA, RiskStudy, can_train
+from wardlight.plans.risk.study import IMPORTANCE_SCHEMA, RiskStudy
 from wardlight.plans.scoring.features import patient_features
 from wardlight.plans.scoring.score import scored_features
 from wardlight.sources.calendar import DEFAULT_AS_OF, Calendar
@@ -89,8 +89,8 @@ def risk_logistic_coefficients(
     spark: SparkSession, source: Source, as_of: date = DEFAULT_AS_OF
 ) -> DataFrame:
     """How one standard deviation of each input shifts the odds, fitted on all eligible patients."""
-    patients = labelled(patient_features(spark, source, as_of))
-    terms = fit_logistic(assemble(patients)).coefficients() if can_train(patients) else {}
+    examples = assemble(labelled(patient_features(spark, source, as_of)))
+    terms = fit_logistic(examples).coefficients() if examples.can_train else {}
     rows = [(term, coefficient, math.exp(coefficient)) for term, coefficient in terms.items()]
     return literal_rows(spark, rows, _COEFFICIENTS)
 

@@ -1,7 +1,6 @@
 """One split of the labelled patients, with the models fitted on it."""
 
-from dataclasses import replace
-from functools import cached_property, partial
+from functools import cached_property
 from typing import Self
 
 from pyspark.sql import DataFrame
@@ -10,41 +9,35 @@ from pyspark.sql import functions as F
 from wardlight.operators.sampling import DEFAULT_SEED
 from wardlight.operators.together import run_together
 from wardlight.plans.risk import evaluation
-from wardlight.plans.risk.inputs import Encoding, Examples, count_labels
-from wardlight.plans.risk.labels import HOLDOUT, TRAIN, with_split
+from wardlight.plans.risk.inputs import Examples, assemble
+from wardlight.plans.risk.labels import HOLDOUT, TRAIN, training_size, with_split
 from wardlight.plans.risk.models import ForestModel, LogisticModel, fit_forest, fit_logistic
 from wardlight.sources.folders import materialize
 from wardlight.sources.literals import literal_rows
 from wardlight.sources.schemas import DOUBLE, INT, TEXT, schema_of
 
-MIN_PATIENTS_PER_LABEL = 4
 TOP_INPUTS = 10
 IMPORTANCE_SCHEMA = schema_of(importance_rank=INT, feature=TEXT, importance=DOUBLE)
 
 
-def can_train(patients: DataFrame) -> bool:
-    """Whether both labels have patients enough for the training and the holdout set."""
-    return min(count_labels(patients)) >= MIN_PATIENTS_PER_LABEL
-
-
 class RiskStudy:
     """Models are fitted on first use, on the training rows only, and judged on the holdout."""
 
-    def __init__(self, stored_patients: DataFrame, seed: int) -> None:
-        split, encoding = run_together(
-            stored_patients.sparkSession,
-            [partial(with_split, stored_patients, seed), partial(Encoding.of, stored_patients)],
-        )
-        examples = Examples.of(split, encoding)
+    def __init__(self, examples: Examples, seed: int) -> None:
         self.seed = seed
-        self.patients = materialize(examples.rows)
-        self.training = replace(examples, rows=self.patients.where(F.col("split") == TRAIN))
+        self.patients = materialize(with_split(examples.rows, seed))
+        self.training = Examples(
+            self.patients.where(F.col("split") == TRAIN),
+            examples.encoding,
+            tuple(map(training_size, examples.label_counts)),
+        )
         self.holdout = self.patients.where(F.col("split") == HOLDOUT)
 
     @classmethod
     def of(cls, stored_patients: DataFrame, seed: int = DEFAULT_SEED) -> Self | None:
         """The study of patients with features and a label, or None if a label is too rare."""
-        return cls(stored_patients, seed) if can_train(stored_patients) else None
+        examples = assemble(stored_patients)
+        return cls(examples, seed) if examples.can_train else None
 
     @cached_property
     def logistic(self) -> LogisticModel:
