@@ -5,9 +5,17 @@ from wardlight.plans.kpis.activity import (
     monthly_active_users,
     participation_rate,
 )
-from wardlight.plans.kpis.cohorts import cohort_retention, retention_matrix
+from wardlight.plans.kpis.cohorts import (
+    cohort_retention,
+    filtered_cohort_retention,
+    retention_matrix,
+)
 from wardlight.plans.kpis.filters import Filtered, PatientFilter
-from wardlight.plans.kpis.operations import noshow_telehealth_by_department, provider_drilldown
+from wardlight.plans.kpis.operations import (
+    filtered_provider_drilldown,
+    noshow_telehealth_by_department,
+    provider_drilldown,
+)
 from wardlight.plans.kpis.satisfaction import nps_csat_trends
 from wardlight.plans.kpis.summary import executive_summary, filtered_executive_summary
 
@@ -17,7 +25,9 @@ __all__ = [
     "cohort_retention",
     "department_engagement",
     "executive_summary",
+    "filtered_cohort_retention",
     "filtered_executive_summary",
+    "filtered_provider_drilldown",
     "monthly_active_users",
     "noshow_telehealth_by_department",
     "nps_csat_trends",
