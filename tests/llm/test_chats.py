@@ -10,7 +10,7 @@ from tests.llm.support import with_clashing_columns
 from tests.support import frame_of, rows_of
 from wardlight.llm.chats import Template, format_chats
 from wardlight.llm.reports import formatted_chats, read_table
-from wardlight.llm.role_repair import Costs, cheapest_repair
+from wardlight.llm.role_repair import Costs, chained, cheapest_repair, crossing_costs
 
 ROLES = {"s": "system", "u": "user", "a": "assistant", "?": None}
 BRIEF = Template({role: f"{role[0]}[" for role in ("system", "user", "assistant")}, "]", "+")
@@ -97,6 +97,14 @@ def test_a_turn_cannot_forge_a_message(spark):
     assert text.count("<|im_start|>") == text.count("<|im_end|>") == 2
 
 
+def test_chained_parts_cost_what_their_turns_cost_in_one_piece():
+    chance = random.Random(2)
+    for _ in range(100):
+        parts = [chance.choices(list(ROLES.values()), k=chance.randint(1, 4)) for _ in range(4)]
+        crossings = [crossing_costs(part, Costs()) for part in parts]
+        assert chained(crossings) == crossing_costs(sum(parts, []), Costs())
+
+
 def test_a_chat_in_parts_is_repaired_as_cheaply_as_in_one_piece(spark):
     chance = random.Random(1)
     rows = [

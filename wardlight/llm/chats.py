@@ -1,9 +1,9 @@
 """Turning logged chat turns into training text, with their roles repaired at least cost.
 
 Only the roles go to Python; the texts are gathered, arranged and rendered by Spark. A very long
-chat is handled in parts. Each part reports what it costs to cross from any state to any other, and
-a second search over these few numbers fixes the states between the parts, so the repair is still
-the cheapest for the whole chat.
+chat is handled in parts. Each part reports what it costs to cross from any state to any other.
+These few numbers are combined up a tree of bounded sections, and the states between the parts are
+fixed on the way down. So the repair is the cheapest for the whole chat, yet no task sees all of it.
 """
 
 from collections.abc import Mapping
@@ -21,6 +21,7 @@ from wardlight.llm.role_repair import (
     SYSTEM,
     USER,
     Costs,
+    chained,
     cheapest_repair,
     cheapest_states,
     crossing_costs,
@@ -36,6 +37,8 @@ ROLE_NAMES = {
     ASSISTANT: ("assistant", "bot", "model"),
 }
 
+_CROSSING = "array<array<double>>"
+
 
 @dataclass(frozen=True)
 class Template:
@@ -96,44 +99,62 @@ def format_chats(
 
 
 def _whole_chats(rows: DataFrame) -> DataFrame:
+    chats = rows.groupBy("conv_id").agg(F.sort_array(F.collect_set("turn")).alias("turns"))
+    return _as_only_parts(chats)
+
+
+def _as_only_parts(chats: DataFrame) -> DataFrame:
     frame = {"part": F.lit(0).cast("long"), "before": START, "after": ASSISTANT, "is_last": True}
-    return (
-        rows.groupBy("conv_id")
-        .agg(F.sort_array(F.collect_set("turn")).alias("turns"))
-        .withColumns({name: F.lit(value) for name, value in frame.items()})
-    )
+    return chats.withColumns({name: F.lit(value) for name, value in frame.items()})
 
 
 def _chat_parts(rows: DataFrame, costs: Costs, turns_per_part: int) -> DataFrame:
-    @F.arrow_udf("array<array<double>>")
+    @F.arrow_udf(_CROSSING)
     def crossing(roles: pa.Array) -> pa.Array:
         return pa.array([crossing_costs(part, costs) for part in roles.to_pylist()])
 
-    def settle_states(chat: pa.Table) -> pa.Table:
-        chat = chat.sort_by("part")
-        states = cheapest_states(chat["crossing"].to_pylist())
-        return (
-            chat.select(["conv_id", "part"])
-            .append_column("before", pa.array(states[:-1]))
-            .append_column("after", pa.array(states[1:]))
-            .append_column("is_last", pa.array([False] * (len(chat) - 1) + [True]))
-        )
-
     numbered = row_numbers(rows.distinct(), "place", [F.col("turn")], ["conv_id"])
     part = F.floor((F.col("place") - 1) / turns_per_part).alias("part")
     parts = materialize(
         numbered.groupBy("conv_id", part).agg(F.sort_array(F.collect_list("turn")).alias("turns"))
     )
-    id_type = rows.schema["conv_id"].dataType.simpleString()
-    states = (
-        parts.select("conv_id", "part", crossing("turns.role").alias("crossing"))
-        .groupBy("conv_id")
-        .applyInArrow(
-            settle_states,
-            f"conv_id {id_type}, part long, before string, after string, is_last boolean",
+    crossings = parts.select("conv_id", "part", crossing("turns.role").alias("crossing"))
+    return parts.join(_states_around(crossings, max(turns_per_part, 2)), ["conv_id", "part"])
+
+
+def _states_around(crossings: DataFrame, parts_per_section: int) -> DataFrame:
+    """Per `conv_id` and `part`: the states `before` and `after` it, and whether it `is_last`.
+
+    The sections of one level are the parts of the next, until every chat is a single one.
+    """
+    if crossings.where("part > 0").isEmpty():
+        return _as_only_parts(crossings.select("conv_id"))
+
+    @F.arrow_udf(_CROSSING)
+    def chain(sections: pa.Array) -> pa.Array:
+        return pa.array([chained(section) for section in sections.to_pylist()])
+
+    @F.arrow_udf("array<string>")
+    def settle(sections: pa.Array, before: pa.Array, after: pa.Array) -> pa.Array:
+        states = map(cheapest_states, sections.to_pylist(), before.to_pylist(), after.to_pylist())
+        return pa.array(states, pa.list_(pa.string()))
+
+    sections = materialize(
+        crossings.groupBy("conv_id", F.floor(F.col("part") / parts_per_section).alias("section"))
+        .agg(F.sort_array(F.collect_list(F.struct("part", "crossing"))).alias("members"))
+        .withColumnRenamed("section", "part")
+        .withColumn("crossing", chain("members.crossing"))
+    )
+    states, at = F.col("states"), F.col("at")
+    return (
+        sections.join(_states_around(sections, parts_per_section), ["conv_id", "part"])
+        .withColumn("states", settle("members.crossing", "before", "after"))
+        .select("conv_id", "states", "is_last", F.posexplode("members.part").alias("at", "part"))
+        .select(
+            *("conv_id", "part", states[at].alias("before"), states[at + 1].alias("after")),
+            (F.col("is_last") & (at + 2 == F.size(states))).alias("is_last"),
         )
     )
-    return parts.join(states, ["conv_id", "part"])
 
 
 def _render(parts: DataFrame, template: Template, costs: Costs) -> DataFrame:

@@ -6,7 +6,9 @@ at its start, and then pairs of a user's message and the assistant's.
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 from math import inf
+from operator import add
 
 START, SYSTEM, USER, ASSISTANT = STATES = ("start", "system", "user", "assistant")
 LEGAL_NEXT = {START: (SYSTEM, USER), SYSTEM: (USER,), USER: (ASSISTANT,), ASSISTANT: (USER,)}
@@ -14,6 +16,8 @@ LEGAL_NEXT = {START: (SYSTEM, USER), SYSTEM: (USER,), USER: (ASSISTANT,), ASSIST
 # The number of the turn that a step places, or None for an empty message; the role that it ends up
 # with; and whether it is merged into the message before it.
 Step = tuple[int | None, str, bool]
+# The least cost of leading through some turns, from each of `STATES` to each.
+Crossing = list[list[float]]
 # A cost, and the steps that led to it as a linked list with the latest first.
 _Path = tuple[int, tuple | None]
 
@@ -45,20 +49,28 @@ def cheapest_repair(
     return steps[::-1]
 
 
-def crossing_costs(roles: Sequence[str | None], costs: Costs) -> list[list[float]]:
-    """The least cost of leading through the turns, from each of `STATES` to each."""
+def crossing_costs(roles: Sequence[str | None], costs: Costs) -> Crossing:
     paths = (_cheapest_paths(roles, costs, before) for before in STATES)
     return [[float(best.get(after, (inf,))[0]) for after in STATES] for best in paths]
 
 
-def cheapest_states(crossings: Sequence[Sequence[Sequence[float]]]) -> list[str]:
-    """The states before, between and after the parts of a chat, given their `crossing_costs`."""
-    totals, came_from = [0 if state == START else inf for state in STATES], []
+def chained(crossings: Sequence[Crossing]) -> Crossing:
+    """The crossing of consecutive parts taken as one: the min-plus product of theirs."""
+
+    def then(first: Crossing, second: Crossing) -> Crossing:
+        return [[min(map(add, row, column)) for column in zip(*second)] for row in first]
+
+    return reduce(then, crossings)
+
+
+def cheapest_states(crossings: Sequence[Crossing], before: str, after: str) -> list[str]:
+    """The states around and between consecutive parts, on the way from `before` to `after`."""
+    totals, came_from = [0 if state == before else inf for state in STATES], []
     for crossing in crossings:
         ways = [[sum(pair) for pair in zip(totals, to_state)] for to_state in zip(*crossing)]
         totals = [min(way) for way in ways]
         came_from.append([way.index(min(way)) for way in ways])
-    states = [STATES.index(ASSISTANT)]
+    states = [STATES.index(after)]
     for choices in reversed(came_from):
         states.append(choices[states[-1]])
     return [STATES[number] for number in reversed(states)]
