@@ -2,6 +2,7 @@
 
 import random
 import string
+from collections import Counter
 from collections.abc import Sequence
 
 import duckdb
@@ -52,6 +53,11 @@ def by_id(frame: DataFrame, *columns: str) -> dict:
     return {row[0]: row[1] if len(columns) == 1 else row[1:] for row in rows}
 
 
+def most_rows_in_a_task(frame: DataFrame) -> int:
+    tasks = rows_of(frame.withColumn("task", F.spark_partition_id()), "task")
+    return max(Counter(tasks).values())
+
+
 def as_tuples(spans: Sequence[dict]) -> list[tuple]:
     return [tuple(span.values()) for span in spans]
 

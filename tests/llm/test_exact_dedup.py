@@ -6,7 +6,14 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.support import assert_report_matches_sql, by_id, document_rows, documents, prose
+from tests.llm.support import (
+    assert_report_matches_sql,
+    by_id,
+    document_rows,
+    documents,
+    most_rows_in_a_task,
+    prose,
+)
 from wardlight.llm.__main__ import main
 from wardlight.llm.exact_dedup import Directory, ExactIndex, Hashing, exact_duplicates
 from wardlight.llm.reports import exact_duplicate_report, read_table
@@ -56,6 +63,13 @@ def test_a_huge_group_overflows_into_bounded_pages_and_can_be_looked_up(spark, t
     assert by_id(index.look_up(probes), "keep_id") == {0: 899, 1: 3, 2: None, 3: None}
 
 
+def test_looking_up_many_copies_of_one_text_gathers_them_nowhere(spark, tmp_path, large_lookups):
+    index = ExactIndex.build(documents(spark, ["hot", None, "unasked"]), str(tmp_path))
+    found = index.look_up(documents(spark, ["", "new", *["HOT"] * 300]))
+    assert by_id(found, "keep_id") == {0: 1, 1: None} | dict.fromkeys(range(2, 302), 0)
+    assert most_rows_in_a_task(found) < 300
+
+
 def test_an_unfinished_index_cannot_be_opened(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         ExactIndex(spark, str(tmp_path))

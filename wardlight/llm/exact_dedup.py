@@ -12,6 +12,7 @@ import json
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import asdict, dataclass, field
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +23,7 @@ from pyspark.sql import functions as F
 from wardlight.llm.arrays import chunks, run_starts
 from wardlight.llm.corpus import document_bytes, total
 from wardlight.llm.scratch import Scratch
+from wardlight.operators.joins import likely_among, look_up
 from wardlight.sources.folders import materialize, read_note, write_note
 
 # The directory has at most 2**22 slots, enough for 100 TB in buckets of 24 MB.
@@ -165,15 +167,20 @@ class ExactIndex:
         return resolved.select("doc_id", "keep_id", "group_size", kept, "text_sha256")
 
     def look_up(self, docs: DataFrame) -> DataFrame:
-        """For other documents: `doc_id`, and the `keep_id` of the equal indexed text, if any."""
-        place = ["bucket", "key", "text"]
+        """For other documents: `doc_id`, and the `keep_id` of the equal indexed text, if any.
+
+        Entries are thinned by the documents' keys before any is moved, and the copies of one text
+        never gather in a task. Odd rows are read as by `exact_duplicates`.
+        """
         one_page = np.ones(2 * len(self.directory.slots), np.int8)
-        probes = _route(document_bytes(docs), self.hashing, self.directory, one_page)
-        entries = self.levels[0]
-        for level in self.levels[1:]:
-            entries = entries.union(level)
-        entries = entries.where("pages = 1").select(*place, F.col("doc_id").alias("keep_id"))
-        return probes.join(entries, place, "left").select("doc_id", "keep_id")
+        routed = _route(document_bytes(docs), self.hashing, self.directory, one_page)
+        entries = reduce(DataFrame.union, self.levels).where("pages = 1")
+        entries = entries.select("key", "text", F.col("doc_id").alias("keep_id"))
+        with Scratch(docs.sparkSession) as scratch:
+            probes = scratch.store(routed.select("doc_id", "key", "text"))
+            candidates = scratch.store(likely_among(entries, probes, "key"))
+            found = look_up(probes, candidates, ["key", "text"])
+            return materialize(found.select("doc_id", "keep_id"))
 
 
 def _cell_loads(texts: DataFrame, hashing: Hashing) -> np.ndarray:
