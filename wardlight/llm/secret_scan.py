@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 from wardlight.functions.bitsets import bit_of
 from wardlight.llm.spans import Rule, in_order, masked
 from wardlight.llm.trigram_queries import Query, trigram_query
-from wardlight.operators.joins import broadcast_if_small
+from wardlight.operators.joins import look_up
 from wardlight.sources.folders import materialize
 from wardlight.sources.literals import literal_rows
 
@@ -56,7 +56,7 @@ def scan_for_secrets(
     """
     queries = [trigram_query(rule.pattern) for rule in rules]
     postings = trigram_index(docs) if index is None else index
-    candidates = broadcast_if_small(materialize(candidate_blocks(postings, queries)))
+    candidates = materialize(candidate_blocks(postings, queries))
 
     def is_candidate(number: int) -> Column | bool:
         bitmap = F.try_element_at("documents_by_query", F.lit(number))
@@ -65,8 +65,7 @@ def scan_for_secrets(
     text = F.col("text")
     found = F.concat(*(rule.spans(text, is_candidate(n)) for n, rule in enumerate(rules)))
     return (
-        docs.select("doc_id", "text", _block())
-        .join(candidates, "block", "left")
+        look_up(docs.select("doc_id", "text", _block()), candidates, ["block"])
         .withColumn("spans", in_order(found, [rule.kind for rule in rules]))
         .select("doc_id", "spans", masked(text, F.col("spans")).alias("masked"))
     )
