@@ -69,6 +69,44 @@ def test_exactly_the_matches_within_the_edit_budget_are_found(spark):
     assert sorted(rows_of(found, "doc_id", "item_id", "edits")) == expected
 
 
+def test_a_quote_of_one_passage_is_found_at_every_offset_of_an_item(spark):
+    item = "".join(random.Random(2).choices("abcdefgh", k=750))
+    texts = [f"{'x' * 40}{item[at : at + 100]}{'y' * 40}" for at in range(len(item) - 99)]
+    found = benchmark_matches(documents(spark, texts), items(spark, [(1, item)]))
+    assert by_id(found, "edits") == dict.fromkeys(range(len(texts)), 0)
+
+
+def test_edited_quotes_at_every_offset_agree_with_full_edit_distances(spark):
+    # The quotes are made up and corrupted on purpose.
+    chance = random.Random(3)
+    long_items = ["".join(chance.choices("abcd", k=135)), "abc" * 14]
+    texts = [
+        "x" * chance.randrange(4) + edited(item[at : at + 32], chance.randrange(11), chance)
+        for item in long_items
+        for at in range(len(item) - 29)
+    ]
+    rule = Contamination(passage_chars=30, edit_rate=0.15, min_chars=20, q=4, passages_per_block=4)
+    benchmark = items(spark, list(enumerate(long_items)))
+    found = benchmark_matches(documents(spark, texts), benchmark, rule)
+    passages = [{item[at : at + 30] for at in range(len(item) - 29)} for item in long_items]
+    expected = [
+        (doc_id, item_id, edits)
+        for doc_id, text in enumerate(texts)
+        for item_id, own in enumerate(passages)
+        if (edits := min(fewest_edits(passage, text) for passage in own)) <= 4
+    ]
+    assert 40 < len(expected) < len(texts) - 10
+    assert sorted(rows_of(found, "doc_id", "item_id", "edits")) == expected
+
+
+def test_neighbouring_documents_that_quote_along_one_diagonal_both_count(spark):
+    item = "".join(random.Random(4).choices("abcdefgh", k=300))
+    texts = [text for at in range(140, 170) for text in (item[:100], item[at : at + 100])]
+    docs = documents(spark, texts).coalesce(1).sortWithinPartitions("doc_id")
+    found = by_id(benchmark_matches(docs, items(spark, [(1, item)])), "start", "end", "edits")
+    assert found == dict.fromkeys(range(len(texts)), (0, 100, 0))
+
+
 @pytest.mark.parametrize("limit", ["_CHARACTERS_AT_ONCE", "_HITS_AT_ONCE"])
 def test_a_match_is_found_wherever_the_text_is_divided(monkeypatch, limit):
     monkeypatch.setattr(qgram_search, limit, 1)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlight.llm.arrays import chunks
-from wardlight.llm.corpus import text_or_empty, unique_documents
+from wardlight.llm.corpus import text_or_empty, total, unique_documents
 from wardlight.llm.qgram_search import Normalised, PassageIndex
 from wardlight.sources.folders import materialize
 
@@ -21,12 +21,13 @@ _MATCHES = "doc_id long, item_id long, start long, end long, edits long"
 class Contamination:
     """A document is contaminated if it holds a passage of an item with few enough edits.
 
-    Case, punctuation and spacing are ignored. An item is cut into passages of `passage_chars` that
-    overlap by half, so quoting a part counts too. A shorter item is one passage, unless it is under
+    Case, punctuation and spacing are ignored. Any `passage_chars` consecutive characters of an item
+    are a passage, so quoting a part counts too. A shorter item is one passage, unless it is under
     `min_chars`: so little would match clean text by chance. A passage of m characters may differ by
     `edit_rate` * m insertions, deletions and substitutions, but by fewer than m // `q`.
 
-    The corpus is read once for each `passages_per_block`, which does not affect the result.
+    The corpus is read once for as much of the benchmark as `passages_per_block` passages cover end
+    to end, which does not affect the result.
     """
 
     passage_chars: int = 100
@@ -55,11 +56,12 @@ def benchmark_matches(
     texts = unique_documents(docs.select("doc_id", "text")).select(
         F.col("doc_id").cast("long"), F.make_valid_utf8(text_or_empty()).alias("text")
     )
-    passages = materialize(_passages(benchmark, rule))
-    n_blocks = -(-passages.count() // rule.passages_per_block)
+    sections = materialize(_sections(benchmark, rule))
+    n_covering = total(sections, F.ceil(F.length("text") / rule.passage_chars))
+    n_blocks = -(-n_covering // rule.passages_per_block)
     found = [docs.sparkSession.createDataFrame([], _MATCHES).limit(0)]
     for number in range(n_blocks):
-        block = passages.where(F.pmod(F.xxhash64("item_id", "text"), n_blocks) == number).toArrow()
+        block = sections.where(F.pmod(F.xxhash64("item_id", "text"), n_blocks) == number).toArrow()
         if len(block):
             found.append(materialize(_search(texts, block, rule)))
     return (
@@ -93,18 +95,20 @@ def contamination_report(
     )
 
 
-def _passages(benchmark: DataFrame, rule: Contamination) -> DataFrame:
+def _sections(benchmark: DataFrame, rule: Contamination) -> DataFrame:
+    """Items in pieces of bounded length, which overlap so that each passage is whole in one."""
+    step, overlap = 3 * rule.passage_chars, rule.passage_chars - 1
+
     def cut(text: str) -> list[str]:
         text = Normalised.of([text]).as_text()
-        last = max(len(text) - rule.passage_chars, 0)
-        starts = [*range(0, last, -(-rule.passage_chars // 2)), last]
-        return [text[start : start + rule.passage_chars] for start in starts]
+        starts = range(0, max(len(text) - overlap, 1), step)
+        return [text[start : start + step + overlap] for start in starts]
 
     @F.arrow_udf("array<string>")
-    def passages(texts: pa.Array) -> pa.Array:
+    def sections(texts: pa.Array) -> pa.Array:
         return pa.array(map(cut, texts.to_pylist()), pa.list_(pa.string()))
 
-    each = F.explode(passages(F.make_valid_utf8(text_or_empty()))).alias("text")
+    each = F.explode(sections(F.make_valid_utf8(text_or_empty()))).alias("text")
     return (
         benchmark.select(F.col("item_id").cast("long"), each)
         .distinct()
@@ -116,18 +120,18 @@ def _search(texts: DataFrame, block: pa.Table, rule: Contamination) -> DataFrame
     """The block goes to the documents, which stay where they are."""
 
     def find_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index = PassageIndex(block["text"].to_pylist(), rule.q, rule.edit_rate)
+        index = PassageIndex(block["text"].to_pylist(), rule.q, rule.edit_rate, rule.passage_chars)
         gap = 2 * index.band_width
         for chunk in chunks(batches):
             text = Normalised.of(chunk["text"].to_pylist(), gap)
-            passage, start, end, edits = index.matches(text.characters).T
+            section, start, end, edits = index.matches(text.characters).T
             first, last = text.origins[start], text.origins[end - 1]
             row = np.searchsorted(text.text_starts, last, side="right") - 1
             begins, length = text.text_starts[row], np.diff(text.text_starts)[row] - gap
             yield from pa.table(
                 {
                     "doc_id": chunk["doc_id"].take(row),
-                    "item_id": block["item_id"].take(passage),
+                    "item_id": block["item_id"].take(section),
                     "start": np.maximum(first - begins, 0),
                     "end": np.minimum(last + 1 - begins, length),
                     "edits": edits,

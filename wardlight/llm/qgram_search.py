@@ -2,7 +2,8 @@
 
 An edit spoils at most q of a passage's q-grams and moves the rest by at most one diagonal. So a
 match of m characters with k edits leaves m + 1 - q(k + 1) shared q-grams on k + 1 neighbouring
-diagonals. Only bands with that many are aligned, and no match is missed.
+diagonals. A passage may start at any character of an indexed section, so a window slides along each
+band with that many. Only windows that hold as many themselves are aligned, and no match is missed.
 """
 
 import unicodedata
@@ -59,33 +60,46 @@ class Normalised:
 
 
 class PassageIndex:
-    """The q-grams of normalised passages, each of which is at least q characters long."""
-
-    def __init__(self, passages: Sequence[str], q: int, edit_rate: float) -> None:
-        self.q = q
-        self.lengths = np.array([len(passage) for passage in passages])
-        self.characters = np.array(passages).view(np.uint32).reshape(len(passages), -1)
+    """The q-grams of normalised sections, each of which is at least q characters long.
+
+    Every `passage_chars` consecutive characters of a section are a passage. A shorter section is
+    one passage, as is any section if no length is given.
+    """
+
+    def __init__(
+        self, sections: Sequence[str], q: int, edit_rate: float, passage_chars: int | None = None
+    ) -> None:
+        sizes = np.array([len(section) for section in sections])
+        self.q, self.longest = q, int(sizes.max())
+        self.window = min(passage_chars or self.longest, self.longest)
+        self.lengths = np.minimum(sizes, self.window)
+        self.characters = np.array(sections).view(np.uint32).reshape(len(sections), -1)
         by_rate = (self.lengths * edit_rate + 1e-9).astype(int)
         self.budgets = np.minimum(by_rate, self.lengths // q - 1)
         self.least_hits = self.lengths + 1 - q * (self.budgets + 1)
-        self.longest, self.most_edits = int(self.lengths.max()), int(self.budgets.max())
+        self.most_edits = int(self.budgets.max())
         self.band_width = _DIAGONALS_PER_CELL + 2 * self.most_edits
 
-        n_grams = self.lengths - q + 1
-        places = ranges(self.longest * np.arange(len(passages)), n_grams)
+        self.starts_passage = np.zeros((len(sections), self.longest - self.window + 1), bool)
+        for flags, section in zip(self.starts_passage, sections, strict=True):
+            flags[_distinct_windows(section, self.window)] = True
+
+        n_grams = sizes - q + 1
+        places = ranges(self.longest * np.arange(len(sections)), n_grams)
         self.slot_bits = min(len(places).bit_length() + 3, 23)
-        slots = self._slots(self.characters.ravel())[places]
-        passage, offset = np.divmod(places[np.argsort(slots)], self.longest)
-        self.postings = (passage << _DIAGONAL_BITS) + self.longest - offset
+        unpadded = self.characters[np.arange(self.longest) < sizes[:, None]]
+        slots = self._slots(unpadded)[ranges(np.cumsum(sizes) - sizes, n_grams)]
+        section, offset = np.divmod(places[np.argsort(slots)], self.longest)
+        self.postings = (section << _DIAGONAL_BITS) + self.longest - offset
         counts = np.bincount(slots, minlength=1 << self.slot_bits)
         self.is_used = counts > 0
         self.first_posting = np.append(0, np.cumsum(counts)).astype(np.int32)
 
     def matches(self, text: np.ndarray) -> np.ndarray:
-        """The best match of each band that has one, as rows of passage, start, end and edits."""
+        """Rows of section, start, end and fewest edits: each band's overlapping matches as one."""
         bands = np.unique(np.concatenate([*self._promising_bands(text, 0, len(text))]))
         groups = np.array_split(bands, 1 + len(bands) // _BANDS_AT_ONCE)
-        return np.vstack([self._align(text, group) for group in groups])
+        return np.vstack([self._band_matches(text, group) for group in groups])
 
     def _slots(self, characters: np.ndarray) -> np.ndarray:
         """Q-grams that collide only add hits, which the alignment sorts out."""
@@ -93,7 +107,7 @@ class PassageIndex:
 
     def _promising_bands(self, text: np.ndarray, start: int, end: int) -> Iterator[np.ndarray]:
         """A long stretch, or one with many hits, is searched as two that overlap by a match."""
-        reach = self.longest + self.most_edits
+        reach = self.window + self.most_edits
         hits = None
         if end - start <= max(_CHARACTERS_AT_ONCE, 3 * reach):
             hits = self._hits(text, start, end, must_fit=end - start > 3 * reach)
@@ -107,13 +121,13 @@ class PassageIndex:
         fewest = int(self.least_hits.min())
         lasts = hits[fewest - 1 :]
         firsts = np.flatnonzero(lasts - hits[: len(lasts)] <= self.most_edits)
-        passage = hits[firsts] >> _DIAGONAL_BITS
-        beyond = np.searchsorted(hits, hits[firsts] + self.budgets[passage], side="right")
-        cells = hits[firsts[beyond - firsts >= self.least_hits[passage]]] & -_DIAGONALS_PER_CELL
+        section = hits[firsts] >> _DIAGONAL_BITS
+        beyond = np.searchsorted(hits, hits[firsts] + self.budgets[section], side="right")
+        cells = hits[firsts[beyond - firsts >= self.least_hits[section]]] & -_DIAGONALS_PER_CELL
         yield cells[run_starts(cells)]
 
     def _hits(self, text: np.ndarray, start: int, end: int, must_fit: bool) -> np.ndarray | None:
-        """The passage and diagonal of every shared q-gram, as one number and in order."""
+        """The section and diagonal of every shared q-gram, as one number and in order."""
         slots = self._slots(text[start:end])
         places = np.flatnonzero(self.is_used[slots])
         slots = slots[places]
@@ -123,18 +137,52 @@ class PassageIndex:
             return None
         return np.sort(self.postings[ranges(firsts, counts)] + np.repeat(places + start, counts))
 
-    def _align(self, text: np.ndarray, bands: np.ndarray) -> np.ndarray:
-        """Banded edit distance of whole passages to any stretch of the text, all bands at once."""
-        if not len(bands):
+    def _band_matches(self, text: np.ndarray, bands: np.ndarray) -> np.ndarray:
+        section, diagonal = np.divmod(bands, 1 << _DIAGONAL_BITS)
+        origin = diagonal - self.longest
+        band, offset = self._promising_windows(text, section, origin)
+        if not len(band):
             return np.empty((0, 4), np.int64)
-        passage, diagonal = np.divmod(bands, 1 << _DIAGONAL_BITS)
-        origin, lengths = diagonal - self.longest - self.most_edits, self.lengths[passage]
-        places = origin + np.arange(self.longest + self.band_width)[:, None]
-        seen = np.where((places >= 0) & (places < len(text)), text.take(places, mode="clip"), 0)
+        windows = np.column_stack([section[band], offset, origin[band] + offset - self.most_edits])
+        groups = np.array_split(windows, 1 + len(windows) // _BANDS_AT_ONCE)
+        aligned = np.vstack([self._align(text, *group.T) for group in groups])
+        fits = aligned[:, 2] <= self.budgets[section[band]]
+        band, (start, end, edits) = band[fits], aligned[fits].T
+
+        # A band may run on into the next text, so matches that lie apart stay apart.
+        is_first = np.ones(len(band), bool)
+        is_first[1:] = (band[1:] != band[:-1]) | (start[1:] >= end[:-1])
+        firsts = np.flatnonzero(is_first)
+        start, edits = np.minimum.reduceat(start, firsts), np.minimum.reduceat(edits, firsts)
+        end = np.maximum.reduceat(end, firsts)
+        return np.column_stack([section[band[firsts]], start, end, edits])
+
+    def _promising_windows(
+        self, text: np.ndarray, section: np.ndarray, origin: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The band and offset of every passage that has enough of its own q-grams in the band."""
+        n_diagonals = _DIAGONALS_PER_CELL + self.most_edits
+        seen = self._slots(_columns(text, origin, self.longest + n_diagonals))
+        wanted = self._slots(np.ascontiguousarray(self.characters[section].T))
+        is_shared = np.zeros(wanted.shape, bool)
+        for shift in range(n_diagonals):
+            is_shared |= seen[shift : shift + len(wanted)] == wanted
+        before = np.pad(np.cumsum(is_shared, axis=0, dtype=np.int32), ((1, 0), (0, 0)))
+        n_grams = self.window - self.q + 1
+        has_enough = before[n_grams:] - before[:-n_grams] >= self.least_hits[section]
+        return np.nonzero(has_enough.T & self.starts_passage[section])
+
+    def _align(
+        self, text: np.ndarray, section: np.ndarray, offset: np.ndarray, origin: np.ndarray
+    ) -> np.ndarray:
+        """Banded edit distance of whole passages to the text, as rows of start, end and edits."""
+        lengths = self.lengths[section]
+        seen = _columns(text, origin, self.window + self.band_width)
+        passages = self.characters[section, offset + np.arange(self.window)[:, None]]
 
         diagonals = np.arange(self.band_width, dtype=np.int32)[:, None]
-        cells, insertions = np.tile(diagonals, len(bands)), diagonals * _EDIT
-        for row, wanted in enumerate(self.characters[passage].T):
+        cells, insertions = np.tile(diagonals, len(section)), diagonals * _EDIT
+        for row, wanted in enumerate(passages):
             below = cells + (seen[row : row + self.band_width] != wanted) * np.int32(_EDIT)
             np.minimum(below[:-1], cells[1:] + _EDIT, out=below[:-1])
             below = np.minimum.accumulate(below - insertions) + insertions
@@ -142,4 +190,16 @@ class PassageIndex:
 
         edits, began = np.divmod(cells.min(axis=0), _EDIT)
         span = np.clip([origin + began, origin + cells.argmin(axis=0) + lengths], 0, len(text))
-        return np.column_stack([passage, *span, edits])[edits <= self.budgets[passage]]
+        return np.column_stack([*span, edits])
+
+
+def _distinct_windows(section: str, width: int) -> list[int]:
+    """One start for each different passage, as a repeated one finds the same matches again."""
+    starts = range(max(len(section) - width, 0) + 1)
+    return list({section[start : start + width]: start for start in starts}.values())
+
+
+def _columns(text: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
+    """For each start a column of `length` characters, with zeros beyond the ends of the text."""
+    places = starts + np.arange(length)[:, None]
+    return np.where((places >= 0) & (places < len(text)), text.take(places, mode="clip"), 0)
