@@ -156,6 +156,38 @@ def test_annotated_sentences_teach_a_new_kind_even_without_a_corpus(spark):
     assert tagger.entities(["filed as MRN/987654 then"]) == [[("record", 9, 19)]]
 
 
+def test_annotated_entities_without_a_trigger_are_learned_and_found_anywhere(spark):
+    chance, rows = random.Random(4), []
+    for number in range(400):
+        one, other = ("".join(chance.choices("aeioubdklmnrs", k=6)) for _ in range(2))
+        forms = ("person", f"{one} {other}".title()), ("email", f"{one} at {other} dot com")
+        (kind, value), before = forms[number % 2], f"{prose(4, number)} "
+        span = {"kind": kind, "start": len(before), "end": len(before + value)}
+        rows.append((f"{before}{value} {prose(4, 1000 + number)}", [span]))
+    annotated = frame_of(spark, f"text string, spans {SPANS}", rows)
+    tagger = train_tagger(documents(spark, sentences(1)), annotated, max_examples=400)
+    filler = prose(200, seed=5000)
+    cases = {
+        "we saw Jane Madeup there": "we saw <person> there",
+        "write to jane at example dot com today": "write to <email> today",
+        f"at 10.1.2.3 {filler} Jane Madeup left": f"at <ip> {filler} <person> left",
+        **{text: text for text in (filler, "", None)},
+    }
+    found = find_personal_data(documents(spark, list(cases)), tagger)
+    assert by_id(found, "masked") == dict(enumerate(cases.values()))
+
+
+def test_an_entity_is_whole_however_far_it_reaches_from_its_trigger(tagger):
+    address = f"{'j' * 40}.{'b' * 40} [at] {'e' * 70} [dot] org"
+    assert tagger.entities([f"write to {address} now"]) == [[("email", 9, 9 + len(address))]]
+
+
+def test_an_entity_that_cannot_be_learned_is_reported():
+    examples = [("see 123456 now", [("record", 4, 10)]), ("see 123456 now", [("record", 4, 7)])]
+    with pytest.warns(UserWarning, match="1 entities cannot be learned"):
+        EntityTagger.fit(examples)
+
+
 def test_the_report_matches_the_plain_patterns_and_shuffles_nothing(spark, sample_tables):
     def summary(spans):
         joined = ",".join(":".join(map(str, span)) for span in spans)

@@ -2,9 +2,12 @@
 
 Validated patterns find the four kinds that have a strict form. A semi-Markov conditional random
 field adds what they miss: local phone numbers, disguised addresses, numbers that run into each
-other, social security numbers, street addresses and titled names.
+other, social security numbers, street addresses and titled names. Annotated sentences can teach it
+more, such as names without a title.
 """
 
+import re
+import warnings
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
@@ -17,7 +20,7 @@ from wardlight.llm.arrays import chunk_slices
 from wardlight.llm.corpus import bounded_sample
 from wardlight.llm.planted_entities import Example, planted_examples
 from wardlight.llm.semi_crf import Labelled, Segments, SemiCrf
-from wardlight.llm.span_features import N_FEATURES, TRIGGER, Tokens, stretches
+from wardlight.llm.span_features import MAX_TOKENS, N_FEATURES, TRIGGER, Tokens
 from wardlight.llm.spans import SPANS, Rule, bind, in_order, masked
 
 MAX_EXAMPLES = 2000
@@ -54,28 +57,39 @@ PATTERN_RULES = (
 
 @dataclass(frozen=True)
 class EntityTagger:
-    """A fitted random field, and the kinds of entity that its types stand for."""
+    """A fitted random field, the kinds of entity that its types stand for, and whether it judges
+    `every_span` of a text or only those with a trigger."""
 
     kinds: tuple[str, ...]
     field: SemiCrf
+    every_span: bool = False
 
     @classmethod
     def fit(cls, examples: Sequence[Example], seed: int = 42) -> "EntityTagger":
-        """Learn from short texts. An entity that is no candidate span cannot be learned."""
-        kinds = tuple(sorted({kind for _, entities in examples for kind, *_ in entities}))
-        labelled = list(_labelled(examples, kinds))
-        return cls(kinds, SemiCrf.fit(labelled, N_FEATURES, len(kinds), _EPOCHS, seed))
+        """Learn from short texts. Unless all their entities are among the spans with a trigger,
+        every span is judged. Entities that are too long or split a token draw a warning."""
+        entities = [(kind, text[a:b]) for text, own in examples for kind, a, b in own]
+        kinds = tuple(sorted({kind for kind, _ in entities}))
+        n_spans = sum(len({(start, end) for _, start, end in own}) for _, own in examples)
+        every_span = not all(re.search(TRIGGER, spelling) for _, spelling in entities)
+        labelled = list(_labelled(examples, kinds, every_span))
+        if not every_span and _n_entities(labelled) < n_spans:
+            wider = list(_labelled(examples, kinds, every_span=True))
+            if _n_entities(wider) > _n_entities(labelled):
+                every_span, labelled = True, wider
+        if n_lost := n_spans - _n_entities(labelled):
+            reason = f"they split a token or have more than {MAX_TOKENS} tokens"
+            warnings.warn(f"{n_lost} entities cannot be learned: {reason}", stacklevel=2)
+        return cls(kinds, SemiCrf.fit(labelled, N_FEATURES, len(kinds), _EPOCHS, seed), every_span)
 
     def entities(self, texts: Sequence[str | None]) -> list[list[tuple[str, int, int]]]:
         """Per text, the kind, start and end of the entities of its best labelling."""
-        places = [(row, *ends) for row, text in enumerate(texts) for ends in stretches(text or "")]
-        tokens = Tokens([texts[row][start:end] for row, start, end in places])
+        tokens = Tokens([text or "" for text in texts], self.every_span)
         found = [[] for _ in texts]
         for first, end, kind in self.field.decode(tokens.candidates()):
-            piece = np.searchsorted(tokens.piece_starts, tokens.starts[first], side="right") - 1
-            row, start, _ = places[piece]
-            shift = start - tokens.piece_starts[piece]
-            span = int(tokens.starts[first] + shift), int(tokens.ends[end - 1] + shift)
+            row = np.searchsorted(tokens.piece_starts, tokens.starts[first], side="right") - 1
+            shift = tokens.piece_starts[row]
+            span = int(tokens.starts[first] - shift), int(tokens.ends[end - 1] - shift)
             found[row].append((self.kinds[kind], *span))
         return found
 
@@ -116,17 +130,26 @@ def find_personal_data(docs: DataFrame, tagger: EntityTagger) -> DataFrame:
     text, suspect = F.col("text"), F.col("suspect")
     valid, has_trigger = F.make_valid_utf8(text), text.rlike(TRIGGER)
     matched = F.concat(*(rule.spans(suspect) for rule in PATTERN_RULES))
+    tagged = tagger.spans(text if tagger.every_span else suspect)
     return (
         docs.select("doc_id", valid.alias("text"), F.when(has_trigger, valid).alias("suspect"))
-        .withColumns({"pattern_spans": in_order(matched, kinds), "tagged": tagger.spans(suspect)})
+        .withColumns({"pattern_spans": in_order(matched, kinds), "tagged": tagged})
         .withColumn("spans", in_order(F.concat("pattern_spans", "tagged"), kinds))
         .select("doc_id", "pattern_spans", "spans", masked(text, F.col("spans")).alias("masked"))
     )
 
 
-def _labelled(examples: Sequence[Example], kinds: Sequence[str]) -> Iterator[Labelled]:
-    tokens = Tokens([text for text, _ in examples])
+def _n_entities(labelled: Sequence[Labelled]) -> int:
+    return sum(np.count_nonzero(example.types >= 0) for example in labelled)
+
+
+def _labelled(
+    examples: Sequence[Example], kinds: Sequence[str], every_span: bool
+) -> Iterator[Labelled]:
+    tokens = Tokens([text for text, _ in examples], every_span)
     lots = [(lot.starts, lot.ends, lot.features) for lot in tokens.candidates()]
+    if not lots:
+        return
     starts, ends, features = map(np.concatenate, zip(*lots, strict=True))
     cuts = np.searchsorted(tokens.starts[starts], tokens.piece_starts)
     for number in np.flatnonzero(np.diff(cuts)):

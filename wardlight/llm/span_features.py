@@ -1,8 +1,8 @@
 """Candidate spans for personal data, and the features by which each is judged as a whole.
 
-An entity holds a trigger: a digit, an at sign in some spelling, or a title. It has at most
-`MAX_TOKENS` tokens and lies within `REACH` characters of triggers. All other text is outside any
-entity in every labelling, so labelling the stretches around triggers labels the whole text.
+An entity has at most `MAX_TOKENS` tokens. Most kinds hold a trigger: a digit, an at sign in some
+spelling, or a title. For those, only spans with a trigger need to be judged. For any other kind,
+every span of the text is a candidate.
 """
 
 import re
@@ -16,7 +16,6 @@ from wardlight.llm.fingerprints import scramble, window_hashes
 from wardlight.llm.semi_crf import Segments
 
 MAX_TOKENS = 16
-REACH = 64
 N_FEATURES = 1 << 17
 
 # Forms of address, and the last words of street names.
@@ -25,24 +24,13 @@ STREET_WORDS = ("Street", "Avenue", "Road", "Lane", "Drive", "Boulevard", "Court
 
 # The look-ahead rules out most places with one test instead of one per alternative.
 TRIGGER = rf"(?=[0-9@\[(A-Z])(?:[0-9@]+|[\[(](?:at|AT)[\])]|(?:{'|'.join(TITLES)})\.? )"
-_TRIGGER = re.compile(TRIGGER)
 _TOKEN = re.compile(r"[\[(](?:at|AT|dot|DOT|\.)[\])]|[0-9]+|[^\W\d_]+|\S")
 _EDGE = "\0"
+_SPELLED_SIGNS = [zlib.crc32(word) for word in (b"at", b"dot")]
 _TOKENS_AT_ONCE = 1 << 13
 _DOUBLED_DIGITS = np.array([0, 2, 4, 6, 8, 1, 3, 5, 7, 9])
 
 
-def stretches(text: str) -> list[tuple[int, int]]:
-    """The starts and ends of the maximal stretches within `REACH` characters of a trigger."""
-    found: list[tuple[int, int]] = []
-    for trigger in _TRIGGER.finditer(text):
-        start = max(trigger.start() - REACH, 0)
-        if found and start <= found[-1][1]:
-            start = found.pop()[0]
-        found.append((start, trigger.end() + REACH))
-    return found
-
-
 def _shape(token: str) -> str:
     if token.isascii() and token.isdigit():
         return "9" * min(len(token), 20)
@@ -81,9 +69,13 @@ _COUNTED = (
 
 
 class Tokens:
-    """The tokens of several pieces of text in a row, with two edge tokens around each piece."""
+    """The tokens of several pieces of text in a row, with two edge tokens around each piece.
+
+    With `every_span`, candidates need no trigger, and their words count as well as their shapes.
+    """
 
-    def __init__(self, pieces: Sequence[str]) -> None:
+    def __init__(self, pieces: Sequence[str], every_span: bool = False) -> None:
+        self.every_span = every_span
         edge = f" {_EDGE} {_EDGE} "
         matches = list(_TOKEN.finditer(edge.join(["", *pieces, ""])))
         spellings = [match[0] for match in matches]
@@ -91,6 +83,9 @@ class Tokens:
         self.piece_starts = np.cumsum([len(edge), *(len(piece) + len(edge) for piece in pieces)])
 
         self.shapes, self.spellings, *amounts = np.array(list(map(cache(_traits), spellings))).T
+        if every_span:
+            is_sign = np.isin(self.spellings, _SPELLED_SIGNS)
+            self.shapes = np.where(is_sign, self.spellings, self.shapes)
         self.amounts = dict(zip(_COUNTED, amounts, strict=True))
         self.spaced = self.starts > np.roll(self.ends, 1)
         disguises = self.amounts["disguises"]
@@ -107,14 +102,14 @@ class Tokens:
         self.luhn_before = np.stack([_sums_before(values) for values in either])
 
     def candidates(self) -> Iterator[Segments]:
-        """Every span with a trigger that begins and ends like an entity, some at a time."""
-        may_end = self.amounts["words"] + self.amounts["numbers"] > 0
+        """Every span, or those with a trigger that begin and end like an entity, some at a time."""
+        may_end = (self.amounts["words"] + self.amounts["numbers"] > 0) | self.every_span
         may_start = np.flatnonzero(may_end | (self.amounts["openers"] > 0))
         for lot in np.array_split(may_start, 1 + len(may_start) // _TOKENS_AT_ONCE):
             starts = np.repeat(lot, MAX_TOKENS)
             ends = np.minimum(starts + np.tile(np.arange(MAX_TOKENS), len(lot)) + 1, len(may_end))
             edges, triggers = (self.before[n][ends] - self.before[n][starts] for n in _COUNTED[:2])
-            fits = may_end[ends - 1] & (edges == 0) & (triggers > 0)
+            fits = may_end[ends - 1] & (edges == 0) & ((triggers > 0) | self.every_span)
             if fits.any():
                 yield Segments(starts[fits], ends[fits], self._features(starts[fits], ends[fits]))
 
@@ -143,6 +138,8 @@ class Tokens:
             (count("words", 6), spaces),
             (self.spellings[self.last_word[starts - 1]],),
         )
+        if self.every_span:
+            templates += ((self.spellings[starts],), (self.spellings[last],))
         ids = np.empty((len(starts), len(templates)), np.int32, order="F")
         for number, template in enumerate(templates):
             key = np.full(len(starts), number, np.uint64)
