@@ -13,6 +13,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.support import as_tuples, by_id, document_rows, documents, prose
+from wardlight.llm import repeats
 from wardlight.llm.anchors import Anchoring
 from wardlight.llm.repeats import remove_repeats
 from wardlight.llm.reports import read_table, repeated_passage_report
@@ -107,3 +108,33 @@ def test_the_report_matches_brute_force(spark, sample_tables):
     }
     report = repeated_passage_report(spark, sample_tables)
     assert by_id(report, "n_bytes", "n_removed", "n_spans", "kept_sha256") == expected
+
+
+def test_a_much_copied_text_is_not_cut_into_a_piece_for_every_window(spark, monkeypatch):
+    def counting_cut(*arguments):
+        pieces = cut(*arguments)
+        counts.append(pieces.count())
+        return pieces
+
+    cut, counts, texts = repeats._cut, [], [prose(150, seed=1)] * 200
+    monkeypatch.setattr(repeats, "_cut", counting_cut)
+    result = remove_repeats(documents(spark, texts), pieces_per_block=32)
+    assert outcome(result) == dict(enumerate(brute_force(texts, 200)))
+    assert 0 < sum(counts[1:]) < counts[0] / 2
+
+
+def test_a_key_is_sorted_only_if_one_of_its_pieces_has_no_copy(monkeypatch):
+    def recording_sort(data, depth):
+        sorted_bytes.append(data.tobytes())
+        return suffix_array(data, depth)
+
+    sorted_bytes = []
+    monkeypatch.setattr(repeats, "suffix_array", recording_sort)
+    pieces = [(1, b"abcd"), (1, b"abcd"), (2, b"wxyz"), (2, b"wxyz"), (2, b"vwxy")]
+    rows = [
+        {"doc_id": n, "start": 0, "key": key, "is_spread": False, "text": text}
+        for n, (key, text) in enumerate(pieces)
+    ]
+    found = repeats._search_block(pa.Table.from_pylist(rows), 3).drop_columns("text")
+    assert sorted(as_tuples(found.to_pylist())) == [*((n, 0, 4) for n in range(4)), (4, 1, 4)]
+    assert sorted_bytes == [b"wxyz\xffvwxy\xff"]

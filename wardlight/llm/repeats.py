@@ -6,13 +6,15 @@ once cannot hold a repeat. The others are dealt by key into small blocks, and ea
 array puts its equal windows side by side.
 
 A key that is too frequent for one block is spread over several. Each of them then passes on one
-instance of every window it saw, and these meet in a further pass that keys them by all their bytes.
+instance of every window it saw, and these meet in further passes that key them by more and more of
+their bytes. Keying by all bytes makes a piece of every single window, so that comes last.
 Hashes only decide which windows meet; bytes decide which are equal.
 """
 
 from collections.abc import Iterator
 from functools import reduce
-from itertools import count
+from itertools import chain, repeat
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +33,8 @@ from wardlight.sources.folders import materialize
 MIN_BYTES = 200
 PIECES_PER_BLOCK = 1024
 
+# The share of a window that is its anchor, pass by pass. Later passes take the whole window.
+_ANCHOR_SHARES = (1 / 4, 3 / 4, 15 / 16)
 _PIECES_PER_BATCH = 1 << 14
 _PIECES = "doc_id long, start long, key long, occurrences long, text binary"
 # A stretch without text is repeated. One with text has yet to meet those of other blocks.
@@ -76,8 +80,8 @@ def _search(
 ) -> Iterator[DataFrame]:
     """The repeated stretches that each pass finds."""
     texts = docs.withColumns({"text_id": F.col("doc_id"), "start": F.lit(0).cast("long")})
-    for number in count():
-        anchoring = Anchoring(window, window if number else -(-window // 4), seed=number)
+    for number, share in enumerate(chain(_ANCHOR_SHARES, repeat(1))):
+        anchoring = Anchoring(window, ceil(share * window), seed=number)
         windows = total(texts, F.greatest(F.length("text") - window + 1, F.lit(0)))
         expected_keys = int(windows / anchoring.windows_per_piece)
         shared = shared_keys(texts, anchoring.keys, expected_keys, keys_per_task)
@@ -90,7 +94,7 @@ def _search(
         dealt = pieces.select(
             F.pmod(F.xxhash64("key", part), blocks).alias("block"),
             (parts > 1).alias("is_spread"),
-            *("doc_id", "start", "text"),
+            *("doc_id", "start", "key", "text"),
         )
         found = dealt.groupBy("block").applyInArrow(
             lambda block: _search_block(block, window), _STRETCHES
@@ -130,7 +134,10 @@ def _cut(texts: DataFrame, anchoring: Anchoring) -> DataFrame:
 
 
 def _search_block(block: pa.Table, window: int) -> pa.Table:
-    """Equal pieces are sorted once. A byte that UTF-8 never uses follows each."""
+    """Equal pieces are sorted once. A byte that UTF-8 never uses follows each.
+
+    Where every piece of a key has a copy, all their windows repeat, and sorting could add nothing.
+    """
     encoded = whole(block["text"]).dictionary_encode()
     numbers = encoded.indices.to_numpy()
     copies = Ragged.of_lengths(np.argsort(numbers), np.bincount(numbers))
@@ -140,15 +147,19 @@ def _search_block(block: pa.Table, window: int) -> pa.Table:
 
     starts_window = np.zeros(len(data), bool)
     starts_window[ranges(pieces.starts, bare.lengths - window + 1)] = True
-    order = suffix_array(data, window)
+    one_copy = copies.values[copies.starts]
+    keys, is_spread = (block[name].to_numpy()[one_copy] for name in ("key", "is_spread"))
+    is_open = np.isin(keys, keys[(copies.lengths == 1) | is_spread])
+    places = ranges(pieces.starts[is_open], pieces.lengths[is_open])
+    order = places[suffix_array(data[places], window)]
     order = order[starts_window[order]]
     equals_next = adjacent_prefixes(data, order, window) == window
 
     repeated = starts_window & np.repeat(copies.lengths > 1, pieces.lengths)
     repeated[order[:-1][equals_next]] = repeated[order[1:][equals_next]] = True
     passed_on = np.zeros(len(data), bool)
-    passed_on[np.minimum.reduceat(order, np.flatnonzero(np.append(True, ~equals_next)))] = True
-    is_spread = block["is_spread"].to_numpy()[copies.values[copies.starts]]
+    is_new = np.append(True, ~equals_next)[: len(order)]
+    passed_on[np.minimum.reduceat(order, np.flatnonzero(is_new))] = True
     passed_on &= np.repeat(is_spread, pieces.lengths)
 
     def stretches(windows: np.ndarray, with_text: bool) -> pa.Table:
