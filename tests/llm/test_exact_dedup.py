@@ -92,3 +92,13 @@ def test_the_report_can_be_written_from_the_command_line(spark, sample_tables, t
     main(["exact_duplicate_report", sample_tables, str(tmp_path)])
     written = spark.read.parquet(str(tmp_path / "exact_duplicate_report"))
     assert written.count() == read_table(spark, sample_tables, "documents").count()
+
+
+def test_only_texts_that_may_equal_another_are_moved_to_find_the_groups(spark, tmp_path):
+    texts = ["Hot" if n % 3 else f"text {n}" for n in range(300)]
+    docs, hashing = documents(spark, texts), Hashing(bucket_bytes=1000)
+    index = ExactIndex.build(docs, str(tmp_path), hashing, for_look_up=False)
+    assert by_id(index.groups(), *COLUMNS) == brute_force(texts)
+    assert {row.text for row in index.levels[0].collect()} == {b"hot", None}
+    with pytest.raises(ValueError, match="without the texts"):
+        index.look_up(docs)

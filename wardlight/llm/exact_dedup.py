@@ -6,8 +6,12 @@ key range chains the texts of each key and compares their bytes, so a collision
 
 No split can part copies of one text. A bucket swollen by copies gets overflow pages instead, each
 with an owner of its own, and their entries are merged level by level.
+
+A text whose key no other text has is compared with nothing. Unless the index is to answer later
+look-ups, its entry goes to its bucket without the bytes, so most of a corpus is never moved.
 """
 
+import hashlib
 import json
 from collections import defaultdict
 from collections.abc import Iterator
@@ -23,7 +27,7 @@ from pyspark.sql import functions as F
 from wardlight.llm.arrays import chunks, run_starts
 from wardlight.llm.corpus import document_bytes, total
 from wardlight.llm.scratch import Scratch
-from wardlight.operators.joins import likely_among, look_up
+from wardlight.operators.joins import broadcast_if_small, likely_among, look_up
 from wardlight.sources.folders import materialize, read_note, write_note
 
 # The directory has at most 2**22 slots, enough for 100 TB in buckets of 24 MB.
@@ -31,7 +35,9 @@ MAX_DEPTH = 22
 _SPARE_BITS = 2
 _ENTRY_BYTES = 64
 _PAGES_PER_MERGE = 16
-_ROUTED = "bucket long, page long, pages long, key long, text binary, doc_id long, copies long"
+_MEASURED = "doc_id long, key long, load long, text_sha256 string"
+_ADDRESSED = "bucket long, pages long, key long, text binary, text_sha256 string, doc_id long"
+_ROUTED = f"page long, {_ADDRESSED}, copies long"
 _ENTRIES = f"{_ROUTED}, members array<long>"
 
 
@@ -109,7 +115,8 @@ def exact_duplicates(docs: DataFrame, hashing: Hashing = Hashing()) -> DataFrame
     documents give no rows. Use `ExactIndex.build` to keep the index for later documents.
     """
     with Scratch(docs.sparkSession) as scratch:
-        return materialize(ExactIndex.build(docs, scratch.new_folder(), hashing).groups())
+        index = ExactIndex.build(docs, scratch.new_folder(), hashing, for_look_up=False)
+        return materialize(index.groups())
 
 
 class ExactIndex:
@@ -122,33 +129,45 @@ class ExactIndex:
         stored = json.loads(note)
         self.hashing = Hashing(**stored["hashing"])
         self.directory = Directory.of_buckets(stored["buckets"])
-        reader = spark.read.schema(f"{_ENTRIES}, text_sha256 string")
+        self.for_look_up = stored.get("for_look_up", True)
+        reader = spark.read.schema(_ENTRIES)
         self.levels = [reader.parquet(f"{folder}/level-{n}") for n in range(stored["levels"])]
 
     @classmethod
-    def build(cls, docs: DataFrame, folder: str, hashing: Hashing = Hashing()) -> "ExactIndex":
-        """Index the documents in a `folder` that holds no index yet."""
+    def build(
+        cls, docs: DataFrame, folder: str, hashing: Hashing = Hashing(), for_look_up: bool = True
+    ) -> "ExactIndex":
+        """Index the documents in a `folder` that holds no index yet.
+
+        Without `for_look_up`, only texts that may equal another are moved and stored.
+        """
         spark, texts = docs.sparkSession, document_bytes(docs)
-        distinct_bytes, all_bytes = _cell_loads(texts, hashing)
-        directory = Directory.grown_for(distinct_bytes, hashing.bucket_bytes)
-        page_bytes = np.maximum(directory.loads(distinct_bytes), hashing.bucket_bytes)
-        pages = np.maximum(directory.loads(all_bytes) // page_bytes, 1).astype(np.int32)
-
-        rows, levels = _route(texts, hashing, directory, pages), 1
-        while _PAGES_PER_MERGE ** (levels - 1) < pages.max():
-            levels += 1
-        for level in range(levels):
-            entries = rows.groupBy("bucket", "page").applyInArrow(_chain, _ENTRIES)
-            entries = entries.withColumn("text_sha256", F.sha2("text", 256))
-            entries.write.parquet(f"{folder}/level-{level}", compression="zstd")
-            stored = spark.read.schema(_ROUTED).parquet(f"{folder}/level-{level}")
-            rows = stored.where("pages > 1").withColumns(
-                {
-                    "page": F.floor(F.col("page") / _PAGES_PER_MERGE),
-                    "pages": F.ceil(F.col("pages") / _PAGES_PER_MERGE),
-                }
-            )
-        note = {"hashing": asdict(hashing), "buckets": directory.buckets(), "levels": levels}
+        with Scratch(spark) as scratch:
+            measured = scratch.store(_measure(texts, hashing))
+            loads = F.max("load").alias("once"), F.sum("load").alias("in_all")
+            keys = scratch.store(measured.groupBy("key").agg(*loads))
+            distinct_bytes, all_bytes = _cell_loads(keys, hashing)
+            directory = Directory.grown_for(distinct_bytes, hashing.bucket_bytes)
+            page_bytes = np.maximum(directory.loads(distinct_bytes), hashing.bucket_bytes)
+            pages = np.maximum(directory.loads(all_bytes) // page_bytes, 1).astype(np.int32)
+
+            if for_look_up:
+                rows = _route(texts, hashing, directory, pages)
+            else:
+                alike = likely_among(measured, keys.where("in_all > once"), "key")
+                alike = scratch.store(alike.select("doc_id"))
+                ids = broadcast_if_small(alike)
+                compared = likely_among(texts, alike, "doc_id").join(ids, "doc_id", "left_semi")
+                alone = measured.join(ids, "doc_id", "left_anti")
+                rows = _route(compared, hashing, directory, pages)
+                rows = rows.union(_route_without_text(alone, directory, pages))
+            levels = _write_levels(rows, pages.max(), folder)
+        note = {
+            "hashing": asdict(hashing),
+            "buckets": directory.buckets(),
+            "levels": levels,
+            "for_look_up": for_look_up,
+        }
         write_note(spark, f"{folder}/directory.json", json.dumps(note))
         return cls(spark, folder)
 
@@ -172,6 +191,8 @@ class ExactIndex:
         Entries are thinned by the documents' keys before any is moved, and the copies of one text
         never gather in a task. Odd rows are read as by `exact_duplicates`.
         """
+        if not self.for_look_up:
+            raise ValueError("this index was built without the texts that a look-up compares")
         one_page = np.ones(2 * len(self.directory.slots), np.int8)
         routed = _route(document_bytes(docs), self.hashing, self.directory, one_page)
         entries = reduce(DataFrame.union, self.levels).where("pages = 1")
@@ -183,20 +204,31 @@ class ExactIndex:
             return materialize(found.select("doc_id", "keep_id"))
 
 
-def _cell_loads(texts: DataFrame, hashing: Hashing) -> np.ndarray:
-    """The bytes of distinct texts and of all texts in equal cells of the key space, a few cells
-    for each bucket that is needed."""
+def _measure(texts: DataFrame, hashing: Hashing) -> DataFrame:
+    """Each document's key and digest, and the bytes that its entry takes in a bucket."""
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches):
             folded, keys = hashing.keyed(chunk["text"])
-            loads = [len(text) + _ENTRY_BYTES for text in folded]
-            yield pa.record_batch({"key": keys.view(np.int64), "load": loads})
+            yield pa.record_batch(
+                {
+                    "doc_id": chunk["doc_id"],
+                    "key": keys.view(np.int64),
+                    "load": [len(text) + _ENTRY_BYTES for text in folded],
+                    "text_sha256": _digests(folded),
+                }
+            )
 
-    measured = texts.select("text").mapInArrow(measure, "key long, load long")
-    keys = materialize(
-        measured.groupBy("key").agg(F.max("load").alias("once"), F.sum("load").alias("in_all"))
-    )
+    return texts.mapInArrow(measure, _MEASURED)
+
+
+def _digests(texts: list[bytes]) -> list[str]:
+    return [hashlib.sha256(text).hexdigest() for text in texts]
+
+
+def _cell_loads(keys: DataFrame, hashing: Hashing) -> np.ndarray:
+    """The bytes of distinct texts and of all texts in equal cells of the key space, a few cells
+    for each bucket that is needed."""
     needed_bits = (total(keys, F.col("once")) // hashing.bucket_bytes).bit_length()
     bits = min(needed_bits + _SPARE_BITS, MAX_DEPTH)
     cells = keys.groupBy(F.shiftrightunsigned("key", 64 - bits)).sum("once", "in_all").toArrow()
@@ -211,15 +243,48 @@ def _route(
     def address(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches):
             folded, keys = hashing.keyed(chunk["text"])
-            buckets = directory.buckets_of(keys)
-            columns = [buckets, pages[buckets].astype(np.int64), keys.view(np.int64), folded]
-            yield pa.record_batch(
-                [*columns, chunk["doc_id"]], ["bucket", "pages", "key", "text", "doc_id"]
-            )
+            yield _addressed(directory, pages, keys, folded, _digests(folded), chunk["doc_id"])
+
+    return _on_pages(texts.mapInArrow(address, _ADDRESSED))
+
+
+def _route_without_text(measured: DataFrame, directory: Directory, pages: np.ndarray) -> DataFrame:
+    def address(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys, texts = batch["key"].to_numpy().view(np.uint64), pa.nulls(len(batch), pa.binary())
+            yield _addressed(directory, pages, keys, texts, batch["text_sha256"], batch["doc_id"])
+
+    return _on_pages(measured.mapInArrow(address, _ADDRESSED))
+
+
+def _addressed(
+    directory: Directory, pages: np.ndarray, keys: np.ndarray, *content: pa.Array | list
+) -> pa.RecordBatch:
+    buckets = directory.buckets_of(keys)
+    columns = [buckets, pages[buckets].astype(np.int64), keys.view(np.int64), *content]
+    return pa.record_batch(columns, ["bucket", "pages", "key", "text", "text_sha256", "doc_id"])
+
+
+def _on_pages(rows: DataFrame) -> DataFrame:
+    return rows.withColumns({"page": F.pmod(F.xxhash64("doc_id"), "pages"), "copies": F.lit(1)})
+
 
-    return texts.mapInArrow(
-        address, "bucket long, pages long, key long, text binary, doc_id long"
-    ).withColumns({"page": F.pmod(F.xxhash64("doc_id"), "pages"), "copies": F.lit(1)})
+def _write_levels(rows: DataFrame, most_pages: int, folder: str) -> int:
+    """Chain each page's rows, and merge pages until each bucket has one. Returns the levels."""
+    levels = 1
+    while _PAGES_PER_MERGE ** (levels - 1) < most_pages:
+        levels += 1
+    for level in range(levels):
+        entries = rows.groupBy("bucket", "page").applyInArrow(_chain, _ENTRIES)
+        entries.write.parquet(f"{folder}/level-{level}", compression="zstd")
+        stored = rows.sparkSession.read.schema(_ROUTED).parquet(f"{folder}/level-{level}")
+        rows = stored.where("pages > 1").withColumns(
+            {
+                "page": F.floor(F.col("page") / _PAGES_PER_MERGE),
+                "pages": F.ceil(F.col("pages") / _PAGES_PER_MERGE),
+            }
+        )
+    return levels
 
 
 @dataclass
@@ -227,7 +292,7 @@ class _Entry:
     """A distinct text of a page, with the first row that brought it."""
 
     row: int
-    text: bytes
+    text: bytes | None
     copies: int = 0
     members: list[int] = field(default_factory=list)
 
@@ -244,7 +309,7 @@ def _chain(page: pa.Table) -> pa.Table:
         entry.members.append(doc_id)
     entries = [entry for key in sorted(chains) for entry in chains[key]]
     return (
-        page.select(["bucket", "page", "pages", "key", "text"])
+        page.select(["page", "bucket", "pages", "key", "text", "text_sha256"])
         .take([entry.row for entry in entries])
         .append_column("doc_id", pa.array([max(entry.members) for entry in entries]))
         .append_column("copies", pa.array([entry.copies for entry in entries]))
