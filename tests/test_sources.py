@@ -221,3 +221,13 @@ def test_a_keyed_table_reads_the_same_across_snapshots(spark, tmp_path, monkeypa
     assert table.last_revision() == len(steps)
     assert dict(rows_of(table.read())) == history[-1]
     assert "Join" not in physical_plan(table.read())
+
+
+def test_many_changes_are_not_broadcast_however_small_their_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("wardlight.operators.joins.MAX_BROADCAST_BYTES", 0)
+    table = KeyedTable(spark, str(tmp_path), StructType.fromDDL(PAIRS), ["k"])
+    table.replace(frame_of(spark, PAIRS, [("a", 0)]), 0)
+    table.insert(frame_of(spark, PAIRS, [("b", 1), ("c", 1)]), 1)
+    table.upsert(frame_of(spark, PAIRS, [("b", 2)]), 2)
+    assert_same_rows(rows_of(table.read()), [("a", 0), ("b", 2), ("c", 1)])
+    assert "Broadcast" not in physical_plan(table.read())
