@@ -237,3 +237,13 @@ def test_a_match_counts_whichever_side_arrives_first(spark, tmp_path):
     for table, row, totals in steps:
         site.land(table, [row])
         assert rows_of(start_lift(site).wait()) == totals
+
+
+def test_the_loaded_events_do_not_pass_through_the_stream(site):
+    lines = landed_file(EVENTS, 1, "eve1,p,,,,", "new,p,,,,")
+    site.land(LANDED_LINES, lines)
+    job = streaming.start_event_ingest(site.feed(LANDED_LINES), site.table(EVENTS), site.output)
+    assert rows_of(job.wait(), "event_id") == [("new",)]
+    (progress,) = job.queries[0].recentProgress
+    assert progress.numInputRows <= len(lines)
+    assert not progress.stateOperators

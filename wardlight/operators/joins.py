@@ -71,11 +71,19 @@ def likely_among(rows: DataFrame, wanted: DataFrame, *key: str) -> DataFrame:
     This thins rows ahead of a shuffle. The filter is a bitmap of at most 2**20 words whatever the
     number of keys, and merely lets more rows through as it fills.
     """
+    return split_by_likelihood(rows, wanted, *key)[0]
+
+
+def split_by_likelihood(
+    rows: DataFrame, wanted: DataFrame, *key: str
+) -> tuple[DataFrame, DataFrame]:
+    """The rows that are `likely_among` the wanted, and the rest, which certainly are not."""
     hashed = _key_hash(rows, key)
     word = F.shiftrightunsigned(hashed, 64 - _FILTER_WORD_BITS)
     bitmap = wanted.groupBy(word.alias("word")).agg(F.bit_or(bit_of(hashed)).alias("bits"))
     is_set = (word == bitmap["word"]) & (bit_of(hashed).bitwiseAND(bitmap["bits"]) != 0)
-    return rows.join(F.broadcast(bitmap), is_set, "left_semi")
+    shared = F.broadcast(bitmap)
+    return rows.join(shared, is_set, "left_semi"), rows.join(shared, is_set, "left_anti")
 
 
 def _join_salted(rows: DataFrame, entries: DataFrame, on: list[str], n_rows: int) -> DataFrame:

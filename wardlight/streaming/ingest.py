@@ -1,12 +1,13 @@
 """Loading landed event files into the event fact, each new event exactly once."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructField, StructType
 
-from wardlight.operators.tallies import stack
+from wardlight.operators.joins import split_by_likelihood
+from wardlight.operators.versions import earliest_per_key
 from wardlight.sources import landed
+from wardlight.sources.folders import materialize
+from wardlight.sources.id_index import IdIndex
 from wardlight.sources.revisions import RevisionLog
 from wardlight.sources.schemas import EVENTS, LONG
 from wardlight.streaming.runtime import LiveJob, start
@@ -23,49 +24,30 @@ def start_event_ingest(
     rows never change, and rejected lines go to `ingest_quarantine`. The job's result is the added
     events with the lines they came from.
 
-    Seen ids are kept in partitioned state on disk, which the first batch seeds from that copy.
-    From then on a batch looks up only its own ids, and never reads the stored table.
+    Seen ids are kept in an `IdIndex`, which is written in bulk, as a state store would take the
+    loaded ids one by one. A batch looks its ids up there, and never reads the stored table.
     """
     spark = lines.sparkSession
     events = RevisionLog(spark, f"{output}/ingested_events", STORED_EVENTS_SCHEMA)
     quarantine = RevisionLog(spark, f"{output}/ingest_quarantine", landed.QUARANTINE_SCHEMA)
+    seen = IdIndex(spark, f"{output}/ingested_ids", EVENTS.key)
     if not events.revisions():
-        events.write(loaded_events.select(*EVENTS.columns).distinct().to(STORED_EVENTS_SCHEMA), 0)
-
-    def append(rows: DataFrame, table: RevisionLog, name: str) -> StreamingQuery:
-        writer = rows.writeStream.outputMode("update").foreachBatch(
-            lambda batch, batch_id: table.write(batch, batch_id + 1)
-        )
-        return start(spark, writer, output, name, every)
+        loaded = loaded_events.select(*EVENTS.columns)
+        repeated, single = split_by_likelihood(loaded, seen.seed(loaded), EVENTS.key)
+        events.write(single.union(repeated.distinct()).to(STORED_EVENTS_SCHEMA), 0)
+    elif not seen.is_seeded():
+        raise FileNotFoundError(f"{output} has events but no index of their ids")
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        step, parsed = batch_id + 1, materialize(landed.parse_lines(batch, EVENTS))
+        quarantine.write(landed.rejected(parsed), step)
+        offers = landed.accepted(parsed).select(*EVENTS.sent_columns, *landed.LANDING_ORDER)
+        firsts = materialize(earliest_per_key(offers, [EVENTS.key], landed.LANDING_ORDER))
+        events.write(seen.unseen(firsts, step).withColumnRenamed("landed_at", "received_at"), step)
+        seen.add(events.read_revisions([step]), step)
 
     def added() -> DataFrame:
         return events.read_revisions(events.revisions()[1:]).select(*EVENTS.sent_columns, "line_id")
 
-    parsed = landed.parse_lines(lines, EVENTS)
-    loaded_ids = spark.readStream.schema(EVENTS.schema[:1]).parquet(events.path(0))
-    queries = [
-        append(_new_events(landed.accepted(parsed), loaded_ids), events, "event_ingest"),
-        append(landed.rejected(parsed), quarantine, "ingest_quarantine"),
-    ]
-    return LiveJob(queries, added)
-
-
-def _new_events(offers: DataFrame, loaded_ids: DataFrame) -> DataFrame:
-    """The first line of each id that was not loaded, in the batch that first brings the id.
-
-    In a stream the current time is that of the batch, also when the batch is replayed. An id is
-    therefore new as long as the first and the last time that it was offered are the same.
-    """
-    line = F.struct(*landed.LANDING_ORDER, *EVENTS.sent_columns[1:])
-    offered = offers.select("event_id", line.alias("line"), F.current_timestamp().alias("batch"))
-    return (
-        stack([offered, loaded_ids.withColumn("loaded", F.lit(True))])
-        .groupBy("event_id")
-        .agg(
-            F.min("line").alias("line"),
-            ((F.count("loaded") == 0) & (F.min("batch") == F.max("batch"))).alias("is_new"),
-        )
-        .where("is_new")
-        .select("event_id", "line.*")
-        .withColumnRenamed("landed_at", "received_at")
-    )
+    writer = lines.writeStream.foreachBatch(append)
+    return LiveJob([start(spark, writer, output, "event_ingest", every)], added)
