@@ -5,10 +5,12 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardlight.operators.copies import ROWS_PER_SAMPLED_ROW
 from wardlight.operators.tallies import stack
 from wardlight.operators.together import run_together
 from wardlight.sources.calendar import DEFAULT_CALENDAR, Calendar
-from wardlight.sources.csv_files import read_source_csv
+from wardlight.sources.csv_files import read_source_csv, sample_source_csv
+from wardlight.sources.layout import merge_copies
 from wardlight.sources.schemas import DATES, SOURCE_TABLES, WAREHOUSE_TABLES, Table
 from wardlight.sources.star import Warehouse
 
@@ -24,7 +26,7 @@ def load_warehouse(
 
     One row is kept per primary key; unknown references and odd values load as they are. If the load
     fails, readers keep the whole earlier warehouse. `multiline` says whether quoted values span
-    lines; unless it is given, the files are scanned for that first.
+    lines; unless it is given, that is found out from the files.
 
     Returns the rows read for each table, and the rows and null cells found in what was stored.
     """
@@ -44,16 +46,20 @@ def source_path(csv_folder: str, table: Table) -> str:
 def _load_table(
     warehouse: Warehouse, csv_folder: str, multiline: bool | None, table: Table
 ) -> None:
-    """Copies collapse in a hash aggregation and keep their first arrival time.
+    """Copies collapse and keep their first arrival time.
 
     Rows with one key should never differ, so only the stored keys are checked for that. If some do,
     the table is written again with the greatest row of each key, so that every run agrees.
     """
-    delivered = read_source_csv(warehouse.spark, source_path(csv_folder, table), table, multiline)
-    distinct = delivered.groupBy(*table.sent_columns).agg(
-        *(F.min(name).alias(name) for name in table.added_on_arrival), F.count("*").alias("copies")
-    )
-    warehouse.replace(table, distinct)
+    spark, path, sample = warehouse.spark, source_path(csv_folder, table), None
+    if table.date_column:
+        sample, has_line_breaks = sample_source_csv(spark, path, table, ROWS_PER_SAMPLED_ROW)
+        if multiline is None and not has_line_breaks:
+            multiline = False
+    delivered = read_source_csv(spark, path, table, multiline)
+    delivered = delivered.withColumn("copies", F.lit(1).cast("long"))
+    distinct = merge_copies(table, delivered)
+    warehouse.replace(table, delivered if table.date_column else distinct, sample)
     if not warehouse.stored(table).groupBy(table.key).count().where("count > 1").isEmpty():
         per_key = distinct.groupBy(table.key).agg(
             F.max(F.struct(*table.columns[1:])).alias("values"), F.sum("copies").alias("copies")

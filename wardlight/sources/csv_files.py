@@ -1,10 +1,10 @@
 """CSV as sources send it and BI tools read it: UTF-8, a header, doubled quotes, empty for null."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wardlight.sources.folders import is_finished, replacing_writer
+from wardlight.sources.folders import is_finished, materialize, replacing_writer
 from wardlight.sources.schemas import Table
 
 _DIALECT = {
@@ -16,10 +16,10 @@ _DIALECT = {
 }
 
 
-def write_csv(rows: DataFrame, folder: str) -> None:
+def write_csv(rows: DataFrame, folder: str, **options: str | int) -> None:
     """Replace `folder` with the rows. Its part files, in name order, keep the order of the rows."""
     replacing_writer(rows).options(
-        **_DIALECT, emptyValue="", timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS"
+        **_DIALECT, emptyValue="", timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS", **options
     ).csv(folder)
 
 
@@ -46,12 +46,9 @@ def read_source_csv(
     A file is split between tasks unless a quoted value in it spans lines, in which case no split
     point could be trusted. Finding such files takes a scan, which saying `multiline` spares.
     """
-    header = read_header(spark, path)
-    if not set(table.sent_columns) <= set(header) <= set(table.columns):
-        raise ValueError(f"{path} has the columns {header}, but {table.name} has {table.columns}")
-    sent = StructType([table.schema[name] for name in header])
+    sent = _sent_schema(spark, path, table)
     written = F.convert_timezone(None, F.lit("UTC"), "_metadata.file_modification_time")
-    columns = [name if name in header else written.alias(name) for name in table.columns]
+    columns = [name if name in sent.names else written.alias(name) for name in table.columns]
 
     spanning = _files_with_line_breaks(spark, path) if multiline is None else []
     rows = _read(spark, path, sent, bool(multiline))
@@ -62,9 +59,34 @@ def read_source_csv(
     return rows.where(~is_spanning).select(columns).union(unsplit.select(columns))
 
 
+def sample_source_csv(
+    spark: SparkSession, path: str, table: Table, one_in: int
+) -> tuple[DataFrame, bool]:
+    """A rough sample of a source's rows, and whether any quoted value spans lines.
+
+    One scan yields both, and only sampled lines are parsed. What cannot be read in them is null.
+    """
+    drawn = F.when(F.rand(seed=0) * one_in < 1, F.col("value")).alias("line")
+    lines = spark.read.text(path).select(drawn, _has_open_quote().alias("is_open"))
+    lines = materialize(lines.where(F.col("line").isNotNull() | F.col("is_open")))
+    fields = F.from_csv("line", _sent_schema(spark, path, table).toDDL(), {"escape": '"'})
+    sample = lines.dropna(subset=["line"]).select(fields.alias("fields")).select("fields.*")
+    return sample, not lines.where("is_open").isEmpty()
+
+
+def _sent_schema(spark: SparkSession, path: str, table: Table) -> StructType:
+    header = read_header(spark, path)
+    if not set(table.sent_columns) <= set(header) <= set(table.columns):
+        raise ValueError(f"{path} has the columns {header}, but {table.name} has {table.columns}")
+    return StructType([table.schema[name] for name in header])
+
+
+def _has_open_quote() -> Column:
+    return F.col("value").contains('"') & (F.regexp_count("value", F.lit('"')) % 2 == 1)
+
+
 def _files_with_line_breaks(spark: SparkSession, path: str) -> list[str]:
-    open_quote = F.col("value").contains('"') & (F.regexp_count("value", F.lit('"')) % 2 == 1)
-    lines = spark.read.text(path).where(open_quote).select("_metadata.file_name")
+    lines = spark.read.text(path).where(_has_open_quote()).select("_metadata.file_name")
     return lines.agg(F.collect_set("file_name")).first()[0]
 
 

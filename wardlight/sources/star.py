@@ -11,14 +11,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from wardlight.functions.periods import month_start
+from wardlight.operators.copies import sample_of
 from wardlight.sources.calendar import Calendar
 from wardlight.sources.folders import is_finished, read_note, replacing_writer, write_note
+from wardlight.sources.layout import in_storage_order
 from wardlight.sources.schemas import DATE, LONG, PATIENTS, Table
 
 _COPIES = StructField("copies", LONG)
 _MONTH = StructField("month_start", DATE)
 _GENERATIONS = ("even", "odd")
-_PARTITIONS_PER_PATIENT_BUCKET = 16
 
 
 class Star(ABC):
@@ -162,23 +163,16 @@ class Warehouse(Star):
     def read(self, table: Table) -> DataFrame:
         return self.stored(table).select(*table.columns)
 
-    def replace(self, table: Table, rows: DataFrame) -> None:
-        """Store `rows`, which must have unique keys, in place of the table.
+    def replace(self, table: Table, rows: DataFrame, sample: DataFrame | None = None) -> None:
+        """Store `rows` in place of the table. A fact's repeated rows are merged on the way.
 
-        Each month's patients are dealt into buckets, and Spark splits one that is still too large.
+        A caller who has a `sample` of them, as dense as that of `sample_of`, spares a pass.
         """
         self._listed.pop(table, None)
         if table.date_column:
-            partitions = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-            n_buckets = 1 + partitions // _PARTITIONS_PER_PATIENT_BUCKET
-            bucket = F.pmod(F.xxhash64("patient_id"), n_buckets)
-            in_order = (
-                rows.withColumns({_MONTH.name: month_start(table.date_column), "bucket": bucket})
-                .hint("rebalance", _MONTH.name, "bucket")
-                .drop("bucket")
-                .sortWithinPartitions(_MONTH.name, "patient_id", table.date_column)
-            )
-            replacing_writer(in_order).parquet(self.path(table), partitionBy=_MONTH.name)
+            sample = sample_of(rows) if sample is None else sample
+            in_order = replacing_writer(in_storage_order(table, rows, sample))
+            in_order.parquet(self.path(table), partitionBy=_MONTH.name, compression="zstd")
         else:
             replacing_writer(rows).parquet(self.path(table))
 
