@@ -45,3 +45,23 @@ def take_census(sample: DataFrame, **hashes: Column) -> Census:
     )
     by_name = {name: {value: n for of, value, n in frequent if of == name} for name in hashes}
     return Census(counted // len(hashes), by_name)
+
+
+def count_copies(rows: DataFrame) -> DataFrame:
+    """Each distinct row once, with the number of its `copies`. The rows are read more than once.
+
+    A flood of copies of one row collapses before the shuffle.
+    """
+
+    def counted(some: DataFrame) -> DataFrame:
+        return some.groupBy(*some.columns).agg(F.count("*").alias("copies"))
+
+    hashed = F.xxhash64(*rows.columns)
+    census = take_census(sample_of(rows), row=hashed)
+    if census.rows <= ROWS_PER_TASK:
+        return counted(rows)
+    is_flood = hashed.isin(*census.frequent["row"])
+    tasks = tasks_for(census.rows)
+    task = F.pmod(hashed, tasks).cast("int")
+    dealt = rows.where(~is_flood).withColumn("task", task).repartitionById(tasks, "task")
+    return counted(dealt).drop("task").union(counted(rows.where(is_flood)))
