@@ -11,12 +11,16 @@ import pytest
 from tests.rows import days_ago, enrolled, event
 from tests.support import assert_same_rows, frame_of, rows_of, write_tables
 from wardlight import jobs
+from wardlight.jobs.analytics import publish_models
 from wardlight.plans import risk, scoring
 from wardlight.plans.risk import evaluation
 from wardlight.plans.risk.labels import labelled, training_size, with_split
-from wardlight.plans.risk.models import fit_forest
+from wardlight.plans.risk.models import ForestModel, fit_forest
 from wardlight.plans.risk.study import RiskStudy
+from wardlight.plans.scoring.score import scored_features
+from wardlight.sources.calendar import DEFAULT_CALENDAR
 from wardlight.sources.schemas import EVENTS, PATIENTS
+from wardlight.sources.star import open_star
 
 SCORED = "disengaged int, risk double"
 
@@ -139,6 +143,29 @@ def test_the_forest_does_not_depend_on_partitioning(study):
     assert fit_forest(scattered, study.seed).importances() == study.forest.importances()
 
 
+def test_all_published_reports_share_one_pass_through_the_forest(
+    spark, tables, study, tmp_path, monkeypatch
+):
+    expected = dict(rows_of(study.forest.score(study.patients), "patient_id", "risk"))
+    scored_rows, score = spark.sparkContext.accumulator(0), ForestModel.score
+
+    def counted(batches):
+        for batch in batches:
+            scored_rows.add(batch.num_rows)
+            yield batch
+
+    def counting_score(model, rows):
+        return score(model, rows.mapInArrow(counted, rows.schema))
+
+    monkeypatch.setattr(ForestModel, "score", counting_score)
+    star = open_star(spark, tables)
+    scores = scored_features(star, DEFAULT_CALENDAR.end)
+    published = publish_models(star, scores, DEFAULT_CALENDAR, str(tmp_path))
+    for name in ("risk_forest_scores", "reengagement_list"):
+        assert dict(rows_of(published[name], "patient_id", "risk")) == expected
+    assert scored_rows.value == len(expected)
+
+
 def test_recent_activity_matters_most_to_the_forest(spark, tables):
     ranks, names, shares = zip(*rows_of(risk.risk_feature_importance(spark, tables)), strict=True)
     assert ranks == tuple(range(1, 11))

@@ -13,7 +13,7 @@ from wardlight.operators.together import run_together
 from wardlight.plans.kpis import retention_matrix
 from wardlight.plans.risk import reports
 from wardlight.plans.risk.labels import LABEL, labelled
-from wardlight.plans.risk.study import IMPORTANCE_SCHEMA, RiskStudy
+from wardlight.plans.risk.study import IMPORTANCE_SCHEMA, RiskStudy, SharedRiskStudy
 from wardlight.plans.scoring.score import scored_features, tier_shares
 from wardlight.plans.scoring.telehealth import adoption_boxplot, adoption_test
 from wardlight.sources.calendar import DEFAULT_AS_OF, DEFAULT_CALENDAR, Calendar
@@ -55,7 +55,7 @@ def publish_models(
 
     All come from one split and one fit per model. Returns the first four as read back, by name.
     """
-    study = RiskStudy.of(labelled(stored_scores), seed)
+    study = SharedRiskStudy.of(labelled(stored_scores), seed)
     metrics = _report_with_figures(star, stored_scores, study, calendar, folder)
     per_patient = {
         "risk_logistic_scores": reports.logistic_scores,

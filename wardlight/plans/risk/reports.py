@@ -81,7 +81,7 @@ def risk_forest_scores(
 def forest_scores(spark: SparkSession, study: RiskStudy | None) -> DataFrame:
     if study is None:
         return _nothing(spark, _FOREST_SCORES)
-    scored = study.forest.score(study.patients).withColumn("predicted", predicted_label())
+    scored = study.forest_risks.withColumn("predicted", predicted_label())
     return scored.select(*_FOREST_SCORES.names)
 
 
@@ -132,7 +132,7 @@ def ranking(spark: SparkSession, study: RiskStudy | None) -> DataFrame:
     if study is None:
         return _nothing(spark, _RANKING)
     unranked = [name for name in _RANKING.names if not name.endswith("_rank")]
-    risks = materialize(study.forest.score(study.patients).select(*unranked))
+    risks = materialize(study.forest_risks.select(*unranked))
     riskiest_first = [F.desc("risk"), F.asc("patient_id")]
     overall = row_numbers(risks, "risk_rank", riskiest_first)
     ranked = row_numbers(overall, "department_rank", riskiest_first, ["primary_department_id"])

@@ -47,18 +47,32 @@ class RiskStudy:
     def forest(self) -> ForestModel:
         return fit_forest(self.training, self.seed)
 
+    @property
+    def forest_risks(self) -> DataFrame:
+        """All patients with their `risk` under the forest."""
+        return self.forest.score(self.patients)
+
     def roc_curves(self) -> DataFrame:
-        fits = [lambda: self.logistic, lambda: self.forest]
-        logistic, forest = run_together(self.patients.sparkSession, fits)
-        return evaluation.roc_curves(
-            {"logistic": logistic.score(self.holdout), "forest": forest.score(self.holdout)}
-        )
+        scorings = [lambda: self.logistic.score(self.holdout), self._holdout_forest_risks]
+        logistic, forest = run_together(self.patients.sparkSession, scorings)
+        return evaluation.roc_curves({"logistic": logistic, "forest": forest})
 
     def classification_report(self) -> DataFrame:
-        return evaluation.classification_report(self.forest.score(self.holdout))
+        return evaluation.classification_report(self._holdout_forest_risks())
 
     def top_inputs(self, count: int = TOP_INPUTS) -> DataFrame:
         """The inputs most important to the forest; ties go to the first name."""
         ranked = sorted(self.forest.importances().items(), key=lambda item: (-item[1], item[0]))
         rows = [(rank, *item) for rank, item in enumerate(ranked[:count], start=1)]
         return literal_rows(self.patients.sparkSession, rows, IMPORTANCE_SCHEMA)
+
+    def _holdout_forest_risks(self) -> DataFrame:
+        return self.forest_risks.where(F.col("split") == HOLDOUT)
+
+
+class SharedRiskStudy(RiskStudy):
+    """A study that several reports draw on, so each patient passes through the forest only once."""
+
+    @cached_property
+    def forest_risks(self) -> DataFrame:
+        return materialize(super().forest_risks.drop("inputs"))
