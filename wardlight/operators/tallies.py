@@ -52,14 +52,16 @@ def sum_fact_rows(
     """`fact_totals` for rows that the caller has already filtered or added keys to.
 
     A patient's events lie close together in the files and combine well on the map side, unless
-    de-duplication scatters them first. Sums per patient therefore weigh copies out instead.
+    de-duplication scatters them first. Sums per patient therefore weigh copies out instead. Other
+    facts hardly shrink when summed per patient, so their copies are dropped in bounded tasks.
     """
     names = only or list(TALLIES[fact])
     narrow = rows.select(F.col(fact.key).alias("row_key"), *keys, *row_tallies(fact, *names))
     if fact is EVENTS and "patient_id" in keys:
         weighed = ((F.col(name) * F.col("weight")).alias(name) for name in names)
         return totals(star.weighted(narrow).select(*keys, *weighed), by=keys)
-    return totals(star.without_copies(narrow).drop("row_key"), by=keys)
+    distinct = star.once_each if "patient_id" in keys else star.without_copies
+    return totals(distinct(narrow).drop("row_key"), by=keys)
 
 
 def count_patients(per_patient: DataFrame) -> DataFrame:
