@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from tests.support import rows_of
 from wardlight.operators import copies
-from wardlight.plans import measures
+from wardlight.plans import measures, scoring
 from wardlight.plans.measures.context import Context
+from wardlight.sources.calendar import DEFAULT_CALENDAR
 from wardlight.sources.schemas import PATIENTS, SURVEYS
 from wardlight.sources.star import Frames, open_star
 
@@ -71,3 +72,13 @@ def test_measures_drop_copies_in_bounded_tasks(spark, surveyed, peak_task_bytes)
     scorecard = measures.measures_any_context(spark, surveyed, measures=["nps"], context=BY_REGION)
     assert rows_of(scorecard) == [("Coastal", 0)]
     assert peak_task_bytes() < MAX_TASK_BYTES
+
+
+def test_the_tier_history_sizes_its_tasks_by_patient_months(spark, empty_tables, peak_task_bytes):
+    size = ROWS // DEFAULT_CALENDAR.month_count
+    enrolled = {"portal_enrolled": True, "portal_signup_date": DEFAULT_CALENDAR.start}
+    patients = one_split(spark, PATIENTS, size, patient_id=F.col("id"), **enrolled)
+    source = Frames(spark, patients, open_star(spark, empty_tables))
+    monthly = scoring.tier_history_backfill(spark, source).groupBy("as_of_date").sum("patients")
+    assert [scored for _, scored in rows_of(monthly)] == [size] * DEFAULT_CALENDAR.month_count
+    assert peak_task_bytes() < MAX_TASK_BYTES

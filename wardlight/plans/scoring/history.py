@@ -13,6 +13,7 @@ from wardlight.functions.bitsets import count_members
 from wardlight.functions.metrics import weighted_count
 from wardlight.functions.periods import month_start
 from wardlight.functions.ratios import ratio
+from wardlight.operators.copies import tasks_for
 from wardlight.operators.tallies import stack, totals
 from wardlight.plans.scoring.features import LONG_WINDOW_DAYS, SHORT_WINDOW_DAYS, not_after
 from wardlight.plans.scoring.score import apply_scales, scales
@@ -80,6 +81,8 @@ def _monthly_changes(star: Star, calendar: Calendar) -> DataFrame:
     """The net change of each running feature per patient and month, and who was `enrolled` then.
 
     A patient has at most a few rows per month, which are shuffled before they turn into entries.
+    One row then stands for all months since signup, so tasks are sized by patients times months:
+    the shuffled bytes that Spark would go by say little about what a task has to hold.
     """
     population = (
         star.read(PATIENTS)
@@ -87,6 +90,8 @@ def _monthly_changes(star: Star, calendar: Calendar) -> DataFrame:
         .where(F.col("enrolled") & not_after(calendar.end, "signup"))
         .select("patient_id", "enrolled", "signup")
     )
+    usual_tasks = int(star.spark.conf.get("spark.sql.shuffle.partitions"))
+    tasks = max(tasks_for(population.count() * calendar.month_count), usual_tasks)
     since_signup = F.sequence(
         _booking_month("signup", calendar), F.lit(calendar.end), F.expr("INTERVAL 1 MONTH")
     )
@@ -100,7 +105,7 @@ def _monthly_changes(star: Star, calendar: Calendar) -> DataFrame:
     )
     return (
         stack([population, _activity_by_expiry(star, calendar)])
-        .repartition("patient_id")
+        .repartition(tasks, "patient_id")
         .withColumn("enrolled_in", F.explode_outer(F.when(F.col("enrolled"), since_signup)))
         .select("patient_id", "enrolled", "signup", F.inline(entries))
         .where(F.col("month_start") <= calendar.end)
