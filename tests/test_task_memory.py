@@ -82,3 +82,11 @@ def test_the_tier_history_sizes_its_tasks_by_patient_months(spark, empty_tables,
     monthly = scoring.tier_history_backfill(spark, source).groupBy("as_of_date").sum("patients")
     assert [scored for _, scored in rows_of(monthly)] == [size] * DEFAULT_CALENDAR.month_count
     assert peak_task_bytes() < MAX_TASK_BYTES
+
+
+def test_time_measures_drop_copies_in_bounded_tasks(spark, surveyed, peak_task_bytes):
+    years = measures.time_intelligence_any_context(
+        spark, surveyed, measures=["nps"], context=BY_REGION, grain="year"
+    )
+    assert rows_of(years.dropna(subset=["value"]), "value", "ytd_value") == [(0, 0)]
+    assert peak_task_bytes() < MAX_TASK_BYTES
