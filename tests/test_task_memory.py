@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.support import rows_of
 from wardlight.operators import copies
-from wardlight.plans import measures, scoring
+from wardlight.plans import kpis, measures, scoring
 from wardlight.plans.measures.context import Context
 from wardlight.sources.calendar import DEFAULT_CALENDAR
 from wardlight.sources.schemas import PATIENTS, SURVEYS
@@ -90,3 +90,10 @@ def test_time_measures_drop_copies_in_bounded_tasks(spark, surveyed, peak_task_b
     )
     assert rows_of(years.dropna(subset=["value"]), "value", "ytd_value") == [(0, 0)]
     assert peak_task_bytes() < MAX_TASK_BYTES
+
+
+def test_the_filtered_summary_drops_copies_in_bounded_tasks(spark, surveyed, peak_task_bytes):
+    coastal = kpis.PatientFilter(regions=["Coastal"])
+    summary = kpis.filtered_executive_summary(spark, surveyed, patients=coastal)
+    assert dict(rows_of(summary, "year_month", "nps_score"))["2026-08"] == 0
+    assert peak_task_bytes() < MAX_TASK_BYTES
