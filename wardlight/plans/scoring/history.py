@@ -81,7 +81,7 @@ def _monthly_changes(star: Star, calendar: Calendar) -> DataFrame:
     """The net change of each running feature per patient and month, and who was `enrolled` then.
 
     A patient has at most a few rows per month, which are shuffled before they turn into entries.
-    One row then stands for all months since signup, so tasks are sized by patients times months:
+    One row then stands for all months since signup, so tasks are sized by the entries to come:
     the shuffled bytes that Spark would go by say little about what a task has to hold.
     """
     population = (
@@ -91,7 +91,8 @@ def _monthly_changes(star: Star, calendar: Calendar) -> DataFrame:
         .select("patient_id", "enrolled", "signup")
     )
     usual_tasks = int(star.spark.conf.get("spark.sql.shuffle.partitions"))
-    tasks = max(tasks_for(population.count() * calendar.month_count), usual_tasks)
+    entries_per_patient = calendar.month_count * (1 + len(_WINDOW_DAYS))
+    tasks = max(tasks_for(population.count() * entries_per_patient), usual_tasks)
     since_signup = F.sequence(
         _booking_month("signup", calendar), F.lit(calendar.end), F.expr("INTERVAL 1 MONTH")
     )
