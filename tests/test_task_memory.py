@@ -2,20 +2,22 @@
 
 import json
 from datetime import date
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import rows_of
-from wardlight.operators import copies
+from wardlight.operators import copies, joins
 from wardlight.plans import kpis, measures, scoring
 from wardlight.plans.measures.context import Context
 from wardlight.sources.calendar import DEFAULT_CALENDAR
-from wardlight.sources.schemas import PATIENTS, SURVEYS
+from wardlight.sources.schemas import EVENTS, PATIENTS, SURVEYS
 from wardlight.sources.star import Frames, open_star
 
 ROWS, FLOOD = 600_000, 100_000
 MAX_TASK_BYTES = 24_000_000
+AUGUST = date(2026, 8, 1)
 BY_REGION = Context(by={"region": "dim_patients.region"})
 
 
@@ -97,3 +99,22 @@ def test_the_filtered_summary_drops_copies_in_bounded_tasks(spark, surveyed, pea
     summary = kpis.filtered_executive_summary(spark, surveyed, patients=coastal)
     assert dict(rows_of(summary, "year_month", "nps_score"))["2026-08"] == 0
     assert peak_task_bytes() < MAX_TASK_BYTES
+
+
+def active_patients(spark, size):
+    """Two events of each patient in one month, in one split."""
+    values = {"event_id": F.col("id"), "patient_id": F.col("id") % size, "event_date": AUGUST}
+    return one_split(spark, EVENTS, 2 * size, **values)
+
+
+def test_time_measures_sum_many_patients_in_bounded_tasks(spark, empty_tables, peak_task_bytes):
+    size = ROWS // 2
+    patients = one_split(spark, PATIENTS, size, patient_id=F.col("id"), region="Coastal")
+    source = Frames(spark, active_patients(spark, size) | patients, open_star(spark, empty_tables))
+    with patch.object(joins, "MAX_BROADCAST_BYTES", 1_000_000):
+        years = measures.time_intelligence_any_context(
+            spark, source, measures=["active_patients", "portal_events"], context=BY_REGION
+        )
+    august = rows_of(years.where("year_month = '2026-08'"), "measure", "value", "ytd_value")
+    assert august == [("active_patients", size, size), ("portal_events", ROWS, ROWS)]
+    assert peak_task_bytes() < MAX_TASK_BYTES

@@ -47,17 +47,22 @@ def take_census(sample: DataFrame, **hashes: Column) -> Census:
     return Census(counted // len(hashes), by_name)
 
 
-def count_copies(rows: DataFrame) -> DataFrame:
+def row_hash(rows: DataFrame) -> Column:
+    return F.xxhash64(*rows.columns)
+
+
+def count_copies(rows: DataFrame, census: Census | None = None) -> DataFrame:
     """Each distinct row once, with the number of its `copies`. The rows are read more than once.
 
-    A flood of copies of one row collapses before the shuffle.
+    A flood of copies of one row collapses before the shuffle. A caller who has a `census` of the
+    rows, with their `row_hash` under the name `row`, spares a pass.
     """
 
     def counted(some: DataFrame) -> DataFrame:
         return some.groupBy(*some.columns).agg(F.count("*").alias("copies"))
 
-    hashed = F.xxhash64(*rows.columns)
-    census = take_census(sample_of(rows), row=hashed)
+    hashed = row_hash(rows)
+    census = census or take_census(sample_of(rows), row=hashed)
     if census.rows <= ROWS_PER_TASK:
         return counted(rows)
     is_flood = hashed.isin(*census.frequent["row"])

@@ -5,6 +5,7 @@ all events is then one row per month, so the joins that follow have no hot key.
 """
 
 from collections.abc import Iterable, Sequence
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 
 from wardlight.functions.bitsets import bitset, has_member
 from wardlight.functions.metrics import TALLIES, row_tallies
+from wardlight.operators.copies import count_copies, row_hash, sample_of, take_census, tasks_for
 from wardlight.sources.calendar import Calendar
 from wardlight.sources.schemas import EVENTS, Table
 from wardlight.sources.star import Star
@@ -49,19 +51,29 @@ def fact_totals(
 def sum_fact_rows(
     star: Star, fact: Table, rows: DataFrame, keys: Sequence[str], only: Sequence[str] = ()
 ) -> DataFrame:
-    """`fact_totals` for rows that the caller has already filtered or added keys to.
-
-    A patient's events lie close together in the files and combine well on the map side, unless
-    de-duplication scatters them first. Sums per patient therefore weigh copies out instead. Other
-    facts hardly shrink when summed per patient, so their copies are dropped in bounded tasks.
-    """
+    """`fact_totals` for rows that the caller has already filtered or added keys to."""
     names = only or list(TALLIES[fact])
     narrow = rows.select(F.col(fact.key).alias("row_key"), *keys, *row_tallies(fact, *names))
-    if fact is EVENTS and "patient_id" in keys:
-        weighed = ((F.col(name) * F.col("weight")).alias(name) for name in names)
-        return totals(star.weighted(narrow).select(*keys, *weighed), by=keys)
-    distinct = star.once_each if "patient_id" in keys else star.without_copies
-    return totals(distinct(narrow).drop("row_key"), by=keys)
+    if star.has_copies and "patient_id" in keys:
+        return _sum_per_patient(narrow, keys)
+    return totals(star.without_copies(narrow).drop("row_key"), by=keys)
+
+
+def _sum_per_patient(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Drop copies and sum by `keys`, among which is the patient, in tasks of a bounded size.
+
+    Copies agree in their patient, so one shuffle by patient serves both steps, and also any window
+    or join by patient that follows. Patients who would crowd a task are summed beforehand.
+    """
+    patient = F.xxhash64("patient_id")
+    census = take_census(sample_of(rows), patient=patient, row=row_hash(rows))
+    tasks, busy = tasks_for(census.rows), census.frequent["patient"]
+    if tasks > 1:
+        is_busy = patient.isin(*busy)
+        once_each = count_copies(rows.where(is_busy), replace(census, rows=sum(busy.values())))
+        summed_early = totals(once_each.drop("row_key", "copies"), by=keys)
+        rows = stack([rows.where(~is_busy), summed_early]).repartition(tasks, "patient_id")
+    return totals(rows.distinct().drop("row_key"), by=keys)
 
 
 def count_patients(per_patient: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from wardlight.functions.periods import (
     month_start,
     trailing_months_start,
 )
-from wardlight.operators.joins import join_null_safe, look_up
+from wardlight.operators.joins import broadcast_if_small, join_null_safe, look_up
 from wardlight.operators.tallies import count_patients, sum_fact_rows, totals
 from wardlight.plans.measures.context import Attribute, Context, Route
 from wardlight.plans.measures.library import ROLLING_MONTHS
@@ -111,9 +111,11 @@ class Tallier:
         if distinct:
             rows = count_patients(rows)
         if NEW_IN_YEAR in distinct:
+            is_dealt_by_patient = names and self.star.has_copies
+            rows = rows if is_dealt_by_patient else rows.repartition("patient_id")
             rows = _with_new_in_year(route, rows, grain)
         if deferred:
-            patients = self._dimension(route, deferred)
+            patients = broadcast_if_small(self._dimension(route, deferred))
             rows = rows.join(patients, "patient_id", "left").where(route.passes(patients.columns))
         if "patient_id" in grain:
             rows = totals(rows.select(*groups, *names, *sorted(distinct)), by=groups)
@@ -197,13 +199,12 @@ class Tallier:
 
 
 def _with_new_in_year(route: Route, per_patient: DataFrame, grain: list[str]) -> DataFrame:
-    """The rows stay partitioned by patient, so the join with the patients adds no shuffle."""
+    """The rows end up in order of patient, so the join with the patients adds no sort."""
     (period,) = {on.label for on in route.groups.values() if on.table is DATES}
-    same_year = Window.partitionBy(year_of(period), *(name for name in grain if name != period))
+    others = (name for name in grain if name not in ("patient_id", period))
+    same_year = Window.partitionBy("patient_id", year_of(period), *others)
     is_first = F.col(period) == F.min(period).over(same_year)
-    return per_patient.repartition("patient_id").withColumn(
-        NEW_IN_YEAR, F.when(is_first, F.col("active_patients"))
-    )
+    return per_patient.withColumn(NEW_IN_YEAR, F.when(is_first, F.col("active_patients")))
 
 
 def _with_dates(route: Route, rows: DataFrame) -> DataFrame:

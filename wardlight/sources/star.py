@@ -63,10 +63,6 @@ class Star(ABC):
         """
         return rows.distinct() if self.has_copies else rows
 
-    def once_each(self, rows: DataFrame) -> DataFrame:
-        """`without_copies` in tasks of a bounded size, at the price of another pass."""
-        return count_copies(rows).drop("copies") if self.has_copies else rows
-
     def weighted(self, rows: DataFrame, counted: Column | None = None) -> DataFrame:
         """The same input with a `weight` under which each key adds up to 1.
 
