@@ -118,3 +118,17 @@ def test_time_measures_sum_many_patients_in_bounded_tasks(spark, empty_tables, p
     august = rows_of(years.where("year_month = '2026-08'"), "measure", "value", "ytd_value")
     assert august == [("active_patients", size, size), ("portal_events", ROWS, ROWS)]
     assert peak_task_bytes() < MAX_TASK_BYTES
+
+
+def test_the_filtered_summary_joins_many_patients_in_bounded_tasks(
+    spark, empty_tables, peak_task_bytes
+):
+    size = ROWS // 2
+    all_but_one = F.greatest("id", F.lit(1))
+    patients = one_split(spark, PATIENTS, size, patient_id=all_but_one, region="Coastal")
+    patients = {name: rows.repartition(4) for name, rows in patients.items()}
+    source = Frames(spark, active_patients(spark, size) | patients, open_star(spark, empty_tables))
+    with patch.object(joins, "MAX_BROADCAST_BYTES", 1_000_000):
+        summary = kpis.filtered_executive_summary(spark, source, patients=kpis.PatientFilter())
+    assert rows_of(summary, "active_users", "portal_events")[-1] == (size - 1, ROWS - 2)
+    assert peak_task_bytes() < MAX_TASK_BYTES
