@@ -43,3 +43,26 @@ def test_weighing_out_copies_holds_neither_a_whole_split_nor_a_flood(spark, even
     assert max(task["Peak Execution Memory"] for task in tasks) < 24 * ROWS
     shuffled = [task["Shuffle Read Metrics"]["Total Records Read"] for task in tasks]
     assert max(shuffled) < FLOOD / 2 and sum(shuffled) < 1.1 * ROWS
+
+
+def test_rows_without_copies_are_not_shuffled_whole(spark, event_log, monkeypatch):
+    monkeypatch.setattr(copies, "ROWS_PER_TASK", 50_000)
+    (file,) = event_log.glob("local-*")
+    start = file.read_bytes().rfind(b"\n") + 1
+    size = 200_000
+    keys = spark.range(size + 3).select((F.col("id") % size).alias("key"))
+    rows = keys.withColumn("note", F.sha2(F.col("key").cast("string"), 256))
+    surplus = Frames(spark, {}).weighted(rows).where("weight != 1")
+    assert dict(rows_of(surplus, "key", "weight")) == dict.fromkeys(range(3), -1)
+
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    events = [json.loads(line) for line in file.read_bytes()[start:].split(b"\n")[:-1]]
+    writes = [e["Task Metrics"]["Shuffle Write Metrics"] for e in events if "Task Metrics" in e]
+    assert sum(write["Shuffle Bytes Written"] for write in writes) < 24 * size
+
+
+def test_rows_that_merely_share_a_hash_are_not_copies(spark, monkeypatch):
+    monkeypatch.setattr(copies, "ROWS_PER_TASK", 4_000)
+    monkeypatch.setattr(copies, "row_hash", lambda rows: F.col("key") % 1_000)
+    rows = spark.range(20_002).select((F.col("id") % 20_000).alias("key"))
+    assert sorted(rows_of(copies.repeated_rows(rows))) == [(0, 2), (1, 2)]

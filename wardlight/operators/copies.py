@@ -11,6 +11,9 @@ from math import ceil
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardlight.operators.joins import likely_among
+from wardlight.sources.folders import materialize
+
 ROWS_PER_TASK = 400_000
 ROWS_PER_SAMPLED_ROW = 200
 _FREQUENT_SHARE_OF_TASK = 1 / 4
@@ -57,12 +60,29 @@ def count_copies(rows: DataFrame, census: Census | None = None) -> DataFrame:
     A flood of copies of one row collapses before the shuffle. A caller who has a `census` of the
     rows, with their `row_hash` under the name `row`, spares a pass.
     """
+    hashed = row_hash(rows)
+    return _count_dealt(rows, hashed, census or take_census(sample_of(rows), row=hashed))
+
+
+def repeated_rows(rows: DataFrame) -> DataFrame:
+    """`count_copies` for only the rows that come more than once.
+
+    Of many rows, just the hashes are shuffled. The rows whose hash repeats are then compared whole.
+    """
+    hashed = row_hash(rows)
+    census = take_census(sample_of(rows), row=hashed)
+    if census.rows <= ROWS_PER_TASK:
+        return count_copies(rows, census).where("copies > 1")
+    marked = rows.withColumn("row_hash", hashed)
+    repeats = _count_dealt(marked.select("row_hash"), F.col("row_hash"), census).where("copies > 1")
+    suspects = materialize(likely_among(marked, repeats, "row_hash").drop("row_hash"))
+    return count_copies(suspects).where("copies > 1")
 
+
+def _count_dealt(rows: DataFrame, hashed: Column, census: Census) -> DataFrame:
     def counted(some: DataFrame) -> DataFrame:
         return some.groupBy(*some.columns).agg(F.count("*").alias("copies"))
 
-    hashed = row_hash(rows)
-    census = census or take_census(sample_of(rows), row=hashed)
     if census.rows <= ROWS_PER_TASK:
         return counted(rows)
     is_flood = hashed.isin(*census.frequent["row"])

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from wardlight.functions.periods import month_start
-from wardlight.operators.copies import count_copies, sample_of
+from wardlight.operators.copies import repeated_rows, sample_of
 from wardlight.sources.calendar import Calendar
 from wardlight.sources.folders import is_finished, read_note, replacing_writer, write_note
 from wardlight.sources.layout import in_storage_order
@@ -72,7 +72,7 @@ class Star(ABC):
         if not self.has_copies:
             return rows.withColumn("weight", F.lit(1))
         searched = rows if counted is None else rows.where(counted)
-        repeated = count_copies(searched).where("copies > 1")
+        repeated = repeated_rows(searched)
         surplus = repeated.select(*rows.columns, (1 - F.col("copies")).alias("weight"))
         return rows.withColumn("weight", F.lit(1)).unionByName(surplus)
 
