@@ -8,11 +8,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import rows_of
+from wardlight import jobs
 from wardlight.operators import copies, joins
 from wardlight.plans import kpis, measures, scoring
 from wardlight.plans.measures.context import Context
 from wardlight.sources.calendar import DEFAULT_CALENDAR
-from wardlight.sources.schemas import EVENTS, PATIENTS, SURVEYS
+from wardlight.sources.schemas import EVENTS, PATIENTS, SOURCE_TABLES, SURVEYS
 from wardlight.sources.star import Frames, open_star
 
 ROWS, FLOOD = 600_000, 100_000
@@ -132,3 +133,14 @@ def test_the_filtered_summary_joins_many_patients_in_bounded_tasks(
         summary = kpis.filtered_executive_summary(spark, source, patients=kpis.PatientFilter())
     assert rows_of(summary, "active_users", "portal_events")[-1] == (size - 1, ROWS - 2)
     assert peak_task_bytes() < MAX_TASK_BYTES
+
+
+def test_a_load_checks_its_stored_keys_in_bounded_tasks(spark, tmp_path, peak_task_bytes):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.minPartitionNum", 1)
+    for table in SOURCE_TABLES:
+        lines = [f"s{n},p{n},{AUGUST},," for n in range(ROWS)] if table is SURVEYS else []
+        (tmp_path / f"{table.name}.csv").write_text("\n".join([",".join(table.columns), *lines]))
+    loaded = jobs.load_warehouse(session, str(tmp_path), str(tmp_path / "warehouse"))
+    assert dict(rows_of(loaded, "table_name", "rows_loaded"))[SURVEYS.name] == ROWS
+    assert peak_task_bytes() < MAX_TASK_BYTES

@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlight.operators.copies import ROWS_PER_SAMPLED_ROW
+from wardlight.operators.copies import ROWS_PER_SAMPLED_ROW, repeated_rows
 from wardlight.operators.tallies import stack
 from wardlight.operators.together import run_together
 from wardlight.sources.calendar import DEFAULT_CALENDAR, Calendar
@@ -60,7 +60,7 @@ def _load_table(
     delivered = delivered.withColumn("copies", F.lit(1).cast("long"))
     distinct = merge_copies(table, delivered)
     warehouse.replace(table, delivered if table.date_column else distinct, sample)
-    if not warehouse.stored(table).groupBy(table.key).count().where("count > 1").isEmpty():
+    if not repeated_rows(warehouse.stored(table).select(table.key)).isEmpty():
         per_key = distinct.groupBy(table.key).agg(
             F.max(F.struct(*table.columns[1:])).alias("values"), F.sum("copies").alias("copies")
         )
